@@ -1,0 +1,278 @@
+"""The four second-level learners, fitted per fold on the probabilities of the first-level models.
+
+A learner is fitted on a stored matrix (review_id, fold, sentiment, features...). Its ``score`` method adds
+one column to any rows with the features, using the model of each row's ``fold``.
+"""
+
+import itertools
+import math
+import operator
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from typing import ClassVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from sentifold.functions.literals import pick
+from sentifold.functions.scores import margin_loss, sigmoid
+from sentifold.models.newton import Shape, minimize, penalized
+from sentifold.models.word_models import training_class_sizes
+from sentifold.operators.folds import in_training_folds
+from sentifold.runtime import in_parallel
+from sentifold.settings import FOLDS, TRAINING_SEED
+
+
+def _total(terms: Sequence[Column]) -> Column:
+    return reduce(operator.add, terms)
+
+
+def _of_fold(parameters: Mapping[int, Sequence[float]]) -> Column:
+    """The parameter array of each row's fold; null for a fold without a model."""
+    rows = [list(map(float, parameters[fold])) if fold in parameters else None for fold in FOLDS]
+    return pick(rows, "fold", "array<double>")
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """Logistic regression with half the squared weights as its penalty.
+
+    Each Newton step is one aggregation of gradient and Hessian, for all folds together.
+    """
+
+    threshold: ClassVar[float] = 0.5
+    features: Sequence[str]
+    coefficients: Mapping[int, np.ndarray]
+
+    @classmethod
+    def fit(cls, matrix: DataFrame, features: Sequence[str]) -> "Logistic":
+        """Fit every fold whose training rows have both classes."""
+        inputs = [F.lit(1.0), *map(F.col, features)]
+        upper = np.triu_indices(len(inputs))
+        margin, probability = F.col("margin"), F.col("probability")
+        error, curvature = probability - F.col("sentiment"), probability * (1 - probability)
+        sums = [
+            F.sum(margin_loss(margin, F.col("sentiment"))),
+            F.array(*[F.sum(error * value) for value in inputs]),
+            F.array(*[F.sum(curvature * inputs[row] * inputs[column]) for row, column in zip(*upper)]),
+        ]
+        training, squashed = in_training_folds(matrix), sigmoid(margin)
+
+        def evaluate(points: dict[int, np.ndarray]) -> dict[int, Shape]:
+            rows = training.where(F.col("fold").isin(*points)).withColumn("margin", cls(features, points)._margin())
+            shapes = {}
+            for fold, loss, gradient, triangle in rows.withColumn("probability", squashed).groupBy("fold").agg(*sums).collect():
+                hessian = np.zeros((len(inputs), len(inputs)))
+                hessian[upper] = hessian.T[upper] = triangle
+                shapes[fold] = penalized(Shape(loss, np.array(gradient), hessian), points[fold])
+            return shapes
+
+        sizes = zip(FOLDS, *training_class_sizes(matrix))
+        starts = {fold: np.zeros(len(inputs)) for fold, negatives, positives in sizes if negatives and positives}
+        return cls(features, minimize(evaluate, starts, tolerance=1e-6))
+
+    def _margin(self) -> Column:
+        own = _of_fold(self.coefficients)
+        return own[0] + _total([own[index] * F.col(name) for index, name in enumerate(self.features, start=1)])
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the probability of class 1; null for a fold that lacked a class."""
+        return rows.withColumn(name, sigmoid(self._margin()))
+
+
+@dataclass(frozen=True)
+class GaussianBayes:
+    """Gaussian naive Bayes, from one aggregation of counts, means and variances.
+
+    ``classes[label][fold]`` is the log of the prior times the normalizing factor, the means, the variances.
+    """
+
+    threshold: ClassVar[float] = 0.0
+    variance_floor: ClassVar[float] = 1e-9
+    features: Sequence[str]
+    classes: tuple[dict[int, list[float]], dict[int, list[float]]]
+
+    @classmethod
+    def fit(cls, matrix: DataFrame, features: Sequence[str]) -> "GaussianBayes":
+        """Fit every fold whose training rows have both classes and vary at all."""
+        groups = in_training_folds(matrix).groupBy("fold", "sentiment")
+        moments = groups.agg(F.count("*"), F.array(*map(F.avg, features)), F.array(*map(F.var_pop, features)))
+        found = {(fold, label): values for fold, label, *values in moments.collect()}
+        classes = ({}, {})
+        for fold in FOLDS:
+            if (fold, 0) not in found or (fold, 1) not in found:
+                continue
+            counts, means, variances = map(np.array, zip(found[fold, 0], found[fold, 1]))
+            priors = counts / counts.sum()
+            overall = priors @ variances + priors.prod() * (means[1] - means[0]) ** 2
+            variances = variances + cls.variance_floor * overall.max()
+            if variances.min() > 0:
+                for label in (0, 1):
+                    constant = math.log(priors[label]) - np.log(variances[label]).sum() / 2
+                    classes[label][fold] = [constant, *means[label], *variances[label]]
+        return cls(features, classes)
+
+    def _log_density(self, label: int) -> Column:
+        own, width = _of_fold(self.classes[label]), len(self.features)
+        gaps = [(F.col(name) - own[index], own[index + width]) for index, name in enumerate(self.features, start=1)]
+        return own[0] - _total([gap * gap / (2 * variance) for gap, variance in gaps])
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the log-odds of class 1; null for a fold without a model."""
+        return rows.withColumn(name, self._log_density(1) - self._log_density(0))
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A seeded MLlib random forest of 10 trees of depth 3; a constant for a fold that lacks a class."""
+
+    threshold: ClassVar[float] = 0.5
+    rows_per_task: ClassVar[int] = 20_000
+    features: Sequence[str]
+    models: Sequence[RandomForestClassificationModel | float]
+
+    @classmethod
+    def fit(cls, matrix: DataFrame, features: Sequence[str]) -> "Forest":
+        """Fit the five forests side by side.
+
+        MLlib draws its bootstrap samples by partition and position. The rows are therefore laid out by
+        their ids alone, which makes the forests independent of how the matrix was stored.
+        """
+        spark = matrix.sparkSession
+        sizes = list(zip(FOLDS, *training_class_sizes(matrix)))
+        n_rows = max(negatives + positives for _, negatives, positives in sizes)
+        n_tasks = min(n_rows // cls.rows_per_task + 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        laid_out = matrix.repartition(n_tasks, "review_id").sortWithinPartitions("review_id")
+        rows = laid_out.select("fold", F.col("sentiment").alias("label", metadata=_TWO_CLASSES), _vector(features))
+
+        def fit_fold(fold: int, negatives: int, positives: int) -> RandomForestClassificationModel | float:
+            if not (negatives and positives):
+                return float(positives > 0)
+            forest = RandomForestClassifier(numTrees=10, maxDepth=3, seed=TRAINING_SEED + fold)
+            model = forest.fit(rows.where(F.col("fold") != fold))
+            return model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(f"forest_{fold}")
+
+        return cls(features, in_parallel(spark, [partial(fit_fold, *size) for size in sizes]))
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the probability of class 1."""
+        scored, choices = rows.select("*", _vector(self.features)), []
+        for fold, model in zip(FOLDS, self.models):
+            if isinstance(model, float):
+                probability = F.lit(model)
+            else:
+                scored = model.transform(scored)
+                probability = vector_to_array(F.col(model.getProbabilityCol()))[1]
+            choices.append(F.when(F.col("fold") == fold, probability))
+        return scored.select(*rows.columns, F.coalesce(*choices).alias(name))
+
+
+# Declaring the classes and the vector's width spares MLlib a pass over the data for each.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+
+def _vector(features: Sequence[str]) -> Column:
+    width = {"ml_attr": {"num_attrs": len(features)}}
+    return array_to_vector(F.array(*features)).alias("features", metadata=width)
+
+
+def _kernel(points: np.ndarray, centres: np.ndarray, gamma: float) -> np.ndarray:
+    gaps = (points[:, [axis]] - centres[:, axis] for axis in range(centres.shape[1]))
+    return np.exp(-gamma * sum(gap * gap for gap in gaps))
+
+
+def _fit_hinge(inputs: np.ndarray, signs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Minimize the hinge loss of weighted points at cost 1, through ever sharper smooth versions of it."""
+    coefficients = np.zeros(inputs.shape[1])
+
+    def evaluate(softness: float, points: dict[int, np.ndarray]) -> dict[int, Shape]:
+        shortfall = (1 - signs * (inputs @ points[0])) / softness
+        loss = np.logaddexp(0, shortfall)
+        active = np.exp(shortfall - loss)
+        curvature = counts * active * (1 - active) / softness
+        bent = curvature > 1e-9
+        hessian = (inputs[bent].T * curvature[bent]) @ inputs[bent] + 1e-3 * np.eye(inputs.shape[1])
+        shape = Shape(softness * counts @ loss, -(counts * active * signs) @ inputs, hessian)
+        return {0: penalized(shape, points[0])}
+
+    for softness in (1.0, 0.3, 0.1, 0.03, 0.01):
+        coefficients = minimize(partial(evaluate, softness), {0: coefficients}, tolerance=softness / 10)[0]
+    return coefficients
+
+
+@dataclass(frozen=True)
+class KernelSvm:
+    """A soft-margin support vector classifier with cost 1 and an approximated radial kernel.
+
+    Features are snapped to a grid that is fine against the kernel's width, so one aggregation turns any
+    number of rows into exact counts of a bounded number of points. Each fold's counts are then fitted in
+    a task, with the kernel spanned by a fixed grid of centres (the Nyström method).
+
+    ``models[fold]`` is the lowest feature value, the range of the values, gamma on that range, the
+    intercept and the weights of the centres.
+    """
+
+    threshold: ClassVar[float] = 0.0
+    grid_steps: ClassVar[int] = 16
+    centres_per_axis: ClassVar[int] = 4
+    features: Sequence[str]
+    models: Mapping[int, list[float]]
+
+    @classmethod
+    def _centres(cls, width: int) -> np.ndarray:
+        return np.array(list(itertools.product(np.linspace(0, 1, cls.centres_per_axis), repeat=width)))
+
+    @staticmethod
+    def _scales(training: DataFrame, features: Sequence[str]) -> dict[int, list[float]]:
+        pooled = training.select("fold", F.explode(F.array(*features)).alias("value")).groupBy("fold")
+        scales = {}
+        for fold, low, high, variance in pooled.agg(F.min("value"), F.max("value"), F.var_pop("value")).collect():
+            gamma = (high - low) ** 2 / (len(features) * variance) if high > low else 1.0
+            # Single precision hides the last bits, which depend on the order in which Spark added up.
+            scales[fold] = [low, high - low or 1.0, float(np.float32(gamma))]
+        return scales
+
+    @classmethod
+    def fit(cls, matrix: DataFrame, features: Sequence[str]) -> "KernelSvm":
+        """Fit every fold that has training rows."""
+        training = in_training_folds(matrix)
+        scales, centres, steps = cls._scales(training, features), cls._centres(len(features)), cls.grid_steps
+        own = _of_fold(scales)
+        snapped = [(F.rint((F.col(name) - own[0]) / own[1] * steps) / steps).alias(name) for name in features]
+        counted = training.groupBy("fold", "sentiment", *snapped).count()
+
+        def fit_fold(cells: pa.Table) -> pa.Table:
+            cells = cells.sort_by([(name, "ascending") for name in ("sentiment", *features)])
+            fold, signs = cells["fold"][0].as_py(), 2.0 * cells["sentiment"].to_numpy() - 1
+            gamma, decision = scales[fold][2], [signs[0], *np.zeros(len(centres))]
+            if signs[0] != signs[-1]:
+                values, vectors = np.linalg.eigh(_kernel(centres, centres, gamma))
+                whitening = vectors[:, values > 1e-8] / np.sqrt(values[values > 1e-8])
+                points = np.column_stack([cells[name].to_numpy() for name in features])
+                inputs = np.column_stack([np.ones(len(signs)), _kernel(points, centres, gamma) @ whitening])
+                intercept, *weights = _fit_hinge(inputs, signs, cells["count"].to_numpy())
+                decision = [intercept, *whitening @ weights]
+            return pa.table({"fold": cells["fold"][:1], "model": [[*scales[fold], *decision]]})
+
+        fitted = counted.groupBy("fold").applyInArrow(fit_fold, "fold int, model array<double>")
+        return cls(features, dict(fitted.collect()))
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the decision value; 0 for a fold without training rows."""
+        models, centres = dict(self.models), self._centres(len(self.features))
+
+        def margins(folds: pa.Array, values: pa.Array) -> pa.Array:
+            points = values.flatten().to_numpy().reshape(len(values), centres.shape[1])
+            result = np.zeros(len(points))
+            for fold, (low, span, gamma, intercept, *weights) in models.items():
+                own = folds.to_numpy() == fold
+                result[own] = intercept + (_kernel((points[own] - low) / span, centres, gamma) * weights).sum(axis=1)
+            return pa.array(result)
+
+        return rows.withColumn(name, F.arrow_udf(margins, DoubleType())("fold", F.array(*self.features)))

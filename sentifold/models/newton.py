@@ -1,0 +1,47 @@
+"""Damped Newton steps for the small convex problems of the second-level learners."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+
+MAX_EVALUATIONS = 200
+
+
+class Shape(NamedTuple):
+    """An objective's value, gradient and Hessian at one point."""
+
+    value: float
+    gradient: np.ndarray
+    hessian: np.ndarray
+
+
+def penalized(loss: Shape, coefficients: np.ndarray) -> Shape:
+    """``loss`` plus half the squared coefficients, sparing the first, which is the intercept."""
+    counted = np.arange(len(coefficients)) > 0
+    weights = coefficients * counted
+    return Shape(loss.value + weights @ weights / 2, loss.gradient + weights, loss.hessian + np.diag(counted))
+
+
+def minimize(
+    evaluate: Callable[[dict[int, np.ndarray]], dict[int, Shape]], starts: dict[int, np.ndarray], tolerance: float
+) -> dict[int, np.ndarray]:
+    """Minimize several objectives together, so that one pass over the data advances all of them.
+
+    A step that makes an objective worse is halved. A problem is done once its full step is shorter than
+    ``tolerance``; that step is still taken, which leaves an error of about the tolerance squared.
+    """
+    trials, accepted, minima = dict(starts), {}, {}
+    for _ in range(MAX_EVALUATIONS):
+        if not trials:
+            return minima
+        for key, shape in evaluate(trials).items():
+            point = trials.pop(key)
+            last_point, last_value = accepted.get(key, (None, np.inf))
+            if shape.value > last_value * (1 + 1e-10):
+                trials[key] = (point + last_point) / 2
+                continue
+            accepted[key] = point, shape.value
+            step = np.linalg.solve(shape.hessian + 1e-12 * np.eye(len(point)), shape.gradient)
+            (minima if np.abs(step).max() < tolerance else trials)[key] = point - step
+    raise ArithmeticError(f"no minimum within {MAX_EVALUATIONS} evaluations")
