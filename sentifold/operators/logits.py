@@ -91,14 +91,12 @@ def length_mismatches(metrics: DataFrame, folds: Folds) -> DataFrame:
 
 
 def name_reviews(entries: DataFrame, ordered_reviews: DataFrame, fold_size: int) -> DataFrame:
-    """Add the ``review_id`` that each entry's position stands for; null where no review has that position.
+    """The entries whose position belongs to a review, with its ``review_id``.
 
-    ``ordered_reviews`` has both splits with ``pos`` and, for labelled reviews, ``fold``.
+    ``ordered_reviews`` has the train and test reviews with their ``pos``.
     """
     is_val = F.col("split") == "val"
-    in_fold = F.when(F.col("id") < fold_size, F.col("fold").cast("bigint") * fold_size + F.col("id"))
-    positions = entries.withColumn("pos", F.when(is_val, F.coalesce(in_fold, -1 - F.col("id"))).otherwise(F.col("id")))
-    reviews = ordered_reviews.select(
-        F.when(F.col("split") == "train", "val").otherwise("test").alias("split"), "pos", "review_id"
-    )
-    return positions.join(reviews, ["split", "pos"], "left").drop("pos")
+    fold_start = F.when(is_val, F.col("fold").cast("bigint") * fold_size).otherwise(0)
+    placed = entries.where(~is_val | (F.col("id") < fold_size)).withColumn("pos", fold_start + F.col("id"))
+    scored_as = F.when(F.col("split") == "train", "val").otherwise("test").alias("split")
+    return placed.join(ordered_reviews.select(scored_as, "pos", "review_id"), ["split", "pos"]).drop("pos")

@@ -16,6 +16,7 @@ REMOVED = "removed"
 
 Store = Callable[[DataFrame, int], None]
 
+_FINISHED_BATCHES = f"*/{VERSION_PATTERN}/{DONE}"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,6 +38,15 @@ class LiveTable:
     key: Sequence[str] = ()
     snapshot_every: int = 32
 
+    @classmethod
+    def open(cls, output: Output) -> "LiveTable":
+        """The table that a stream keeps in ``output``, for reading it from another job."""
+        markers = filesystem.find(output.spark, output.folder, _FINISHED_BATCHES)
+        if not markers:
+            raise FileNotFoundError(f"no finished batch in {output.folder}")
+        details = (output / markers[-1].split("/")[0]).details()
+        return cls(output, StructType(StructType.fromJson(details["schema"]).fields[:-2]), details["key"])
+
     def record(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's changed rows; those with a true column :data:`REMOVED` withdraw their key."""
         is_snapshot = bool(self.key) and batch_id % self.snapshot_every == 0
@@ -48,7 +58,7 @@ class LiveTable:
         removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
         rows = changes.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias(BATCH), removed.alias(REMOVED))
         earlier = self._parts(before=batch_id) if is_snapshot else []
-        target.write(self._newest(self._scan(earlier).union(rows)) if earlier else rows)
+        target.write(self._newest(self._scan(earlier).union(rows)) if earlier else rows, key=list(self.key))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
@@ -59,7 +69,7 @@ class LiveTable:
 
     def _parts(self, before: int | None) -> list[str]:
         parts = []
-        for marker in filesystem.find(self.output.spark, self.output.folder, f"*/{VERSION_PATTERN}/{DONE}"):
+        for marker in filesystem.find(self.output.spark, self.output.folder, _FINISHED_BATCHES):
             batch, version, _ = marker.split("/")
             batch_id, kind = batch.split("-")
             if before is None or int(batch_id) < before:
