@@ -1,7 +1,7 @@
 """Rules for cleaning, repairing, standardizing and splitting review text.
 
 All of it runs in the JVM except for what Spark has no function for: HTML character references,
-Windows-1252 bytes and Unicode normalization. Only texts that can need those are handed to Python.
+Windows-1252 bytes and Unicode normalization.
 """
 
 import html
@@ -96,7 +96,10 @@ def replace_markup(text: Column) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode HTML character references once. ``text`` is read several times: pass a plain column."""
+    """Decode HTML character references once. Only texts with an ampersand are handed to Python.
+
+    ``text`` is read three times, so it should be a plain column.
+    """
     return F.coalesce(_per_text(_unescape, F.when(text.contains("&"), text)), text)
 
 
@@ -106,12 +109,8 @@ def collapse_spaces(text: Column) -> Column:
 
 
 def repair_characters(text: Column) -> Column:
-    """Undo UTF-8 that was read as Windows-1252, drop control characters and normalize to NFC.
-
-    ``text`` is read several times: pass a plain column.
-    """
-    beyond_ascii = F.when(F.octet_length(text) != F.length(text), text)
-    return F.coalesce(_per_text(_repair, beyond_ascii), F.regexp_replace(text, _CONTROLS, ""))
+    """Undo UTF-8 that was read as Windows-1252, drop control characters and normalize to NFC."""
+    return _per_text(_repair, text)
 
 
 def standardize(text: Column) -> Column:

@@ -5,8 +5,6 @@ folds form one table (word, weight_0, ..., weight_4) that never leaves the clust
 next such table, which cuts the lineage and is the checkpoint to resume from.
 """
 
-import json
-import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -16,29 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentifold.functions.scores import class_above, margin_loss, sigmoid
+from sentifold.models.history import History, Record
 from sentifold.models.word_models import training_class_sizes
 from sentifold.operators.lookup import WordLookup
 from sentifold.operators.vocabulary import MIN_FREQUENCY, occurrences, side_by_side, training_counts
 from sentifold.runtime import small_table
 from sentifold.settings import FOLDS
-from sentifold.sources import filesystem
 from sentifold.sources.outputs import Output
 
 MEASURES = ("train_loss", "val_loss", "train_accuracy", "val_accuracy")
 
-Record = dict[str, Any]
-
-
-def best_epochs(history: list[Record]) -> dict[tuple[int, str], int]:
-    """For each (fold, 'accuracy' or 'loss'), the earliest epoch with the best validation value."""
-    best = {}
-    for fold in FOLDS:
-        records = [record for record in history if record["fold"] == fold and record["val_loss"] is not None]
-        if records:
-            best[fold, "accuracy"] = max(records, key=lambda record: record["val_accuracy"])["epoch"]
-            best[fold, "loss"] = min(records, key=lambda record: record["val_loss"])["epoch"]
-    return best
-
 
 class GradientSteps:
     """The Spark side of an epoch, for all folds at once.
@@ -125,11 +110,11 @@ class EpochTraining:
                 margins = steps.forward(weights).persist()
                 try:
                     if epoch > 0:
-                        history += [{"epoch": epoch, **row, "time": time.time()} for row in steps.evaluate(margins)]
-                        self._publish_logs(history)
+                        history.add(epoch, steps.evaluate(margins))
+                        history.publish(self.output / "logs", {"n_epochs": self.n_epochs, **self.arguments})
                     if epoch < self.n_epochs:
                         weights = self._epoch(epoch + 1).write(
-                            steps.step(weights, margins), history=history, **self.arguments
+                            steps.step(weights, margins), history=history.records, **self.arguments
                         )
                 finally:
                     margins.unpersist()
@@ -140,43 +125,25 @@ class EpochTraining:
     def _epoch(self, epoch: int) -> Output:
         return self.output / f"epochs/{epoch:04d}"
 
-    def _starting_point(self, reviews: DataFrame) -> tuple[int, DataFrame, list[Record]]:
+    def _starting_point(self, reviews: DataFrame) -> tuple[int, DataFrame, History]:
         for epoch in range(self.n_epochs, 0, -1):
             stored = self._epoch(epoch)
             if stored.exists(**self.arguments):
-                return epoch, stored.read(), stored.details()["history"]
+                return epoch, stored.read(), History("epoch", stored.details()["history"])
         zeros = training_counts(reviews, MIN_FREQUENCY).withColumn("weight", F.lit(0.0))
-        return 0, side_by_side(zeros, "weight"), []
-
-    def _publish_logs(self, history: list[Record]) -> None:
-        def write(path: str) -> None:
-            for fold in FOLDS:
-                header = {"fold": fold, "n_epochs": self.n_epochs, **self.arguments}
-                lines = [json.dumps(record) + "\n" for record in [header, *history] if record["fold"] == fold]
-                filesystem.create_text(self.output.spark, f"{path}/fold_{fold}.jsonl", "".join(lines))
-
-        (self.output / "logs").publish(write)
+        return 0, side_by_side(zeros, "weight"), History("epoch")
 
-    def _finish(self, history: list[Record], last_weights: DataFrame) -> DataFrame:
+    def _finish(self, history: History, last_weights: DataFrame) -> DataFrame:
         def model(weights: DataFrame, fold: int, measure: str, epoch: int) -> DataFrame:
             labels = [f"{fold} as fold", f"'{measure}' as measure", f"{epoch} as epoch"]
             return weights.selectExpr(*labels, "word", f"weight_{fold} as weight").dropna()
 
-        best = best_epochs(history)
+        best = history.best()
         stored = {epoch: self._epoch(epoch).read() for epoch in set(best.values())}
         models = [model(stored[epoch], fold, measure, epoch) for (fold, measure), epoch in best.items()]
         no_model = model(last_weights, 0, "", 0).limit(0)
         (self.output / "models").write(reduce(DataFrame.union, models, no_model), ["fold", "measure"])
 
-        rows = [
-            (
-                record["fold"],
-                record["epoch"],
-                *[record[name] for name in MEASURES],
-                *[best.get((record["fold"], measure)) == record["epoch"] for measure in ("accuracy", "loss")],
-            )
-            for record in history
-        ]
         values = ", ".join(f"{name} double" for name in MEASURES)
         schema = f"fold int, epoch int, {values}, best_accuracy boolean, best_loss boolean"
-        return small_table(self.output.spark, rows, schema)
+        return small_table(self.output.spark, history.marked(), schema)

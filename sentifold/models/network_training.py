@@ -1,0 +1,216 @@
+"""Data-parallel training of the compact networks, for all folds at once.
+
+An epoch has a few periods. In each, Spark shuffles a share of the examples into one shard per core. Every
+task trains its own copy of each fold's network on its shard, and Spark averages the copies, chunk by
+chunk, into a stored checkpoint. That checkpoint is evaluated, starts the next period, and is where a
+stopped run resumes. The size of a network is fixed by its tokenizer, so it can be broadcast.
+
+Examples are stored rows (example_id, fold, sentiment, token_ids). A network trains on the examples of all
+other folds and is evaluated on those of its own.
+"""
+
+import collections
+import itertools
+import zlib
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import asdict, dataclass
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sentifold.functions.draws import random_below, random_bits
+from sentifold.models.history import MEASURES, History, Record
+from sentifold.models.networks import Arrays, Batch, Network, Outcome, adagrad_step
+from sentifold.settings import TRAINING_SEED
+from sentifold.sources.outputs import Output
+
+TOKENS_PER_STEP = 2048
+TOKENS_PER_SCORING_STEP = 16384
+PARAMETERS_PER_CHUNK = 16384
+
+Parameters = Mapping[int, np.ndarray]
+
+_COPIES = "fold bigint, chunk bigint, values array<float>, n bigint, loss double, shard bigint"
+_CHECKPOINT = "fold bigint, chunk bigint, values array<float>, train_loss double"
+
+
+def _mini_batches(rows: pa.RecordBatch, wanted: np.ndarray, n_tokens: int) -> Iterator[Batch]:
+    """The wanted rows, in order, in batches of about ``n_tokens``. A longer text stays whole."""
+    rows = rows.filter(wanted)
+    lengths, ids = rows["token_ids"].value_lengths().to_numpy(), rows["token_ids"].flatten().to_numpy()
+    labels, starts = rows["sentiment"].fill_null(0).to_numpy(), np.append(0, lengths.cumsum())
+    firsts = np.unique(starts[:-1] // n_tokens, return_index=True)[1]
+    for first, end in itertools.pairwise([*firsts, len(lengths)]):
+        yield Batch(ids[starts[first] : starts[end]], lengths[first:end], labels[first:end])
+
+
+def _in_chunks(fold: int, parameters: np.ndarray, n: int, loss: float, shard: int) -> pa.RecordBatch:
+    offsets = [*range(0, len(parameters), PARAMETERS_PER_CHUNK), len(parameters)]
+    values = pa.ListArray.from_arrays(offsets, parameters)
+    columns = {"fold": fold, "chunk": np.arange(len(values)), "values": values, "n": n, "loss": loss, "shard": shard}
+    return pa.record_batch({k: np.full(len(values), v) if np.isscalar(v) else v for k, v in columns.items()})
+
+
+def _average(copies: pa.Table) -> pa.Table:
+    """One chunk's mean over the shards, each weighing as much as it made predictions."""
+    copies = copies.sort_by("shard")
+    counts = copies["n"].to_numpy()
+    values = copies["values"].combine_chunks().flatten().to_numpy().reshape(len(counts), -1)
+    mean = np.average(values, axis=0, weights=counts if counts.any() else None).astype(np.float32)
+    loss = copies["loss"].to_numpy().sum() / counts.sum() if counts.any() else None
+    averaged = {"values": pa.array([mean]), "train_loss": pa.array([loss], pa.float64())}
+    return pa.table({"fold": copies["fold"][:1], "chunk": copies["chunk"][:1], **averaged})
+
+
+def _fetch(chunks: DataFrame) -> tuple[Parameters, dict[int, float | None]]:
+    """Each fold's parameters and training loss from a stored checkpoint."""
+    table = chunks.toArrow().sort_by([("fold", "ascending"), ("chunk", "ascending")])
+    losses = dict(zip(table["fold"].to_pylist(), table["train_loss"].to_pylist()))
+    values = table["values"].combine_chunks().flatten().to_numpy()
+    return dict(zip(losses, np.split(values, len(losses) or 1))), losses
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """How a network is trained: on ``classify`` or ``predict_tokens``, with step sizes that fall linearly."""
+
+    network: Network
+    objective: str
+    epochs: int
+    periods_per_epoch: int
+    embedding_rate: float
+    layer_rate: float
+    seed: int = TRAINING_SEED
+
+    @property
+    def n_periods(self) -> int:
+        """How many checkpoints the whole training has."""
+        return self.epochs * self.periods_per_epoch
+
+    def outcome(self, weights: Arrays, batch: Batch, random: np.random.Generator) -> Outcome:
+        """The objective on one mini-batch."""
+        return getattr(self.network, self.objective)(weights, batch, random)
+
+
+def _train_period(recipe: Recipe, examples: DataFrame, parameters: Broadcast, period: int) -> DataFrame:
+    """The checkpoint (fold, chunk, values, train_loss) after one more period."""
+    spark, network = examples.sparkSession, recipe.network
+    epoch, part = divmod(period - 1, recipe.periods_per_epoch)
+    decay = 1 - (period - 1) / recipe.n_periods
+    rates = decay * recipe.embedding_rate, decay * recipe.layer_rate
+
+    def train_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = TaskContext.get().partitionId()
+        copies = {fold: values.copy() for fold, values in parameters.value.items()}
+        squares = {fold: network.unpack(np.zeros_like(values)) for fold, values in copies.items()}
+        randoms = {fold: np.random.default_rng([recipe.seed, period, shard]) for fold in copies}
+        counts, losses = dict.fromkeys(copies, 0), dict.fromkeys(copies, 0.0)
+        for rows in batches:
+            for fold, values in copies.items():
+                weights = network.unpack(values)
+                for batch in _mini_batches(rows, rows["fold"].to_numpy() != fold, TOKENS_PER_STEP):
+                    outcome = recipe.outcome(weights, batch, randoms[fold])
+                    adagrad_step(weights, squares[fold], outcome.gradient(), *rates)
+                    counts[fold] += len(outcome.losses)
+                    losses[fold] += float(outcome.losses.sum())
+        return (_in_chunks(fold, copies[fold], counts[fold], losses[fold], shard) for fold in copies)
+
+    def weightless_copy(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Carries the networks through a period that has no examples."""
+        return (_in_chunks(fold, values, 0, 0.0, -1) for fold, values in parameters.value.items())
+
+    shards = (
+        examples.where(random_below(recipe.periods_per_epoch, recipe.seed, epoch, "example_id") == part)
+        .repartition(spark.sparkContext.defaultParallelism, "example_id")
+        .sortWithinPartitions(random_bits("example_id", recipe.seed, epoch))
+    )
+    unchanged = spark.range(1, numPartitions=1).mapInArrow(weightless_copy, _COPIES)
+    copies = shards.mapInArrow(train_shard, _COPIES).union(unchanged)
+    return copies.groupBy("fold", "chunk").applyInArrow(_average, _CHECKPOINT)
+
+
+def _validate(recipe: Recipe, examples: DataFrame, parameters: Broadcast) -> dict[int, Record]:
+    """Each fold's loss and accuracy on its own examples, with the same random draws in every period."""
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng([recipe.seed, TaskContext.get().partitionId()])
+        totals = {fold: np.zeros(3) for fold in parameters.value}
+        for rows in batches:
+            for fold, values in parameters.value.items():
+                for batch in _mini_batches(rows, rows["fold"].to_numpy() == fold, TOKENS_PER_SCORING_STEP):
+                    losses, hits, _ = recipe.outcome(recipe.network.unpack(values), batch, random)
+                    totals[fold] += len(losses), losses.sum(), hits.sum()
+        yield pa.record_batch([list(totals), *np.transpose(list(totals.values()))], ["fold", "n", "loss", "hits"])
+
+    sums = examples.mapInArrow(measure, "fold bigint, n double, loss double, hits double").groupBy("fold")
+    means = sums.agg(*[F.try_divide(F.sum(name), F.sum("n")) for name in ("loss", "hits")]).collect()
+    found = dict.fromkeys(parameters.value, (None, None)) | {fold: values for fold, *values in means}
+    return {fold: {"val_loss": loss, "val_accuracy": accuracy} for fold, (loss, accuracy) in found.items()}
+
+
+def _best_checkpoints(checkpoints: Mapping[int, Output], history: History) -> DataFrame:
+    """Each fold's best checkpoint by either ``measure``; the last one for a fold that holds nothing out."""
+    last = dict.fromkeys(itertools.product(history.by_fold(), MEASURES), max(checkpoints))
+    chosen = collections.defaultdict(list)
+    for (fold, measure), period in (last | history.best()).items():
+        chosen[period, measure].append(fold)
+    parts = [
+        checkpoints[period].read().where(F.col("fold").isin(folds)).selectExpr("*", f"{period} period", f"'{measure}' measure")
+        for (period, measure), folds in chosen.items()
+    ]
+    return reduce(DataFrame.union, parts)
+
+
+def train(recipe: Recipe, examples: DataFrame, start: Parameters, output: Output, origin: str) -> list[Record]:
+    """Train from ``start``, or from the last period stored for the same ``origin``; give the evaluations.
+
+    Writes ``periods``, ``logs`` and ``best``, which has each fold's checkpoints by accuracy and by loss.
+    """
+    if min(recipe.epochs, recipe.periods_per_epoch) < 1:
+        raise ValueError("training needs at least one epoch and one period")
+    arguments = {**asdict(recipe), "origin": origin, "start": [zlib.crc32(values) for values in start.values()]}
+    checkpoints = {period: output / f"periods/{period:04d}" for period in range(1, recipe.n_periods + 1)}
+    stored = max((period for period, at in checkpoints.items() if at.exists(**arguments)), default=0)
+    history = History("period", checkpoints[stored].details()["history"] if stored else [])
+
+    broadcast = output.spark.sparkContext.broadcast
+    parameters = broadcast(dict(start))
+    for period in range(max(stored, 1), recipe.n_periods + 1):
+        if period > stored:
+            averaged = _train_period(recipe, examples, parameters, period)
+            checkpoints[period].write(averaged, history=history.records, **arguments)
+        parameters.unpersist()
+        reached, train_losses = _fetch(checkpoints[period].read())
+        parameters, epoch = broadcast(reached), (period - 1) // recipe.periods_per_epoch + 1
+        results = _validate(recipe, examples, parameters)
+        history.add(period, [{"fold": f, "epoch": epoch, "train_loss": train_losses[f], **results[f]} for f in start])
+        history.publish(output / "logs", arguments)
+
+    (output / "best").read_or_write(lambda: _best_checkpoints(checkpoints, history), ["measure"], **arguments)
+    return history.marked()
+
+
+def best_parameters(output: Output, measure: str) -> Parameters:
+    """Each fold's best checkpoint by 'accuracy' or 'loss', from a finished :func:`train`."""
+    return _fetch((output / "best").read().where(F.col("measure") == measure))[0]
+
+
+def held_out_logits(reviews: DataFrame, network: Network, parameters: Parameters) -> DataFrame:
+    """(fold, split, review_id, pos, logit): each fold's network on its own reviews and on those without a fold."""
+    shared = reviews.sparkSession.sparkContext.broadcast(dict(parameters))
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for fold, values in shared.value.items():
+                wanted = rows["fold"].fill_null(fold).to_numpy() == fold
+                steps = _mini_batches(rows, wanted, TOKENS_PER_SCORING_STEP)
+                logits = np.concatenate([[], *[network.logits(network.unpack(values), batch)[0] for batch in steps]])
+                named = rows.select(["split", "review_id", "pos"]).filter(wanted)
+                yield named.append_column("fold", pa.repeat(fold, len(logits))).append_column("logit", pa.array(logits))
+
+    scores = reviews.mapInArrow(score, "split string, review_id bigint, pos bigint, fold bigint, logit double")
+    return scores.selectExpr("int(fold) fold", "if(split = 'train', 'val', split) split", "review_id", "pos", "logit")

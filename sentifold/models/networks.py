@@ -1,0 +1,208 @@
+"""Compact neural networks: what one task computes for one mini-batch.
+
+Each has an embedding table and one encoder layer, which is a recurrence ('recurrent') or self-attention
+that looks back ('causal') or both ways ('masked'). A text is cut into blocks and all of them are encoded,
+so nothing is truncated. :mod:`sentifold.models.network_training` spreads the training over Spark.
+"""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from sentifold.functions.sequences import CHOSEN_SHARE
+
+WIDTH = 16
+BLOCK = 16
+N_DECOYS = 31
+DAMPING = 1e-4
+
+Arrays = dict[str, np.ndarray]
+
+
+class Batch(NamedTuple):
+    """Texts as the concatenation of their token ids, with each text's length and class."""
+
+    ids: np.ndarray
+    lengths: np.ndarray
+    labels: np.ndarray
+
+    def blocks(self) -> np.ndarray:
+        """Which places of which block hold a token, when every text starts a new block."""
+        n_blocks = -(-self.lengths // BLOCK)
+        block_no = np.arange(n_blocks.sum()) - np.repeat(n_blocks.cumsum() - n_blocks, n_blocks)
+        return np.arange(BLOCK) < (np.repeat(self.lengths, n_blocks) - BLOCK * block_no)[:, None]
+
+
+class Gradient(NamedTuple):
+    """Gradients of the small arrays, and of the embedding rows ``ids``, in which an id may be repeated."""
+
+    dense: Arrays
+    ids: np.ndarray
+    rows: np.ndarray
+
+
+class Outcome(NamedTuple):
+    """Each prediction's loss and whether it is right, and a way to get the gradient of the summed loss."""
+
+    losses: np.ndarray
+    hits: np.ndarray
+    gradient: Callable[[], Gradient]
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    powers = np.exp(scores - scores.max(axis=-1, keepdims=True))
+    return powers / powers.sum(axis=-1, keepdims=True)
+
+
+def _outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.reshape(-1, WIDTH).T @ right.reshape(-1, WIDTH)
+
+
+def _recur(weights: Arrays, inputs: np.ndarray) -> tuple[np.ndarray, Callable]:
+    states = np.zeros((len(inputs), BLOCK + 1, WIDTH), inputs.dtype)
+    for step in range(BLOCK):
+        states[:, step + 1] = np.tanh(inputs[:, step] + states[:, step] @ weights["mix"])
+
+    def backward(upstream: np.ndarray) -> tuple[np.ndarray, Arrays]:
+        slopes, carried = 1 - states[:, 1:] ** 2, 0
+        for step in reversed(range(BLOCK)):
+            slopes[:, step] *= upstream[:, step] + carried
+            carried = slopes[:, step] @ weights["mix"].T
+        return slopes, {"mix": _outer(states[:, :-1], slopes)}
+
+    return states[:, 1:], backward
+
+
+def _attend(weights: Arrays, inputs: np.ndarray, visible: np.ndarray) -> tuple[np.ndarray, Callable]:
+    queries = inputs @ weights["query"]
+    shares = _softmax(np.where(visible, queries @ inputs.swapaxes(1, 2) + weights["position"], -np.inf))
+    gathered = shares @ inputs
+    outputs = np.tanh(inputs + gathered @ weights["mix"])
+
+    def backward(upstream: np.ndarray) -> tuple[np.ndarray, Arrays]:
+        slopes = upstream * (1 - outputs**2)
+        by_gathered = slopes @ weights["mix"].T
+        by_scores = shares * (by_gathered @ inputs.swapaxes(1, 2) - (by_gathered * gathered).sum(2, keepdims=True))
+        by_queries = by_scores @ inputs
+        by_inputs = shares.swapaxes(1, 2) @ by_gathered + by_scores.swapaxes(1, 2) @ queries
+        dense = {"mix": _outer(gathered, slopes), "query": _outer(inputs, by_queries), "position": by_scores.sum(0)}
+        return slopes + by_inputs + by_queries @ weights["query"].T, dense
+
+    return outputs, backward
+
+
+@dataclass(frozen=True)
+class Network:
+    """The shape of a network. Its parameters are one flat vector, which is what Spark stores and averages."""
+
+    kind: str
+    vocabulary_size: int
+    mask_id: int = 0
+
+    def _shapes(self) -> dict[str, tuple[int, ...]]:
+        attention = {} if self.kind == "recurrent" else {"query": (WIDTH, WIDTH), "position": (BLOCK, BLOCK)}
+        heads = {"class_head": (WIDTH,), "token_head": (WIDTH, WIDTH)}
+        return {"embedding": (self.vocabulary_size, WIDTH), "mix": (WIDTH, WIDTH), **attention, **heads}
+
+    def initial(self, seed: int) -> np.ndarray:
+        """Small random embeddings, layers that keep their input's size, and attention to near places."""
+        random = np.random.default_rng(seed)
+        parameters = np.zeros(sum(map(math.prod, self._shapes().values())), np.float32)
+        weights = self.unpack(parameters)
+        for name in ("embedding", "mix", "class_head", "token_head"):
+            weights[name][:] = random.normal(0, 0.03 if name == "embedding" else WIDTH**-0.5, weights[name].shape)
+        if "position" in weights:
+            weights["position"][:] = -np.abs(np.arange(BLOCK)[:, None] - 1 - np.arange(BLOCK))
+        return parameters
+
+    def unpack(self, parameters: np.ndarray) -> Arrays:
+        """Named views of the flat vector."""
+        shapes = self._shapes()
+        parts = np.split(parameters, np.cumsum([math.prod(shape) for shape in shapes.values()]))
+        return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
+
+    def _encode(self, weights: Arrays, ids: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, Callable]:
+        """One vector per token, and the function that turns their gradients into a :class:`Gradient`."""
+
+        def in_blocks(rows: np.ndarray) -> np.ndarray:
+            blocks = np.zeros((*filled.shape, WIDTH), weights["mix"].dtype)
+            blocks[filled] = rows
+            return blocks
+
+        inputs = in_blocks(weights["embedding"][ids])
+        if self.kind == "recurrent":
+            outputs, layer_backward = _recur(weights, inputs)
+        else:
+            visible = np.tri(BLOCK, dtype=bool) if self.kind == "causal" else filled[:, None, :]
+            outputs, layer_backward = _attend(weights, inputs, visible)
+
+        def backward(upstream: np.ndarray) -> Gradient:
+            by_inputs, dense = layer_backward(in_blocks(upstream))
+            return Gradient(dense, ids, by_inputs[filled])
+
+        return outputs[filled], backward
+
+    def logits(self, weights: Arrays, batch: Batch) -> tuple[np.ndarray, Callable]:
+        """Each text's log-odds, the sum of its tokens' votes over the root of their number, and their backward."""
+        hidden, encoder_backward = self._encode(weights, batch.ids, batch.blocks())
+        owner = np.repeat(np.arange(len(batch.lengths)), batch.lengths)
+        scale = 1 / np.sqrt(np.maximum(batch.lengths, 1))
+
+        def backward(upstream: np.ndarray) -> Gradient:
+            by_vote = (upstream * scale).astype(hidden.dtype)[owner]
+            gradient = encoder_backward(np.outer(by_vote, weights["class_head"]))
+            return gradient._replace(dense={**gradient.dense, "class_head": by_vote @ hidden})
+
+        return scale * np.bincount(owner, hidden @ weights["class_head"], len(batch.lengths)), backward
+
+    def classify(self, weights: Arrays, batch: Batch, _: np.random.Generator) -> Outcome:
+        """Binary cross-entropy of each text's class."""
+        logits, backward = self.logits(weights, batch)
+        errors = (1 + np.tanh(logits / 2)) / 2 - batch.labels
+        losses = np.logaddexp(0, logits * (1 - 2 * batch.labels))
+        return Outcome(losses, (logits > 0) == batch.labels, lambda: backward(errors))
+
+    def predict_tokens(self, weights: Arrays, batch: Batch, random: np.random.Generator) -> Outcome:
+        """Cross-entropy of picking each hidden token, or each next token, from among decoys.
+
+        The decoys are tokens of the same batch, so only context helps and mere frequency does not. A model
+        that knows nothing of context has the loss ln(N_DECOYS + 1).
+        """
+        if self.kind == "masked":
+            hidden_places = random.random(len(batch.ids)) < CHOSEN_SHARE
+            asked, shown, ahead = np.flatnonzero(hidden_places), np.where(hidden_places, self.mask_id, batch.ids), 0
+        else:
+            last_places = batch.lengths.cumsum()[batch.lengths > 0] - 1
+            asked, shown, ahead = np.delete(np.arange(len(batch.ids)), last_places), batch.ids, 1
+        encoded, backward = self._encode(weights, shown, batch.blocks())
+        targets, decoys = batch.ids[asked + ahead], random.choice(batch.ids, N_DECOYS if len(asked) else 0)
+        guesses = encoded[asked] @ weights["token_head"]
+        true_rows, decoy_rows = weights["embedding"][targets], weights["embedding"][decoys]
+        shares = _softmax(np.column_stack([(guesses * true_rows).sum(axis=1), guesses @ decoy_rows.T]))
+
+        def gradient() -> Gradient:
+            by_true, by_decoys = shares[:, :1] - 1, shares[:, 1:]
+            by_guesses, upstream = by_true * true_rows + by_decoys @ decoy_rows, np.zeros_like(encoded)
+            upstream[asked] = by_guesses @ weights["token_head"].T
+            dense, ids, rows = backward(upstream)
+            dense["token_head"] = _outer(encoded[asked], by_guesses)
+            rows = np.concatenate([rows, by_true * guesses, by_decoys.T @ guesses])
+            return Gradient(dense, np.concatenate([ids, targets, decoys]), rows)
+
+        return Outcome(-np.log(shares[:, 0] + 1e-30), shares.argmax(axis=1) == 0, gradient)
+
+
+def adagrad_step(
+    weights: Arrays, squares: Arrays, gradient: Gradient, embedding_rate: float, layer_rate: float
+) -> None:
+    """Move ``weights`` in place, each scaled by its own past gradients; of the embedding, only rows in use."""
+    ids, places = np.unique(gradient.ids, return_inverse=True)
+    cells = (places[:, None] * WIDTH + np.arange(WIDTH)).ravel()
+    rows = np.bincount(cells, gradient.rows.ravel(), len(ids) * WIDTH).reshape(-1, WIDTH)
+    layers = [(name, ..., slope, layer_rate) for name, slope in gradient.dense.items()]
+    for name, where, slope, rate in [("embedding", ids, rows, embedding_rate), *layers]:
+        squares[name][where] += slope**2
+        weights[name][where] -= rate * slope / np.sqrt(squares[name][where] + DAMPING)

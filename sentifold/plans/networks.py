@@ -1,0 +1,159 @@
+"""Jobs that train and apply compact versions of the three networks on Spark.
+
+Run in this order on the same ``out``, each job starts from what the one before it saved. The networks are
+small enough for executors' CPUs and start from no outside weights; large pretrained ones are trained
+elsewhere, from the inputs that the other jobs prepare.
+"""
+
+from collections.abc import Callable
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sentifold.functions.draws import random_below, random_bits, random_unit
+from sentifold.functions.scores import class_above, sigmoid
+from sentifold.models.history import MEASURES, Record
+from sentifold.models.network_training import Recipe, best_parameters, held_out_logits, train
+from sentifold.models.networks import Network
+from sentifold.operators.folds import Folds
+from sentifold.operators.logits import FILE
+from sentifold.operators.metrics import ALL_FOLDS
+from sentifold.operators.reviews import in_row_order, tokenized
+from sentifold.plans import inputs
+from sentifold.runtime import in_parallel, materialize, small_table
+from sentifold.settings import FOLDS, NETWORKS, TRAINING_SEED
+from sentifold.sources.outputs import Output
+from sentifold.sources.sinks import write_prediction_files
+from sentifold.sources.tables import read_table, tables_fingerprint
+
+LANGUAGE_MODELS = ("masked", "recurrent")
+HASHED_WORDS = 2**14
+HELD_OUT_CORPUS_SHARE = 0.05
+CLASSIFIER_TABLES = ("train_reviews", "wordpiece_vocab", "bpe_vocab", "bpe_merges")
+
+_EVALUATION = "fold int, epoch int, period int, train_loss double, val_loss double, val_accuracy double"
+
+
+def _hash_words(reviews: DataFrame) -> DataFrame:
+    rows = F.transform("tokens", lambda word: random_below(HASHED_WORDS, word).cast("int"))
+    return tokenized(reviews).withColumn("token_ids", rows).drop("tokens")
+
+
+def _network(spark: SparkSession, data_dir: str, kind: str) -> tuple[Network, Callable[[DataFrame], DataFrame]]:
+    """A network's shape, and the function that replaces ``text`` by its ``token_ids``."""
+    if kind == "masked":
+        pieces = inputs.word_pieces(spark, data_dir)
+        return Network(kind, len(pieces.tokens), pieces.id_of("[MASK]")), pieces.encode_reviews
+    if kind == "causal":
+        pairs = inputs.byte_pairs(spark, data_dir)
+        return Network(kind, len(pairs.symbols)), pairs.encode_reviews
+    return Network(kind, HASHED_WORDS), _hash_words
+
+
+def _examples(encoded: DataFrame) -> DataFrame:
+    return materialize(encoded.selectExpr("review_id as example_id", "fold", "sentiment", "token_ids"))
+
+
+def _checked_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    folds = Folds.of(read_table(spark, data_dir, "train_reviews"))
+    folds.check()
+    return folds.label(folds.reviews)
+
+
+def _corpus_as_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus lines as texts without a class. The shared model, fold -1, holds a few of them out."""
+    held_out = random_unit(TRAINING_SEED, "file_name", "line_no") < HELD_OUT_CORPUS_SHARE
+    return read_table(spark, data_dir, "corpus_lines").select(
+        random_bits("file_name", "line_no").alias("review_id"),
+        F.when(held_out, ALL_FOLDS).otherwise(FOLDS[0]).alias("fold"),
+        F.lit(None).cast("int").alias("sentiment"),
+        F.col("line").alias("text"),
+    )
+
+
+def _evaluations(spark: SparkSession, fit: Callable[[str], list[Record]], kinds: tuple, schema: str) -> DataFrame:
+    histories = in_parallel(spark, [partial(fit, kind) for kind in kinds])
+    return small_table(spark, [{"model": k, **record} for k, h in zip(kinds, histories) for record in h], schema)
+
+
+def finetune_language_models(
+    spark: SparkSession, data_dir: str, out: str | None = None, epochs: int = 1, periods_per_epoch: int = 2
+) -> DataFrame:
+    """Pretrain the masked and recurrent language models on the corpus, then fine-tune them on each fold.
+
+    ``encoders`` keeps each fold's checkpoint with the lowest loss on its held-out reviews. The result has
+    one row per evaluation: of stage 'pretrain' (fold -1) and of stage 'finetune'.
+    """
+    output, reviews = Output.of_job(spark, out), _checked_reviews(spark, data_dir)
+    corpus_origin = tables_fingerprint(spark, data_dir, "corpus_lines", "wordpiece_vocab")
+    reviews_origin = tables_fingerprint(spark, data_dir, "train_reviews", "wordpiece_vocab")
+
+    def fit(kind: str) -> list[Record]:
+        network, encode = _network(spark, data_dir, kind)
+        recipe = Recipe(network, "predict_tokens", epochs, periods_per_epoch, embedding_rate=0.05, layer_rate=0.04)
+        pretrained, corpus = output / "pretrained" / kind, _examples(encode(_corpus_as_reviews(spark, data_dir)))
+        first = train(recipe, corpus, {ALL_FOLDS: network.initial(TRAINING_SEED)}, pretrained, corpus_origin)
+        start = dict.fromkeys(FOLDS, best_parameters(pretrained, "loss")[ALL_FOLDS])
+        second = train(recipe, _examples(encode(reviews)), start, output / "encoders" / kind, reviews_origin)
+        stages = {"pretrain": first, "finetune": second}
+        return [{"stage": stage, **record} for stage, records in stages.items() for record in records]
+
+    return _evaluations(spark, fit, LANGUAGE_MODELS, f"model string, stage string, {_EVALUATION}, best_loss boolean")
+
+
+def finetune_network_classifiers(
+    spark: SparkSession, data_dir: str, out: str | None = None, epochs: int = 2, periods_per_epoch: int = 2
+) -> DataFrame:
+    """Train the three neural classifiers on every fold, evaluating them after each period.
+
+    A network starts from its fold's encoder if ``out`` has one that was made from the same reviews.
+    ``classifiers`` keeps the best checkpoints by accuracy and by loss. The result has one row per evaluation.
+    """
+    output, reviews = Output.of_job(spark, out), _checked_reviews(spark, data_dir)
+    origin = tables_fingerprint(spark, data_dir, *CLASSIFIER_TABLES)
+    reviews_origin = tables_fingerprint(spark, data_dir, "train_reviews", "wordpiece_vocab")
+
+    def fit(kind: str) -> list[Record]:
+        network, encode = _network(spark, data_dir, kind)
+        start, encoders = dict.fromkeys(FOLDS, network.initial(TRAINING_SEED)), output / "encoders" / kind
+        if (encoders / "best").exists(origin=reviews_origin):
+            start = best_parameters(encoders, "loss")
+        recipe = Recipe(network, "classify", epochs, periods_per_epoch, embedding_rate=0.15, layer_rate=0.03)
+        return train(recipe, _examples(encode(reviews)), start, output / "classifiers" / kind, origin)
+
+    return _evaluations(spark, fit, NETWORKS, f"model string, {_EVALUATION}, best_accuracy boolean, best_loss boolean")
+
+
+def score_with_networks(
+    spark: SparkSession, data_dir: str, out: str | None = None, measure: str = "accuracy"
+) -> DataFrame:
+    """Score each fold's own reviews and all test reviews with its best checkpoints by 'accuracy' or 'loss'.
+
+    The classifiers are trained first unless ``out`` has them. ``id`` is a review's place in its set, and
+    ``classes`` and ``probabilities`` get one file per model, split and fold.
+    """
+    if measure not in MEASURES:
+        raise ValueError(f"the measure must be one of {MEASURES}")
+    output, origin = Output.of_job(spark, out), tables_fingerprint(spark, data_dir, *CLASSIFIER_TABLES)
+    if not all((output / "classifiers" / kind / "best").exists(origin=origin) for kind in NETWORKS):
+        finetune_network_classifiers(spark, data_dir, output.folder)
+    folds = Folds.of(read_table(spark, data_dir, "train_reviews"))
+    reviews = materialize(in_row_order(folds, read_table(spark, data_dir, "test_reviews")))
+
+    def logits(kind: str) -> DataFrame:
+        network, encode = _network(spark, data_dir, kind)
+        parameters = best_parameters(output / "classifiers" / kind, measure)
+        return held_out_logits(encode(reviews), network, parameters).withColumn("model", F.lit(kind))
+
+    place = F.when(F.col("split") == "val", F.col("pos") % folds.size).otherwise(F.col("pos"))
+    scores = reduce(DataFrame.union, map(logits, NETWORKS)).select(
+        *FILE,
+        place.alias("id"),
+        "review_id",
+        sigmoid(F.col("logit")).alias("probability"),
+        class_above(F.col("logit"), 0).alias("category"),
+    )
+    scores = materialize(scores)
+    write_prediction_files(scores, output, FILE)
+    return scores

@@ -1,0 +1,121 @@
+"""The compact networks: their gradients, and their training on Spark."""
+
+import itertools
+
+import numpy as np
+import pytest
+
+from sentifold.models import network_training
+from sentifold.models.networks import BLOCK, Batch, Network
+from sentifold.plans import networks
+from sentifold.settings import FOLDS, NETWORKS
+from sentifold.sources.outputs import Output
+from tests import odd_tables, plain
+from tests.helpers import assert_rows, csv_rows, rows_of, write_tables
+
+LENGTHS = np.array([3, 0, BLOCK, 2 * BLOCK + 5, 1])
+
+
+def small_problem(kind):
+    rng, network = np.random.default_rng(0), Network(kind, 12)
+    parameters = rng.normal(0, 0.3, len(network.initial(0)))
+    return network, parameters, Batch(rng.integers(12, size=LENGTHS.sum()), LENGTHS, np.array([0, 1, 1, 0, 1]))
+
+
+@pytest.mark.parametrize("objective", ["classify", "predict_tokens"])
+@pytest.mark.parametrize("kind", NETWORKS)
+def test_gradients_match_finite_differences(kind, objective):
+    network, parameters, batch = small_problem(kind)
+
+    def outcome(values):
+        return getattr(network, objective)(network.unpack(values), batch, np.random.default_rng(1))
+
+    gradient, flat = outcome(parameters).gradient(), np.zeros_like(parameters)
+    np.add.at(network.unpack(flat)["embedding"], gradient.ids, gradient.rows)
+    for name, slope in gradient.dense.items():
+        network.unpack(flat)[name][...] = slope
+    for step in np.random.default_rng(2).normal(0, 1e-6, (5, len(parameters))):
+        change = outcome(parameters + step).losses.sum() - outcome(parameters - step).losses.sum()
+        assert change / 2 == pytest.approx(flat @ step, rel=1e-5)
+
+
+@pytest.mark.parametrize("kind", NETWORKS)
+def test_a_logit_depends_on_the_whole_text_and_on_no_other(kind):
+    network, parameters, batch = small_problem(kind)
+    altered = batch.ids.copy()
+    altered[-2] = (altered[-2] + 1) % 12
+    before, after = [network.logits(network.unpack(parameters), batch._replace(ids=ids))[0] for ids in (batch.ids, altered)]
+    assert list(before != after) == [False, False, False, True, False]
+
+
+def test_language_models_learn(spark, large):
+    language = networks.finetune_language_models(spark, large).toPandas()
+    for _, run in language.sort_values("period").groupby(["model", "stage", "fold"]):
+        assert run.val_loss.iloc[-1] < run.train_loss.iloc[0] < np.log(32) + 0.01
+        assert list(run[run.best_loss].val_loss) == [run.val_loss.min()]
+    assert len(language) == 2 * 6 * 2
+
+
+def test_language_models_master_a_text_that_context_gives_away(spark, tmp_path):
+    # Made-up text that runs through the same letters again and again.
+    letters = "abcdefghilmnoprstuvy" * 4
+    texts = [" ".join(letters[number % 20 :]) for number in range(4000)]
+    tables = {
+        "corpus_lines": [("letters", number, text) for number, text in enumerate(texts)],
+        "train_reviews": [(number, number, 0, text) for number, text in enumerate(texts)],
+    }
+    language = networks.finetune_language_models(spark, write_tables(tmp_path, **odd_tables.build() | tables))
+    assert max(rows_of(language.where("stage = 'finetune' and best_loss").select("val_loss")))[0] < np.log(32) / 2
+
+
+def test_from_language_models_to_scores(spark, sample, tmp_path):
+    out = str(tmp_path)
+    networks.finetune_language_models(spark, sample, out)
+    evaluations = networks.finetune_network_classifiers(spark, sample, out).toPandas()
+    for kind, n_starts in {"masked": 5, "recurrent": 5, "causal": 1}.items():
+        assert len(set(Output(spark, f"{out}/classifiers/{kind}/best").details()["start"])) == n_starts
+    best = evaluations[evaluations.best_accuracy].set_index(["model", "fold"]).val_accuracy
+    assert best.groupby("model").mean().min() > 0.75
+
+    scores = sorted(rows_of(networks.score_with_networks(spark, sample, out)))
+    for model, split, fold in itertools.product(NETWORKS, ("val", "test"), FOLDS):
+        rows, reviews = [row[3:] for row in scores if row[:3] == (model, split, fold)], plain.fold_set(sample, fold, split)
+        assert [row[:2] for row in rows] == list(enumerate(review.review_id for review in reviews))
+        written = f"{Output(spark, f'{out}/classes').latest()}/model={model}/split={split}/fold={fold}"
+        assert csv_rows(written) == [(row[0], row[3]) for row in rows]
+        if split == "val":
+            assert np.mean([row[3] == r.sentiment for row, r in zip(rows, reviews)]) == pytest.approx(best[model, fold])
+
+
+def test_stopped_training_resumes_with_the_same_result(spark, odd, tmp_path, monkeypatch):
+    train_period, periods = network_training._train_period, []
+
+    def stop_once_in_the_second_period(recipe, examples, parameters, period):
+        periods.append((recipe.network.kind, period))
+        if period == 2 and periods.count((recipe.network.kind, period)) == 1:
+            raise InterruptedError
+        return train_period(recipe, examples, parameters, period)
+
+    unbroken = rows_of(networks.finetune_network_classifiers(spark, odd, epochs=1))
+    monkeypatch.setattr(network_training, "_train_period", stop_once_in_the_second_period)
+    with pytest.raises(InterruptedError):
+        networks.finetune_network_classifiers(spark, odd, str(tmp_path), epochs=1)
+    assert_rows(networks.finetune_network_classifiers(spark, odd, str(tmp_path), epochs=1), unbroken)
+    assert sorted(period for _, period in periods) == [1] * 3 + [2] * 6
+
+
+def test_a_fold_never_trains_on_its_own_reviews(spark, odd, tmp_path):
+    tables, held_out = odd_tables.build(), {review.review_id for review in plain.fold_set(odd, 0, "val")}
+    tables["train_reviews"] = [(i, n, y ^ (i in held_out), text) for i, n, y, text in tables["train_reviews"]]
+    trained = []
+    for name, folder in {"plain": odd, "flipped": write_tables(tmp_path, **tables)}.items():
+        networks.finetune_network_classifiers(spark, folder, f"{tmp_path}/{name}", epochs=1, periods_per_epoch=1)
+        trained.append(network_training.best_parameters(Output(spark, f"{tmp_path}/{name}/classifiers/masked"), "loss"))
+    assert [np.array_equal(trained[0][fold], trained[1][fold]) for fold in FOLDS] == [True] + [False] * 4
+
+
+@pytest.mark.parametrize("data", ["few", "empty"], indirect=True)
+def test_scoring_with_hardly_any_reviews(spark, data):
+    scores = rows_of(networks.score_with_networks(spark, data, measure="loss"))
+    assert len(scores) == sum(3 if review.split == "train" else 15 for review in plain.reviews(data))
+    assert all(0 <= row[5] <= 1 for row in scores)
