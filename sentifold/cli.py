@@ -6,6 +6,7 @@ Every job of :mod:`sentifold.plans` is a command, and its keyword parameters are
 import argparse
 import importlib
 import inspect
+import os
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
@@ -15,6 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from sentifold import plans
 
 SHOWN_ROWS = 20
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": os.cpu_count(),
+    "spark.ui.enabled": False,
+    # Noting the call site of every column expression takes longer than a small job itself.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -49,8 +57,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="folder with the input tables, as <name>.parquet")
+        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
+        command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("--save", help="new folder for the returned rows as Parquet; else some are shown")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
@@ -58,11 +66,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session(name: str) -> SparkSession:
+    """The session that ``spark-submit`` describes, or else one that is sized for this machine."""
+    builder = SparkSession.builder.appName(f"sentifold {name}")
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        builder = builder.config(map=LOCAL_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job in the session that ``spark-submit`` or the local defaults describe."""
+    """Run one job, and save or show its rows."""
     options = vars(build_parser().parse_args(argv))
     job, save = options.pop("job"), options.pop("save")
-    result = job(SparkSession.builder.appName(f"sentifold {job.__name__}").getOrCreate(), **options)
+    result = job(_session(job.__name__), **options)
     if save:
         result.write.parquet(save)
     else:

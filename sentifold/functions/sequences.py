@@ -42,9 +42,14 @@ def without_first(values: Column) -> Column:
     return F.slice(values, 2, F.size(values))
 
 
+def count_of(values: Column, value: Column | int) -> Column:
+    """How many entries of an array equal ``value``."""
+    return F.size(values) - F.size(F.array_remove(values, value))
+
+
 def count_ones(mask: Column) -> Column:
     """How many entries of a float mask equal 1."""
-    return F.size(mask) - F.size(F.array_remove(mask, F.lit(1.0).cast("float")))
+    return count_of(mask, F.lit(1.0).cast("float"))
 
 
 def pair_lengths(first: Column, second: Column, budget: int) -> tuple[Column, Column]:

@@ -1,11 +1,10 @@
 """Cutting words into word pieces and byte-pair symbols.
 
-Spark splits the text into words. Each Arrow batch is then reduced to its distinct words, so that Python
-sees a word once and Arrow copies the result to its occurrences. Nothing is shuffled.
+Most of any text is made of few words. Each Arrow batch is therefore reduced to its distinct words, so that
+Python sees a word once and Arrow copies the result to its occurrences. Nothing is shuffled.
 """
 
 import heapq
-import itertools
 import string
 import unicodedata
 from collections.abc import Callable, Iterator, Mapping
@@ -23,54 +22,77 @@ INNER_PIECE = "##"
 LONGEST_WORD = 100
 REMEMBERED_WORDS = 2**18
 
+Cutter = Callable[[str], list]
 
-def cut_words(words: Column, cut: Callable[[str], list], part_type: DataType) -> Column:
-    """Replace every word of a non-null array by the parts that ``cut`` gives for it, in order."""
+
+def cut_words(text: Column, make_cutter: Callable[[], Cutter], part_type: DataType) -> Column:
+    """Split a non-null text at plain spaces, and list the parts of all its words in order.
+
+    Every task calls ``make_cutter`` once, for the function that gives the parts of a non-empty word.
+    """
     list_type = pa.list_(to_arrow_type(part_type))
 
     def cut_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cut_once = lru_cache(REMEMBERED_WORDS)(cut)
-        for batch in batches:
-            occurrences = batch.flatten().dictionary_encode()
-            per_word = pa.array(list(map(cut_once, occurrences.dictionary.to_pylist())), list_type)
-            parts = per_word.take(occurrences.indices)
-            first_words = pc.subtract(batch.offsets, batch.offsets[0])
-            yield pa.ListArray.from_arrays(parts.offsets.take(first_words), parts.values)
-
-    return F.arrow_udf(cut_batches, ArrayType(part_type))(words)
-
-
-def _stands_alone(character: str) -> bool:
-    return (
-        character in string.punctuation
-        or "\u4e00" <= character <= "\u9fff"
-        or unicodedata.category(character).startswith("P")
-    )
+        cut = lru_cache(REMEMBERED_WORDS)(make_cutter())
+        for texts in batches:
+            words = pc.split_pattern(texts, " ")
+            occurrences = words.flatten().dictionary_encode()
+            distinct = occurrences.dictionary.to_numpy(zero_copy_only=False)
+            parts = pa.array([cut(word) if word else [] for word in distinct], list_type).take(occurrences.indices)
+            yield pa.ListArray.from_arrays(parts.offsets.take(words.offsets), parts.values)
+
+    return F.arrow_udf(cut_batches, ArrayType(part_type))(text)
+
+
+def _is_visible(character: str) -> bool:
+    return character in "\t\n\r" or not unicodedata.category(character).startswith("C")
+
+
+class _PlainForms(dict):
+    """A table for ``str.translate`` that drops accents, and puts spaces around punctuation and ideographs."""
 
+    def __missing__(self, code_point: int) -> str:
+        character = chr(code_point)
+        category = unicodedata.category(character)
+        alone = category.startswith("P") or character in string.punctuation or "\u4e00" <= character <= "\u9fff"
+        self[code_point] = "" if category == "Mn" else f" {character} " if alone else character
+        return self[code_point]
+
+
+_PLAIN_FORMS = _PlainForms()
+
+
+def plain_words(text: str) -> list[str]:
+    """Lower-case words without accents or invisible characters; a punctuation mark or ideograph is a word."""
+    if not text.isprintable():
+        text = "".join(filter(_is_visible, text))
+    lowered = text.replace("\N{REPLACEMENT CHARACTER}", "").lower()
+    return unicodedata.normalize("NFD", lowered).translate(_PLAIN_FORMS).split()
+
+
+def piece_cutter(ids: Mapping[str, int], unknown: int) -> Cutter:
+    """The function that covers each of a text's :func:`plain_words` with the longest pieces from the left.
+
+    It gives the ids of the pieces, and one ``unknown`` for a word that is too long or cannot be covered.
+    """
+    inner = {piece[len(INNER_PIECE) :]: number for piece, number in ids.items() if piece.startswith(INNER_PIECE)}
 
-def plain_words(chunk: str) -> list[str]:
-    """Strip the accents off text without white space, and set punctuation and ideographs apart."""
-    if chunk.isascii() and chunk.isalnum():
-        return [chunk]
-    bare = (c for c in unicodedata.normalize("NFD", chunk) if unicodedata.category(c) != "Mn")
-    words = []
-    for alone, characters in itertools.groupby(bare, _stands_alone):
-        words.extend(characters if alone else ["".join(characters)])
-    return words
-
-
-def longest_pieces(word: str, ids: Mapping[str, int], unknown: int) -> list[int]:
-    """Ids of the longest known pieces from the left; one ``unknown`` if the word cannot be covered."""
-    if len(word) > LONGEST_WORD:
-        return [unknown]
-    pieces, prefix = [], ""
-    while word:
-        length = next((n for n in range(len(word), 0, -1) if prefix + word[:n] in ids), 0)
-        if not length:
+    @lru_cache(REMEMBERED_WORDS)
+    def cover(word: str) -> list[int]:
+        if len(word) > LONGEST_WORD:
             return [unknown]
-        pieces.append(ids[prefix + word[:length]])
-        word, prefix = word[length:], INNER_PIECE
-    return pieces
+        pieces, known = [], ids
+        while word:
+            piece = word
+            while piece and piece not in known:
+                piece = piece[:-1]
+            if not piece:
+                return [unknown]
+            pieces.append(known[piece])
+            word, known = word[len(piece) :], inner
+        return pieces
+
+    return lambda text: [piece for word in plain_words(text) for piece in cover(word)]
 
 
 def merged_symbols(word: str, ranks: Mapping[tuple[str, str], int]) -> list[str]:

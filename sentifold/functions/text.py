@@ -7,7 +7,7 @@ Windows-1252 bytes and Unicode normalization.
 import html
 import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -35,17 +35,19 @@ MARKUP_REPLACEMENTS = (
     ("\\", " \\ "),
 )
 
-# Patterns of typographic variants and their standard forms, in the order in which they are replaced.
-STANDARD_FORMS = (
-    ("[\u2013\u2014\u2015]", "-"),
-    ("…", "..."),
-    ("´", "'"),
+# Typographic variants and their standard forms, in the order in which they are replaced.
+TYPOGRAPHIC_REPLACEMENTS = (
+    ("\N{EN DASH}", "-"),
+    ("\N{EM DASH}", "-"),
+    ("\N{HORIZONTAL BAR}", "-"),
+    ("\N{HORIZONTAL ELLIPSIS}", "..."),
+    ("\N{ACUTE ACCENT}", "'"),
     ("<br /><br />", ""),
-    (r"""([-~!";?+,)(/*\[\]}{|_\\])\1*+""", " $0 "),
-    (rf"[{WHITE_SPACE_CLASS}&&[^\n]]+", " "),
-    (r" ?\n[ \n]*", " \n "),
 )
 
+# Punctuation that standardized text sets off by spaces, as the inside of a regex class.
+SPACED_PUNCTUATION_CLASS = r"""-~!";?+,)(/*\[\]}{|_\\"""
+
 _CONTROLS = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f\ufeff]"
 _TRAIL_BYTE = "[" + bytes(range(0x80, 0xC0)).decode("cp1252", errors="ignore") + "]"
 _MISREAD_CHARACTER = re.compile(f"[ÂÃ]{_TRAIL_BYTE}|â{_TRAIL_BYTE}{{2}}|ð{_TRAIL_BYTE}{{3}}")
@@ -56,7 +58,7 @@ def _per_text(change: Callable[[str], str], text: Column) -> Column:
     """Apply a Python string function to the non-null texts, a batch at a time."""
 
     def change_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([value and change(value) for value in texts.to_pylist()], texts.type)
+        return pa.array([value and change(value) for value in texts.to_numpy(zero_copy_only=False)], texts.type)
 
     return F.arrow_udf(change_texts, StringType())(text)
 
@@ -77,6 +79,19 @@ def _repair(text: str) -> str:
     return unicodedata.normalize("NFC", re.sub(_CONTROLS, "", _MISREAD_CHARACTER.sub(_reread, text)))
 
 
+def _replace_each(text: Column, replacements: Sequence[tuple[str, str]]) -> Column:
+    """Apply literal replacements in order. ``text`` is read once for each, so it should be a plain column.
+
+    Spark finds a string several times faster than it replaces one, and it skips a replacement whose search
+    string is empty. Each is therefore switched off for texts that lack its leading word, which is safe as
+    long as earlier replacements can supply nothing of a later search string but its spaces.
+    """
+    replaced = text
+    for old, new in replacements:
+        replaced = F.replace(replaced, F.when(text.contains(old.split()[0]), old).otherwise(""), F.lit(new))
+    return replaced
+
+
 def trim(text: Column) -> Column:
     """Remove white space of any kind from both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -89,10 +104,7 @@ def unify_line_ends(text: Column) -> Column:
 
 def replace_markup(text: Column) -> Column:
     """Apply :data:`MARKUP_REPLACEMENTS`; null counts as the empty text."""
-    text = F.coalesce(text, F.lit(""))
-    for leftover, replacement in MARKUP_REPLACEMENTS:
-        text = F.replace(text, F.lit(leftover), F.lit(replacement))
-    return text
+    return F.coalesce(_replace_each(text, MARKUP_REPLACEMENTS), F.lit(""))
 
 
 def decode_entities(text: Column) -> Column:
@@ -114,10 +126,15 @@ def repair_characters(text: Column) -> Column:
 
 
 def standardize(text: Column) -> Column:
-    """Give dashes, punctuation spacing and white space one form each."""
-    for pattern, replacement in STANDARD_FORMS:
-        text = F.regexp_replace(text, pattern, replacement)
-    return trim(text)
+    """Give dashes, punctuation spacing and white space one form each.
+
+    A run of one and the same punctuation mark gets a space on either side. A run of white space becomes
+    one space, or a line feed between two spaces if it held one.
+    """
+    text = _replace_each(text, TYPOGRAPHIC_REPLACEMENTS)
+    text = F.regexp_replace(text, rf"([{SPACED_PUNCTUATION_CLASS}])\1*+", " $0 ")
+    text = F.regexp_replace(text, rf"[{WHITE_SPACE_CLASS}&&[^\n]]+", " ")
+    return trim(F.regexp_replace(text, r" ?\n[ \n]*", " \n "))
 
 
 def sentences(text: Column, line_feed: str = "") -> Column:
@@ -134,6 +151,12 @@ def word_tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(rf"\p{{L}}+|\p{{N}}+|\n|[^{WHITE_SPACE_CLASS}]"), 0)
 
 
+def standardized_tokens(text: Column) -> Column:
+    """The :func:`word_tokens` of :func:`standardize`, without the passes that only move spaces around."""
+    text = _replace_each(text, TYPOGRAPHIC_REPLACEMENTS)
+    return word_tokens(trim(F.regexp_replace(text, rf"\n[{WHITE_SPACE_CLASS}]+", "\n")))
+
+
 def fields(text: Column) -> Column:
     """The stretches of ``text`` between runs of white space."""
     return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE_CLASS}]+"), 0)

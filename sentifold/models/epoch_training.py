@@ -1,13 +1,14 @@
 """A bag-of-words classifier that is trained by full gradient steps and can be stopped after any epoch.
 
 A review's features are its k distinct vocabulary words, each with the value 1/sqrt(k). The weights of all
-folds form one table (word, weight_0, ..., weight_4) that never leaves the cluster. Each epoch writes the
-next such table, which cuts the lineage and is the checkpoint to resume from.
+folds form one table (word, feature, weight_0, ..., weight_4) that never leaves the cluster; ``feature`` is
+a number that stands for the word, and a weight is null where a fold's vocabulary lacks it. Each epoch
+writes the next such table, which cuts the lineage and is the checkpoint to resume from.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -15,36 +16,41 @@ from pyspark.sql import functions as F
 
 from sentifold.functions.scores import class_above, margin_loss, sigmoid
 from sentifold.models.history import History, Record
-from sentifold.models.word_models import training_class_sizes
-from sentifold.operators.lookup import WordLookup
-from sentifold.operators.vocabulary import MIN_FREQUENCY, occurrences, side_by_side, training_counts
-from sentifold.runtime import small_table
+from sentifold.operators.folds import training_class_sizes
+from sentifold.operators.lookup import WordLookup, translate_tokens
+from sentifold.operators.vocabulary import MIN_FREQUENCY, side_by_side, training_counts
+from sentifold.runtime import in_parallel, materialize, small_table
 from sentifold.settings import FOLDS
 from sentifold.sources.outputs import Output
 
 MEASURES = ("train_loss", "val_loss", "train_accuracy", "val_accuracy")
 
+_NO_FEATURE = -1
+
 
 class GradientSteps:
     """The Spark side of an epoch, for all folds at once.
 
-    The reviews stay cached and partitioned by id. With weights that can be broadcast, only the partial
-    gradient of each task is shuffled.
+    The reviews stay cached as arrays of feature numbers, partitioned by id. With weights that can be
+    broadcast, only the partial gradient of each task is shuffled.
     """
 
     def __init__(self, reviews: DataFrame, weights: DataFrame, learning_rate: float) -> None:
         n_tasks = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        bags = reviews.select("review_id", "fold", "sentiment", F.array_distinct("tokens").alias("tokens"))
-        self.bags = bags.repartition(n_tasks, "review_id").persist()
-        self.lookup = WordLookup.plan(occurrences(self.bags, "review_id", "fold", "sentiment"), weights)
+        review = ["review_id", "fold", "sentiment"]
+        numbered = translate_tokens(reviews, ["review_id"], weights.select("word", "feature"), _NO_FEATURE)
+        bag = F.array_remove(F.array_distinct("tokens.feature"), _NO_FEATURE).alias("features")
+        self.bags = numbered.select(*review, bag).repartition(n_tasks, "review_id").persist()
+        occurrences = self.bags.select(*review, F.explode_outer("features").alias("feature"))
+        self.lookup = WordLookup.plan(occurrences, weights.drop("word"), "feature")
         self.per_review, self.measures = [], []
-        for fold, *class_sizes in zip(FOLDS, *training_class_sizes(self.bags)):
+        for fold, *class_sizes in zip(FOLDS, *training_class_sizes(reviews)):
             self.per_review += self._margin_and_push(fold, learning_rate / max(sum(class_sizes), 1))
             self.measures.append(self._measures(fold))
 
     @staticmethod
     def _margin_and_push(fold: int, step_size: float) -> list[Column]:
-        value = F.zeroifnull(F.try_divide(F.lit(1.0), F.sqrt(F.count(f"weight_{fold}"))))
+        value = F.expr(f"zeroifnull(try_divide(1, sqrt(count(weight_{fold}))))")
         margin = F.zeroifnull(F.sum(f"weight_{fold}")) * value
         push = F.when(F.col("fold") != fold, step_size * (F.col("sentiment") - sigmoid(margin)) * value)
         return [margin.alias(f"margin_{fold}"), push.alias(f"push_{fold}")]
@@ -57,7 +63,7 @@ class GradientSteps:
 
     def forward(self, weights: DataFrame) -> DataFrame:
         """Per review and fold: its margin, and how far it pushes the weight of each of its words."""
-        return self.lookup.join(weights).groupBy("review_id", "fold", "sentiment").agg(*self.per_review)
+        return self.lookup.join(weights.drop("word")).groupBy("review_id", "fold", "sentiment").agg(*self.per_review)
 
     def evaluate(self, margins: DataFrame) -> list[Record]:
         """Each fold's mean loss and accuracy over its training and its validation reviews."""
@@ -66,11 +72,10 @@ class GradientSteps:
 
     def step(self, weights: DataFrame, margins: DataFrame) -> DataFrame:
         """The weights after one step against the gradient of each fold's mean training loss."""
-        pushes = [f"push_{fold}" for fold in FOLDS]
-        pushed = occurrences(self.bags.join(margins.hint("shuffle_hash"), "review_id"), *pushes)
-        totals = pushed.groupBy("word").agg(*[F.sum(name).alias(name) for name in pushes])
+        pushed = self.bags.join(margins.hint("shuffle_hash"), "review_id").withColumn("feature", F.explode("features"))
+        totals = pushed.groupBy("feature").agg(*[F.expr(f"sum(push_{fold}) as push_{fold}") for fold in FOLDS])
         moved = [f"weight_{fold} + zeroifnull(push_{fold}) as weight_{fold}" for fold in FOLDS]
-        return weights.join(totals, "word").selectExpr("word", *moved)
+        return weights.join(totals, "feature").selectExpr("word", "feature", *moved)
 
     def close(self) -> None:
         """Release the cached reviews."""
@@ -106,21 +111,14 @@ class EpochTraining:
         steps = GradientSteps(reviews, weights, self.learning_rate)
         try:
             for epoch in range(first_epoch, self.n_epochs + 1):
-                # One forward pass both evaluates this epoch and yields the gradient of the next.
-                margins = steps.forward(weights).persist()
-                try:
-                    if epoch > 0:
-                        history.add(epoch, steps.evaluate(margins))
-                        history.publish(self.output / "logs", {"n_epochs": self.n_epochs, **self.arguments})
-                    if epoch < self.n_epochs:
-                        weights = self._epoch(epoch + 1).write(
-                            steps.step(weights, margins), history=history.records, **self.arguments
-                        )
-                finally:
-                    margins.unpersist()
+                weights = self._advance(steps, epoch, weights, history)
         finally:
             steps.close()
-        return self._finish(history, weights)
+        self._save_best(history, weights)
+
+        values = ", ".join(f"{name} double" for name in MEASURES)
+        schema = f"fold int, epoch int, {values}, best_accuracy boolean, best_loss boolean"
+        return small_table(self.output.spark, history.marked(), schema)
 
     def _epoch(self, epoch: int) -> Output:
         return self.output / f"epochs/{epoch:04d}"
@@ -130,20 +128,33 @@ class EpochTraining:
             stored = self._epoch(epoch)
             if stored.exists(**self.arguments):
                 return epoch, stored.read(), History("epoch", stored.details()["history"])
-        zeros = training_counts(reviews, MIN_FREQUENCY).withColumn("weight", F.lit(0.0))
-        return 0, side_by_side(zeros, "weight"), History("epoch")
+        zeros = side_by_side(training_counts(reviews, MIN_FREQUENCY).withColumn("weight", F.lit(0.0)), "weight")
+        return 0, materialize(zeros.withColumn("feature", F.monotonically_increasing_id())), History("epoch")
 
-    def _finish(self, history: History, last_weights: DataFrame) -> DataFrame:
-        def model(weights: DataFrame, fold: int, measure: str, epoch: int) -> DataFrame:
-            labels = [f"{fold} as fold", f"'{measure}' as measure", f"{epoch} as epoch"]
-            return weights.selectExpr(*labels, "word", f"weight_{fold} as weight").dropna()
+    def _advance(self, steps: GradientSteps, epoch: int, weights: DataFrame, history: History) -> DataFrame:
+        """Log the evaluation of ``epoch`` and store the next one's weights; one forward pass serves both."""
 
-        best = history.best()
-        stored = {epoch: self._epoch(epoch).read() for epoch in set(best.values())}
-        models = [model(stored[epoch], fold, measure, epoch) for (fold, measure), epoch in best.items()]
-        no_model = model(last_weights, 0, "", 0).limit(0)
-        (self.output / "models").write(reduce(DataFrame.union, models, no_model), ["fold", "measure"])
+        def store_next() -> DataFrame:
+            if epoch == self.n_epochs:
+                return weights
+            return self._epoch(epoch + 1).write(steps.step(weights, margins), history=history.records, **self.arguments)
 
-        values = ", ".join(f"{name} double" for name in MEASURES)
-        schema = f"fold int, epoch int, {values}, best_accuracy boolean, best_loss boolean"
-        return small_table(self.output.spark, history.marked(), schema)
+        margins = steps.forward(weights).persist()
+        try:
+            if epoch == 0:
+                return store_next()
+            history.add(epoch, steps.evaluate(margins))
+            log = partial(history.publish, self.output / "logs", {"n_epochs": self.n_epochs, **self.arguments})
+            return in_parallel(self.output.spark, [store_next, log])[0]
+        finally:
+            margins.unpersist()
+
+    def _save_best(self, history: History, last_weights: DataFrame) -> None:
+        """Write (fold, measure, epoch, word, weight), reading each stored epoch that is best for anything once."""
+        best = [(fold, measure, epoch) for (fold, measure), epoch in history.best().items()]
+        chosen = small_table(self.output.spark, best, "fold int, measure string, epoch int")
+        stored = {epoch: self._epoch(epoch).read() for epoch in {epoch for *_, epoch in best}} or {0: last_weights}
+        by_fold = F.posexplode(F.array(*[f"weight_{fold}" for fold in FOLDS])).alias("fold", "weight")
+        parts = [weights.select(F.lit(epoch).alias("epoch"), "word", by_fold) for epoch, weights in stored.items()]
+        models = reduce(DataFrame.union, parts).where("weight is not null").join(chosen, ["fold", "epoch"])
+        (self.output / "models").write(models.select("fold", "measure", "epoch", "word", "weight"), ["fold", "measure"])

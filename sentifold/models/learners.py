@@ -23,8 +23,7 @@ from pyspark.sql.types import DoubleType
 from sentifold.functions.literals import pick
 from sentifold.functions.scores import margin_loss, sigmoid
 from sentifold.models.newton import Shape, minimize, penalized
-from sentifold.models.word_models import training_class_sizes
-from sentifold.operators.folds import in_training_folds
+from sentifold.operators.folds import in_training_folds, training_class_sizes
 from sentifold.runtime import in_parallel
 from sentifold.settings import FOLDS, TRAINING_SEED
 

@@ -30,12 +30,16 @@ from sentifold.sources.outputs import Output
 
 TOKENS_PER_STEP = 2048
 TOKENS_PER_SCORING_STEP = 16384
-PARAMETERS_PER_CHUNK = 16384
+# Together these bound what is averaged in one piece to 256 MB.
+PARAMETERS_PER_CHUNK = 8192
+MAX_SHARDS = 8192
 
+# Each fold's flat parameter vector.
 Parameters = Mapping[int, np.ndarray]
 
-_COPIES = "fold bigint, chunk bigint, values array<float>, n bigint, loss double, shard bigint"
-_CHECKPOINT = "fold bigint, chunk bigint, values array<float>, train_loss double"
+# A chunk travels as the bytes of its single-precision numbers, which Spark moves without looking into them.
+_COPIES = "fold bigint, chunk bigint, values binary, n bigint, loss double, shard bigint"
+_CHECKPOINT = "fold bigint, chunk bigint, values binary, train_loss double"
 
 
 def _mini_batches(rows: pa.RecordBatch, wanted: np.ndarray, n_tokens: int) -> Iterator[Batch]:
@@ -49,20 +53,27 @@ def _mini_batches(rows: pa.RecordBatch, wanted: np.ndarray, n_tokens: int) -> It
 
 
 def _in_chunks(fold: int, parameters: np.ndarray, n: int, loss: float, shard: int) -> pa.RecordBatch:
-    offsets = [*range(0, len(parameters), PARAMETERS_PER_CHUNK), len(parameters)]
-    values = pa.ListArray.from_arrays(offsets, parameters)
-    columns = {"fold": fold, "chunk": np.arange(len(values)), "values": values, "n": n, "loss": loss, "shard": shard}
-    return pa.record_batch({k: np.full(len(values), v) if np.isscalar(v) else v for k, v in columns.items()})
+    """One shard's copy of a network, with the number of predictions it trained on and their summed loss."""
+    chunks = np.split(parameters, range(PARAMETERS_PER_CHUNK, len(parameters), PARAMETERS_PER_CHUNK))
+    return pa.RecordBatch.from_pylist(
+        [
+            {"fold": fold, "chunk": number, "values": chunk.tobytes(), "n": n, "loss": loss, "shard": shard}
+            for number, chunk in enumerate(chunks)
+        ]
+    )
+
+
+def _numbers(chunks: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(chunks["values"].to_pylist()), np.float32)
 
 
 def _average(copies: pa.Table) -> pa.Table:
     """One chunk's mean over the shards, each weighing as much as it made predictions."""
     copies = copies.sort_by("shard")
     counts = copies["n"].to_numpy()
-    values = copies["values"].combine_chunks().flatten().to_numpy().reshape(len(counts), -1)
-    mean = np.average(values, axis=0, weights=counts if counts.any() else None).astype(np.float32)
+    mean = np.average(_numbers(copies).reshape(len(counts), -1), axis=0, weights=counts if counts.any() else None)
     loss = copies["loss"].to_numpy().sum() / counts.sum() if counts.any() else None
-    averaged = {"values": pa.array([mean]), "train_loss": pa.array([loss], pa.float64())}
+    averaged = {"values": [mean.astype(np.float32).tobytes()], "train_loss": pa.array([loss], pa.float64())}
     return pa.table({"fold": copies["fold"][:1], "chunk": copies["chunk"][:1], **averaged})
 
 
@@ -70,8 +81,7 @@ def _fetch(chunks: DataFrame) -> tuple[Parameters, dict[int, float | None]]:
     """Each fold's parameters and training loss from a stored checkpoint."""
     table = chunks.toArrow().sort_by([("fold", "ascending"), ("chunk", "ascending")])
     losses = dict(zip(table["fold"].to_pylist(), table["train_loss"].to_pylist()))
-    values = table["values"].combine_chunks().flatten().to_numpy()
-    return dict(zip(losses, np.split(values, len(losses) or 1))), losses
+    return dict(zip(losses, np.split(_numbers(table), len(losses) or 1))), losses
 
 
 @dataclass(frozen=True)
@@ -125,7 +135,7 @@ def _train_period(recipe: Recipe, examples: DataFrame, parameters: Broadcast, pe
 
     shards = (
         examples.where(random_below(recipe.periods_per_epoch, recipe.seed, epoch, "example_id") == part)
-        .repartition(spark.sparkContext.defaultParallelism, "example_id")
+        .repartition(min(spark.sparkContext.defaultParallelism, MAX_SHARDS), "example_id")
         .sortWithinPartitions(random_bits("example_id", recipe.seed, epoch))
     )
     unchanged = spark.range(1, numPartitions=1).mapInArrow(weightless_copy, _COPIES)
@@ -158,10 +168,10 @@ def _best_checkpoints(checkpoints: Mapping[int, Output], history: History) -> Da
     chosen = collections.defaultdict(list)
     for (fold, measure), period in (last | history.best()).items():
         chosen[period, measure].append(fold)
-    parts = [
-        checkpoints[period].read().where(F.col("fold").isin(folds)).selectExpr("*", f"{period} period", f"'{measure}' measure")
-        for (period, measure), folds in chosen.items()
-    ]
+    parts = []
+    for (period, measure), folds in chosen.items():
+        chunks = checkpoints[period].read().where(F.col("fold").isin(folds))
+        parts.append(chunks.withColumns({"period": F.lit(period), "measure": F.lit(measure)}))
     return reduce(DataFrame.union, parts)
 
 
@@ -187,7 +197,8 @@ def train(recipe: Recipe, examples: DataFrame, start: Parameters, output: Output
         reached, train_losses = _fetch(checkpoints[period].read())
         parameters, epoch = broadcast(reached), (period - 1) // recipe.periods_per_epoch + 1
         results = _validate(recipe, examples, parameters)
-        history.add(period, [{"fold": f, "epoch": epoch, "train_loss": train_losses[f], **results[f]} for f in start])
+        records = [{"fold": fold, "epoch": epoch, "train_loss": train_losses[fold], **results[fold]} for fold in start]
+        history.add(period, records)
         history.publish(output / "logs", arguments)
 
     (output / "best").read_or_write(lambda: _best_checkpoints(checkpoints, history), ["measure"], **arguments)
@@ -200,7 +211,7 @@ def best_parameters(output: Output, measure: str) -> Parameters:
 
 
 def held_out_logits(reviews: DataFrame, network: Network, parameters: Parameters) -> DataFrame:
-    """(fold, split, review_id, pos, logit): each fold's network on its own reviews and on those without a fold."""
+    """(fold, split, review_id, logit): each fold's network on its own reviews and on those without a fold."""
     shared = reviews.sparkSession.sparkContext.broadcast(dict(parameters))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,8 +220,8 @@ def held_out_logits(reviews: DataFrame, network: Network, parameters: Parameters
                 wanted = rows["fold"].fill_null(fold).to_numpy() == fold
                 steps = _mini_batches(rows, wanted, TOKENS_PER_SCORING_STEP)
                 logits = np.concatenate([[], *[network.logits(network.unpack(values), batch)[0] for batch in steps]])
-                named = rows.select(["split", "review_id", "pos"]).filter(wanted)
+                named = rows.select(["split", "review_id"]).filter(wanted)
                 yield named.append_column("fold", pa.repeat(fold, len(logits))).append_column("logit", pa.array(logits))
 
-    scores = reviews.mapInArrow(score, "split string, review_id bigint, pos bigint, fold bigint, logit double")
-    return scores.selectExpr("int(fold) fold", "if(split = 'train', 'val', split) split", "review_id", "pos", "logit")
+    scores = reviews.mapInArrow(score, "split string, review_id bigint, fold bigint, logit double")
+    return scores.selectExpr("int(fold) fold", "if(split = 'train', 'val', split) split", "review_id", "logit")

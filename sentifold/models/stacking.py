@@ -12,9 +12,8 @@ from sentifold.functions.scores import class_above
 from sentifold.models.learners import Forest, GaussianBayes, KernelSvm, Logistic
 from sentifold.operators.ensembles import fold_votes, majority
 from sentifold.operators.folds import all_folds, in_every_fold, require_disjoint
-from sentifold.operators.metrics import ALL_FOLDS, ALL_MODELS
 from sentifold.runtime import in_parallel, small_table
-from sentifold.settings import FOLDS
+from sentifold.settings import ALL_FOLDS, ALL_MODELS, FOLDS
 from sentifold.sources.outputs import Output
 
 LEARNERS = {"logistic": Logistic, "forest": Forest, "bayes": GaussianBayes, "svm": KernelSvm}

@@ -6,7 +6,7 @@ Hashing fixes the size of a model in advance, however many words the reviews hol
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentifold.functions.scores import class_above
-from sentifold.models.word_models import held_out_scores, training_class_sizes
-from sentifold.runtime import in_parallel
+from sentifold.operators.folds import training_class_sizes
+from sentifold.runtime import in_parallel, materialize
 from sentifold.settings import FOLDS
 from sentifold.sources.outputs import Output
 
@@ -27,8 +27,12 @@ PENALTY = 0.5
 MAX_ITERATIONS = 10
 
 
-def _with_term_counts(reviews: DataFrame, n_features: int) -> DataFrame:
-    return HashingTF(inputCol="tokens", outputCol="counts", numFeatures=n_features).transform(reviews)
+def term_counts(reviews: DataFrame, n_features: int) -> DataFrame:
+    """Store (review_id, fold, sentiment, counts) for all folds to share; reviews that have counts pass through."""
+    if "counts" in reviews.columns:
+        return reviews
+    counted = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=n_features).transform(reviews)
+    return materialize(counted.select("review_id", "fold", "sentiment", "counts"))
 
 
 def _fit_fold(counted: DataFrame, fold: int, n_train: int) -> PipelineModel:
@@ -59,8 +63,7 @@ class TfidfLogistic:
         """Fit the folds of stored reviews side by side, save them and give the saved models."""
         sizes = list(zip(FOLDS, *training_class_sizes(reviews)))
         constants = [None if n0 and n1 else (n1 + 1) / (n0 + n1 + 2) for _, n0, n1 in sizes]
-        labelled = _with_term_counts(reviews.where("fold is not null"), n_features)
-        counted = labelled.select("fold", "sentiment", "counts").persist()
+        counted = term_counts(reviews, n_features)
 
         def save_fold(path: str, fold: int, n_train: int) -> None:
             _fit_fold(counted, fold, n_train).save(f"{path}/fold={fold}")
@@ -69,10 +72,7 @@ class TfidfLogistic:
             fits = [partial(save_fold, path, fold, n0 + n1) for fold, n0, n1 in sizes if n0 and n1]
             in_parallel(output.spark, fits)
 
-        try:
-            output.publish(save_all, n_features=n_features, constants=constants, origin=origin)
-        finally:
-            counted.unpersist()
+        output.publish(save_all, n_features=n_features, constants=constants, origin=origin)
         return cls.load(output)
 
     @classmethod
@@ -85,20 +85,18 @@ class TfidfLogistic:
 
         return cls(details["n_features"], in_parallel(output.spark, [partial(load_fold, fold) for fold in FOLDS]))
 
-    def score(self, reviews: DataFrame, *kept: str) -> DataFrame:
+    def score(self, reviews: DataFrame) -> DataFrame:
         """(fold, split, review_id, probability, category) for each fold's own reviews and all test reviews."""
-        scored = _with_term_counts(reviews, self.n_features).select("review_id", *kept, "fold", "counts")
+        counted, parts = term_counts(reviews, self.n_features), []
         for fold, model in zip(FOLDS, self.models):
-            columns, held_out = scored.columns, F.coalesce("fold", F.lit(fold)) == fold
+            unseen = counted.where(f"fold = {fold} or fold is null")
             if isinstance(model, float):
                 probability = F.lit(model)
             else:
-                scored, probability = model.transform(scored), vector_to_array(F.col("probability"))[1]
-            result = F.when(held_out, F.struct(probability.alias("probability")))
-            scored = scored.select(*columns, result.alias(f"result_{fold}"))
-        by_fold = F.array(*[f"result_{fold}" for fold in FOLDS]).alias("by_fold")
-        scores = held_out_scores(scored.withColumnRenamed("fold", "own_fold").select("*", by_fold), *kept)
-        return scores.withColumn("category", class_above(F.col("probability"), 0.5))
+                unseen, probability = model.transform(unseen), vector_to_array(F.col("probability"))[1]
+            labels = [f"{fold} as fold", "if(fold is null, 'test', 'val') as split"]
+            parts.append(unseen.withColumn("probability", probability).selectExpr(*labels, "review_id", "probability"))
+        return reduce(DataFrame.union, parts).withColumn("category", class_above(F.col("probability"), 0.5))
 
     @staticmethod
     def probability() -> Column:

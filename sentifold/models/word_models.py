@@ -13,39 +13,22 @@ from pyspark.sql import functions as F
 
 from sentifold.functions.literals import pick
 from sentifold.functions.scores import class_above, sigmoid
-from sentifold.operators.lookup import look_up_words
-from sentifold.operators.vocabulary import MIN_FREQUENCY, occurrences, per_fold, side_by_side, training_counts
+from sentifold.operators.folds import in_scoring_folds, training_class_sizes
+from sentifold.operators.lookup import look_up_words, occurrences
+from sentifold.operators.vocabulary import MIN_FREQUENCY, per_fold, side_by_side, training_counts
 from sentifold.runtime import materialize
 from sentifold.settings import FOLDS
 from sentifold.sources.outputs import Output
 
 
-def training_class_sizes(reviews: DataFrame) -> tuple[list[int], list[int]]:
-    """How many negative and how many positive reviews each fold trains on."""
-    trains_on = [(F.col("fold") != fold) & (F.col("sentiment") == label) for label in (0, 1) for fold in FOLDS]
-    sizes = list(reviews.agg(*map(F.count_if, trains_on)).first())
-    return sizes[: len(FOLDS)], sizes[len(FOLDS) :]
-
-
-def held_out_scores(scores: DataFrame, *kept: str) -> DataFrame:
-    """Unpack (review_id, own_fold, by_fold) to the folds that did not train on the review, with ``split``."""
-    own = F.col("own_fold")
-    split = F.when(own.isNull(), "test").otherwise("val").alias("split")
-    return (
-        scores.select("review_id", *kept, own, F.posexplode_outer("by_fold").alias("fold", "result"))
-        .where(own.isNull() | (own == F.col("fold")))
-        .select("fold", split, "review_id", *kept, "result.*")
-    )
-
-
 def _apply_weights(
     reviews: DataFrame, words: Column, weights: DataFrame, summarize: Callable[[Column], Column]
 ) -> DataFrame:
-    """Per review and fold that may score it, the struct that ``summarize`` makes of its words' weights."""
+    """Per review and fold that may score it, the fields that ``summarize`` makes of its words' weights."""
     found = look_up_words(occurrences(reviews, "review_id", "fold", words=words), weights)
     by_fold = per_fold(lambda fold: summarize(F.col(f"weight_{fold}")))
-    scores = found.groupBy("review_id", F.col("fold").alias("own_fold")).agg(by_fold.alias("by_fold"))
-    return held_out_scores(scores)
+    scores = in_scoring_folds(found.groupBy("review_id", "fold").agg(by_fold.alias("by_fold")))
+    return scores.withColumn("result", F.get("by_fold", "fold")).select("fold", "split", "review_id", "result.*")
 
 
 @dataclass(frozen=True)

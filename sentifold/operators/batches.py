@@ -36,7 +36,7 @@ def cut_batches(
 def training_batches(folds: Folds, epochs: int, size: int, seed: int) -> DataFrame:
     """Full batches of each fold's training reviews, shuffled anew for every epoch."""
     drawn = (
-        in_training_folds(folds.label(folds.reviews).select("review_id", "sentiment", "fold"))
+        in_training_folds(folds.labelled.select("review_id", "sentiment", "fold"))
         .withColumn("epoch", F.explode(F.lit(list(range(epochs))).cast("array<int>")))
         .withColumn("draw", random_bits(seed, "fold", "epoch", "review_id"))
     )

@@ -8,23 +8,29 @@ from pyspark.sql import functions as F
 
 from sentifold.functions import text
 from sentifold.functions.draws import random_below, random_bits, random_unit
-from sentifold.operators.folds import fold_sets
+from sentifold.functions.literals import pick
+from sentifold.operators.folds import fold_sets, in_training_folds
 from sentifold.operators.ordering import SLICE, number_rows, slice_by_value
 from sentifold.operators.reviews import cleaned
-from sentifold.runtime import materialize
+from sentifold.runtime import materialize, stage
 from sentifold.settings import FOLDS
 
 TRUE_NEXT_SHARE = 0.5
 DRAWS_PER_COPY = 1000
+LINES_PER_PART = 10_000
 
 _CELL = ["file_name", SLICE]
 
 
-def training_documents(reviews: DataFrame) -> DataFrame:
-    """(fold, review_id, doc_no, n_sentences, document): each fold's training reviews that have a sentence."""
+def review_documents(reviews: DataFrame) -> DataFrame:
+    """Store (review_id, row_no, fold, n_sentences, document) for the labelled reviews that have a sentence."""
     split = cleaned(reviews).select("review_id", "row_no", "fold", text.sentences(F.col("text")).alias("parts"))
     joined = split.withColumns({"n_sentences": F.size("parts"), "document": F.array_join("parts", "\n")})
-    documents = materialize(joined.drop("parts")).where("n_sentences > 0")
+    return stage(joined.drop("parts")).where("n_sentences > 0")
+
+
+def training_documents(documents: DataFrame) -> DataFrame:
+    """Repeat :func:`review_documents` for the folds that train on them, numbered by ``doc_no`` in each."""
     held_out = dict(documents.groupBy("fold").count().collect())
     sets = fold_sets(number_rows(documents, "row_no", "pos"), [held_out.get(fold, 0) for fold in FOLDS])
     return sets.where(F.col("split") == "train").select(
@@ -32,6 +38,18 @@ def training_documents(reviews: DataFrame) -> DataFrame:
     )
 
 
+def corpus_texts(documents: DataFrame) -> DataFrame:
+    """(fold, value): each fold's :func:`review_documents`, laid out in the order in which they are written.
+
+    All documents but a fold's first begin with a blank line. The text is shuffled once, by range, and is
+    repeated for the folds only within the task that writes it.
+    """
+    firsts = dict(in_training_folds(documents).groupBy("fold").min("row_no").collect())
+    is_first = F.col("row_no") == pick([firsts.get(fold) for fold in FOLDS], "fold", "bigint")
+    ordered = in_training_folds(documents.repartitionByRange("row_no")).sortWithinPartitions("fold", "row_no")
+    return ordered.select("fold", F.concat(F.when(is_first, "").otherwise("\n"), "document").alias("value"))
+
+
 def trimmed_lines(lines: DataFrame) -> DataFrame:
     """Prepare (file_name, line_no, line) for :func:`locate_lines`: ``sentence``, ``blank`` and a slice."""
     trimmed = slice_by_value(lines, "line_no").withColumn("sentence", text.trim(F.col("line")))
@@ -42,7 +60,9 @@ def _within_slices(lines: DataFrame) -> DataFrame:
     """What a line's own slice tells about it. Whether a slice's first line opens a document is left open."""
     in_slice = Window.partitionBy(*_CELL).orderBy("line_no")
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    neighbours = lines.withColumn("content", F.struct("line_no", "blank", "sentence")).withColumns(
+    # The sentence travels in one column that both readers of this table need, so they share one shuffle.
+    packed = lines.select(*_CELL, "line_no", "blank", F.struct("line_no", "blank", "sentence").alias("content"))
+    neighbours = packed.withColumns(
         {
             "place": F.row_number().over(in_slice),
             "opens": ~F.col("blank") & F.lag("blank", 1, False).over(in_slice),
@@ -58,12 +78,13 @@ def _within_slices(lines: DataFrame) -> DataFrame:
 
 
 def _across_slices(local: DataFrame) -> DataFrame:
-    """What each slice must know of the rest of its file, from one summary row per slice."""
-    summaries = local.groupBy(*_CELL).agg(
-        F.count("*").alias("size"),
+    """What each slice must know of the rest of its file, from the first and the last line of every slice."""
+    ends = local.where("place = 1 or next_line is null")
+    summaries = ends.groupBy(*_CELL).agg(
+        F.max("place").alias("size"),
         F.max("opened").alias("opened"),
         F.max("last_blank").alias("last_blank"),
-        F.first(F.when(F.col("place") == 1, F.col("content")), ignorenulls=True).alias("head"),
+        F.min_by("content", "place").alias("head"),
     )
     whole_file = Window.partitionBy("file_name")
     in_file = whole_file.orderBy(SLICE)
@@ -101,7 +122,7 @@ def locate_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "blank",
-        "sentence",
+        "content.sentence",
         F.when(is_sentence, F.col("opened_at_head") + F.col("opened") - 1).alias("doc_no"),
         F.when(is_sentence, F.col("place") - document_start - 1).alias("sentence_no"),
         second["line_no"].alias("second_line_no"),
@@ -182,6 +203,13 @@ def next_sentence_pairs(located: DataFrame, seed: int, epoch: int) -> DataFrame:
     )
     strangers = _fetch_drawn(draws, seconds, key, per_document / (F.col("sentence_no") + 1))
 
-    columns = ["file_name", "line_no", "doc_no", "sentence_a", "second_line_no", "sentence_b"]
+    columns = ["file_name", "line_no", "doc_no", "sentence_a", "second_line_no", "sentence_b", "file_lines"]
     successors = pairs.where(keeps_next).select(*columns, F.lit(0).alias("is_next"))
     return successors.unionByName(strangers.select(*columns, F.lit(1).alias("is_next")))
+
+
+def gathered_by_file(pairs: DataFrame) -> DataFrame:
+    """Lay :func:`next_sentence_pairs` out for writing: a small file's rows together, a large one's in parts."""
+    part = random_below(F.ceil(F.col("file_lines") / LINES_PER_PART), "line_no")
+    parts = pairs.withColumn("part", part).hint("rebalance", "file_name", "part")
+    return parts.drop("part").sortWithinPartitions("file_name")

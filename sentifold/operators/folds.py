@@ -33,8 +33,7 @@ def in_every_fold(rows: DataFrame) -> DataFrame:
 
     A row is 'val' in its own fold and 'train' in the others. A row without a fold is 'test' in all.
     """
-    own = F.col("own_fold")
-    split = F.when(own.isNull(), "test").when(own == F.col("fold"), "val").otherwise("train")
+    split = F.expr("case when own_fold is null then 'test' when own_fold = fold then 'val' else 'train' end")
     repeated = rows.withColumnRenamed("fold", "own_fold").withColumn("fold", F.explode(all_folds()))
     return repeated.withColumn("split", split)
 
@@ -44,6 +43,24 @@ def in_training_folds(rows: DataFrame) -> DataFrame:
     return in_every_fold(rows).where(F.col("split") == "train").drop("split")
 
 
+def in_scoring_folds(rows: DataFrame) -> DataFrame:
+    """Repeat each row for the folds that may score it: its own ('val'), or all if it has none ('test')."""
+    return in_every_fold(rows).where(F.col("split") != "train")
+
+
+def training_class_sizes(reviews: DataFrame) -> tuple[list[int], list[int]]:
+    """How many negative and how many positive reviews each fold trains on."""
+    trains_on = [f"count_if(fold != {fold} and sentiment = {label})" for label in (0, 1) for fold in FOLDS]
+    sizes = list(reviews.selectExpr(*trains_on).first())
+    return sizes[:N_FOLDS], sizes[N_FOLDS:]
+
+
+def fold_set(rows: DataFrame, fold: int, split: str) -> DataFrame:
+    """The rows of one fold's 'train', 'val' or 'test' set, from rows with their own ``fold``."""
+    own = F.col("fold")
+    return rows.where({"train": own != fold, "val": own == fold, "test": own.isNull()}[split])
+
+
 def require_disjoint(rows: DataFrame) -> None:
     """Fail if a fold's train and val sets share a review, which is when two folds hold the same id out."""
     spans = rows.groupBy("review_id").agg(F.min("fold").alias("fold"), F.max("fold").alias("other_fold"))
@@ -52,7 +69,7 @@ def require_disjoint(rows: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class Folds:
-    """The folds of one table of labelled reviews. Its methods take those reviews with any further columns."""
+    """The folds of one table of labelled reviews."""
 
     reviews: DataFrame
     ranking: Ranking
@@ -82,25 +99,23 @@ class Folds:
         """The ``row_no`` at which each non-empty fold after the first begins."""
         return self.ranking.values_at(self.reviews, range(self.size, self.ranking.n_rows, self.size))
 
-    def label(self, rows: DataFrame) -> DataFrame:
-        """Add ``fold`` by comparing ``row_no`` with the borders, which moves no row and no text."""
-        passed = [(F.col("row_no") >= border).cast("int") for border in self.borders]
-        return rows.withColumn("fold", sum(passed, F.lit(0)))
+    @cached_property
+    def labelled(self) -> DataFrame:
+        """The reviews with ``fold``, found by comparing ``row_no`` with the borders, which moves no row."""
+        passed = " + ".join(["0", *[f"int(row_no >= {border:d})" for border in self.borders]])
+        return self.reviews.withColumn("fold", F.expr(passed))
 
-    def number(self, rows: DataFrame) -> DataFrame:
-        """Add ``pos``, the rank in the whole order, ``fold``, and ``fold_pos``, the rank within the fold."""
-        return self.ranking.number(rows, "pos").withColumns(
-            {"fold": F.expr(f"int(pos div {self.size})"), "fold_pos": F.col("pos") % self.size}
+    @cached_property
+    def numbered(self) -> DataFrame:
+        """The reviews with ``pos``, their rank in the whole order, ``fold``, and ``fold_pos``, the rank in it."""
+        return self.ranking.number(self.reviews, "pos").selectExpr(
+            "*", f"int(pos div {self.size}) as fold", f"pos % {self.size} as fold_pos"
         )
 
-    def check(self) -> None:
-        """Fail if a fold's train and val sets share a review."""
-        require_disjoint(self.label(self.reviews))
-
-
-def with_folds(reviews: DataFrame) -> DataFrame:
-    """Add each labelled review's own ``fold``."""
-    return Folds.of(reviews).label(reviews)
+    def checked(self) -> "Folds":
+        """These folds; fails if a fold's train and val sets share a review."""
+        require_disjoint(self.labelled)
+        return self
 
 
 def fold_sets(numbered: DataFrame, val_sizes: list[int]) -> DataFrame:
@@ -120,7 +135,7 @@ def probe_rows(folds: Folds) -> DataFrame:
     leading = folds.reviews
     if len(folds.borders) > 1:
         leading = leading.where(F.col("row_no") < folds.borders[1])
-    sets = fold_sets(folds.number(leading), folds.val_sizes)
+    sets = fold_sets(Folds(leading, folds.ranking).numbered, folds.val_sizes)
     kept = (F.col("split") == "train") & (F.col("split_pos") < pick(folds.val_sizes, "fold", "bigint"))
     return sets.where(kept).withColumnRenamed("split_pos", "probe_pos")
 

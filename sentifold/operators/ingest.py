@@ -107,8 +107,8 @@ def upsert_reviews(stored: DataFrame, delivered: DataFrame, seed: int) -> DataFr
     )
 
     last_row_no = stored.agg(F.coalesce(F.max("row_no"), F.lit(-1))).first()[0]
-    unknown = materialize(delivered.join(stored, "review_id", "left_anti").select("review_id", "sentiment", "text"))
-    inserted = shuffled(unknown, seed).select(
+    new_ids = materialize(delivered.select("review_id").join(stored, "review_id", "left_anti"))
+    inserted = shuffled(new_ids, seed).join(delivered, "review_id").select(
         "review_id",
         (F.col("pos") + 1 + last_row_no).alias("row_no"),
         "sentiment",

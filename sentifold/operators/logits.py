@@ -7,8 +7,7 @@ from sentifold.functions import scores
 from sentifold.functions.literals import pick
 from sentifold.operators.folds import Folds
 from sentifold.operators.ordering import Earlier, slice_by_value, with_earlier
-
-FILE = ("model", "split", "fold")
+from sentifold.settings import FILE
 
 
 def flatten_batches(batches: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def with_probabilities(entries: DataFrame) -> DataFrame:
 def batch_scores(batches: DataFrame, folds: Folds) -> DataFrame:
     """Per validation batch: its entries, the scored ones (usable, with a review), hits and summed loss."""
     entries = flatten_batches(batches.where(F.col("split") == "val"))
-    labels = folds.number(folds.reviews).select("fold", F.col("fold_pos").alias("id"), "sentiment")
+    labels = folds.numbered.select("fold", F.col("fold_pos").alias("id"), "sentiment")
     label = F.col("sentiment")
     margin = F.when(label.isNotNull(), _logit_difference())
     return (
@@ -90,13 +89,17 @@ def length_mismatches(metrics: DataFrame, folds: Folds) -> DataFrame:
     return lengths.where("n_outputs != n_reviews")
 
 
-def name_reviews(entries: DataFrame, ordered_reviews: DataFrame, fold_size: int) -> DataFrame:
-    """The entries whose position belongs to a review, with its ``review_id``.
+def name_reviews(entries: DataFrame, order: DataFrame) -> DataFrame:
+    """The entries whose ``id`` is a place in the reviews' scoring ``order``, with that ``review_id``."""
+    # Every fold scores the same list of test reviews, but its own list of validation reviews.
+    listed = entries.withColumn("list_no", F.when(F.col("split") == "val", F.col("fold")).otherwise(0))
+    reviews = order.select("split", F.zeroifnull("own_fold").alias("list_no"), "id", "review_id")
+    return listed.join(reviews, ["split", "list_no", "id"]).drop("list_no")
 
-    ``ordered_reviews`` has the train and test reviews with their ``pos``.
-    """
-    is_val = F.col("split") == "val"
-    fold_start = F.when(is_val, F.col("fold").cast("bigint") * fold_size).otherwise(0)
-    placed = entries.where(~is_val | (F.col("id") < fold_size)).withColumn("pos", fold_start + F.col("id"))
-    scored_as = F.when(F.col("split") == "train", "val").otherwise("test").alias("split")
-    return placed.join(ordered_reviews.select(scored_as, "pos", "review_id"), ["split", "pos"]).drop("pos")
+
+def unusable_counts(exported: DataFrame) -> DataFrame:
+    """Per model, split and fold: its entries, how many of them gave no probability, and the first such id."""
+    unusable_id = F.when(F.isnull("probability"), F.col("id"))
+    return exported.groupBy(*FILE).agg(
+        F.count("*").alias("n_entries"), F.count(unusable_id).alias("n_unusable"), F.min(unusable_id).alias("first_id")
+    )

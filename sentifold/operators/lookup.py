@@ -4,10 +4,14 @@ A few words make up most of any text, so a plain shuffle join would pile them up
 vocabulary grows with the data, so it cannot always be broadcast.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from sentifold.runtime import materialize
 
@@ -19,7 +23,7 @@ _BYTES_PER_ROW = 32
 
 @dataclass(frozen=True)
 class WordLookup:
-    """A left join on ``word`` that broadcasts no more than a byte budget.
+    """A left join on words that broadcasts no more than a byte budget.
 
     A table within the budget is broadcast whole. Of a larger one, only the frequent words are: those
     whose share of the occurrences is at least their entry's share of the budget. Their entries cannot
@@ -27,32 +31,80 @@ class WordLookup:
     """
 
     occurrences: DataFrame
+    on: str
     frequent_words: DataFrame | None
 
     @classmethod
-    def plan(cls, occurrences: DataFrame, table: DataFrame) -> "WordLookup":
-        """Measure ``table``, which has one row per word and numbers in its other columns."""
+    def plan(cls, occurrences: DataFrame, table: DataFrame, on: str = "word") -> "WordLookup":
+        """Measure ``table``, which has one row per value of the column ``on`` and numbers in the others."""
         budget = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        entry_bytes = F.octet_length("word") + _BYTES_PER_FIELD * len(table.columns) + _BYTES_PER_ROW
+        key_bytes = F.octet_length(F.col(on).cast("string"))
+        entry_bytes = key_bytes + _BYTES_PER_FIELD * len(table.columns) + _BYTES_PER_ROW
         if (table.agg(F.sum(entry_bytes)).first()[0] or 0) <= budget:
-            return cls(occurrences, None)
-        counts = materialize(occurrences.groupBy("word").count())
+            return cls(occurrences, on, None)
+        counts = materialize(occurrences.groupBy(on).count())
         total = counts.agg(F.sum("count")).first()[0] or 1
         frequent = counts.where(F.col("count") / total * budget >= entry_bytes)
-        return cls(occurrences, materialize(frequent.select("word")))
+        return cls(occurrences, on, materialize(frequent.select(on)))
+
+    def head(self, table: DataFrame) -> DataFrame:
+        """The entries of the measured table, or of another one of its size, that fit into the budget."""
+        if self.frequent_words is None:
+            return table
+        return table.join(F.broadcast(self.frequent_words), self.on, "left_semi")
 
     def join(self, table: DataFrame) -> DataFrame:
         """The occurrences with the columns of the measured table, or of another one of its size."""
         if self.frequent_words is None:
-            return self.occurrences.join(F.broadcast(table), "word", "left")
-        frequent = F.broadcast(self.frequent_words)
-        marked = self.occurrences.join(frequent.withColumn("is_frequent", F.lit(True)), "word", "left")
-        stays = F.col("is_frequent").isNotNull() | F.col("word").isNull()
-        head = marked.where(stays).join(F.broadcast(table.join(frequent, "word", "left_semi")), "word", "left")
-        tail = marked.where(~stays).join(table.hint("merge"), "word", "left")
-        return head.unionByName(tail).drop("is_frequent")
-
-
-def look_up_words(occurrences: DataFrame, table: DataFrame) -> DataFrame:
-    """Left-join ``occurrences`` to a stored ``table`` on ``word``; see :class:`WordLookup`."""
-    return WordLookup.plan(occurrences, table).join(table)
+            return self.occurrences.join(F.broadcast(table), self.on, "left")
+        frequent, rare = self._by_frequency()
+        in_place = frequent.join(F.broadcast(self.head(table)), self.on, "left")
+        return in_place.unionByName(rare.join(table.hint("merge"), self.on, "left"))
+
+    def carry_tail(self, rows: DataFrame, key: Sequence[str], table: DataFrame) -> DataFrame:
+        """Add ``tail`` to the rows that the occurrences came from: their words' entries beyond :meth:`head`."""
+        if self.frequent_words is None:
+            return rows.withColumn("tail", F.lit(None).cast(ArrayType(table.schema)))
+        _, rare = self._by_frequency()
+        found = rare.join(table.hint("merge"), self.on).groupBy(*key)
+        return rows.join(found.agg(F.collect_list(F.struct(*table.columns)).alias("tail")), list(key), "left")
+
+    def _by_frequency(self) -> tuple[DataFrame, DataFrame]:
+        marks = F.broadcast(self.frequent_words.withColumn("is_frequent", F.lit(True)))
+        marked = self.occurrences.join(marks, self.on, "left")
+        stays = F.isnotnull("is_frequent") | F.isnull(self.on)
+        return marked.where(stays).drop("is_frequent"), marked.where(~stays).drop("is_frequent")
+
+
+def occurrences(reviews: DataFrame, *kept: str, words: Column | str = "tokens") -> DataFrame:
+    """One row per ``word`` of each review; a review without words keeps one row with a null word."""
+    return reviews.select(*kept, F.explode_outer(words).alias("word"))
+
+
+def look_up_words(words: DataFrame, table: DataFrame) -> DataFrame:
+    """Left-join :func:`occurrences` to a stored ``table`` on ``word``; see :class:`WordLookup`."""
+    return WordLookup.plan(words, table).join(table)
+
+
+def translate_tokens(reviews: DataFrame, key: Sequence[str], table: DataFrame, unknown: int) -> DataFrame:
+    """Replace ``tokens`` by a struct with one array for each integer column of a stored ``table`` of words.
+
+    Exploding the tokens and gathering them again would sort and shuffle every one of them. Instead each
+    batch is translated where it is, from the broadcast head of the table and the few further entries that
+    its reviews carry along.
+    """
+    lookup = WordLookup.plan(occurrences(reviews, *key, words=F.array_distinct("tokens")), table)
+    head = reviews.sparkSession.sparkContext.broadcast(lookup.head(table).toArrow())
+    names = [name for name in table.columns if name != "word"]
+
+    def translate(tokens: pa.Array, tail: pa.Array) -> pa.Array:
+        carried = pa.Table.from_struct_array(tail.flatten())
+        entries = pa.concat_tables([head.value, carried], promote_options="permissive")
+        places = pc.index_in(tokens.flatten(), entries["word"])
+        offsets = pc.subtract(tokens.offsets, tokens.offsets[0])
+        values = [entries[name].combine_chunks().take(places).fill_null(unknown) for name in names]
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, flat) for flat in values], names)
+
+    arrays = StructType([StructField(name, ArrayType(table.schema[name].dataType)) for name in names])
+    carrying = lookup.carry_tail(reviews, key, table)
+    return carrying.withColumn("tokens", F.arrow_udf(translate, arrays)("tokens", "tail")).drop("tail")

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentifold.functions.scores import class_above, probability_loss
+from sentifold.settings import ALL_FOLDS, ALL_MODELS
 
-ALL_MODELS = "all"
-ALL_FOLDS = -1
 CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
 
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from sentifold.operators.folds import Folds
 from sentifold.runtime import small_table
-from sentifold.settings import FOLDS, NETWORKS
+from sentifold.settings import FILE, FOLDS, NETWORKS
 
-FILE = ("model", "split", "fold")
 SPLITS = ("val", "test")
 
 
@@ -45,7 +44,8 @@ def recency() -> Column:
 
 def newest(delivered: DataFrame) -> DataFrame:
     """The newest usable value per model, split, fold and review; the same for any order of deliveries."""
-    latest = usable(delivered).groupBy(*FILE, "review_id").agg(F.max(recency()).alias("latest"))
+    # Spark sorts for this aggregate, and sorts fastest when the first key has the most values.
+    latest = usable(delivered).groupBy("review_id", *FILE).agg(F.max(recency()).alias("latest"))
     return latest.select(*FILE, "review_id", "latest.probability", "latest.written_at")
 
 
@@ -72,10 +72,8 @@ def leaks(current: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def coverage(current: DataFrame, folds: Folds, test_reviews: DataFrame) -> DataFrame:
     """For each of the 30 prediction files, how many reviews are expected, found, missing and unexpected."""
-    held_out = folds.label(folds.reviews).select(
-        F.lit("val").alias("split"), "review_id", F.col("fold").alias("own_fold")
-    )
-    tested = test_reviews.select(F.lit("test").alias("split"), "review_id", F.lit(-1).alias("own_fold"))
+    held_out = folds.labelled.selectExpr("'val' as split", "review_id", "fold as own_fold")
+    tested = test_reviews.selectExpr("'test' as split", "review_id", "-1 as own_fold")
     present = (
         current.join(held_out.unionByName(tested), ["split", "review_id"], "left")
         .groupBy(*FILE)

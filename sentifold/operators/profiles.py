@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentifold.operators.folds import in_every_fold
-from sentifold.operators.vocabulary import occurrences
+from sentifold.operators.lookup import occurrences
 from sentifold.runtime import small_table
 from sentifold.settings import FOLDS
 

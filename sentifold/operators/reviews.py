@@ -6,23 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentifold.functions import text
-from sentifold.operators.folds import Folds, with_folds
+from sentifold.operators.folds import Folds
 from sentifold.operators.ordering import number_rows
-from sentifold.runtime import materialize, spread
+from sentifold.runtime import materialize, spread, stage
 from sentifold.settings import FOLDS, NO_LABEL
 
 
 def both_splits(train: DataFrame, test: DataFrame) -> DataFrame:
-    """One table with ``split`` 'train' or 'test'; columns that test reviews lack are null for them."""
+    """One table with ``split`` 'train' or 'test'; columns that one side lacks are null for it."""
     return train.withColumn("split", F.lit("train")).unionByName(
         test.withColumn("split", F.lit("test")), allowMissingColumns=True
     )
 
 
-def in_row_order(folds: Folds, test: DataFrame) -> DataFrame:
-    """Both splits with ``pos``: the stored order of train reviews, with their ``fold``; test reviews by id."""
-    train = folds.number(folds.reviews).drop("row_no", "fold_pos")
-    return both_splits(train, number_rows(test, "review_id", "pos"))
+def scoring_order(folds: Folds, test: DataFrame) -> DataFrame:
+    """(split, review_id, own_fold, id): each review's place in the list in which it is scored.
+
+    A labelled review is 'val', and is counted within its own fold by ``row_no``. A test review is 'test',
+    has no fold, and is counted by ``review_id``. Only these few columns are shuffled, never the text.
+    """
+    held_out = folds.numbered.selectExpr("'val' split", "review_id", "fold own_fold", "fold_pos id")
+    tested = number_rows(test, "review_id", "id").selectExpr("'test' split", "review_id", "int(null) own_fold", "id")
+    return held_out.union(tested)
 
 
 def cleaned(reviews: DataFrame) -> DataFrame:
@@ -36,43 +41,58 @@ def tokenized(reviews: DataFrame) -> DataFrame:
     return cleaned(reviews).withColumn("tokens", text.word_tokens(F.col("text"))).drop("text")
 
 
+def packed_tokens(reviews: DataFrame) -> DataFrame:
+    """:func:`tokenized` for storing: ``n_tokens``, and the ``tokens`` joined by spaces, which none of them holds.
+
+    One string is far cheaper to write and read than an array of many.
+    """
+    return tokenized(reviews).withColumns({"n_tokens": F.size("tokens"), "tokens": F.array_join("tokens", " ")})
+
+
+def unpacked_tokens(packed: DataFrame) -> DataFrame:
+    """Turn the ``tokens`` of :func:`packed_tokens` into an array again."""
+    return packed.withColumn("tokens", F.expr("if(tokens = '', array(), split(tokens, ' '))"))
+
+
+def stored_tokens(reviews: DataFrame) -> DataFrame:
+    """:func:`tokenized` with ``n_tokens``, computed once for a job that passes over the tokens several times."""
+    return unpacked_tokens(stage(packed_tokens(reviews)))
+
+
 @dataclass(frozen=True)
 class ExampleSource:
     """Any labelled data set as cleaned examples (guid, split, text_a, label).
 
-    ``labelled`` has the columns of the stored train reviews, and ``unlabelled`` those of the test reviews,
-    so both can also be handed to every operator that works on reviews.
+    ``reviews`` has the columns of :func:`both_splits`, so it can also be handed to every operator that
+    works on reviews.
     """
 
-    labelled: DataFrame
-    unlabelled: DataFrame
+    reviews: DataFrame
 
     @classmethod
     def of_reviews(cls, train: DataFrame, test: DataFrame) -> "ExampleSource":
         """The stored reviews."""
-        return cls(with_folds(train), test)
+        return cls(both_splits(Folds.of(train).labelled, test))
 
     @classmethod
     def of_documents(cls, documents: DataFrame, labels: DataFrame, label: str) -> "ExampleSource":
         """Documents in ``doc_id`` order; those whose column ``label`` in ``labels`` is 0 or 1 are labelled."""
-        texts = documents.select(F.col("doc_id").alias("review_id"), "text")
-        classes = labels.where(F.col(label).isin(0, 1)).select(
-            F.col("doc_id").alias("review_id"), F.col("doc_id").alias("row_no"), F.col(label).alias("sentiment")
-        )
-        classes = with_folds(materialize(classes.join(texts, "review_id", "left_semi")))
-        joined = materialize(texts.join(classes, "review_id", "left"))
-        has_class = F.col("sentiment").isNotNull()
-        return cls(joined.where(has_class), joined.where(~has_class).select("review_id", "text"))
+        labelled = labels.where(F.col(label).isin(0, 1)).join(documents, "doc_id", "left_semi")
+        classes = labelled.select(F.col("doc_id").alias("review_id"), F.col(label).alias("sentiment"))
+        classes = Folds.of(materialize(classes).withColumn("row_no", F.col("review_id"))).labelled
+        texts = spread(documents.select(F.col("doc_id").alias("review_id"), "text"), "review_id")
+        split = F.when(F.isnull("sentiment"), "test").otherwise("train")
+        return cls(texts.join(classes, "review_id", "left").withColumn("split", split))
 
     def labels(self) -> DataFrame:
         """The classes that occur."""
-        return self.labelled.select(F.col("sentiment").alias("label")).distinct()
+        return self.reviews.select(F.col("sentiment").alias("label")).dropna().distinct()
 
     def examples(self, held_out: int) -> DataFrame:
         """All examples: 'val' in the fold ``held_out``, 'train' in the others, 'test' without a label."""
         if held_out not in FOLDS:
             raise ValueError(f"the held-out fold must be one of {FOLDS}")
-        return cleaned(both_splits(self.labelled, self.unlabelled)).select(
+        return cleaned(self.reviews).select(
             F.col("review_id").alias("guid"),
             F.when(F.col("fold") == held_out, "val").otherwise(F.col("split")).alias("split"),
             F.col("text").alias("text_a"),

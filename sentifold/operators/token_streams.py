@@ -1,7 +1,7 @@
 """Continuous token streams for the recurrent language model, cut into blocks with next-token targets.
 
-A stream is never put together. Each review learns where it starts in every stream and sends whole array
-slices to the blocks that it overlaps.
+A stream is never put together. Each review learns where it starts in every stream and sends its ids to the
+stretches of a few hundred blocks that it overlaps, and each stretch is cut into blocks by itself.
 """
 
 from pyspark.sql import DataFrame
@@ -11,20 +11,25 @@ from sentifold.functions.literals import pick
 from sentifold.functions.sequences import without_first
 from sentifold.operators.folds import fold_sets
 from sentifold.operators.ordering import Earlier, slice_by_value, with_earlier
+from sentifold.runtime import stage
 from sentifold.settings import FOLDS
 
+BLOCKS_PER_STRETCH = 256
+
 
 def _place_in_streams(reviews: DataFrame) -> DataFrame:
     """(fold, split, ids, start, stream_length) for each review with tokens, in every fold."""
-    sized = reviews.withColumn("n_ids", F.size(F.col("ids_by_fold")[0])).where("n_ids > 0")
-    totals = dict(sized.groupBy("fold").sum("n_ids").collect())
+    sizes = reviews.where("n_tokens > 0").select("review_id", "row_no", "fold", "n_tokens")
+    totals = dict(sizes.groupBy("fold").sum("n_tokens").collect())
     held_out = [totals.get(fold, 0) for fold in FOLDS]
 
-    placed = with_earlier(slice_by_value(sized, "row_no"), ["fold"], ["row_no"], pos=Earlier.sum(F.col("n_ids")))
+    in_fold = with_earlier(slice_by_value(sizes, "row_no"), ["fold"], ["row_no"], pos=Earlier.sum(F.col("n_tokens")))
     fold_start = pick([sum(held_out[:fold]) for fold in FOLDS], "fold", "bigint")
+    starts = in_fold.select("review_id", (F.col("pos") + fold_start).alias("pos"))
+
     val_length = pick(held_out, "fold", "bigint")
     stream_length = F.when(F.col("split") == "val", val_length).otherwise(sum(held_out) - val_length)
-    return fold_sets(placed.withColumn("pos", F.col("pos") + fold_start), held_out).select(
+    return fold_sets(reviews.join(stage(starts), "review_id"), held_out).select(
         "fold",
         "split",
         F.get("ids_by_fold", "fold").alias("ids"),
@@ -33,38 +38,46 @@ def _place_in_streams(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _stretches(placed: DataFrame, length: int) -> DataFrame:
+    """(fold, split, stream_length, stretch_no, ids): every stream in consecutive stretches of ``length`` ids.
+
+    A stretch also holds the first id of the next one, which is its last target.
+    """
+    overlapped = F.expr(f"sequence(greatest(start - 1, 0) div {length:d}, (start + size(ids) - 1) div {length:d})")
+    stretch_start = F.col("stretch_no") * length
+    first = F.greatest("start", stretch_start)
+    piece = F.slice("ids", (first - F.col("start") + 1).cast("int"), (stretch_start + length + 1 - first).cast("int"))
+    pieces = F.sort_array(F.collect_list(F.struct("start", "piece")))
+    key = ["stretch_no", "fold", "split", "stream_length"]
+    return (
+        placed.withColumn("stretch_no", F.explode(overlapped))
+        .select(*key, "start", piece.alias("piece"))
+        .groupBy(*key)
+        .agg(F.flatten(pieces["piece"]).alias("ids"))
+    )
+
+
 def stream_blocks(reviews: DataFrame, block_length: int, n_lanes: int) -> DataFrame:
-    """Blocks of every fold's train and val stream, from stored (row_no, fold, ids_by_fold).
+    """Blocks of every fold's train and val stream, from (review_id, row_no, fold, n_tokens, ids_by_fold).
 
     Consecutive blocks are dealt into lanes, so that a lane continues in the next batch where it stopped.
     """
     if min(block_length, n_lanes) < 1:
         raise ValueError("the block length and the number of lanes must be positive")
-    # A block also holds the first id of the next one, as its last target.
-    overlapped = F.expr(
-        f"sequence(greatest(start - 1, 0) div {block_length:d}, (start + size(ids) - 1) div {block_length:d})"
-    )
-    block_start = F.col("block_no") * block_length
-    first = F.greatest("start", block_start)
-    piece = F.slice(
-        "ids", (first - F.col("start") + 1).cast("int"), (block_start + block_length + 1 - first).cast("int")
-    )
-    pieces = F.sort_array(F.collect_list(F.struct("start", "piece")))
-    blocks = (
-        _place_in_streams(reviews)
-        .withColumn("block_no", F.explode(overlapped))
-        .where(block_start < F.col("stream_length") - 1)
-        .select("fold", "split", "stream_length", "block_no", "start", piece.alias("piece"))
-        .groupBy("fold", "split", "stream_length", "block_no")
-        .agg(F.flatten(pieces["piece"]).alias("ids"))
+    stretches = _stretches(_place_in_streams(reviews), block_length * BLOCKS_PER_STRETCH)
+    offsets = F.expr(f"if(size(ids) < 2, array(), sequence(0, size(ids) - 2, {block_length:d}))")
+    blocks = stretches.withColumn("offset", F.explode(offsets)).selectExpr(
+        "*",
+        f"stretch_no * {BLOCKS_PER_STRETCH} + offset div {block_length:d} as block_no",
+        f"least({block_length:d}, size(ids) - 1 - offset) as n_inputs",
+        f"(stream_length - 2) div {block_length * n_lanes:d} + 1 as per_lane",
     )
-    per_lane = f"((stream_length - 2) div {block_length * n_lanes:d} + 1)"
-    return blocks.select(
+    return blocks.selectExpr(
         "fold",
         "split",
         "block_no",
-        F.expr(f"int(block_no div {per_lane})").alias("lane"),
-        F.expr(f"block_no % {per_lane}").alias("batch_no"),
-        F.slice("ids", 1, F.size("ids") - 1).alias("input_ids"),
-        without_first(F.col("ids")).alias("target_ids"),
+        "int(block_no div per_lane) as lane",
+        "block_no % per_lane as batch_no",
+        "slice(ids, offset + 1, n_inputs) as input_ids",
+        "slice(ids, offset + 2, n_inputs) as target_ids",
     )

@@ -5,6 +5,7 @@ checked against :data:`MAX_ENTRIES` and broadcast, which makes encoding a map wi
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,6 @@ UNKNOWN_CODE = 0
 # Marks that the causal network adds to its vocabulary, in the order of their codes.
 ADDED_MARKS = ("_start_", "_classify_")
 
-_INVISIBLE = r"[\p{C}\ufffd&&[^\t\n\r]]"
-
 
 def vocabulary_entries(vocabulary: DataFrame, entry: str, number: str) -> list[str]:
     """The entries of a tokenizer's vocabulary in the order of their numbers, which must run from 0."""
@@ -45,11 +44,7 @@ def with_added_marks(vocabulary: DataFrame) -> DataFrame:
 
 
 def merge_rules(lines: DataFrame) -> DataFrame:
-    """(left_symbol, right_symbol, merge_rank) from the lines of a merge file.
-
-    The first and the last line are no rules. A line without exactly two fields uses up its rank, and a
-    pair that is given twice takes the later rank.
-    """
+    """(left_symbol, right_symbol, merge_rank) from the inner lines of a merge file that have two fields."""
     ranking = Ranking.of(lines, "line_no")
     inner = ranking.number(lines, "place").where(F.col("place").between(1, ranking.n_rows - 2))
     pair = text.fields(F.col("line"))
@@ -92,14 +87,7 @@ class WordPieces:
     def encode(self, content: Column) -> Column:
         """The piece ids of a whole non-null text."""
         ids, unknown = self.ids, self.id_of("[UNK]")
-
-        def piece_ids(chunk: str) -> list[int]:
-            known = ids.value
-            words = subwords.plain_words(chunk)
-            return [piece for word in words for piece in subwords.longest_pieces(word, known, unknown)]
-
-        chunks = text.fields(F.lower(F.regexp_replace(content, _INVISIBLE, "")))
-        return subwords.cut_words(chunks, piece_ids, IntegerType())
+        return subwords.cut_words(content, lambda: subwords.piece_cutter(ids.value, unknown), IntegerType())
 
     def encode_reviews(self, reviews: DataFrame) -> DataFrame:
         """Replace the raw ``text`` of a scan of reviews by the ``token_ids`` of the cleaned text."""
@@ -128,24 +116,24 @@ class BytePairs:
         return cls(symbols, broadcast({symbol: code for code, symbol in enumerate(symbols)}), broadcast(ranks))
 
     def segment(self, words: Column) -> Column:
-        """The symbols of an array of words."""
+        """The symbols of words that are joined by spaces."""
         ranks = self.ranks
-        return subwords.cut_words(words, lambda word: subwords.merged_symbols(word, ranks.value), StringType())
+        return subwords.cut_words(words, lambda: partial(subwords.merged_symbols, ranks=ranks.value), StringType())
 
     def encode(self, words: Column) -> Column:
-        """The codes of the symbols of an array of words; a symbol without one gets the unknown code."""
+        """The codes of the symbols of :meth:`segment`; a symbol without one gets the unknown code."""
         codes, ranks = self.codes, self.ranks
 
         def word_codes(word: str) -> list[int]:
             known = codes.value
             return [known.get(symbol, UNKNOWN_CODE) for symbol in subwords.merged_symbols(word, ranks.value)]
 
-        return subwords.cut_words(words, word_codes, IntegerType())
+        return subwords.cut_words(words, lambda: word_codes, IntegerType())
 
     def encode_reviews(self, reviews: DataFrame) -> DataFrame:
         """Replace the raw ``text`` of a scan of reviews by ``token_ids``: clean, repair, standardize, encode."""
         repaired = cleaned(reviews).withColumn("text", text.repair_characters(F.col("text")))
-        words = text.word_tokens(text.standardize(F.col("text")))
+        words = F.array_join(text.standardized_tokens(F.col("text")), " ")
         return repaired.withColumn("token_ids", self.encode(words)).drop("text")
 
     def decode(self, ids: Column) -> Column:

@@ -99,3 +99,20 @@ def mean_fbeta(outputs: DataFrame, beta: float, threshold: float) -> DataFrame:
         .groupBy("run_id")
         .agg(F.count("score").alias("n_examples"), F.avg("score").alias("fbeta"))
     )
+
+
+def accuracy_by_rule(outputs: DataFrame, threshold: float) -> DataFrame:
+    """Per run, the accuracy of the larger logit and of the positive logit's sigmoid; null without labels."""
+    logits = F.when(_is_labelled(), F.col("class_logits").cast("array<double>"))
+    by_threshold = scores.class_above(scores.sigmoid(F.get(logits, 1)), threshold)
+    classes = outputs.withColumns({"by_argmax": scores.argmax(logits), "by_threshold": by_threshold})
+    return (
+        classes.dropDuplicates(EXAMPLE)
+        .groupBy("run_id")
+        .agg(
+            F.count("by_argmax").alias("n_examples"),
+            F.expr("avg(int(by_argmax = sentiment)) as argmax_accuracy"),
+            F.expr("avg(int(by_threshold = sentiment)) as threshold_accuracy"),
+            F.expr("count_if(by_argmax != by_threshold) as n_disagreements"),
+        )
+    )

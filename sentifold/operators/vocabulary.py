@@ -5,12 +5,12 @@ its own share, so the text is never repeated for the five folds.
 """
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentifold.operators.lookup import look_up_words
+from sentifold.operators.lookup import occurrences, translate_tokens
 from sentifold.operators.ordering import number_within, slice_by_sorting
 from sentifold.runtime import materialize, small_table
 from sentifold.settings import FOLDS
@@ -24,11 +24,6 @@ def per_fold(value: Callable[[int], Column]) -> Column:
     return F.array(*map(value, FOLDS))
 
 
-def occurrences(reviews: DataFrame, *kept: str, words: Column | str = "tokens") -> DataFrame:
-    """One row per ``word`` of each review; a review without words keeps one row with a null word."""
-    return reviews.select(*kept, F.explode_outer(words).alias("word"))
-
-
 def word_counts(reviews: DataFrame) -> DataFrame:
     """(word, n_occurrences) over all tokenized reviews."""
     return occurrences(reviews).dropna().groupBy("word").agg(F.count("*").alias("n_occurrences"))
@@ -39,9 +34,8 @@ def training_counts(reviews: DataFrame, min_count: int, words: Column | str = "t
     labelled = occurrences(reviews.where("fold is not null"), "fold", "sentiment", words=words)
 
     def trained_on(fold: int) -> Column:
-        elsewhere = F.col("fold") != fold
-        positive = elsewhere & (F.col("sentiment") == 1)
-        return F.struct(F.count_if(elsewhere).alias("n_occurrences"), F.count_if(positive).alias("n_positive"))
+        elsewhere = f"fold != {fold}"
+        return F.expr(f"(count_if({elsewhere}) as n_occurrences, count_if({elsewhere} and sentiment = 1) as n_positive)")
 
     counts = labelled.where("word is not null").groupBy("word").agg(per_fold(trained_on).alias("folds"))
     by_fold = counts.select("word", F.posexplode_outer("folds").alias("fold", "counts"))
@@ -62,27 +56,21 @@ def side_by_side(table: DataFrame, value: str) -> DataFrame:
     return materialize(table.groupBy("word").agg(*columns))
 
 
-def with_word_ids(reviews: DataFrame, vocabularies: DataFrame) -> DataFrame:
-    """Replace ``tokens`` by ``ids_by_fold``: for each fold, the array of that fold's word ids."""
-    kept = [name for name in reviews.columns if name != "tokens"]
-    placed = reviews.select(*kept, F.posexplode_outer("tokens").alias("place", "word"))
-    found = look_up_words(placed, side_by_side(vocabularies, "word_id"))
-    ids = [F.coalesce(f"word_id_{fold}", F.lit(UNKNOWN_WORD)).alias(f"id_{fold}") for fold in FOLDS]
-    token = F.when(F.col("word").isNotNull(), F.struct("place", *ids))
-    gathered = found.groupBy(*kept).agg(F.sort_array(F.collect_list(token)).alias("placed"))
-    return gathered.select(*kept, per_fold(lambda fold: F.col(f"placed.id_{fold}")).alias("ids_by_fold"))
+def with_word_ids(reviews: DataFrame, key: Sequence[str], vocabularies: DataFrame) -> DataFrame:
+    """Replace the ``tokens`` of stored reviews by ``ids_by_fold``: for each fold, that fold's word ids."""
+    translated = translate_tokens(reviews, key, side_by_side(vocabularies, "word_id"), UNKNOWN_WORD)
+    return translated.withColumn("ids_by_fold", F.array("tokens.*")).drop("tokens")
 
 
 def unknown_rates(reviews: DataFrame, min_frequency: int = MIN_FREQUENCY) -> DataFrame:
     """Tokens, unknown tokens and distinct unknown words in every fold's train, val and test text."""
-    own = F.col("fold")
 
     def counted(fold: int) -> Column:
-        return F.struct(F.count_if(own != fold).alias("train"), F.count_if(own == fold).alias("val"))
+        return F.expr(f"(count_if(fold != {fold}) as train, count_if(fold = {fold}) as val)")
 
     words = occurrences(reviews, "fold").where("word is not null").groupBy("word")
     counts = (
-        words.agg(per_fold(counted).alias("folds"), F.count_if(own.isNull()).alias("test"))
+        words.agg(per_fold(counted).alias("folds"), F.count_if(F.isnull("fold")).alias("test"))
         .select(F.posexplode_outer("folds").alias("fold", "counts"), "test")
         .select("fold", "counts.*", "test")
     )

@@ -1,18 +1,23 @@
-"""Jobs that prepare the reviews for the causal network, which reads byte-pair symbols."""
+"""Jobs that prepare the reviews for the causal network, which reads byte-pair symbols.
+
+Its tokenizer is two tables: ``bpe_merges`` ranks the pairs of symbols that are joined, and ``bpe_vocab``
+gives each symbol a code. ``</w>`` marks the end of a word, and code 0 stands for an unknown symbol.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentifold.functions.sequences import count_of
 from sentifold.operators import features, tokenizers
-from sentifold.operators.folds import Folds, fold_sets
-from sentifold.operators.reviews import in_row_order, tokenized
+from sentifold.operators.folds import fold_set
+from sentifold.operators.ordering import number_rows
+from sentifold.operators.reviews import tokenized
 from sentifold.operators.vocabulary import word_counts
 from sentifold.plans import inputs
-from sentifold.sources.outputs import Output
-from sentifold.sources.raw_files import read_json_vocabulary, read_merge_file
-from sentifold.sources.sinks import write_json_vocabulary
+from sentifold.sources.outputs import TOKEN_ARRAY_FORMAT, Output
+from sentifold.sources.raw_files import read_json_vocabulary, read_small_file
 from sentifold.sources.tables import read_table, tables_fingerprint
 
 CONTEXT_LENGTH = 512
@@ -23,83 +28,103 @@ class EncodedReviews:
     """The cache ``encoded`` of all reviews as byte-pair ids, from which any fold's sets are served."""
 
     rows: DataFrame
-    val_sizes: list[int]
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, out: str | None) -> "EncodedReviews":
         """Reuse the cache in ``out`` if it is complete and was made from the present tables; else build it."""
         cache = Output.of_job(spark, out) / "encoded"
         origin = tables_fingerprint(spark, data_dir, "train_reviews", "test_reviews", "bpe_vocab", "bpe_merges")
-        if not cache.exists(origin=origin):
-            folds = Folds.of(read_table(spark, data_dir, "train_reviews"))
-            folds.check()
-            reviews = in_row_order(folds, read_table(spark, data_dir, "test_reviews"))
-            encoded = inputs.byte_pairs(spark, data_dir).encode_reviews(reviews)
-            cache.write(encoded, ["split"], origin=origin, val_sizes=folds.val_sizes)
-        return cls(cache.read(), cache.details()["val_sizes"])
+        if cache.exists(origin=origin):
+            return cls(cache.read())
+        reviews = inputs.with_test_reviews(inputs.checked_reviews(spark, data_dir), data_dir)
+        encoded = inputs.byte_pairs(spark, data_dir).encode_reviews(reviews)
+        return cls(cache.write(encoded, ["split"], TOKEN_ARRAY_FORMAT, origin=origin))
 
     def in_order(self, fold: int, split: str) -> DataFrame:
         """A fold's 'train', 'val' or 'test' set, sorted by its row number ``split_pos``."""
         stored = self.rows.where(F.col("split") == ("test" if split == "test" else "train"))
-        wanted = fold_sets(stored, self.val_sizes).where((F.col("fold") == fold) & (F.col("split") == split))
-        return wanted.select("split_pos", "review_id", "sentiment", "token_ids").orderBy("split_pos")
+        numbered = number_rows(fold_set(stored, fold, split), "row_no", "split_pos")
+        return numbered.select("split_pos", "review_id", "sentiment", "token_ids").orderBy("split_pos")
 
 
-def _encoded(spark: SparkSession, data_dir: str, out: str | None, splits: tuple[str, ...]) -> DataFrame:
-    """The reviews as ids: through the cache where a folder is named, and else without storing them."""
+def _framed(spark: SparkSession, data_dir: str, out: str | None, length: int, *splits: str) -> DataFrame:
+    """The network's inputs: through the cache where a folder is named, and else without storing anything."""
     wanted = F.col("split").isin(*splits)
     if out:
-        return EncodedReviews.open(spark, data_dir, out).rows.where(wanted)
-    reviews = inputs.all_reviews_with_folds(spark, data_dir).where(wanted)
-    return inputs.byte_pairs(spark, data_dir).encode_reviews(reviews)
+        encoded = EncodedReviews.open(spark, data_dir, out).rows.where(wanted)
+        return features.causal_inputs(encoded, read_table(spark, data_dir, "bpe_vocab").count(), length)
+    pairs = inputs.byte_pairs(spark, data_dir)
+    reviews = inputs.with_test_reviews(inputs.labelled_reviews(spark, data_dir), data_dir).where(wanted)
+    return features.causal_inputs(pairs.encode_reviews(reviews), len(pairs.symbols), length)
 
 
-def read_bpe_vocabulary(
-    spark: SparkSession, data_dir: str, out: str | None = None, file: str | None = None
-) -> DataFrame:
-    """Load a vocabulary ``file`` that is one JSON object, and append the start and classify marks.
+def read_bpe_vocabulary(spark: SparkSession, data_dir: str, file: str | None = None) -> DataFrame:
+    """Load the vocabulary from a ``file`` that is one JSON object, or from ``bpe_vocab``, and add two marks.
 
-    Without a file, the table ``bpe_vocab`` is first exported as one, into ``vocabulary``.
+    '_start_' and '_classify_' take the next two codes. The rows also serve as the map from code to symbol.
+
+    Returns (code, symbol, added).
     """
-    if file is None:
-        symbols = tokenizers.vocabulary_entries(read_table(spark, data_dir, "bpe_vocab"), "symbol", "code")
-        codes = {symbol: code for code, symbol in enumerate(symbols)}
-        file = write_json_vocabulary(codes, Output.of_job(spark, out) / "vocabulary")
-    return tokenizers.with_added_marks(read_json_vocabulary(spark, file))
+    vocabulary = read_json_vocabulary(spark, file) if file else read_table(spark, data_dir, "bpe_vocab")
+    return tokenizers.with_added_marks(vocabulary)
 
 
 def read_merge_rules(spark: SparkSession, data_dir: str, file: str | None = None) -> DataFrame:
-    """Parse the table ``bpe_merges``, or a real merge ``file``, into ranked pairs of symbols."""
-    return tokenizers.merge_rules(read_merge_file(spark, file) if file else read_table(spark, data_dir, "bpe_merges"))
+    """Parse a real merge ``file``, or the table ``bpe_merges``, into ranked pairs of symbols.
+
+    The first and the last line are no rules. A line without exactly two fields uses up its rank, and a pair
+    that is given twice takes the later rank.
+
+    Returns (left_symbol, right_symbol, merge_rank).
+    """
+    return tokenizers.merge_rules(read_small_file(spark, file) if file else read_table(spark, data_dir, "bpe_merges"))
 
 
 def symbol_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the adjacent symbol pairs in the words of all reviews, and show which the merge rules know."""
+    """Count the adjacent symbol pairs in the words of all reviews, and show which the merge rules know.
+
+    A frequent pair without a rank is a sign that the tokenizer does not suit the text. A pair counts once
+    per word.
+
+    Returns (left_symbol, right_symbol, n_words, n_occurrences, merge_rank).
+    """
     words = word_counts(tokenized(inputs.all_reviews(spark, data_dir)))
     return tokenizers.symbol_pairs(words, read_merge_rules(spark, data_dir))
 
 
 def bpe_segment_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment every distinct word of the reviews by the merge rules, and look up its symbols' codes."""
-    pairs = inputs.byte_pairs(spark, data_dir)
+    """Segment every distinct word of the reviews by the merge rules, and look up its symbols' codes.
+
+    A word starts as its characters. The best-ranked adjacent pair is joined until no pair has a rank.
+
+    Returns (word, n_occurrences, symbols, codes).
+    """
+    pairs, word = inputs.byte_pairs(spark, data_dir), F.col("word")
     words = word_counts(tokenized(inputs.all_reviews(spark, data_dir)))
-    segmented = words.withColumn("symbols", pairs.segment(F.array("word")))
-    return segmented.withColumn("codes", pairs.encode(F.array("word")))
+    return words.withColumns({"symbols": pairs.segment(word), "codes": pairs.encode(word)})
 
 
 def encode_reviews_cached(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Encode all reviews as byte-pair ids once, and serve later runs on the same ``out`` from that cache.
 
-    A cache that was left unfinished, or whose input tables have changed since, is built anew.
+    The whole text is cleaned, repaired, standardized, split into words and encoded. A cache that was left
+    unfinished, or whose input tables have changed since, is built anew. :class:`EncodedReviews` serves any
+    fold's sets from it in row order.
+
+    Returns (split, review_id, fold, sentiment, token_ids, n_ids).
     """
     rows = EncodedReviews.open(spark, data_dir, out).rows
     return rows.select("split", "review_id", "fold", "sentiment", "token_ids", F.size("token_ids").alias("n_ids"))
 
 
 def decode_bpe_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the encoded reviews back into text, to see what the network gets and what was lost."""
+    """Turn the encoded reviews back into text, to see what the network gets and what was lost.
+
+    Returns (split, review_id, decoded, n_unknown). Without unknown symbols, ``decoded`` is the review's
+    words joined by single spaces.
+    """
     pairs, ids = inputs.byte_pairs(spark, data_dir), F.col("token_ids")
-    n_unknown = F.size(ids) - F.size(F.array_remove(ids, tokenizers.UNKNOWN_CODE))
+    n_unknown = count_of(ids, tokenizers.UNKNOWN_CODE)
     return pairs.encode_reviews(inputs.all_reviews(spark, data_dir)).select(
         "split", "review_id", pairs.decode(ids).alias("decoded"), n_unknown.alias("n_unknown")
     )
@@ -108,16 +133,24 @@ def decode_bpe_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_causal_inputs(
     spark: SparkSession, data_dir: str, out: str | None = None, length: int = CONTEXT_LENGTH
 ) -> DataFrame:
-    """Frame, pad and position-number the encoded reviews, starting from the cache in ``out`` if given."""
-    vocabulary_size = read_table(spark, data_dir, "bpe_vocab").count()
-    framed = features.causal_inputs(_encoded(spark, data_dir, out, ("train", "test")), vocabulary_size, length)
+    """Frame the encoded reviews by the start and classify marks, pad them to ``length``, and number positions.
+
+    With ``out``, the job starts from the cache of :func:`encode_reviews_cached` there, and builds it if need be.
+
+    Returns (split, review_id, fold, sentiment, input_ids, position_ids, input_mask).
+    """
+    framed = _framed(spark, data_dir, out, length, "train", "test")
     return framed.select("split", "review_id", "fold", "sentiment", "input_ids", "position_ids", "input_mask")
 
 
 def next_token_targets(
     spark: SparkSession, data_dir: str, out: str | None = None, length: int = CONTEXT_LENGTH
 ) -> DataFrame:
-    """Shift the labelled reviews' inputs by one position, into the targets of the language-model head."""
-    vocabulary_size = read_table(spark, data_dir, "bpe_vocab").count()
-    framed = features.causal_inputs(_encoded(spark, data_dir, out, ("train",)), vocabulary_size, length)
-    return features.shifted_targets(framed).select("review_id", "target_ids", "target_mask", "n_targets")
+    """Shift the labelled reviews' inputs by one position, into the targets of the language-model head.
+
+    Entry i is the token to predict after position i. The classify mark is a target; padding is masked out.
+
+    Returns (review_id, target_ids, target_mask, n_targets).
+    """
+    shifted = features.shifted_targets(_framed(spark, data_dir, out, length, "train"))
+    return shifted.select("review_id", "target_ids", "target_mask", "n_targets")

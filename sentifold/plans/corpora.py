@@ -1,6 +1,8 @@
 """Jobs that write and read language-model corpora, and draw the masked network's samples from them.
 
-Reading jobs take the table ``corpus_lines``, or the real file or folder ``files`` if one is given.
+A corpus file has one sentence per line, and blank lines between its documents. Reading jobs take the table
+``corpus_lines``, or the real file or folder ``files`` if one is given. Random draws depend on ``seed``,
+``epoch`` and the line only, so a rerun repeats them and another epoch draws afresh.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +11,12 @@ from pyspark.sql import functions as F
 from sentifold.functions import text
 from sentifold.functions.draws import random_bits
 from sentifold.operators import corpus, features
-from sentifold.operators.folds import Folds
 from sentifold.operators.tokenizers import WordPieces
 from sentifold.plans import inputs
-from sentifold.runtime import materialize, spread
+from sentifold.runtime import materialize, spread, stage
 from sentifold.settings import TRAINING_SEED
-from sentifold.sources.outputs import Output
+from sentifold.sources.outputs import TOKEN_ARRAY_FORMAT, Output
 from sentifold.sources.raw_files import read_lines
-from sentifold.sources.sinks import write_corpora
 from sentifold.sources.tables import read_table
 
 PAIR_LENGTH = 128
@@ -24,7 +24,7 @@ SAMPLE_PARTITIONS = ("epoch", "file_name")
 
 
 def _lines(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
-    return materialize(read_lines(spark, files)) if files else read_table(spark, data_dir, "corpus_lines")
+    return stage(read_lines(spark, files)) if files else read_table(spark, data_dir, "corpus_lines")
 
 
 def _located(lines: DataFrame, pieces: WordPieces | None = None) -> DataFrame:
@@ -37,46 +37,74 @@ def _located(lines: DataFrame, pieces: WordPieces | None = None) -> DataFrame:
 
 
 def build_lm_corpus(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write each fold's training reviews as a corpus: a sentence per line, a blank line between reviews.
+    """Write each fold's cleaned training reviews as a corpus, on which its language model is fine-tuned.
 
-    Replaces ``corpus``, which has one folder of UTF-8 text per fold.
+    A review is a document; one without a sentence is left out. The job fails if a held-out review would
+    enter its fold's corpus. Replaces ``corpus``, which has one folder of UTF-8 text per fold; its part files,
+    taken by name, are the documents in row order.
+
+    Returns (fold, review_id, doc_no, n_sentences, document).
     """
-    folds = Folds.of(read_table(spark, data_dir, "train_reviews"))
-    folds.check()
-    documents = corpus.training_documents(folds.label(folds.reviews))
-    write_corpora(documents, Output.of_job(spark, out) / "corpus")
-    return documents
+    documents = corpus.review_documents(inputs.checked_reviews(spark, data_dir))
+    (Output.of_job(spark, out) / "corpus").publish(corpus.corpus_texts(documents).write.partitionBy("fold").text)
+    return corpus.training_documents(documents)
 
 
 def read_lm_corpus(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
-    """Number the documents and sentences of the corpus files, and mark the sentences that have a successor."""
+    """Number the documents and sentences of the corpus files, and mark the sentences that have a successor.
+
+    Lines are trimmed, and a document is a maximal run of lines that are not blank. So leading, repeated and
+    trailing blank lines make no empty documents.
+
+    Returns (file_name, line_no, doc_no, sentence_no, sentence, starts_sample).
+    """
     sentences = _located(_lines(spark, data_dir, files)).where(~F.col("blank"))
     starts_sample = F.isnotnull("second_line_no").alias("starts_sample")
     return sentences.select("file_name", "line_no", "doc_no", "sentence_no", "sentence", starts_sample)
 
 
 def lm_corpus_stats(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
-    """Count the lines, documents and usable samples of every corpus file, to size an epoch."""
+    """Count the lines, documents and usable samples of every corpus file, to size an epoch.
+
+    Every sentence but the last of its document starts a sample.
+
+    Returns (file_name, n_lines, n_sentences, n_documents, n_samples, longest_document).
+    """
     textless = corpus.trimmed_lines(_lines(spark, data_dir, files)).withColumn("sentence", F.lit(""))
     return corpus.file_statistics(corpus.locate_lines(textless))
 
 
 def sentence_pairs(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
-    """Pair every corpus sentence with the one that follows it in the same document."""
+    """Pair every corpus sentence with the one that follows it in the same document.
+
+    Returns (file_name, line_no, doc_no, second_line_no, sentence_a, sentence_b).
+    """
     return corpus.consecutive_pairs(_located(_lines(spark, data_dir, files)))
 
 
 def next_sentence_samples(
     spark: SparkSession, data_dir: str, files: str | None = None, seed: int = TRAINING_SEED, epoch: int = 0
 ) -> DataFrame:
-    """Draw next-sentence samples: half true successors (0), half sentences of other documents (1)."""
-    return corpus.next_sentence_pairs(_located(_lines(spark, data_dir, files)), seed, epoch)
+    """Draw next-sentence samples: half true successors (``is_next`` 0), half strangers (1).
+
+    A stranger is found by drawing another document of the same file and then one of its sentences, so long
+    documents are not favoured. A file of one document has no strangers.
+
+    Returns (file_name, line_no, doc_no, sentence_a, second_line_no, sentence_b, is_next).
+    """
+    return corpus.next_sentence_pairs(_located(_lines(spark, data_dir, files)), seed, epoch).drop("file_lines")
 
 
 def mask_tokens(
     spark: SparkSession, data_dir: str, files: str | None = None, seed: int = TRAINING_SEED, epoch: int = 0
 ) -> DataFrame:
-    """Choose 15 percent of every sentence's word pieces, hide most of them, and record what was there."""
+    """Choose 15 percent of every sentence's word pieces for the model to predict, and hide most of them.
+
+    A chosen position shows [MASK] (80%), a random token (10%) or its own token (10%), and has its own token
+    as its label. All other positions have the label -1.
+
+    Returns (file_name, line_no, token_ids, masked_ids, label_ids).
+    """
     pieces = inputs.word_pieces(spark, data_dir)
     sentences = _lines(spark, data_dir, files).where(text.trim(F.col("line")) != "")
     encoded = spread(sentences, "file_name", "line_no").withColumn("token_ids", pieces.encode(F.col("line")))
@@ -88,7 +116,12 @@ def mask_tokens(
 def sentence_pair_features(
     spark: SparkSession, data_dir: str, files: str | None = None, length: int = PAIR_LENGTH
 ) -> DataFrame:
-    """Shorten, frame and pad the pairs of consecutive sentences into two-segment rows of ``length``."""
+    """Frame the pairs of consecutive sentences as [CLS] a [SEP] b [SEP], and pad them to ``length``.
+
+    While a pair is too long, the longer sentence loses its last word piece; on a tie, the second does.
+
+    Returns (file_name, line_no, n_first, n_second, n_dropped, input_ids, input_mask, segment_ids).
+    """
     pieces = inputs.word_pieces(spark, data_dir)
     pairs = corpus.consecutive_pairs(_located(_lines(spark, data_dir, files), pieces))
     framed = features.frame_pairs(features.shorten_pairs(pairs, length), pieces, length)
@@ -106,12 +139,15 @@ def build_masked_lm_samples(
 ) -> DataFrame:
     """Turn the corpus files into one epoch of rows for masked-token and next-sentence prediction.
 
-    Writes ``samples``, partitioned by epoch and corpus file; other epochs stay in force. The job fails if
-    a pair holds a blank line or an array has the wrong length.
+    The pairs of :func:`next_sentence_samples` are shortened, masked as in :func:`mask_tokens`, framed and
+    padded; marks and padding are never chosen. The job fails if a pair holds a blank line or an array has
+    the wrong length. Writes ``samples``, partitioned by epoch and corpus file; other epochs stay in force.
+
+    Returns (file_name, line_no, second_line_no, is_next, input_ids, input_mask, segment_ids, lm_label_ids).
     """
     pieces = inputs.word_pieces(spark, data_dir)
     pairs = corpus.next_sentence_pairs(_located(_lines(spark, data_dir, files), pieces), seed, epoch)
-    # Rebalancing gathers the rows of small files and splits large ones, before padding makes them wide.
-    by_file = pairs.hint("rebalance", "file_name")
+    # Rows are moved and sorted before padding makes them wide.
+    by_file = corpus.gathered_by_file(pairs)
     samples = features.masked_samples(by_file, pieces, length, seed, epoch).withColumn("epoch", F.lit(epoch))
-    return (Output.of_job(spark, out) / "samples").write(samples, SAMPLE_PARTITIONS).drop("epoch")
+    return (Output.of_job(spark, out) / "samples").write(samples, SAMPLE_PARTITIONS, TOKEN_ARRAY_FORMAT).drop("epoch")

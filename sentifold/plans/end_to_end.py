@@ -9,8 +9,9 @@ from sentifold.models import stacking
 from sentifold.models.tfidf import TfidfLogistic
 from sentifold.models.word_models import NaiveBayes, WordLogOdds
 from sentifold.operators import metrics, predictions
-from sentifold.operators.folds import require_disjoint
-from sentifold.operators.reviews import both_splits, tokenized
+from sentifold.operators.ordering import number_rows
+from sentifold.operators.reviews import both_splits, packed_tokens, unpacked_tokens
+from sentifold.plans import inputs
 from sentifold.plans.ingestion import ingest_review_tree
 from sentifold.runtime import in_parallel, materialize
 from sentifold.sources.outputs import Output
@@ -20,13 +21,12 @@ from sentifold.sources.tables import fingerprint, table_path
 FIRST_LEVEL = {"bayes": NaiveBayes, "log_odds": WordLogOdds, "tfidf": TfidfLogistic}
 
 
-def _ingested_tokens(data_dir: str, tree: str | None, output: Output, origin: str) -> DataFrame:
+def _ingested_reviews(data_dir: str, tree: str | None, output: Output, origin: str) -> DataFrame:
+    """Both splits with their folds. A receipt marks that ingestion wrote all of its tables."""
     tables, receipt = output / "reviews", output / "reviews" / "receipt"
     if not receipt.exists(origin=origin):
         receipt.publish(lambda _: ingest_review_tree(output.spark, data_dir, tables.folder, tree), origin=origin)
-    train = (tables / "train").read()
-    require_disjoint(train)
-    return tokenized(both_splits(train, (tables / "test").read()))
+    return inputs.with_test_reviews(inputs.checked_reviews(output.spark, tables.folder), tables.folder)
 
 
 def _first_level(name: str, reviews: DataFrame, output: Output, origin: str) -> DataFrame:
@@ -45,7 +45,7 @@ def _second_level(reviews: DataFrame, scores: DataFrame, output: Output) -> Data
     """The category of every review; the cross-validation reports are written on the way."""
     models, reports = list(FIRST_LEVEL), output / "reports"
     labels = reviews.where(F.col("split") == "train").select("review_id", "fold", "sentiment")
-    test = reviews.where(F.col("split") == "test").select("review_id", F.col("pos").alias("id"))
+    test = number_rows(reviews.where(F.col("split") == "test").select("review_id"), "review_id", "id")
     matrix = materialize(predictions.out_of_fold_features(scores, labels, models))
     stack = stacking.Stack.fit(matrix, predictions.feature_names(models))
 
@@ -70,14 +70,19 @@ def files_to_submission(
 
     The stages store ``reviews`` (with their quarantine), ``tokens``, ``models``, ``predictions``,
     ``reports`` and ``verdicts``, and the CSV ``submission``. A run on the same ``out`` and the same files
-    starts at the first stage that is not finished.
+    starts at the first stage that is not finished. Only text serves as evidence, never ids or ratings.
+
+    Returns (split, review_id, id, sentiment, category). A train review's category is the vote of the
+    learners that held it out, and a test review's is the majority of the five folds.
     """
     output = Output.of_job(spark, out)
-    origin = fingerprint(spark, [tree or table_path(data_dir, "review_files")])
+    origin = fingerprint(spark, [tree or table_path(spark, data_dir, "review_files")])
+
+    def tokenize() -> DataFrame:
+        return packed_tokens(_ingested_reviews(data_dir, tree, output, origin))
 
     def classify() -> DataFrame:
-        tokens = partial(_ingested_tokens, data_dir, tree, output, origin)
-        reviews = (output / "tokens").read_or_write(tokens, origin=origin)
+        reviews = unpacked_tokens((output / "tokens").read_or_write(tokenize, origin=origin))
         scores = in_parallel(spark, [partial(_first_level, name, reviews, output, origin) for name in FIRST_LEVEL])
         return _second_level(reviews, reduce(DataFrame.union, scores), output)
 

@@ -1,6 +1,8 @@
 """Jobs that turn a delivery of review files into review tables.
 
-Each reads the table ``review_files``, or the real folder ``tree`` if one is given.
+A delivery is a folder tree with one review per file: ``train/pos/<number>_<rating>.txt``,
+``train/neg/<number>_<rating>.txt`` and ``test/<number>.txt``. Each job reads it from the table
+``review_files``, or from the real folder ``tree`` if one is given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from sentifold.operators import ingest
 from sentifold.operators.folds import shuffled
 from sentifold.operators.ordering import number_rows
 from sentifold.operators.reviews import ExampleSource, both_splits
-from sentifold.runtime import in_parallel, materialize
+from sentifold.runtime import in_parallel, materialize, stage
 from sentifold.settings import SHUFFLE_SEED
 from sentifold.sources.outputs import Output
 from sentifold.sources.raw_files import read_review_tree
@@ -22,19 +24,36 @@ RATING_CLASSES = 6
 
 
 def scan_review_files(spark: SparkSession, data_dir: str, tree: str | None = None) -> DataFrame:
-    """Judge every delivered file, and take its class, id and rating from its path."""
+    """Judge every delivered file, and take its class, id and rating from its path.
+
+    ``status`` is 'ignored' for anything but a text file directly in a review folder, 'bad_name' if the name
+    fits no pattern, 'unreadable' if the file is not UTF-8, and else 'ok'. Only 'ok' files fill the other
+    columns. Both classes number their files from 0, so positive ids are raised by 12500.
+
+    Returns (file_path, status, split, review_id, sentiment, score, text).
+    """
     # Opening millions of small files is slow, so a real tree is read only once.
-    files = materialize(read_review_tree(spark, tree)) if tree else read_table(spark, data_dir, "review_files")
+    files = stage(read_review_tree(spark, tree)) if tree else read_table(spark, data_dir, "review_files")
     return ingest.judge_files(files)
 
 
 def duplicate_review_ids(spark: SparkSession, data_dir: str, tree: str | None = None) -> DataFrame:
-    """Find the review ids that several files claim, before one of the reviews is silently lost."""
+    """Find the review ids that several files claim, before one of the reviews is silently lost.
+
+    Ids compare as numbers, so 7 and 07 clash, and so do positive 7 and negative 12507.
+
+    Returns (split, review_id, n_files, file_paths, same_folder, across_classes).
+    """
     return ingest.contested_ids(scan_review_files(spark, data_dir, tree))
 
 
 def soft_rating_labels(spark: SparkSession, data_dir: str, tree: str | None = None) -> DataFrame:
-    """Encode each labelled file's rating, halved to the scale 0 to 5, as weights over six ordered classes."""
+    """Encode each labelled file's rating, halved to the scale 0 to 5, as weights over six ordered classes.
+
+    The two classes next to the rating share its weight, which lets a classifier learn a graded score.
+
+    Returns (file_path, rating, weights).
+    """
     labelled = ingest.accepted(scan_review_files(spark, data_dir, tree)).where(F.col("split") == "train")
     rated = labelled.select("file_path", (F.col("score") / 2).alias("rating"))
     return rated.withColumn("weights", soft_classes(F.col("rating"), RATING_CLASSES))
@@ -50,27 +69,38 @@ def ingest_review_tree(
 ) -> DataFrame:
     """Turn the review files into a shuffled train table and a test table in id order.
 
-    Replaces ``train`` and ``test``, which hold their order as ``pos``, and ``quarantine``, which gives the
-    reason for every file that was left out. With ``strict``, an id that is repeated within a folder fails
-    the job.
+    Files that share an id within a folder are all rejected, or, with ``strict``, fail the job. Where a
+    negative and a positive file share one, the negative wins. The shuffle depends on ``seed`` and the ids only.
+
+    Replaces ``train_reviews`` and ``test_reviews``, which hold their order as ``row_no`` and make ``out`` a
+    ``data_dir`` for the other jobs, and ``quarantine``, which gives the reason for every file left out.
+
+    Returns (split, review_id, pos, sentiment, text).
     """
-    output = Output.of_job(spark, out)
-    settled = materialize(ingest.settle_claims(scan_review_files(spark, data_dir, tree)))
+    output, judged = Output.of_job(spark, out), scan_review_files(spark, data_dir, tree)
+    # Claims are settled and ordered without their text, which then moves only once.
+    settled = materialize(ingest.settle_claims(judged.drop("text")))
     left_out = ingest.rejected(settled)
     if strict:
         require_empty(left_out.where(F.col("reason") == ingest.REPEATED), "an id is repeated within a folder")
 
-    train = ingest.accepted(settled).where(F.col("split") == "train").select("review_id", "sentiment", "text")
-    test = ingest.accepted(settled).where(F.col("split") == "test").select("review_id", "text")
-    stored_train, stored_test, _ = in_parallel(
+    def winners(split: str) -> DataFrame:
+        return ingest.accepted(settled).where(F.col("split") == split)
+
+    def write(split: str, ordered: DataFrame, *columns: str) -> DataFrame:
+        texts = judged.where(F.col("file_path").startswith(f"{split}/")).select("file_path", "text")
+        reviews = ordered.join(texts, "file_path").selectExpr("review_id", "pos as row_no", *columns, "text")
+        return (output / f"{split}_reviews").write(reviews)
+
+    train, test, _ = in_parallel(
         spark,
         [
-            lambda: (output / "train").write(shuffled(train, seed)),
-            lambda: (output / "test").write(number_rows(test, "review_id", "pos")),
+            lambda: write("train", shuffled(winners("train"), seed), "sentiment"),
+            lambda: write("test", number_rows(winners("test"), "review_id", "pos")),
             lambda: (output / "quarantine").write(left_out),
         ],
     )
-    return both_splits(stored_train, stored_test).select("split", "review_id", "pos", "sentiment", "text")
+    return both_splits(train, test).selectExpr("split", "review_id", "row_no as pos", "sentiment", "text")
 
 
 def upsert_train_reviews(
@@ -78,19 +108,29 @@ def upsert_train_reviews(
 ) -> DataFrame:
     """Merge the delivered labelled files into the train table; the delivery wins, and nothing is deleted.
 
+    Stored reviews keep their ``row_no`` and new ones follow them, shuffled. ``outcome`` is 'inserted',
+    'updated' or 'kept', so merging the same delivery again keeps everything.
+
     Writes ``train_reviews``. The first merge into ``out`` starts from the input table and later ones from
     the merged table, which stays readable until its successor is complete.
+
+    Returns (review_id, row_no, sentiment, text, outcome).
     """
-    merged = Output.of_job(spark, out) / "train_reviews"
-    stored = merged.read().drop("outcome") if merged.exists() else read_table(spark, data_dir, "train_reviews")
-    settled = ingest.settle_claims(scan_review_files(spark, data_dir, tree))
-    delivered = materialize(ingest.accepted(settled).where(F.col("split") == "train"))
+    output = Output.of_job(spark, out)
+    merged = output / "train_reviews"
+    stored = read_table(spark, output.folder if merged.exists() else data_dir, "train_reviews")
+    labelled = scan_review_files(spark, data_dir, tree).where(F.col("file_path").startswith("train/"))
+    delivered = stage(ingest.accepted(ingest.settle_claims(labelled)).select("review_id", "sentiment", "text"))
     return merged.write(ingest.upsert_reviews(stored, delivered, SHUFFLE_SEED))
 
 
-def adapt_labeled_documents(
-    spark: SparkSession, data_dir: str, held_out: int = 0
-) -> DataFrame:
-    """Offer the documents, labelled by their quality, as cleaned train, validation and test examples."""
+def adapt_labeled_documents(spark: SparkSession, data_dir: str, held_out: int = 0) -> DataFrame:
+    """Offer another data set, ``documents`` with their quality in ``labels``, as examples like the reviews.
+
+    Labelled documents are cut into five folds by ``doc_id``: the fold ``held_out`` is 'val' and the others
+    are 'train'. Documents without a label are 'test' and get the label -1. Texts are cleaned like reviews.
+
+    Returns (guid, split, text_a, label).
+    """
     documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     return ExampleSource.of_documents(documents, labels, "quality").examples(held_out)

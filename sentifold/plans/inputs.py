@@ -1,27 +1,39 @@
 """Inputs that several jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sentifold.operators.folds import with_folds
+from sentifold.operators.folds import Folds
 from sentifold.operators.predictions import newest, out_of_fold_features
 from sentifold.operators.reviews import both_splits
 from sentifold.operators.tokenizers import BytePairs, WordPieces
 from sentifold.sources.tables import read_table
 
 
+def folds(spark: SparkSession, data_dir: str) -> Folds:
+    """The five folds of the train reviews."""
+    return Folds.of(read_table(spark, data_dir, "train_reviews"))
+
+
 def labelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train reviews with their own ``fold``."""
-    return with_folds(read_table(spark, data_dir, "train_reviews"))
+    return folds(spark, data_dir).labelled
+
+
+def checked_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`labelled_reviews`, after making sure that no fold's train and val sets share a review."""
+    return folds(spark, data_dir).checked().labelled
 
 
 def all_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test reviews, told apart by ``split``."""
-    return both_splits(read_table(spark, data_dir, "train_reviews"), read_table(spark, data_dir, "test_reviews"))
+    return with_test_reviews(read_table(spark, data_dir, "train_reviews"), data_dir)
 
 
-def all_reviews_with_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`all_reviews` with ``fold``, which is null for test reviews."""
-    return both_splits(labelled_reviews(spark, data_dir), read_table(spark, data_dir, "test_reviews"))
+def with_test_reviews(train: DataFrame, data_dir: str) -> DataFrame:
+    """``train`` and the test reviews, which have no fold and whose row order ``row_no`` is their id."""
+    test = read_table(train.sparkSession, data_dir, "test_reviews")
+    return both_splits(train, test.withColumn("row_no", F.col("review_id")))
 
 
 def word_pieces(spark: SparkSession, data_dir: str) -> WordPieces:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from sentifold.operators import profiles
 from sentifold.operators.features import MASKED_ARRAYS, classifier_features
-from sentifold.operators.folds import Folds, fold_sets
-from sentifold.operators.reviews import in_row_order
+from sentifold.operators.folds import in_every_fold
 from sentifold.plans import inputs
 from sentifold.runtime import in_parallel, materialize
-from sentifold.sources.outputs import Output
-from sentifold.sources.tables import read_table
+from sentifold.sources.outputs import TOKEN_ARRAY_FORMAT, Output
+
+SEQUENCE_LENGTH = 512
 
 
 def _encoded_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,13 @@ def _encoded_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wordpiece_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the cleaned reviews into the uncased word pieces of the vocabulary, and look up their ids."""
+    """Cut the cleaned reviews into the uncased word pieces of ``wordpiece_vocab``, and look up their ids.
+
+    Case and accents are dropped, and each word is covered from the left by the longest known pieces. A word
+    that cannot be covered, or has over 100 characters, becomes one [UNK].
+
+    Returns (split, review_id, tokens, token_ids).
+    """
     pieces = inputs.word_pieces(spark, data_dir)
     encoded = pieces.encode_reviews(inputs.all_reviews(spark, data_dir))
     return encoded.select("split", "review_id", pieces.spell(F.col("token_ids")).alias("tokens"), "token_ids")
@@ -29,38 +35,47 @@ def wordpiece_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_length_report(
     spark: SparkSession, data_dir: str, max_lengths: Sequence[int] = (64, 128, 256, 512)
 ) -> DataFrame:
-    """Show how many word pieces each candidate sequence length would cut off and pad."""
+    """Show how many word pieces each candidate sequence length would cut off and pad, to choose one by.
+
+    Returns (split, max_length, n_reviews, n_truncated, tokens_kept, tokens_lost, padding).
+    """
     return profiles.length_costs(_encoded_reviews(spark, data_dir), max_lengths)
 
 
 def approx_length_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 75, 90, 95, 99)
 ) -> DataFrame:
-    """Estimate percentiles of review length in word pieces, to choose a sequence length by."""
+    """Estimate percentiles of review length in word pieces, to choose a sequence length by.
+
+    Returns (split, pct, n_reviews, n_tokens); a length's rank is off by at most 0.01% of the reviews.
+    """
     return profiles.length_quantiles(_encoded_reviews(spark, data_dir), percents)
 
 
 def build_classifier_features(
-    spark: SparkSession, data_dir: str, out: str | None = None, length: int = 512
+    spark: SparkSession, data_dir: str, out: str | None = None, length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
-    """Frame and pad every review's word pieces to ``length`` positions, and store them for every fold.
+    """Frame every review's word pieces as [CLS] ... [SEP], pad them to ``length``, and store them per fold.
 
-    Replaces ``folds``, which is partitioned by fold and split and ordered by ``split_pos``, and ``test``,
-    which is ordered by ``pos``. Each review is tokenized once, and padded only as it is written.
+    Replaces ``folds``, which is partitioned by fold and split, and ``test``; both hold their row order as
+    ``row_no``. Each review is tokenized once and padded only as it is written. The job fails if a fold's
+    train and val sets share a review, or if an array has the wrong length.
+
+    Returns (split, review_id, fold, input_ids, input_mask, segment_ids, label_id), each review once.
     """
     output, pieces = Output.of_job(spark, out), inputs.word_pieces(spark, data_dir)
-    folds = Folds.of(read_table(spark, data_dir, "train_reviews"))
-    folds.check()
-    encoded = materialize(pieces.encode_reviews(in_row_order(folds, read_table(spark, data_dir, "test_reviews"))))
+    reviews = inputs.with_test_reviews(inputs.checked_reviews(spark, data_dir), data_dir)
+    encoded = materialize(pieces.encode_reviews(reviews))
+
+    def write(name: str, rows: DataFrame, *partition_by: str) -> None:
+        (output / name).write(classifier_features(rows, pieces, length), partition_by, TOKEN_ARRAY_FORMAT)
 
-    sets = fold_sets(encoded.where(F.col("split") == "train"), folds.val_sizes).sortWithinPartitions("fold", "split")
-    test = encoded.where(F.col("split") == "test").drop("split", "fold")
+    sets = in_every_fold(encoded.where(F.col("split") == "train")).drop("own_fold")
     in_parallel(
         spark,
         [
-            lambda: (output / "folds").write(classifier_features(sets, pieces, length), ["fold", "split"]),
-            lambda: (output / "test").write(classifier_features(test, pieces, length)),
+            lambda: write("folds", sets.sortWithinPartitions("fold", "split"), "fold", "split"),
+            lambda: write("test", encoded.where(F.col("split") == "test").drop("split", "fold")),
         ],
     )
-    features = classifier_features(encoded, pieces, length)
-    return features.select("split", "review_id", "fold", *MASKED_ARRAYS, "label_id")
+    return classifier_features(encoded, pieces, length).select("split", "review_id", "fold", *MASKED_ARRAYS, "label_id")

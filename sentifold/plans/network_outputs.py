@@ -1,28 +1,45 @@
-"""Jobs that read the raw output batches of the networks."""
+"""Jobs that read the raw outputs of the networks.
+
+A network scores a list of reviews in order and sends back batches of logits, the table ``logit_batches``.
+Entries name no review: ``id``, an entry's place within its model, split and fold, is the only link.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentifold.functions.scores import argmax, softmax
+from sentifold.functions.scores import argmax, class_above, softmax
 from sentifold.operators import logits
-from sentifold.operators.folds import Folds
-from sentifold.operators.reviews import in_row_order
+from sentifold.operators.reviews import scoring_order
+from sentifold.plans import inputs
 from sentifold.runtime import in_parallel, materialize
+from sentifold.settings import FILE
 from sentifold.sources.outputs import Output
-from sentifold.sources.sinks import write_log, write_prediction_files
+from sentifold.sources.raw_files import read_probability_files
+from sentifold.sources.sinks import write_delivery, write_log, write_prediction_files
 from sentifold.sources.tables import read_table
 
 
 def flatten_logit_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the output batches into one numbered row per scored review, without the padding."""
+    """Flatten the output batches into one numbered row per scored review, without the null entries that pad them.
+
+    An entry is ``usable`` if it holds one or two finite logits. The others lose their logits but keep their
+    id, so that later entries stay with their reviews.
+
+    Returns (model, split, fold, id, batch_id, usable, logits).
+    """
     return logits.flatten_batches(read_table(spark, data_dir, "logit_batches"))
 
 
 def softmax_scores(spark: SparkSession, data_dir: str, temperature: float = 2.0) -> DataFrame:
-    """Turn pairs of class logits into probabilities, plain and softened, and pick the best class."""
+    """Turn pairs of class logits into probabilities, plain and softened by ``temperature``, and pick a class.
+
+    Huge logits give 0 and 1, never NaN. On a tie the first class wins.
+
+    Returns (model, split, fold, id, probabilities, softened, best_class).
+    """
     pairs = flatten_logit_batches(spark, data_dir).where(F.size("logits") == 2)
     return pairs.select(
-        *logits.FILE,
+        *FILE,
         "id",
         softmax(F.col("logits")).alias("probabilities"),
         softmax(F.col("logits"), temperature).alias("softened"),
@@ -35,48 +52,60 @@ def export_predictions(
 ) -> DataFrame:
     """Turn the output batches into class files and probability tables per model, split and fold.
 
-    Writes ``classes``, ``probabilities`` and ``unusable``, which counts each file's entries that gave no
-    probability; they keep their id, with empty values. Exporting one ``model`` or ``fold`` again replaces
-    only its own partitions.
+    Writes ``classes`` (CSV: Id, Category), ``probabilities`` (Id, Probability) and ``unusable``, which counts
+    each file's entries that gave no probability; they keep their id, with empty values. Exporting one
+    ``model`` or ``fold`` again replaces only its own partitions.
+
+    Returns (model, split, fold, id, probability, category).
     """
     output, batches = Output.of_job(spark, out), read_table(spark, data_dir, "logit_batches")
     for column, wanted in {"model": model, "fold": fold}.items():
         if wanted is not None:
             batches = batches.where(F.col(column) == wanted)
     entries = logits.with_probabilities(logits.flatten_batches(batches))
-    scores = materialize(entries.select(*logits.FILE, "id", "probability", "category"))
-    unusable_id = F.when(F.isnull("probability"), F.col("id"))
-    report = scores.groupBy(*logits.FILE).agg(
-        F.count("*").alias("n_entries"), F.count(unusable_id).alias("n_unusable"), F.min(unusable_id).alias("first_id")
-    )
+    scores = materialize(entries.select(*FILE, "id", "probability", "category"))
     in_parallel(
         spark,
         [
-            lambda: write_prediction_files(scores, output, logits.FILE),
-            lambda: (output / "unusable").write(report, logits.FILE),
+            lambda: write_prediction_files(scores, output, FILE),
+            lambda: (output / "unusable").write(logits.unusable_counts(scores), FILE),
         ],
     )
     return scores
 
 
-def link_network_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the review behind each output, which turns positions into predictions that can be joined by id.
+def link_network_outputs(
+    spark: SparkSession, data_dir: str, out: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Name the review behind each output, which turns positions into predictions that ensembles can use.
+
+    The outputs are ``logit_batches``, or the folder ``files`` of (Id, Probability) files per model, split and
+    fold. Outputs without a probability, and those beyond the end of their list of reviews, are left out.
+    Replaces ``predictions``, the table that the validation, blending and stacking jobs read.
 
-    Outputs without a probability, and those beyond the end of their fold or the test set, are left out.
+    Returns (model, split, fold, id, review_id, probability, category).
     """
-    folds = Folds.of(read_table(spark, data_dir, "train_reviews"))
-    reviews = in_row_order(folds, read_table(spark, data_dir, "test_reviews"))
-    entries = logits.with_probabilities(flatten_logit_batches(spark, data_dir)).where("usable")
-    linked = logits.name_reviews(entries, reviews, folds.size)
-    return linked.select(*logits.FILE, "id", "review_id", "probability", "category")
+    if files:
+        entries = read_probability_files(spark, files).withColumn("category", class_above(F.col("probability"), 0.5))
+    else:
+        entries = logits.with_probabilities(flatten_logit_batches(spark, data_dir))
+    order = scoring_order(inputs.folds(spark, data_dir), inputs.unlabelled_ids(spark, data_dir))
+    linked = logits.name_reviews(entries, order).select(*FILE, "id", "review_id", "probability", "category")
+    scores = materialize(linked).dropna(subset="probability")
+    write_delivery(scores, Output.of_job(spark, out))
+    return scores
 
 
 def evaluate_network_outputs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Match each network's validation outputs to the labels by position, and log accuracy and loss per fold.
 
-    Writes the JSON-lines ``log``, and ``wrong_lengths`` for outputs that do not have their fold's length.
+    The class is that of the larger logit, or of the sign of a single one; a tie gives 0. Unusable outputs
+    and those without a review are skipped. Writes the JSON-lines ``log``, and ``wrong_lengths`` for outputs
+    that do not have their fold's length, which means that positions have slipped.
+
+    Returns (model, fold, n_scored, n_skipped, accuracy, loss).
     """
-    output, folds = Output.of_job(spark, out), Folds.of(read_table(spark, data_dir, "train_reviews"))
+    output, folds = Output.of_job(spark, out), inputs.folds(spark, data_dir)
     scored = logits.batch_scores(read_table(spark, data_dir, "logit_batches"), folds)
     metrics = materialize(logits.output_metrics(scored))
     results = metrics.selectExpr(
@@ -94,7 +123,12 @@ def evaluate_network_outputs(spark: SparkSession, data_dir: str, out: str | None
 
 
 def batch_mean_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give validation accuracy and loss as a training loop does, by batch means, beside the review means."""
-    folds = Folds.of(read_table(spark, data_dir, "train_reviews"))
-    metrics = logits.output_metrics(logits.batch_scores(read_table(spark, data_dir, "logit_batches"), folds))
-    return metrics.where("n_scored > 0").drop("n_scored", "n_skipped")
+    """Give validation accuracy and loss as a training loop does, by batch means, beside the review means.
+
+    A short batch weighs as much as a full one in the former, which explains why a run's log and a later
+    evaluation can differ.
+
+    Returns (model, fold, n_batches, batch_accuracy, batch_loss, row_accuracy, row_loss).
+    """
+    scored = logits.batch_scores(read_table(spark, data_dir, "logit_batches"), inputs.folds(spark, data_dir))
+    return logits.output_metrics(scored).where("n_scored > 0").drop("n_scored", "n_skipped")

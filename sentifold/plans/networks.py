@@ -16,15 +16,12 @@ from sentifold.functions.scores import class_above, sigmoid
 from sentifold.models.history import MEASURES, Record
 from sentifold.models.network_training import Recipe, best_parameters, held_out_logits, train
 from sentifold.models.networks import Network
-from sentifold.operators.folds import Folds
-from sentifold.operators.logits import FILE
-from sentifold.operators.metrics import ALL_FOLDS
-from sentifold.operators.reviews import in_row_order, tokenized
+from sentifold.operators.reviews import scoring_order, tokenized
 from sentifold.plans import inputs
 from sentifold.runtime import in_parallel, materialize, small_table
-from sentifold.settings import FOLDS, NETWORKS, TRAINING_SEED
+from sentifold.settings import ALL_FOLDS, FILE, FOLDS, NETWORKS, TRAINING_SEED
 from sentifold.sources.outputs import Output
-from sentifold.sources.sinks import write_prediction_files
+from sentifold.sources.sinks import write_delivery, write_prediction_files
 from sentifold.sources.tables import read_table, tables_fingerprint
 
 LANGUAGE_MODELS = ("masked", "recurrent")
@@ -55,12 +52,6 @@ def _examples(encoded: DataFrame) -> DataFrame:
     return materialize(encoded.selectExpr("review_id as example_id", "fold", "sentiment", "token_ids"))
 
 
-def _checked_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    folds = Folds.of(read_table(spark, data_dir, "train_reviews"))
-    folds.check()
-    return folds.label(folds.reviews)
-
-
 def _corpus_as_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus lines as texts without a class. The shared model, fold -1, holds a few of them out."""
     held_out = random_unit(TRAINING_SEED, "file_name", "line_no") < HELD_OUT_CORPUS_SHARE
@@ -82,10 +73,12 @@ def finetune_language_models(
 ) -> DataFrame:
     """Pretrain the masked and recurrent language models on the corpus, then fine-tune them on each fold.
 
-    ``encoders`` keeps each fold's checkpoint with the lowest loss on its held-out reviews. The result has
-    one row per evaluation: of stage 'pretrain' (fold -1) and of stage 'finetune'.
+    ``encoders`` keeps each fold's checkpoint with the lowest loss on its held-out reviews.
+
+    Returns (model, stage, fold, epoch, period, train_loss, val_loss, val_accuracy, best_loss), one row per
+    evaluation of the stage 'pretrain' (fold -1) or 'finetune'.
     """
-    output, reviews = Output.of_job(spark, out), _checked_reviews(spark, data_dir)
+    output, reviews = Output.of_job(spark, out), inputs.checked_reviews(spark, data_dir)
     corpus_origin = tables_fingerprint(spark, data_dir, "corpus_lines", "wordpiece_vocab")
     reviews_origin = tables_fingerprint(spark, data_dir, "train_reviews", "wordpiece_vocab")
 
@@ -108,9 +101,11 @@ def finetune_network_classifiers(
     """Train the three neural classifiers on every fold, evaluating them after each period.
 
     A network starts from its fold's encoder if ``out`` has one that was made from the same reviews.
-    ``classifiers`` keeps the best checkpoints by accuracy and by loss. The result has one row per evaluation.
+    ``classifiers`` keeps the best checkpoints by accuracy and by loss.
+
+    Returns (model, fold, epoch, period, train_loss, val_loss, val_accuracy, best_accuracy, best_loss).
     """
-    output, reviews = Output.of_job(spark, out), _checked_reviews(spark, data_dir)
+    output, reviews = Output.of_job(spark, out), inputs.checked_reviews(spark, data_dir)
     origin = tables_fingerprint(spark, data_dir, *CLASSIFIER_TABLES)
     reviews_origin = tables_fingerprint(spark, data_dir, "train_reviews", "wordpiece_vocab")
 
@@ -130,30 +125,28 @@ def score_with_networks(
 ) -> DataFrame:
     """Score each fold's own reviews and all test reviews with its best checkpoints by 'accuracy' or 'loss'.
 
-    The classifiers are trained first unless ``out`` has them. ``id`` is a review's place in its set, and
-    ``classes`` and ``probabilities`` get one file per model, split and fold.
+    The classifiers are trained first unless ``out`` has them. ``id`` is a review's place in its set. Replaces
+    ``classes`` and ``probabilities``, with one file per model, split and fold, and ``predictions``, the table
+    that the validation, blending and stacking jobs read.
+
+    Returns (model, split, fold, id, review_id, probability, category).
     """
     if measure not in MEASURES:
         raise ValueError(f"the measure must be one of {MEASURES}")
     output, origin = Output.of_job(spark, out), tables_fingerprint(spark, data_dir, *CLASSIFIER_TABLES)
     if not all((output / "classifiers" / kind / "best").exists(origin=origin) for kind in NETWORKS):
         finetune_network_classifiers(spark, data_dir, output.folder)
-    folds = Folds.of(read_table(spark, data_dir, "train_reviews"))
-    reviews = materialize(in_row_order(folds, read_table(spark, data_dir, "test_reviews")))
+    folds = inputs.folds(spark, data_dir)
+    reviews = inputs.with_test_reviews(folds.labelled, data_dir)
 
     def logits(kind: str) -> DataFrame:
         network, encode = _network(spark, data_dir, kind)
         parameters = best_parameters(output / "classifiers" / kind, measure)
         return held_out_logits(encode(reviews), network, parameters).withColumn("model", F.lit(kind))
 
-    place = F.when(F.col("split") == "val", F.col("pos") % folds.size).otherwise(F.col("pos"))
-    scores = reduce(DataFrame.union, map(logits, NETWORKS)).select(
-        *FILE,
-        place.alias("id"),
-        "review_id",
-        sigmoid(F.col("logit")).alias("probability"),
-        class_above(F.col("logit"), 0).alias("category"),
-    )
-    scores = materialize(scores)
-    write_prediction_files(scores, output, FILE)
+    order = scoring_order(folds, inputs.unlabelled_ids(spark, data_dir))
+    placed = reduce(DataFrame.union, map(logits, NETWORKS)).join(order, ["split", "review_id"])
+    results = {"probability": sigmoid(F.col("logit")), "category": class_above(F.col("logit"), 0)}
+    scores = materialize(placed.withColumns(results).select(*FILE, "id", "review_id", *results))
+    in_parallel(spark, [partial(write_prediction_files, scores, output, FILE), partial(write_delivery, scores, output)])
     return scores

@@ -1,19 +1,22 @@
 """Jobs that prepare the reviews for the recurrent network, which reads each fold's own word ids.
 
 Run with the same ``out``, both jobs share the table ``vocabulary``, so that the classifier speaks the
-language of the encoder it starts from.
+language of the encoder it starts from. Both fail if a fold's train and val sets share a review.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentifold.operators.folds import Folds, fold_sets
-from sentifold.operators.reviews import in_row_order, tokenized
+from sentifold.functions.sequences import count_of
+from sentifold.operators.folds import in_every_fold
+from sentifold.operators.reviews import stored_tokens
 from sentifold.operators.token_streams import stream_blocks
 from sentifold.operators.vocabulary import UNKNOWN_WORD, fold_vocabularies, with_word_ids
-from sentifold.runtime import materialize
-from sentifold.sources.outputs import Output
-from sentifold.sources.tables import read_table, tables_fingerprint
+from sentifold.plans import inputs
+from sentifold.sources.outputs import TOKEN_ARRAY_FORMAT, Output
+from sentifold.sources.tables import tables_fingerprint
+
+SET = ("fold", "split")
 
 
 def _stored_vocabularies(data_dir: str, output: Output, reviews: DataFrame) -> DataFrame:
@@ -27,28 +30,31 @@ def build_recurrent_lm_blocks(
 ) -> DataFrame:
     """Cut each fold's train and validation text, as one stream each, into blocks with next-word targets.
 
+    Blocks run across review borders, and only a stream's last one may be short. Consecutive blocks share a
+    lane, so that the network's state at the end of one batch is the right start for the next.
+
     Writes ``vocabulary`` and replaces ``blocks``, which is partitioned by fold and split.
+
+    Returns (fold, split, block_no, lane, batch_no, input_ids, target_ids).
     """
-    output = Output.of_job(spark, out)
-    folds = Folds.of(read_table(spark, data_dir, "train_reviews"))
-    folds.check()
-    reviews = materialize(tokenized(folds.label(folds.reviews)))
-    encoded = materialize(with_word_ids(reviews, _stored_vocabularies(data_dir, output, reviews)))
-    return (output / "blocks").write(stream_blocks(encoded, block_length, lanes), ["fold", "split"])
+    output, reviews = Output.of_job(spark, out), stored_tokens(inputs.checked_reviews(spark, data_dir))
+    encoded = with_word_ids(reviews, ["review_id"], _stored_vocabularies(data_dir, output, reviews))
+    return (output / "blocks").write(stream_blocks(encoded, block_length, lanes), SET, TOKEN_ARRAY_FORMAT)
 
 
 def build_recurrent_classifier_inputs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Turn all reviews into each fold's word ids, with the stored ``vocabulary`` or else a new one.
 
-    Replaces ``sets``, which is partitioned by fold and split and ordered by ``split_pos``.
+    A word that the fold's vocabulary lacks gets the id 0. Nothing is shortened, padded or framed.
+
+    Replaces ``sets``, which is partitioned by fold and split and holds its row order as ``row_no``.
+
+    Returns (fold, split, review_id, sentiment, word_ids, n_unknown), with split 'train', 'val' or 'test'.
     """
     output = Output.of_job(spark, out)
-    folds = Folds.of(read_table(spark, data_dir, "train_reviews"))
-    folds.check()
-    reviews = materialize(tokenized(in_row_order(folds, read_table(spark, data_dir, "test_reviews"))))
-    encoded = with_word_ids(reviews, _stored_vocabularies(data_dir, output, reviews))
-    sets = fold_sets(encoded, folds.val_sizes).select(
-        "fold", "split", "split_pos", "review_id", "sentiment", F.get("ids_by_fold", "fold").alias("word_ids")
-    )
-    n_unknown = F.size("word_ids") - F.size(F.array_remove("word_ids", UNKNOWN_WORD))
-    return (output / "sets").write(sets.withColumn("n_unknown", n_unknown), ["fold", "split"]).drop("split_pos")
+    reviews = stored_tokens(inputs.with_test_reviews(inputs.checked_reviews(spark, data_dir), data_dir))
+    encoded = with_word_ids(reviews, ["split", "review_id"], _stored_vocabularies(data_dir, output, reviews))
+    word_ids = F.get("ids_by_fold", "fold").alias("word_ids")
+    sets = in_every_fold(encoded).select(*SET, "row_no", "review_id", "sentiment", word_ids)
+    counted = sets.withColumn("n_unknown", count_of(F.col("word_ids"), UNKNOWN_WORD))
+    return (output / "sets").write(counted, SET, TOKEN_ARRAY_FORMAT).drop("row_no")

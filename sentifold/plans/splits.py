@@ -1,58 +1,80 @@
-"""Jobs that order the stored reviews and deal them into folds and batches."""
+"""Jobs that order the stored reviews and deal them into folds and batches.
+
+The labelled reviews are stored in a shuffled order, ``row_no``. Cross-validation cuts that order into five
+consecutive folds of ceil(n/5) reviews. Each fold holds its own reviews out ('val') and trains on the others.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentifold.operators.batches import cut_batches, training_batches
-from sentifold.operators.folds import Folds, class_balance, fold_sets, probe_rows, shuffled, with_folds
-from sentifold.operators.metrics import ALL_FOLDS
-from sentifold.operators.ordering import number_rows
-from sentifold.settings import SHUFFLE_SEED, TRAINING_SEED
+from sentifold.operators.folds import class_balance, fold_sets, probe_rows, shuffled
+from sentifold.operators.reviews import scoring_order
+from sentifold.plans import inputs
+from sentifold.settings import ALL_FOLDS, SHUFFLE_SEED, TRAINING_SEED
 from sentifold.sources.tables import read_table
 
 
 def shuffle_reviews(spark: SparkSession, data_dir: str, seed: int = SHUFFLE_SEED) -> DataFrame:
-    """Give the labelled reviews a fresh, repeatable random order, and the five folds that follow from it."""
+    """Give the labelled reviews a fresh, repeatable random order, and the five folds that follow from it.
+
+    The order depends on ``seed`` and the set of ids only, so it is the same on any cluster.
+
+    Returns (review_id, sentiment, pos, fold).
+    """
     return shuffled(read_table(spark, data_dir, "train_reviews").select("review_id", "sentiment"), seed)
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the labelled reviews in stored order, and cut them into five consecutive folds."""
-    reviews = read_table(spark, data_dir, "train_reviews")
-    return Folds.of(reviews).number(reviews).select("review_id", "pos", "fold", "fold_pos")
+    """Number the labelled reviews from 0 in stored order, and cut them into five consecutive folds.
+
+    Returns (review_id, pos, fold, fold_pos), where ``fold_pos`` counts within the fold.
+    """
+    return inputs.folds(spark, data_dir).numbered.select("review_id", "pos", "fold", "fold_pos")
 
 
 def kfold_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the reviews that each fold trains on and holds out, in row order; fails if the two overlap."""
-    folds = Folds.of(read_table(spark, data_dir, "train_reviews"))
-    folds.check()
-    sets = fold_sets(folds.number(folds.reviews), folds.val_sizes)
-    return sets.select("fold", "review_id", "split", "split_pos", "sentiment")
+    """List the reviews that each fold trains on and holds out, in row order; fails if the two overlap.
+
+    Returns (fold, review_id, split, split_pos, sentiment), where ``split_pos`` counts within the set.
+    """
+    folds = inputs.folds(spark, data_dir).checked()
+    return fold_sets(folds.numbered, folds.val_sizes).select("fold", "review_id", "split", "split_pos", "sentiment")
 
 
 def fold_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many reviews of each class every fold's train and validation sets have."""
-    return class_balance(with_folds(read_table(spark, data_dir, "train_reviews")))
+    """Show how many reviews of each class every fold's train and validation sets have.
+
+    A lopsided fold means that the stored order is not well shuffled. An absent class still has its row.
+
+    Returns (fold, split, sentiment, n_reviews, share).
+    """
+    return class_balance(inputs.labelled_reviews(spark, data_dir))
 
 
 def training_probe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each fold's leading training reviews, as many as it holds out, to measure training accuracy on."""
-    probes = probe_rows(Folds.of(read_table(spark, data_dir, "train_reviews")))
-    return probes.select("fold", "review_id", "probe_pos", "sentiment", "text")
+    """Pick each fold's leading training reviews, as many as it holds out, to measure training accuracy on.
+
+    Training and validation accuracy then rest on equally many reviews. The text is not cleaned.
+
+    Returns (fold, review_id, probe_pos, sentiment, text).
+    """
+    return probe_rows(inputs.folds(spark, data_dir)).select("fold", "review_id", "probe_pos", "sentiment", "text")
 
 
 def scoring_batches(
-    spark: SparkSession,
-    data_dir: str,
-    batch_size: int = 64,
-    drop_short: bool = False,
-    max_batches: int | None = None,
+    spark: SparkSession, data_dir: str, batch_size: int = 64, drop_short: bool = False, max_batches: int | None = None
 ) -> DataFrame:
-    """Cut each fold's validation reviews, and the test reviews (fold -1), into batches that keep the order."""
-    train, test = read_table(spark, data_dir, "train_reviews"), read_table(spark, data_dir, "test_reviews")
-    held_out = Folds.of(train).number(train).selectExpr("'val' as split", "fold", "fold_pos as pos", "review_id")
-    tested = number_rows(test, "review_id", "pos").select(F.lit("test"), F.lit(ALL_FOLDS), "pos", "review_id")
-    batches = cut_batches(held_out.union(tested), ["split", "fold"], ["review_id"], batch_size, drop_short, max_batches)
+    """Cut each fold's validation reviews, and the test reviews (fold -1), into batches that keep the order.
+
+    A network's outputs name no review, so this order is what ties them to the reviews later.
+    ``drop_short`` leaves out a list's short last batch, and ``max_batches`` keeps only its leading ones.
+
+    Returns (split, fold, batch_no, review_ids, n_reviews).
+    """
+    order = scoring_order(inputs.folds(spark, data_dir), inputs.unlabelled_ids(spark, data_dir))
+    lists = order.withColumns({"fold": F.coalesce("own_fold", F.lit(ALL_FOLDS)), "pos": F.col("id")})
+    batches = cut_batches(lists, ["split", "fold"], ["review_id"], batch_size, drop_short, max_batches)
     return batches.selectExpr(
         "split", "fold", "batch_no", "members.review_id as review_ids", "size(members) as n_reviews"
     )
@@ -61,5 +83,11 @@ def scoring_batches(
 def epoch_batches(
     spark: SparkSession, data_dir: str, epochs: int = 3, batch_size: int = 8, seed: int = TRAINING_SEED
 ) -> DataFrame:
-    """Reshuffle each fold's training reviews for every epoch, and deal them into full batches with labels."""
-    return training_batches(Folds.of(read_table(spark, data_dir, "train_reviews")), epochs, batch_size, seed)
+    """Reshuffle each fold's training reviews for every epoch, and deal them into full batches with labels.
+
+    Reviews that do not fill a last batch sit that epoch out. ``update_no`` counts a fold's batches from 1
+    across its epochs.
+
+    Returns (fold, epoch, batch_no, update_no, review_ids, sentiments).
+    """
+    return training_batches(inputs.folds(spark, data_dir), epochs, batch_size, seed)

@@ -1,4 +1,8 @@
-"""Jobs that train second-level learners on the networks' out-of-fold probabilities."""
+"""Jobs that train second-level learners on the networks' out-of-fold probabilities.
+
+The rows are the labelled reviews that all three networks scored. Each fold's learner is fitted on the rows
+of the other folds, so a fold's labels never affect its own results.
+"""
 
 from functools import partial
 
@@ -6,14 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sentifold.models import stacking
 from sentifold.operators import metrics, predictions
-from sentifold.operators.folds import Folds
 from sentifold.operators.ordering import number_rows
 from sentifold.plans import inputs
 from sentifold.runtime import in_parallel, materialize
 from sentifold.settings import NETWORKS
 from sentifold.sources.outputs import Output
 from sentifold.sources.sinks import write_submission
-from sentifold.sources.tables import read_table
 
 FEATURES = predictions.feature_names(NETWORKS)
 
@@ -26,27 +28,45 @@ def _held_out_scores(spark: SparkSession, data_dir: str, learner: str, score: st
 
 
 def stack_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a regularized logistic regression per fold, and score the reviews that the fold holds out."""
+    """Fit a logistic regression per fold, penalized by half its squared weights, and score the fold's own rows.
+
+    Returns (review_id, fold, sentiment, probability); it is null if the fold's training rows lack a class.
+    """
     return _held_out_scores(spark, data_dir, "logistic", "probability").drop("category")
 
 
 def stack_gaussian_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit Gaussian naive Bayes per fold, and score the reviews that the fold holds out."""
+    """Fit Gaussian naive Bayes per fold, and score the fold's own rows.
+
+    Returns (review_id, fold, sentiment, log_odds, category). The log-odds are null, and the category 0, if
+    the fold's training rows lack a class or do not vary.
+    """
     return _held_out_scores(spark, data_dir, "bayes", "log_odds")
 
 
 def stack_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a small seeded random forest per fold, and score the reviews that the fold holds out."""
+    """Fit a seeded random forest of 10 trees of depth 3 per fold, and score the fold's own rows.
+
+    Returns (review_id, fold, sentiment, probability, category).
+    """
     return _held_out_scores(spark, data_dir, "forest", "probability")
 
 
 def stack_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a radial-kernel support vector classifier per fold, and score the reviews that it holds out."""
+    """Fit a support vector classifier with an approximated radial kernel per fold, and score its own rows.
+
+    Returns (review_id, fold, sentiment, margin, category).
+    """
     return _held_out_scores(spark, data_dir, "svm", "margin")
 
 
 def stack_cv_accuracy(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Cross-validate the four learners and their vote; ``reports`` also gets the means of the accuracies."""
+    """Cross-validate the learners 'logistic', 'forest', 'bayes' and 'svm', and their 'vote', which needs three.
+
+    ``reports`` also gets the mean accuracies per fold, per learner and overall.
+
+    Returns (fold, learner, n_train, n_val, train_accuracy, val_accuracy).
+    """
     matrix = materialize(inputs.second_level_rows(spark, data_dir))
     return stacking.Stack.fit(matrix, FEATURES).report(matrix, Output.of_job(spark, out) / "reports")
 
@@ -54,12 +74,17 @@ def stack_cv_accuracy(spark: SparkSession, data_dir: str, out: str | None = None
 def stacked_submission(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train four learners per fold, let them and then the folds vote on the test set, and write a submission.
 
-    Writes the CSV ``submission``, the ``incomplete`` reviews, and ``reports`` on faulty prediction files,
-    on the first-level models and on the learners.
+    The learners see each network's test probability averaged over its folds. A fold says 1 if three of its
+    learners do, and a review gets class 1 if three folds say so.
+
+    Writes the CSV ``submission`` (Id, Category), the ``incomplete`` reviews that lack a network, and
+    ``reports`` on faulty prediction files, on the networks and on the learners.
+
+    Returns (id, review_id, complete, positive_folds, category).
     """
     output = Output.of_job(spark, out)
-    folds, test = Folds.of(read_table(spark, data_dir, "train_reviews")), inputs.unlabelled_ids(spark, data_dir)
-    labels = folds.label(folds.reviews).select("review_id", "fold", "sentiment")
+    folds, test = inputs.folds(spark, data_dir), inputs.unlabelled_ids(spark, data_dir)
+    labels = folds.labelled.select("review_id", "fold", "sentiment")
     current = materialize(inputs.newest_predictions(spark, data_dir).drop("written_at"))
     out_of_fold = predictions.out_of_fold(current, labels)
     reports = {

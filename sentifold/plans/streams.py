@@ -3,6 +3,9 @@
 A run handles all files that are present and returns the stored table. The next run on the same ``out``
 handles only the files that were added since. With an interval ``every``, a run keeps waiting for more;
 ``files_per_batch`` limits how much one micro-batch takes on.
+
+No row is dropped for being late, and a stopped job resumes without losing or repeating anything. So the
+stored table is the same for any order and batching of arrivals.
 """
 
 from collections.abc import Sequence
@@ -10,16 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sentifold.models.word_models import NaiveBayes
-from sentifold.operators import run_logs
 from sentifold.operators.ensembles import BLEND_WEIGHTS
 from sentifold.operators.reviews import tokenized
-from sentifold.operators.training_metrics import hourly_progress
 from sentifold.plans import inputs
 from sentifold.sources.outputs import Output
 from sentifold.sources.tables import stream_table
-from sentifold.streaming.live_table import keep_current
 from sentifold.streaming.predictions import blend_arriving_predictions, count_arriving_outcomes
 from sentifold.streaming.reviews import ingest_arriving_files, score_arriving_reviews
+from sentifold.streaming.training import follow_logs, follow_steps
 
 
 def stream_ingest_reviews(
@@ -29,7 +30,12 @@ def stream_ingest_reviews(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the review table and its quarantine current while review files keep arriving."""
+    """Keep the tables ``reviews`` and ``quarantine`` current while review files keep arriving.
+
+    The rules are those of batch ingestion, so a later file that claims the same id can withdraw a stored review.
+
+    Returns (split, review_id, sentiment, text, file_path).
+    """
     files = stream_table(spark, data_dir, "review_files", files_per_batch)
     return ingest_arriving_files(files, Output.of_job(spark, out), every)
 
@@ -45,6 +51,9 @@ def stream_score_reviews(
     """Classify arriving test reviews by the mean probability of five saved naive Bayes models.
 
     ``models`` is the folder in which they were saved. Without it, the first run fits them into ``out``.
+    Each review is appended to ``scores`` exactly once.
+
+    Returns (review_id, probability, category).
     """
     output = Output.of_job(spark, out)
     saved = Output(spark, models) if models else output / "models"
@@ -64,7 +73,13 @@ def stream_ensemble_average(
     files_per_batch: int | None = None,
     weights: Sequence[float] = BLEND_WEIGHTS,
 ) -> DataFrame:
-    """Keep the weighted blend of the test reviews current while models deliver and correct probabilities."""
+    """Keep the weighted ``blend`` of the test reviews current while models deliver and correct probabilities.
+
+    A review appears once all three models have scored it, and is revised when further folds or newer scores
+    arrive. ``weights`` are those of the masked, recurrent and causal network.
+
+    Returns (review_id, n_predictions, probability, category).
+    """
     delivered = stream_table(spark, data_dir, "predictions", files_per_batch)
     reviews = inputs.unlabelled_ids(spark, data_dir)
     return blend_arriving_predictions(delivered, reviews, weights, Output.of_job(spark, out), every)
@@ -77,7 +92,13 @@ def stream_validation_metrics(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each model's confusion counts and accuracy per fold current while its predictions arrive."""
+    """Keep each model's confusion counts and accuracy per fold current in ``metrics`` while predictions arrive.
+
+    Only out-of-fold predictions count. A newer score replaces the older one's share in the counts, and a
+    stale one that arrives late changes nothing.
+
+    Returns (model, fold, true_pos, false_pos, true_neg, false_neg, accuracy).
+    """
     delivered = stream_table(spark, data_dir, "predictions", files_per_batch)
     labelled = inputs.labelled_reviews(spark, data_dir)
     return count_arriving_outcomes(delivered, labelled, Output.of_job(spark, out), every)
@@ -90,12 +111,13 @@ def stream_best_checkpoints(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow the logs of running trainings: ``best`` has each run's checkpoints, ``quarantine`` bad lines."""
-    output = Output.of_job(spark, out)
-    records = run_logs.parse_lines(stream_table(spark, data_dir, "run_logs", files_per_batch))
-    best = run_logs.best_per_run(run_logs.evaluations(records))
-    streams = {"best": (best, ["run_id"]), "quarantine": (run_logs.corrupt_lines(records), [])}
-    return keep_current(streams, output, every)["best"]
+    """Follow the logs of running trainings: ``best`` has each run's best checkpoints, ``quarantine`` bad lines.
+
+    Ties go to the earlier line, even if it arrives last. A corrupt line never stops the job.
+
+    Returns (run_id, n_evaluations, best_acc, best_acc_updates, best_cost, best_cost_updates).
+    """
+    return follow_logs(stream_table(spark, data_dir, "run_logs", files_per_batch), Output.of_job(spark, out), every)
 
 
 def stream_training_hours(
@@ -105,6 +127,10 @@ def stream_training_hours(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Monitor running trainings in the table ``hours``: steps done, mean loss and accuracy, diverged steps."""
-    hours = hourly_progress(stream_table(spark, data_dir, "train_steps", files_per_batch))
-    return keep_current({"hours": (hours, ["run_id", "hour_start"])}, Output.of_job(spark, out), every)["hours"]
+    """Monitor running trainings by the UTC hour in ``hours``, so that a stalled or diverged run is seen early.
+
+    The means skip values that are not finite; a step whose loss is NaN or infinite has diverged.
+
+    Returns (run_id, hour_start, n_steps, last_step, mean_loss, mean_accuracy, n_diverged).
+    """
+    return follow_steps(stream_table(spark, data_dir, "train_steps", files_per_batch), Output.of_job(spark, out), every)

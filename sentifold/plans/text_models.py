@@ -1,72 +1,87 @@
-"""Jobs that train classifiers on the words of the reviews, one per fold."""
+"""Jobs that train classifiers on the words of the reviews, one per fold.
+
+Everything that a fold's model learns, its vocabulary included, comes from that fold's training reviews. It
+then scores the reviews that it held out (``split`` 'val') and all test reviews ('test').
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sentifold.models.epoch_training import EpochTraining
-from sentifold.models.tfidf import N_FEATURES, TfidfLogistic
+from sentifold.models.tfidf import N_FEATURES, TfidfLogistic, term_counts
 from sentifold.models.word_models import NaiveBayes, WordLogOdds
-from sentifold.operators.folds import Folds
-from sentifold.operators.reviews import in_row_order, tokenized
+from sentifold.operators.reviews import scoring_order, stored_tokens, tokenized
 from sentifold.plans import inputs
 from sentifold.runtime import materialize
 from sentifold.sources.outputs import Output
 from sentifold.sources.sinks import write_prediction_files
-from sentifold.sources.tables import read_table, tables_fingerprint
+from sentifold.sources.tables import tables_fingerprint
 
 SCORE_FILE = ("fold", "split")
 
 
+def _fit_and_score(spark: SparkSession, data_dir: str, out: str | None, kind: type[NaiveBayes | WordLogOdds]) -> DataFrame:
+    output = Output.of_job(spark, out)
+    reviews = stored_tokens(inputs.with_test_reviews(inputs.labelled_reviews(spark, data_dir), data_dir))
+    return (output / "scores").write(kind.fit(reviews, output / "models").score(reviews), SCORE_FILE)
+
+
 def text_multinomial_bayes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Train multinomial naive Bayes per fold, and score the fold's own reviews and all test reviews.
+    """Train multinomial naive Bayes with add-one smoothing per fold, over the words of its vocabulary.
 
-    Replaces ``models`` and ``scores``.
+    Replaces ``models``, from which later reviews can be scored, and ``scores``.
+
+    Returns (fold, split, review_id, log_odds, category).
     """
-    output = Output.of_job(spark, out)
-    reviews = materialize(tokenized(inputs.all_reviews_with_folds(spark, data_dir)))
-    return (output / "scores").write(NaiveBayes.fit(reviews, output / "models").score(reviews), SCORE_FILE)
+    return _fit_and_score(spark, data_dir, out, NaiveBayes)
 
 
 def text_word_log_odds(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Score reviews per fold by the mean log-odds of their distinct words, which their length does not sway.
 
+    A word's weight compares the smoothed shares of positive and of negative training reviews that have it.
     Replaces ``models`` and ``scores``.
+
+    Returns (fold, split, review_id, n_words, score, category).
     """
-    output = Output.of_job(spark, out)
-    reviews = materialize(tokenized(inputs.all_reviews_with_folds(spark, data_dir)))
-    return (output / "scores").write(WordLogOdds.fit(reviews, output / "models").score(reviews), SCORE_FILE)
+    return _fit_and_score(spark, data_dir, out, WordLogOdds)
 
 
 def text_tfidf_logistic(
     spark: SparkSession, data_dir: str, out: str | None = None, n_features: int = N_FEATURES
 ) -> DataFrame:
-    """Train a logistic regression on TF-IDF features per fold, and score its own and all test reviews.
+    """Train a logistic regression per fold on TF-IDF weights of words that are hashed into ``n_features``.
 
     ``models`` that were saved for the same train reviews are used without training again. Replaces the
     ``classes`` and ``probabilities`` of each fold and split, where Id is the review's place in its set.
+
+    Returns (fold, split, review_id, probability, category).
     """
-    output, folds = Output.of_job(spark, out), Folds.of(read_table(spark, data_dir, "train_reviews"))
-    reviews = materialize(tokenized(in_row_order(folds, read_table(spark, data_dir, "test_reviews"))))
+    output, folds = Output.of_job(spark, out), inputs.folds(spark, data_dir)
+    reviews = term_counts(tokenized(inputs.with_test_reviews(folds.labelled, data_dir)), n_features)
     saved, origin = output / "models", tables_fingerprint(spark, data_dir, "train_reviews")
     if saved.exists(origin=origin, n_features=n_features):
         models = TfidfLogistic.load(saved)
     else:
         models = TfidfLogistic.fit(reviews, saved, origin, n_features)
 
-    place = F.col("pos") - F.zeroifnull("fold").cast("bigint") * folds.size
-    scores = materialize(models.score(reviews.withColumn("id", place), "id"))
+    order = scoring_order(folds, inputs.unlabelled_ids(spark, data_dir))
+    scores = materialize(models.score(reviews).join(order.drop("own_fold"), ["split", "review_id"]))
     write_prediction_files(scores, output, SCORE_FILE)
-    return scores.drop("id")
+    return scores.select(*SCORE_FILE, "review_id", "probability", "category")
 
 
 def train_with_checkpoints(
     spark: SparkSession, data_dir: str, out: str | None = None, epochs: int = 12, learning_rate: float = 20.0
 ) -> DataFrame:
-    """Train a word classifier on every fold epoch by epoch, logging each evaluation and keeping the best.
+    """Train a word classifier on every fold by one full gradient step per epoch, and keep its best epochs.
+
+    Writes ``epochs``, from whose last a stopped run resumes; ``logs``, one JSON-lines file per fold; and
+    ``models``, each fold's earliest best epoch by validation accuracy and by validation loss. A finished
+    run's models are never replaced: the job refuses that ``out``.
 
-    A stopped run resumes from its last stored epoch. A finished run's ``models`` are never replaced.
+    Returns (fold, epoch, train_loss, val_loss, train_accuracy, val_accuracy, best_accuracy, best_loss).
     """
     origin = tables_fingerprint(spark, data_dir, "train_reviews")
     training = EpochTraining(Output.of_job(spark, out), epochs, learning_rate, origin)
     training.require_unfinished()
-    return training.run(materialize(tokenized(inputs.labelled_reviews(spark, data_dir))))
+    return training.run(stored_tokens(inputs.labelled_reviews(spark, data_dir)))

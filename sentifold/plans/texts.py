@@ -1,4 +1,8 @@
-"""Jobs that clean the reviews, split them into sentences and words, and count those words."""
+"""Jobs that clean the reviews, split them into sentences and words, and count those words.
+
+``split`` is 'train' for a labelled review and 'test' for an unlabelled one. A null text counts as empty.
+The rules themselves are in :mod:`sentifold.functions.text`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,49 +17,94 @@ from sentifold.sources.tables import read_table
 
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clear all reviews of markup, entities and escapes; test reviews get the label -1."""
+    """Clear all reviews of the markup, entities and escapes that scraping left in them.
+
+    A fixed list of leftovers is replaced in order, then HTML character references are decoded once, then
+    runs of spaces are shortened to one. Every model starts from this text.
+
+    Returns (split, review_id, label, text); test reviews get the label -1.
+    """
     label = F.coalesce("sentiment", F.lit(NO_LABEL)).alias("label")
     return cleaned(inputs.all_reviews(spark, data_dir)).select("split", "review_id", label, "text")
 
 
 def repair_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair wrongly decoded characters in the cleaned reviews, drop control characters and normalize."""
+    """Repair the cleaned reviews' characters, so that one word has one spelling.
+
+    UTF-8 that was read as Windows-1252 is read again, control characters other than tab and line ends are
+    dropped, and the text is normalized to NFC.
+
+    Returns (split, review_id, text, changed).
+    """
     repaired = clean_reviews(spark, data_dir).withColumn("repaired", text.repair_characters(F.col("text")))
     return repaired.selectExpr("split", "review_id", "repaired as text", "repaired != text as changed")
 
 
 def standardize_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardize the dashes, punctuation spacing and white space of the cleaned reviews."""
+    """Standardize the dashes, punctuation spacing and white space of the cleaned reviews; case is kept.
+
+    Returns (split, review_id, text).
+    """
     return clean_reviews(spark, data_dir).select("split", "review_id", text.standardize(F.col("text")).alias("text"))
 
 
 def split_sentences(spark: SparkSession, data_dir: str, line_feed: str = "") -> DataFrame:
-    """Cut the cleaned reviews into trimmed sentences, after replacing each line feed by ``line_feed``."""
+    """Cut the cleaned reviews into trimmed sentences, after each '.', '!' or '?' that white space follows.
+
+    Each line feed is first replaced by ``line_feed``. By default the text on both sides joins up; a space
+    lets a sentence end there.
+
+    Returns (split, review_id, sentence_no, sentence).
+    """
     numbered = F.posexplode(text.sentences(F.col("text"), line_feed)).alias("sentence_no", "sentence")
     return clean_reviews(spark, data_dir).select("split", "review_id", numbered)
 
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the cleaned reviews into lower-case word, number and punctuation tokens."""
+    """Split the cleaned reviews into the lower-case tokens that all word-level jobs use.
+
+    A token is a run of letters, a run of numbers, a line feed, or any other character but white space.
+
+    Returns (split, review_id, tokens, n_tokens).
+    """
     reviews = tokenized(inputs.all_reviews(spark, data_dir))
     return reviews.select("split", "review_id", "tokens", F.size("tokens").alias("n_tokens"))
 
 
 def build_fold_vocabulary(spark: SparkSession, data_dir: str, min_frequency: int = MIN_FREQUENCY) -> DataFrame:
-    """Number the frequent words of each fold's training reviews; id 0 is left for unknown words."""
+    """Number the words that occur at least ``min_frequency`` times in each fold's training reviews.
+
+    Ids run from 1 by falling count and then by spelling; 0 is left for unknown words. A fold's held-out
+    reviews never affect its vocabulary.
+
+    Returns (fold, word, word_id, n_occurrences).
+    """
     return fold_vocabularies(tokenized(inputs.labelled_reviews(spark, data_dir)), min_frequency)
 
 
 def unknown_word_rates(spark: SparkSession, data_dir: str, min_frequency: int = MIN_FREQUENCY) -> DataFrame:
-    """Measure how much of the train, validation and test text each fold's vocabulary fails to cover."""
-    return unknown_rates(tokenized(inputs.all_reviews_with_folds(spark, data_dir)), min_frequency)
+    """Measure how much of the train, validation and test text each fold's vocabulary fails to cover.
+
+    Returns (fold, split, n_tokens, n_unknown, n_unknown_words, unknown_rate); all counts are exact.
+    """
+    reviews = inputs.with_test_reviews(inputs.labelled_reviews(spark, data_dir), data_dir)
+    return unknown_rates(tokenized(reviews), min_frequency)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct words of each fold's train and validation text, without shuffling any word."""
+    """Estimate the distinct words of each fold's train and validation text, without shuffling any word.
+
+    Returns (fold, split, n_tokens, distinct_words). Tokens are counted exactly; the estimate has a standard
+    error below 1% and is the same on every run.
+    """
     return profiles.vocabulary_sizes(tokenized(inputs.labelled_reviews(spark, data_dir)))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """Preview the vocabulary: the words that make up at least ``share`` of a class's tokens."""
+    """Preview the vocabulary: the words that make up at least ``share`` of a class's tokens.
+
+    No word below half of that share is reported, and no estimate is off by more than that half.
+
+    Returns (sentiment, word, est_occurrences, class_tokens).
+    """
     return profiles.frequent_words(tokenized(read_table(spark, data_dir, "train_reviews")), share)

@@ -1,6 +1,8 @@
 """Jobs that read what training runs recorded: their logs, steps and outputs.
 
 Jobs on logs take the table ``run_logs``, or the real folder ``logs`` of JSON-lines files if one is given.
+A log's line 0 holds the run's arguments, and its later lines hold evaluations. In all three tables, a row
+that was shipped more than once counts once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,42 +19,96 @@ def _records(spark: SparkSession, data_dir: str, logs: str | None) -> DataFrame:
 
 
 def read_run_logs(spark: SparkSession, data_dir: str, out: str | None = None, logs: str | None = None) -> DataFrame:
-    """Parse the logs into typed header and evaluation records; ``quarantine`` gets the corrupt lines' text."""
+    """Parse the logs into typed records of the ``kind`` 'header', 'evaluation' or 'corrupt'.
+
+    A line is corrupt unless it is one complete JSON object that is line 0 or has a whole ``n_updates``.
+    Nothing is salvaged from it, and ``quarantine`` gets its text. A field that is absent, not finite or no
+    number of its column's type is null.
+
+    Returns (run_id, line_no, kind, fold_id, n_batch, lr, lm_coef, n_epochs, n_updates, tr_cost, va_cost,
+    tr_acc, va_acc, unix_time).
+    """
     records = materialize(_records(spark, data_dir, logs).dropDuplicates(run_logs.LINE))
     (Output.of_job(spark, out) / "quarantine").write(run_logs.corrupt_lines(records))
     return records.drop("raw_line")
 
 
 def best_checkpoints(spark: SparkSession, data_dir: str, logs: str | None = None) -> DataFrame:
-    """Choose each run's best checkpoint by validation accuracy and by validation loss."""
+    """Choose each run's best checkpoint by validation accuracy and by validation loss; ties go to the earlier.
+
+    A checkpoint is named by its number of updates. An accuracy of 0 is no result.
+
+    Returns (run_id, n_evaluations, best_acc, best_acc_updates, best_cost, best_cost_updates).
+    """
     return run_logs.best_per_run(run_logs.evaluations(_records(spark, data_dir, logs)))
 
 
 def checkpoint_saves(spark: SparkSession, data_dir: str, logs: str | None = None) -> DataFrame:
-    """List every evaluation at which a run beat its own record, and so saved a model."""
+    """List every evaluation at which a run beat its own record in 'accuracy' or 'loss', and so saved a model.
+
+    Equalling the record does not save. A run's last save per measure is its best checkpoint.
+
+    Returns (run_id, line_no, measure, n_updates, new_best, previous_best).
+    """
     return run_logs.record_saves(run_logs.evaluations(_records(spark, data_dir, logs)))
 
 
 def compare_run_settings(spark: SparkSession, data_dir: str, logs: str | None = None) -> DataFrame:
-    """Compare training settings by the best validation accuracy of their runs, with equal weight per fold."""
+    """Compare training settings by the best validation accuracy that their runs reached.
+
+    ``cv_acc`` is the mean over folds of each fold's mean, so a fold that was run more often weighs no more.
+
+    Returns (lr, n_batch, lm_coef, n_runs, n_folds, cv_acc, top_acc, top_run_id).
+    """
     return run_logs.compare_settings(_records(spark, data_dir, logs))
 
 
 def running_train_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each run's mean loss and accuracy since the epoch began, marking the steps due for a report."""
+    """Follow each run's mean loss and accuracy since the epoch began, skipping values that are not finite.
+
+    ``reported`` marks the steps at which a report is due, which is every fifth of an epoch.
+
+    Returns (run_id, step, epoch, running_loss, running_accuracy, reported).
+    """
     return training_metrics.running_means(read_table(spark, data_dir, "train_steps"))
 
 
 def masked_sequence_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average each training example's next-token losses over its real positions only."""
+    """Average each training example's next-token losses over its real positions, so that padding has no say.
+
+    The mean is null if there is no target, or if a target's loss is missing or not finite.
+
+    Returns (run_id, step, slot, n_targets, lm_loss).
+    """
     return training_metrics.example_losses(read_table(spark, data_dir, "train_outputs")).drop("class_loss")
 
 
 def combined_step_loss(spark: SparkSession, data_dir: str, lm_coef: float = 0.5) -> DataFrame:
-    """Add up each step's cost: its classification losses plus ``lm_coef`` times its language-model losses."""
+    """Add up each step's cost: its classification losses plus ``lm_coef`` times its language-model losses.
+
+    Only examples with a label and two finite logits have a classification loss.
+
+    Returns (run_id, step, n_examples, n_labeled, class_loss, lm_loss, total_loss).
+    """
     return training_metrics.step_losses(read_table(spark, data_dir, "train_outputs"), lm_coef)
 
 
 def run_fbeta(spark: SparkSession, data_dir: str, beta: float = 2.0, threshold: float = 0.2) -> DataFrame:
-    """Score each run's outputs as multi-label predictions, by the mean F-beta of its examples."""
+    """Score each run's outputs as multi-label predictions, by the mean F-beta of its labelled examples.
+
+    An example predicts every class whose own sigmoid exceeds ``threshold``, so none, one or both.
+
+    Returns (run_id, n_examples, fbeta).
+    """
     return training_metrics.mean_fbeta(read_table(spark, data_dir, "train_outputs"), beta, threshold)
+
+
+def run_accuracy(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Measure each run's training accuracy under both ways of reading two class logits.
+
+    Training logs take the larger logit, while exported predictions ask whether the sigmoid of the positive
+    logit alone exceeds ``threshold``. Many disagreements mean that a run's log overstates its exports.
+
+    Returns (run_id, n_examples, argmax_accuracy, threshold_accuracy, n_disagreements).
+    """
+    return training_metrics.accuracy_by_rule(read_table(spark, data_dir, "train_outputs"), threshold)

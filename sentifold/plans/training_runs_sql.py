@@ -86,7 +86,7 @@ from (
 """
 
 LABELLED_EXAMPLES = """
-select distinct run_id, step, slot,
+select distinct run_id, step, slot, sentiment,
     class_logits[sentiment + 1]::double as own, class_logits[2 - sentiment]::double as other
 from train_outputs
 where sentiment in (0, 1) and len(class_logits) = 2
@@ -114,3 +114,16 @@ select run_id, count(hit) as n_examples, avg(5 * p * r / (4 * p + r + 1e-9)) as
 from (select distinct run_id from train_outputs) left join examples using (run_id)
 group by run_id
 """
+
+RUN_ACCURACY = f"""
+with examples as (
+    select run_id, if(sentiment = 1, own > other, own >= other) as argmax_right,
+        if(sentiment = 1, own > 0, other <= 0) as threshold_right
+    from ({LABELLED_EXAMPLES})
+)
+select run_id, count(argmax_right) as n_examples, avg(argmax_right::int) as argmax_accuracy,
+    avg(threshold_right::int) as threshold_accuracy,
+    count(*) filter (argmax_right != threshold_right) as n_disagreements
+from (select distinct run_id from train_outputs) left join examples using (run_id)
+group by run_id
+"""

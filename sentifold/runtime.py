@@ -2,6 +2,7 @@
 
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -11,7 +12,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-SMALL_BYTES_PER_CORE = 32 * 2**20
+from sentifold.sources.filesystem import literal_path
+
+SMALL_BYTES_PER_CORE = 64 * 2**20
 
 _CHECKPOINT_SETUP = threading.Lock()
 
@@ -33,12 +36,27 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def new_shared_path(spark: SparkSession) -> str:
+    """A path in the :func:`shared_folder` that nothing else uses."""
+    return f"{shared_folder(spark)}/sentifold/{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    This is the quicker cut for rows that are read back whole; see :func:`stage` for the others.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table: counting or ranking it later does not read its text."""
+    path = new_shared_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal a small table over all cores, by a unique key, ahead of costly work on each row.
 
@@ -62,4 +80,5 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema:
     """A few rows, by position or by name, as a table inside the query plan, whose size Spark thus knows."""
     fields = StructType.fromDDL(schema)
     named = [row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.table({name: [row[name] for row in named] for name in fields.names}), fields)
+    columns = {name: [row[name] for row in named] for name in fields.names}
+    return spark.createDataFrame(pa.table(columns), fields)

@@ -3,9 +3,16 @@
 N_FOLDS = 5
 FOLDS = tuple(range(N_FOLDS))
 
+# What stands in the column ``fold`` or ``model`` of a row that is about all of them.
+ALL_FOLDS = -1
+ALL_MODELS = "all"
+
 # The first-level networks whose probabilities are blended and stacked.
 NETWORKS = ("recurrent", "causal", "masked")
 
+# The columns that name one file of predictions.
+FILE = ("model", "split", "fold")
+
 # Seed of the stored row order, and seed of everything that is drawn afresh for each epoch.
 SHUFFLE_SEED = 169169961
 TRAINING_SEED = 42

@@ -6,8 +6,7 @@ force, and the next run simply writes the next version.
 """
 
 import json
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -15,13 +14,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sentifold.runtime import shared_folder
+from sentifold.runtime import new_shared_path
 from sentifold.sources import filesystem
 
 DONE = "_DONE"
 DETAILS = "_details.json"
 VERSION_PATTERN = "v" + "[0-9]" * 6
 
+# Writing is most of the cost of a table of token arrays, and Spark writes them twice as fast as ORC.
+TOKEN_ARRAY_FORMAT = "orc"
+
 
 @dataclass(frozen=True)
 class Output:
@@ -33,7 +35,7 @@ class Output:
     @classmethod
     def of_job(cls, spark: SparkSession, folder: str | None) -> "Output":
         """The given folder, or else a new one in the session's shared folder."""
-        return cls(spark, (folder or f"{shared_folder(spark)}/sentifold/{uuid.uuid4().hex}").rstrip("/"))
+        return cls(spark, str(folder or new_shared_path(spark)).rstrip("/"))
 
     def __truediv__(self, name: str) -> "Output":
         return Output(self.spark, f"{self.folder}/{name}")
@@ -67,15 +69,17 @@ class Output:
         filesystem.create_text(self.spark, f"{path}/{DONE}", "")
         return path
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = (), **details: Any) -> DataFrame:
-        """Publish ``rows`` as a Parquet table and give the stored table."""
+    def write(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", **details: Any
+    ) -> DataFrame:
+        """Publish ``rows`` as a table and give the stored table."""
         writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
-        path = self.publish(writer.parquet, schema=rows.schema.jsonValue(), **details)
-        return self._scan(rows.schema, path)
+        layout = {"schema": rows.schema.jsonValue(), "format": file_format}
+        return self._scan(layout, self.publish(writer.format(file_format).save, **layout, **details))
 
     def read(self) -> DataFrame:
         """The newest version of a table."""
-        return self._scan(self._schema(), self.latest())
+        return self._scan(self.details(), self.latest())
 
     def read_or_write(
         self, build: Callable[[], DataFrame], partition_by: Sequence[str] = (), **origin: Any
@@ -97,13 +101,11 @@ class Output:
         held: dict[str, list[str]] = {}
         for partition, version in self.partitions(partition_by).items():
             held.setdefault(version, []).append(partition)
-        schema = self._schema()
-        parts = [self._scan(schema, version, partitions) for version, partitions in held.items()]
+        layout = self.details()
+        parts = [self._scan(layout, version, partitions) for version, partitions in held.items()]
         return reduce(DataFrame.unionByName, parts) if parts else self.read()
 
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self.details()["schema"])
-
-    def _scan(self, schema: StructType, version: str, partitions: Sequence[str] = ("",)) -> DataFrame:
+    def _scan(self, layout: Mapping[str, Any], version: str, partitions: Sequence[str] = ("",)) -> DataFrame:
+        schema = StructType.fromJson(layout["schema"])
         paths = [filesystem.literal_path(f"{version}/{partition}") for partition in partitions]
-        return self.spark.read.schema(schema).option("basePath", version).parquet(*paths).select(schema.names)
+        return self.spark.read.load(paths, layout["format"], schema, basePath=version).select(schema.names)

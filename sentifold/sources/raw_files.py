@@ -5,7 +5,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentifold.operators.ordering import SLICE, number_within
+from sentifold.settings import FILE
 from sentifold.sources import filesystem
+from sentifold.sources.outputs import Output
 
 
 def _relative_path(spark: SparkSession, root: str, uri: Column) -> Column:
@@ -61,13 +63,34 @@ def read_log_folder(spark: SparkSession, root: str) -> DataFrame:
     return read_lines(spark, root).select(F.coalesce(stated, derived).alias("run_id"), "line_no", "line")
 
 
-def read_merge_file(spark: SparkSession, path: str) -> DataFrame:
-    """(line_no, line) of a merge rule file; what follows the last line feed is its last line."""
+def read_probability_files(spark: SparkSession, root: str) -> DataFrame:
+    """(model, split, fold, id, probability) from all prediction files below ``root``, as one table.
+
+    ``root`` is either the ``probabilities`` that a job published, or has CSV files with the header
+    ``Id,Probability`` in folders ``model=<name>/split=<val or test>/fold=<number>``.
+    """
+    published = Output(spark, root)
+    if published.exists():
+        rows = published.read_partitions(FILE)
+    else:
+        schema = "Id bigint, Probability double, model string, split string, fold int"
+        rows = spark.read.csv(filesystem.literal_path(root), schema, header=True, enforceSchema=False, mode="FAILFAST")
+    return rows.selectExpr(*FILE, "Id as id", "Probability as probability")
+
+
+def read_small_file(spark: SparkSession, path: str) -> DataFrame:
+    """(line_no, line) of a tokenizer's file, read whole; what follows the last line feed is its last line."""
     content = spark.read.text(filesystem.literal_path(path), wholetext=True)
     lines = content.select(F.posexplode(F.split("value", "\n")).alias("line_no", "line"))
     return lines.withColumn("line_no", F.col("line_no").cast("bigint"))
 
 
+def read_piece_file(spark: SparkSession, path: str) -> DataFrame:
+    """(token, line_no) of a word-piece vocabulary file with one token per line."""
+    lines = read_small_file(spark, path).withColumn("token", F.btrim("line", F.lit("\r")))
+    return lines.where(F.col("token") != "").select("token", "line_no")
+
+
 def read_json_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     """(symbol, code) of a file that holds one JSON object from symbol to code."""
     content = spark.read.text(filesystem.literal_path(path), wholetext=True)

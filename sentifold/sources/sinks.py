@@ -1,4 +1,4 @@
-"""Text formats for other programs: class files, corpora, vocabularies and JSON-lines logs.
+"""Files for other programs: submissions, class and probability files, and JSON-lines logs.
 
 Ordered results are sorted by range and written by many tasks, so their part files are in order when
 taken by name. Spark merges a small result into a single part.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sentifold.guards import require_empty
 from sentifold.runtime import in_parallel, materialize, small_table
-from sentifold.sources import filesystem
+from sentifold.settings import FILE
 from sentifold.sources.outputs import Output
 
 
@@ -56,19 +56,10 @@ def write_prediction_files(scores: DataFrame, output: Output, per: Sequence[str]
     )
 
 
-def write_corpora(documents: DataFrame, output: Output) -> str:
-    """Write (fold, doc_no, document) as one text per fold, with one blank line between documents."""
-    gap = F.when(F.col("doc_no") > 0, "\n").otherwise("")
-    ordered = documents.orderBy("fold", "doc_no").select("fold", F.concat(gap, "document").alias("value"))
-    return output.publish(ordered.write.partitionBy("fold").text)
-
-
-def write_json_vocabulary(codes: Mapping[str, int], output: Output) -> str:
-    """Write a tokenizer's vocabulary as one JSON object from symbol to code, and give the file's path."""
-    name = "vocabulary.json"
-    content = json.dumps(codes)
-    version = output.publish(lambda path: filesystem.create_text(output.spark, f"{path}/{name}", content))
-    return f"{version}/{name}"
+def write_delivery(scores: DataFrame, output: Output) -> None:
+    """Publish (model, split, fold, review_id, probability) as the input table ``predictions``, scored now."""
+    columns = ["review_id", *FILE, "float(probability) as probability", "current_timestamp() as written_at"]
+    (output / "predictions").write(scores.selectExpr(*columns))
 
 
 def write_log(records: DataFrame, order: Sequence[str], arguments: Mapping[str, Any], output: Output) -> str:

@@ -1,11 +1,19 @@
-"""The input tables: each is a Parquet file or folder ``<data_dir>/<name>.parquet``."""
+"""The input tables, which all lie in one folder ``data_dir``.
+
+A table is the first of these that exists:
+
+1. the result ``<name>`` that a job published there, so that one job's ``out`` is the next one's ``data_dir``;
+2. for a tokenizer's table, the file that comes with the network (see :data:`TOKENIZER_FILES`);
+3. the Parquet file or folder ``<name>.parquet``.
+"""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentifold.sources import filesystem
+from sentifold.sources import filesystem, raw_files
+from sentifold.sources.outputs import Output
 
 SCHEMAS = {
     "review_files": "file_path string, body string, modified_at timestamp",
@@ -32,30 +40,45 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int",
 }
 
+# The name that each tokenizer file must have in ``data_dir``, and its reader.
+TOKENIZER_FILES = {
+    "wordpiece_vocab": ("wordpiece_vocab.txt", raw_files.read_piece_file),
+    "bpe_vocab": ("bpe_vocab.json", raw_files.read_json_vocabulary),
+    "bpe_merges": ("bpe_merges.txt", raw_files.read_small_file),
+}
+
+
+def _tokenizer_file(data_dir: str, name: str) -> str | None:
+    return f"{data_dir}/{TOKENIZER_FILES[name][0]}" if name in TOKENIZER_FILES else None
+
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a table lies."""
-    return f"{data_dir}/{name}.parquet"
+    if published := Output(spark, f"{data_dir}/{name}").versions():
+        return published[-1]
+    file = _tokenizer_file(data_dir, name)
+    return file if file and filesystem.is_file(spark, file) else f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(filesystem.literal_path(table_path(data_dir, name)))
+    path = table_path(spark, data_dir, name)
+    if path == _tokenizer_file(data_dir, name):
+        return TOKENIZER_FILES[name][1](spark, path)
+    return spark.read.schema(SCHEMAS[name]).parquet(filesystem.literal_path(path))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A table as a stream of the files that it has, and of those that are added to it later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """``<name>.parquet`` as a stream of the files that it has, and of those that are added to it later."""
     # By default Spark passes over files that are a week older than the newest one.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if filesystem.is_file(spark, table_path(data_dir, name)):
+    path = f"{data_dir}/{name}.parquet"
+    if filesystem.is_file(spark, path):
         # A file stream takes a folder or a pattern, but not the path of one file.
-        return reader.parquet(table_path(filesystem.literal_path(str(data_dir)), f"{{{name}}}"))
-    return reader.parquet(table_path(data_dir, name))
+        path = f"{filesystem.literal_path(str(data_dir))}/{{{name}}}.parquet"
+    return reader.parquet(path)
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
@@ -70,4 +93,4 @@ def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
 
 def tables_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
     """The :func:`fingerprint` of some tables, by which a stored result is matched to its input."""
-    return fingerprint(spark, [table_path(data_dir, name) for name in names])
+    return fingerprint(spark, [table_path(spark, data_dir, name) for name in names])

@@ -64,7 +64,7 @@ def test_a_rerun_replaces_both_tables(spark, odd, tmp_path):
     ingestion.ingest_review_tree(spark, odd, out)
     one_file = write_tables(tmp_path, review_files=table_rows(odd, "review_files")[:1])
     ingestion.ingest_review_tree(spark, one_file, out, strict=True)
-    assert [(Output(spark, out) / table).read().count() for table in ("train", "test")] == [1, 0]
+    assert [(Output(spark, out) / table).read().count() for table in ("train_reviews", "test_reviews")] == [1, 0]
 
 
 def test_upsert(spark, data, tmp_path):

@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from sentifold.functions.subwords import merged_symbols
 from sentifold.guards import DataError
@@ -24,6 +26,12 @@ def with_piece_ids(folder):
     return [(review, plain.piece_ids(review.text, vocabulary)) for review in plain.reviews(folder)]
 
 
+def in_stored_order(sets, *group):
+    """Replace ``row_no`` by the place within its set that it stands for, ahead of the other columns."""
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("row_no")) - 1
+    return sets.select(*group, place, *[name for name in sets.columns if name not in (*group, "row_no")])
+
+
 def piece_lengths(folder):
     lengths = collections.defaultdict(list)
     for review, ids in with_piece_ids(folder):
@@ -69,15 +77,15 @@ def test_classifier_features(spark, data, tmp_path, length):
     result = masked_inputs.build_classifier_features(spark, data, str(tmp_path), length)
     assert_rows(result, [(r.split, r.review_id, r.fold, *features[r[:2]]) for r in plain.reviews(data)])
 
-    output, columns = Output(spark, str(tmp_path)), ["review_id", *result.columns[3:]]
+    output = Output(spark, str(tmp_path))
     sets = [
         (fold, split, place, r.review_id, *features[r[:2]])
         for fold, split in itertools.product(FOLDS, ("train", "val"))
         for place, r in enumerate(plain.fold_set(data, fold, split))
     ]
-    assert_rows((output / "folds").read().select("fold", "split", "split_pos", *columns), sets)
+    assert_rows(in_stored_order((output / "folds").read(), "fold", "split"), sets)
     test = [(r.pos, r.review_id, *features[r[:2]]) for r in plain.fold_set(data, 0, "test")]
-    assert_rows((output / "test").read().select("pos", *columns), test)
+    assert_rows(in_stored_order((output / "test").read()), test)
 
 
 SYMBOLS = st.text("ab", min_size=1, max_size=3)
@@ -175,7 +183,7 @@ def test_recurrent_classifier_inputs(spark, data, tmp_path, settings):
     with configured(spark, settings):
         result = recurrent_inputs.build_recurrent_classifier_inputs(spark, data, str(tmp_path))
         assert_rows(result, [row[:2] + row[3:] for row in expected])
-    assert_rows(Output(spark, f"{tmp_path}/sets").read(), expected)
+    assert_rows(in_stored_order(Output(spark, f"{tmp_path}/sets").read(), "fold", "split"), expected)
 
 
 @pytest.mark.parametrize("length, lanes", [(70, 128), (3, 4)])

@@ -8,8 +8,8 @@ from pyspark.errors import PySparkException
 
 from sentifold import cli
 from sentifold.guards import DataError, collect_bounded
-from sentifold.operators.logits import FILE
 from sentifold.plans import blending, causal_inputs, network_outputs, training_runs, validation, validation_sql
+from sentifold.settings import FILE
 from sentifold.sources.outputs import Output
 from tests.helpers import (
     CLUSTER_LIKE,
