@@ -1,5 +1,9 @@
 """Logits, probabilities, classes and losses, in forms that stay finite for huge inputs."""
 
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +20,11 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value.cast("double"))
 
 
+def add_up(terms: Sequence[Column | float]) -> Column | float:
+    """The sum of some terms, added plainly from the left."""
+    return reduce(operator.add, terms)
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array in double precision; null if an entry is null."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

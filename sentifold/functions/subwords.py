@@ -21,10 +21,17 @@ WORD_END = "</w>"
 INNER_PIECE = "##"
 LONGEST_WORD = 100
 REMEMBERED_WORDS = 2**18
+LONGEST_REMEMBERED = 24
 
 Cutter = Callable[[str], list]
 
 
+def _remembering(cut: Cutter) -> Cutter:
+    """``cut`` with a memory of bounded size. Long words seldom come twice, so they are not kept."""
+    recall = lru_cache(REMEMBERED_WORDS)(cut)
+    return lambda word: recall(word) if len(word) <= LONGEST_REMEMBERED else cut(word)
+
+
 def cut_words(text: Column, make_cutter: Callable[[], Cutter], part_type: DataType) -> Column:
     """Split a non-null text at plain spaces, and list the parts of all its words in order.
 
@@ -33,7 +40,7 @@ def cut_words(text: Column, make_cutter: Callable[[], Cutter], part_type: DataTy
     list_type = pa.list_(to_arrow_type(part_type))
 
     def cut_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cut = lru_cache(REMEMBERED_WORDS)(make_cutter())
+        cut = _remembering(make_cutter())
         for texts in batches:
             words = pc.split_pattern(texts, " ")
             occurrences = words.flatten().dictionary_encode()
@@ -77,7 +84,7 @@ def piece_cutter(ids: Mapping[str, int], unknown: int) -> Cutter:
     """
     inner = {piece[len(INNER_PIECE) :]: number for piece, number in ids.items() if piece.startswith(INNER_PIECE)}
 
-    @lru_cache(REMEMBERED_WORDS)
+    @_remembering
     def cover(word: str) -> list[int]:
         if len(word) > LONGEST_WORD:
             return [unknown]

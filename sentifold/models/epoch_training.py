@@ -19,11 +19,12 @@ from sentifold.models.history import History, Record
 from sentifold.operators.folds import training_class_sizes
 from sentifold.operators.lookup import WordLookup, translate_tokens
 from sentifold.operators.vocabulary import MIN_FREQUENCY, side_by_side, training_counts
-from sentifold.runtime import in_parallel, materialize, small_table
+from sentifold.runtime import cached, in_parallel, materialize, shuffle_partitions, small_table
 from sentifold.settings import FOLDS
 from sentifold.sources.outputs import Output
 
 MEASURES = ("train_loss", "val_loss", "train_accuracy", "val_accuracy")
+REVIEWS_PER_TASK = 2000
 
 _NO_FEATURE = -1
 
@@ -36,7 +37,8 @@ class GradientSteps:
     """
 
     def __init__(self, reviews: DataFrame, weights: DataFrame, learning_rate: float) -> None:
-        n_tasks = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        train_sizes = [negatives + positives for negatives, positives in zip(*training_class_sizes(reviews))]
+        n_tasks = min(max(train_sizes) // REVIEWS_PER_TASK + 1, shuffle_partitions(reviews.sparkSession))
         review = ["review_id", "fold", "sentiment"]
         numbered = translate_tokens(reviews, ["review_id"], weights.select("word", "feature"), _NO_FEATURE)
         bag = F.array_remove(F.array_distinct("tokens.feature"), _NO_FEATURE).alias("features")
@@ -44,8 +46,8 @@ class GradientSteps:
         occurrences = self.bags.select(*review, F.explode_outer("features").alias("feature"))
         self.lookup = WordLookup.plan(occurrences, weights.drop("word"), "feature")
         self.per_review, self.measures = [], []
-        for fold, *class_sizes in zip(FOLDS, *training_class_sizes(reviews)):
-            self.per_review += self._margin_and_push(fold, learning_rate / max(sum(class_sizes), 1))
+        for fold, n_train in zip(FOLDS, train_sizes):
+            self.per_review += self._margin_and_push(fold, learning_rate / max(n_train, 1))
             self.measures.append(self._measures(fold))
 
     @staticmethod
@@ -139,15 +141,12 @@ class EpochTraining:
                 return weights
             return self._epoch(epoch + 1).write(steps.step(weights, margins), history=history.records, **self.arguments)
 
-        margins = steps.forward(weights).persist()
-        try:
+        with cached(steps.forward(weights)) as margins:
             if epoch == 0:
                 return store_next()
             history.add(epoch, steps.evaluate(margins))
             log = partial(history.publish, self.output / "logs", {"n_epochs": self.n_epochs, **self.arguments})
             return in_parallel(self.output.spark, [store_next, log])[0]
-        finally:
-            margins.unpersist()
 
     def _save_best(self, history: History, last_weights: DataFrame) -> None:
         """Write (fold, measure, epoch, word, weight), reading each stored epoch that is best for anything once."""

@@ -18,9 +18,13 @@ WIDTH = 16
 BLOCK = 16
 N_DECOYS = 31
 DAMPING = 1e-4
+LARGEST_SCORE = 30
 
 Arrays = dict[str, np.ndarray]
 
+# Turns the gradient of a layer's outputs into those of its inputs and of its weights.
+Backward = Callable[[np.ndarray], tuple[np.ndarray, Arrays]]
+
 
 class Batch(NamedTuple):
     """Texts as the concatenation of their token ids, with each text's length and class."""
@@ -52,44 +56,59 @@ class Outcome(NamedTuple):
     gradient: Callable[[], Gradient]
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    powers = np.exp(scores - scores.max(axis=-1, keepdims=True))
-    return powers / powers.sum(axis=-1, keepdims=True)
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    # Along a short last axis, a matrix product is many times faster than NumPy's own sum.
+    width = values.shape[-1]
+    return (values.reshape(-1, width) @ np.ones(width, values.dtype)).reshape(*values.shape[:-1], 1)
+
+
+def _softmax(scores: np.ndarray, visible: np.ndarray | bool = True) -> np.ndarray:
+    powers = np.exp(scores.clip(-LARGEST_SCORE, LARGEST_SCORE)) * np.asarray(visible, scores.dtype)
+    return powers / _row_sums(powers)
+
+
+def _times(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Every token's vector times one matrix, as a single product."""
+    return (vectors.reshape(-1, WIDTH) @ matrix).reshape(vectors.shape)
 
 
 def _outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The outer products of two vectors per token, summed over the tokens."""
     return left.reshape(-1, WIDTH).T @ right.reshape(-1, WIDTH)
 
 
-def _recur(weights: Arrays, inputs: np.ndarray) -> tuple[np.ndarray, Callable]:
-    states = np.zeros((len(inputs), BLOCK + 1, WIDTH), inputs.dtype)
-    for step in range(BLOCK):
-        states[:, step + 1] = np.tanh(inputs[:, step] + states[:, step] @ weights["mix"])
+def _recur(weights: Arrays, inputs: np.ndarray) -> tuple[np.ndarray, Backward]:
+    """The recurrent layer on (block, place, width): a state is tanh of the input plus the mixed last state."""
+    by_place = inputs.swapaxes(0, 1)
+    states = np.zeros((BLOCK + 1, len(inputs), WIDTH), inputs.dtype)
+    for place in range(BLOCK):
+        np.tanh(by_place[place] + states[place] @ weights["mix"], out=states[place + 1])
 
     def backward(upstream: np.ndarray) -> tuple[np.ndarray, Arrays]:
-        slopes, carried = 1 - states[:, 1:] ** 2, 0
-        for step in reversed(range(BLOCK)):
-            slopes[:, step] *= upstream[:, step] + carried
-            carried = slopes[:, step] @ weights["mix"].T
-        return slopes, {"mix": _outer(states[:, :-1], slopes)}
+        slopes, carried = 1 - states[1:] ** 2, 0
+        for place in reversed(range(BLOCK)):
+            slopes[place] *= upstream[:, place] + carried
+            carried = slopes[place] @ weights["mix"].T
+        return slopes.swapaxes(0, 1), {"mix": _outer(states[:-1], slopes)}
 
-    return states[:, 1:], backward
+    return states[1:].swapaxes(0, 1), backward
 
 
-def _attend(weights: Arrays, inputs: np.ndarray, visible: np.ndarray) -> tuple[np.ndarray, Callable]:
-    queries = inputs @ weights["query"]
-    shares = _softmax(np.where(visible, queries @ inputs.swapaxes(1, 2) + weights["position"], -np.inf))
+def _attend(weights: Arrays, inputs: np.ndarray, visible: np.ndarray) -> tuple[np.ndarray, Backward]:
+    """The attention layer on (block, place, width): each place adds a weighted mean of the visible places."""
+    queries, keys = _times(inputs, weights["query"]), inputs.swapaxes(1, 2).copy()
+    shares = _softmax(queries @ keys + weights["position"], visible)
     gathered = shares @ inputs
-    outputs = np.tanh(inputs + gathered @ weights["mix"])
+    outputs = np.tanh(inputs + _times(gathered, weights["mix"]))
 
     def backward(upstream: np.ndarray) -> tuple[np.ndarray, Arrays]:
         slopes = upstream * (1 - outputs**2)
-        by_gathered = slopes @ weights["mix"].T
-        by_scores = shares * (by_gathered @ inputs.swapaxes(1, 2) - (by_gathered * gathered).sum(2, keepdims=True))
+        by_gathered = _times(slopes, weights["mix"].T)
+        by_scores = shares * (by_gathered @ keys - _row_sums(by_gathered * gathered))
         by_queries = by_scores @ inputs
-        by_inputs = shares.swapaxes(1, 2) @ by_gathered + by_scores.swapaxes(1, 2) @ queries
+        as_values, as_keys = shares.swapaxes(1, 2) @ by_gathered, by_scores.swapaxes(1, 2) @ queries
         dense = {"mix": _outer(gathered, slopes), "query": _outer(inputs, by_queries), "position": by_scores.sum(0)}
-        return slopes + by_inputs + by_queries @ weights["query"].T, dense
+        return slopes + as_values + as_keys + _times(by_queries, weights["query"].T), dense
 
     return outputs, backward
 
@@ -126,13 +145,17 @@ class Network:
 
     def _encode(self, weights: Arrays, ids: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, Callable]:
         """One vector per token, and the function that turns their gradients into a :class:`Gradient`."""
+        places = np.flatnonzero(filled)
 
         def in_blocks(rows: np.ndarray) -> np.ndarray:
-            blocks = np.zeros((*filled.shape, WIDTH), weights["mix"].dtype)
-            blocks[filled] = rows
-            return blocks
+            padded = np.zeros((filled.size, WIDTH), weights["mix"].dtype)
+            padded[places] = rows
+            return padded.reshape(-1, BLOCK, WIDTH)
+
+        def per_token(blocks: np.ndarray) -> np.ndarray:
+            return blocks.reshape(-1, WIDTH).take(places, axis=0)
 
-        inputs = in_blocks(weights["embedding"][ids])
+        inputs = in_blocks(weights["embedding"].take(ids, axis=0))
         if self.kind == "recurrent":
             outputs, layer_backward = _recur(weights, inputs)
         else:
@@ -141,9 +164,9 @@ class Network:
 
         def backward(upstream: np.ndarray) -> Gradient:
             by_inputs, dense = layer_backward(in_blocks(upstream))
-            return Gradient(dense, ids, by_inputs[filled])
+            return Gradient(dense, ids, per_token(by_inputs))
 
-        return outputs[filled], backward
+        return per_token(outputs), backward
 
     def logits(self, weights: Arrays, batch: Batch) -> tuple[np.ndarray, Callable]:
         """Each text's log-odds, the sum of its tokens' votes over the root of their number, and their backward."""
@@ -201,8 +224,8 @@ def adagrad_step(
     """Move ``weights`` in place, each scaled by its own past gradients; of the embedding, only rows in use."""
     ids, places = np.unique(gradient.ids, return_inverse=True)
     cells = (places[:, None] * WIDTH + np.arange(WIDTH)).ravel()
-    rows = np.bincount(cells, gradient.rows.ravel(), len(ids) * WIDTH).reshape(-1, WIDTH)
+    rows = np.bincount(cells, gradient.rows.ravel(), len(ids) * WIDTH).reshape(-1, WIDTH).astype(np.float32)
     layers = [(name, ..., slope, layer_rate) for name, slope in gradient.dense.items()]
     for name, where, slope, rate in [("embedding", ids, rows, embedding_rate), *layers]:
-        squares[name][where] += slope**2
-        weights[name][where] -= rate * slope / np.sqrt(squares[name][where] + DAMPING)
+        squares[name][where] = total = squares[name][where] + slope**2
+        weights[name][where] -= rate * slope / np.sqrt(total + DAMPING)

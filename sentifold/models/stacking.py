@@ -5,11 +5,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentifold.functions.scores import class_above
-from sentifold.models.learners import Forest, GaussianBayes, KernelSvm, Logistic
+from sentifold.models.learners.base import Learner, said_class
+from sentifold.models.learners.forest import Forest
+from sentifold.models.learners.gaussian_bayes import GaussianBayes
+from sentifold.models.learners.kernel_svm import KernelSvm
+from sentifold.models.learners.logistic import Logistic
 from sentifold.operators.ensembles import fold_votes, majority
 from sentifold.operators.folds import all_folds, in_every_fold, require_disjoint
 from sentifold.runtime import in_parallel, small_table
@@ -19,13 +22,6 @@ from sentifold.sources.outputs import Output
 LEARNERS = {"logistic": Logistic, "forest": Forest, "bayes": GaussianBayes, "svm": KernelSvm}
 VOTE = "vote"
 
-Learner = Logistic | Forest | GaussianBayes | KernelSvm
-
-
-def said_class(learner: Learner, score: str) -> Column:
-    """The class that a learner's score stands for. A fold without a model says 0."""
-    return F.zeroifnull(class_above(F.col(score), learner.threshold))
-
 
 @dataclass(frozen=True)
 class Stack:

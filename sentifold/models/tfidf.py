@@ -1,9 +1,10 @@
 """Logistic regression on hashed TF-IDF features, as one MLlib pipeline per fold.
 
-Hashing fixes the size of a model in advance, however many words the reviews hold. Reviews come as
+Hashing bounds the size of a model, however many words the reviews hold. Reviews come as
 (review_id, fold, sentiment, tokens); test reviews have no fold.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -21,12 +22,18 @@ from sentifold.runtime import in_parallel, materialize
 from sentifold.settings import FOLDS
 from sentifold.sources.outputs import Output
 
-N_FEATURES = 2**18
+MAX_FEATURES = 2**20
 MIN_REVIEWS_PER_FEATURE = 2
 PENALTY = 0.5
 MAX_ITERATIONS = 10
 
 
+def feature_count(n_reviews: int) -> int:
+    """A power of two above the distinct words to expect, which grow with the root of the text (Heaps' law)."""
+    expected_words = 400 * math.sqrt(n_reviews + 1)
+    return min(2 ** math.ceil(math.log2(expected_words)), MAX_FEATURES)
+
+
 def term_counts(reviews: DataFrame, n_features: int) -> DataFrame:
     """Store (review_id, fold, sentiment, counts) for all folds to share; reviews that have counts pass through."""
     if "counts" in reviews.columns:
@@ -58,11 +65,12 @@ class TfidfLogistic:
 
     @classmethod
     def fit(
-        cls, reviews: DataFrame, output: Output, origin: str = "", n_features: int = N_FEATURES
+        cls, reviews: DataFrame, output: Output, origin: str = "", n_features: int | None = None
     ) -> "TfidfLogistic":
         """Fit the folds of stored reviews side by side, save them and give the saved models."""
         sizes = list(zip(FOLDS, *training_class_sizes(reviews)))
         constants = [None if n0 and n1 else (n1 + 1) / (n0 + n1 + 2) for _, n0, n1 in sizes]
+        n_features = n_features or feature_count(reviews.where("fold is not null").count())
         counted = term_counts(reviews, n_features)
 
         def save_fold(path: str, fold: int, n_train: int) -> None:

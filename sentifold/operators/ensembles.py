@@ -2,15 +2,13 @@
 
 import itertools
 import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentifold.functions.literals import array_literal
-from sentifold.functions.scores import class_above
+from sentifold.functions.scores import add_up, class_above
 from sentifold.operators.predictions import feature_names
 from sentifold.runtime import small_table
 from sentifold.settings import N_FOLDS, NETWORKS
@@ -30,7 +28,7 @@ def fold_means(predictions: DataFrame) -> DataFrame:
 
 
 def _weighted_sum(weights: Sequence[Column | float], models: Sequence[str]) -> Column:
-    return reduce(operator.add, [F.col(name) * weight for name, weight in zip(feature_names(models), weights)])
+    return add_up([F.col(name) * weight for name, weight in zip(feature_names(models), weights)])
 
 
 def blend(features: DataFrame, weights: Sequence[float], models: Sequence[str] = BLEND_ORDER) -> DataFrame:
@@ -39,7 +37,7 @@ def blend(features: DataFrame, weights: Sequence[float], models: Sequence[str] =
         raise ValueError(f"{len(weights)} weights were given for the {len(models)} models {tuple(models)}")
     if min(weights) < 0 or sum(weights) <= 0:
         raise ValueError("weights must not be negative, and one must be positive")
-    blended = features.withColumn("probability", _weighted_sum(weights, models) / reduce(operator.add, weights))
+    blended = features.withColumn("probability", _weighted_sum(weights, models) / add_up(weights))
     return blended.withColumn("category", class_above(F.col("probability"), 0.5))
 
 
@@ -77,7 +75,7 @@ def rank_blend_weights(matrix: DataFrame, max_weight: int, models: Sequence[str]
     grid = itertools.product(range(max_weight + 1), repeat=len(models))
     candidates = [weights for weights in grid if math.gcd(*weights) == 1]
     weights = [F.col("weights")[index] for index in range(len(models))]
-    predicted = majority(_weighted_sum(weights, models), reduce(operator.add, weights))
+    predicted = majority(_weighted_sum(weights, models), add_up(weights))
     tallies = (
         matrix.select("*", F.posexplode(array_literal(candidates, "array<int>")).alias("candidate", "weights"))
         .groupBy("candidate")

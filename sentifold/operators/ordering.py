@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentifold.functions.literals import pick
-from sentifold.runtime import materialize
+from sentifold.runtime import materialize, shuffle_partitions
 
 SLICE = "order_slice"
 SLICES_PER_PARTITION = 4
@@ -25,7 +25,7 @@ DEFAULT_MIN_SLICE_WIDTH = 512
 
 
 def _n_slices(rows: DataFrame) -> int:
-    return SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""One-pass profiles of the text, for choosing vocabulary sizes and sequence lengths."""
+"""One-pass profiles of the text: its style, its vocabulary and its lengths."""
 
 import itertools
 import math
@@ -16,6 +16,21 @@ from sentifold.settings import FOLDS
 SKETCH_SIZE_BITS = 14
 QUANTILE_ACCURACY = 10_000
 
+# How a review is written, whatever it says, as expressions over its tokens; 0 where it has none.
+STYLE_FEATURES = {
+    "log_length": "ln(1 + size(tokens))",
+    "token_length": "try_divide(length(array_join(tokens, '')), size(tokens))",
+    "distinct_share": "try_divide(size(array_distinct(tokens)), size(tokens))",
+    "exclamation_share": "1 - try_divide(size(array_remove(tokens, '!')), size(tokens))",
+    "question_share": "1 - try_divide(size(array_remove(tokens, '?')), size(tokens))",
+}
+
+
+def with_style_features(reviews: DataFrame) -> DataFrame:
+    """Replace ``tokens`` by the :data:`STYLE_FEATURES`."""
+    features = {name: F.zeroifnull(F.expr(value)) for name, value in STYLE_FEATURES.items()}
+    return reviews.withColumns(features).drop("tokens")
+
 
 def vocabulary_sizes(reviews: DataFrame) -> DataFrame:
     """Exact tokens and estimated distinct words of every fold's train and val text.

@@ -34,8 +34,8 @@ def training_counts(reviews: DataFrame, min_count: int, words: Column | str = "t
     labelled = occurrences(reviews.where("fold is not null"), "fold", "sentiment", words=words)
 
     def trained_on(fold: int) -> Column:
-        elsewhere = f"fold != {fold}"
-        return F.expr(f"(count_if({elsewhere}) as n_occurrences, count_if({elsewhere} and sentiment = 1) as n_positive)")
+        elsewhere, positive = f"fold != {fold}", f"fold != {fold} and sentiment = 1"
+        return F.expr(f"struct(count_if({elsewhere}) as n_occurrences, count_if({positive}) as n_positive)")
 
     counts = labelled.where("word is not null").groupBy("word").agg(per_fold(trained_on).alias("folds"))
     by_fold = counts.select("word", F.posexplode_outer("folds").alias("fold", "counts"))
@@ -66,7 +66,7 @@ def unknown_rates(reviews: DataFrame, min_frequency: int = MIN_FREQUENCY) -> Dat
     """Tokens, unknown tokens and distinct unknown words in every fold's train, val and test text."""
 
     def counted(fold: int) -> Column:
-        return F.expr(f"(count_if(fold != {fold}) as train, count_if(fold = {fold}) as val)")
+        return F.expr(f"struct(count_if(fold != {fold}) as train, count_if(fold = {fold}) as val)")
 
     words = occurrences(reviews, "fold").where("word is not null").groupBy("word")
     counts = (

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sentifold.models import stacking
+from sentifold.models.learners.base import said_class
 from sentifold.operators import metrics, predictions
 from sentifold.operators.ordering import number_rows
 from sentifold.plans import inputs
@@ -23,7 +24,7 @@ FEATURES = predictions.feature_names(NETWORKS)
 def _held_out_scores(spark: SparkSession, data_dir: str, learner: str, score: str) -> DataFrame:
     matrix = materialize(inputs.second_level_rows(spark, data_dir))
     model = stacking.LEARNERS[learner].fit(matrix, FEATURES)
-    category = stacking.said_class(model, score).alias("category")
+    category = said_class(model, score).alias("category")
     return model.score(matrix, score).select("review_id", "fold", "sentiment", score, category)
 
 

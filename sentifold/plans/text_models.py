@@ -7,8 +7,12 @@ then scores the reviews that it held out (``split`` 'val') and all test reviews
 from pyspark.sql import DataFrame, SparkSession
 
 from sentifold.models.epoch_training import EpochTraining
-from sentifold.models.tfidf import N_FEATURES, TfidfLogistic, term_counts
+from sentifold.models.learners.base import said_class
+from sentifold.models.learners.gaussian_bayes import GaussianBayes
+from sentifold.models.tfidf import TfidfLogistic, feature_count, term_counts
 from sentifold.models.word_models import NaiveBayes, WordLogOdds
+from sentifold.operators.folds import in_scoring_folds
+from sentifold.operators.profiles import STYLE_FEATURES, with_style_features
 from sentifold.operators.reviews import scoring_order, stored_tokens, tokenized
 from sentifold.plans import inputs
 from sentifold.runtime import materialize
@@ -19,9 +23,8 @@ from sentifold.sources.tables import tables_fingerprint
 SCORE_FILE = ("fold", "split")
 
 
-def _fit_and_score(spark: SparkSession, data_dir: str, out: str | None, kind: type[NaiveBayes | WordLogOdds]) -> DataFrame:
-    output = Output.of_job(spark, out)
-    reviews = stored_tokens(inputs.with_test_reviews(inputs.labelled_reviews(spark, data_dir), data_dir))
+def _fit_and_score(kind: type[NaiveBayes | WordLogOdds], data_dir: str, output: Output) -> DataFrame:
+    reviews = stored_tokens(inputs.with_test_reviews(inputs.labelled_reviews(output.spark, data_dir), data_dir))
     return (output / "scores").write(kind.fit(reviews, output / "models").score(reviews), SCORE_FILE)
 
 
@@ -32,7 +35,7 @@ def text_multinomial_bayes(spark: SparkSession, data_dir: str, out: str | None =
 
     Returns (fold, split, review_id, log_odds, category).
     """
-    return _fit_and_score(spark, data_dir, out, NaiveBayes)
+    return _fit_and_score(NaiveBayes, data_dir, Output.of_job(spark, out))
 
 
 def text_word_log_odds(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -43,20 +46,38 @@ def text_word_log_odds(spark: SparkSession, data_dir: str, out: str | None = Non
 
     Returns (fold, split, review_id, n_words, score, category).
     """
-    return _fit_and_score(spark, data_dir, out, WordLogOdds)
+    return _fit_and_score(WordLogOdds, data_dir, Output.of_job(spark, out))
+
+
+def text_gaussian_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train Gaussian naive Bayes per fold on how reviews are written: length, variety and punctuation.
+
+    It sees no word, so it is the baseline for the other classifiers. An accuracy well above one half means
+    that the classes differ in form, which a model may learn in place of their sentiment.
+
+    Returns (fold, split, review_id, log_odds, category). The log-odds are null, and the category 0, if the
+    fold's training reviews lack a class.
+    """
+    reviews = inputs.with_test_reviews(inputs.labelled_reviews(spark, data_dir), data_dir)
+    styles = materialize(with_style_features(tokenized(reviews)))
+    model = GaussianBayes.fit(styles, list(STYLE_FEATURES))
+    category = said_class(model, "log_odds").alias("category")
+    return model.score(in_scoring_folds(styles), "log_odds").select(*SCORE_FILE, "review_id", "log_odds", category)
 
 
 def text_tfidf_logistic(
-    spark: SparkSession, data_dir: str, out: str | None = None, n_features: int = N_FEATURES
+    spark: SparkSession, data_dir: str, out: str | None = None, n_features: int | None = None
 ) -> DataFrame:
     """Train a logistic regression per fold on TF-IDF weights of words that are hashed into ``n_features``.
 
-    ``models`` that were saved for the same train reviews are used without training again. Replaces the
-    ``classes`` and ``probabilities`` of each fold and split, where Id is the review's place in its set.
+    By default the number of features grows with the number of reviews, up to about a million. ``models`` that
+    were saved for the same train reviews are used without training again. Replaces the ``classes`` and
+    ``probabilities`` of each fold and split, where Id is the review's place in its set.
 
     Returns (fold, split, review_id, probability, category).
     """
     output, folds = Output.of_job(spark, out), inputs.folds(spark, data_dir)
+    n_features = n_features or feature_count(folds.ranking.n_rows)
     reviews = term_counts(tokenized(inputs.with_test_reviews(folds.labelled, data_dir)), n_features)
     saved, origin = output / "models", tables_fingerprint(spark, data_dir, "train_reviews")
     if saved.exists(origin=origin, n_features=n_features):

@@ -8,7 +8,7 @@ from sentifold.functions.scores import class_above
 from sentifold.models.word_models import NaiveBayes
 from sentifold.operators import ingest
 from sentifold.operators.reviews import tokenized
-from sentifold.runtime import in_parallel, materialize
+from sentifold.runtime import cached, in_parallel
 from sentifold.sources.outputs import Output
 from sentifold.streaming.live_table import REMOVED, LiveTable, run_streams
 
@@ -24,6 +24,12 @@ def _rivals(arrived: DataFrame, earlier_claims: DataFrame) -> DataFrame:
     return nearby.join(claims.select(REVIEW).distinct(), REVIEW, "left_semi")
 
 
+def _changes(standing: DataFrame, gone: DataFrame) -> DataFrame:
+    """Rows that a live table takes over, and keys that it withdraws."""
+    kept = standing.withColumn(REMOVED, F.lit(False))
+    return kept.unionByName(gone.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
+
+
 def ingest_arriving_files(files: DataFrame, output: Output, every: str | None = None) -> DataFrame:
     """Keep ``reviews`` and ``quarantine`` current for a stream of review files, and give the reviews.
 
@@ -36,23 +42,21 @@ def ingest_arriving_files(files: DataFrame, output: Output, every: str | None =
     quarantine = LiveTable(output / "quarantine", ingest.rejected(judged).schema, ["file_path"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch)
-        rivals = _rivals(arrived, claims.read(before=batch_id)).withColumn("seen", F.lit(True))
-        settled = materialize(ingest.settle_claims(arrived.unionByName(rivals, allowMissingColumns=True)))
+        with cached(batch) as arrived:
+            rivals = _rivals(arrived, claims.read(before=batch_id)).withColumn("seen", F.lit(True))
+            with cached(ingest.settle_claims(arrived.unionByName(rivals, allowMissingColumns=True))) as settled:
+                store(arrived, settled, batch_id)
+
+    def store(arrived: DataFrame, settled: DataFrame, batch_id: int) -> None:
         winners = ingest.accepted(settled)
         withdrawn = settled.where("seen").select(REVIEW).distinct().join(winners, REVIEW, "left_anti")
         cleared = winners.where("seen").select("file_path")
-
-        def less(rows: DataFrame, gone: DataFrame) -> DataFrame:
-            kept = rows.withColumn(REMOVED, F.lit(False))
-            return kept.unionByName(gone.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
-
         in_parallel(
             output.spark,
             [
                 lambda: claims.record(ingest.accepted(arrived), batch_id),
-                lambda: reviews.record(less(winners, withdrawn), batch_id),
-                lambda: quarantine.record(less(ingest.rejected(settled), cleared), batch_id),
+                lambda: reviews.record(_changes(winners, withdrawn), batch_id),
+                lambda: quarantine.record(_changes(ingest.rejected(settled), cleared), batch_id),
             ],
         )
 
@@ -67,9 +71,10 @@ def score_arriving_reviews(
     table = LiveTable(output / "scores", StructType.fromDDL("review_id bigint, probability double, category int"))
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        per_fold = models.score(materialize(tokenized(batch)).withColumn("fold", F.lit(None).cast("int")))
-        means = per_fold.groupBy("review_id").agg(F.avg(models.probability()).alias("probability"))
-        table.record(means.withColumn("category", class_above(F.col("probability"), 0.5)), batch_id)
+        with cached(tokenized(batch)) as tokens:
+            per_fold = models.score(tokens.withColumn("fold", F.lit(None).cast("int")))
+            means = per_fold.groupBy("review_id").agg(F.avg(models.probability()).alias("probability"))
+            table.record(means.withColumn("category", class_above(F.col("probability"), 0.5)), batch_id)
 
     run_streams({"scores": (reviews, score)}, output, every)
     return table.read()

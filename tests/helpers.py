@@ -117,7 +117,7 @@ def configured(spark, settings):
             spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
+        for name, value in reversed(before.items()):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 

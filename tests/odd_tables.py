@@ -111,7 +111,8 @@ def _tokenizers():
     pieces += [*".,!#=山σ", "##ς", "α", "good", "goo", "##od", "aa", "##aaa", "##ab", "plot", "the"]
     rules = ["aa a", "a a", " a  b ", "b a", "ab ab", "lonely", "", "a b c", "g o", "o d</w>", "go od</w>"]
     rules += ["a a</w>", "t\x1fh", "th e</w>", "g o", "A a"]
-    symbols = ["<unk>", *letters, *[f"{c}</w>" for c in letters + '.,!"\\\n山😀'], "aa", "ab", "good</w>", "A", " a.b "]
+    symbols = ["<unk>", *letters, *[f"{c}</w>" for c in letters + '.,!"\\\n山😀']]
+    symbols += ["aa", "ab", "good</w>", "A", " a.b "]
     return {
         "wordpiece_vocab": [(token, number) for number, token in enumerate(pieces)],
         "bpe_vocab": [(symbol, code) for code, symbol in enumerate(symbols)],

@@ -62,6 +62,15 @@ def test_written_corpora(spark, data, tmp_path):
     assert_rows(result, expected)
 
 
+def test_a_written_corpus_reads_back_as_its_documents(spark, odd, tmp_path):
+    with configured(spark, CLUSTER_LIKE):
+        written = corpora.build_lm_corpus(spark, odd, str(tmp_path)).where("fold = 2").orderBy("doc_no")
+    files = f"{Output(spark, f'{tmp_path}/corpus').latest()}/fold=2"
+    lines = sorted(rows_of(corpora.read_lm_corpus(spark, odd, files)))
+    documents = itertools.groupby(lines, lambda line: (line[0], line[2]))
+    assert ["\n".join(line[4] for line in part) for _, part in documents] == [row[4] for row in rows_of(written)]
+
+
 def test_real_files_read_like_the_table(spark, odd, tmp_path):
     lines = []
     for name, rows in itertools.groupby(sorted(table_rows(odd, "corpus_lines")), lambda row: row[0]):
@@ -175,6 +184,7 @@ def test_samples_of_earlier_epochs_stay(spark, odd, tmp_path):
 
 def test_a_blank_sentence_fails_the_samples(spark, odd):
     schema = "file_name string, line_no long, second_line_no long, is_next int"
-    pairs = spark.createDataFrame([("f", 1, 2, 0, [5], None)], f"{schema}, sentence_a array<int>, sentence_b array<int>")
+    schema += ", sentence_a array<int>, sentence_b array<int>"
+    pairs = spark.createDataFrame([("f", 1, 2, 0, [5], None)], schema)
     with pytest.raises(PySparkException, match="sentence_b is empty"):
         features.masked_samples(pairs, inputs.word_pieces(spark, odd), 16, 0, 0).collect()

@@ -54,7 +54,8 @@ def test_sequence_length_report(spark, data):
     expected = []
     for (split, lengths), limit in itertools.product(piece_lengths(data).items(), (64, 128, 256, 512)):
         kept, n_cut = sum(min(n, limit - 2) for n in lengths), sum(n > limit - 2 for n in lengths)
-        expected.append((split, limit, len(lengths), n_cut, kept, sum(lengths) - kept, len(lengths) * (limit - 2) - kept))
+        padding = len(lengths) * (limit - 2) - kept
+        expected.append((split, limit, len(lengths), n_cut, kept, sum(lengths) - kept, padding))
     assert_rows(masked_inputs.sequence_length_report(spark, data), expected)
 
 
@@ -127,7 +128,8 @@ def test_the_cache_is_reused_only_while_complete_and_current(spark, odd, tmp_pat
     cache = Output(spark, out) / "encoded"
     for _ in range(2):
         assert_rows(causal_inputs.encode_reviews_cached(spark, data, out), encoded_rows(odd))
-    assert_rows(causal_inputs.build_causal_inputs(spark, data, out), rows_of(causal_inputs.build_causal_inputs(spark, data)))
+    uncached = rows_of(causal_inputs.build_causal_inputs(spark, data))
+    assert_rows(causal_inputs.build_causal_inputs(spark, data, out), uncached)
     assert [Path(version).name for version in cache.versions()] == ["v000001"]
 
     Path(cache.latest(), DONE).unlink()

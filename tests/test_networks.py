@@ -44,7 +44,8 @@ def test_a_logit_depends_on_the_whole_text_and_on_no_other(kind):
     network, parameters, batch = small_problem(kind)
     altered = batch.ids.copy()
     altered[-2] = (altered[-2] + 1) % 12
-    before, after = [network.logits(network.unpack(parameters), batch._replace(ids=ids))[0] for ids in (batch.ids, altered)]
+    weights = network.unpack(parameters)
+    before, after = [network.logits(weights, batch._replace(ids=ids))[0] for ids in (batch.ids, altered)]
     assert list(before != after) == [False, False, False, True, False]
 
 
@@ -79,7 +80,8 @@ def test_from_language_models_to_scores(spark, sample, tmp_path):
 
     scores = sorted(rows_of(networks.score_with_networks(spark, sample, out)))
     for model, split, fold in itertools.product(NETWORKS, ("val", "test"), FOLDS):
-        rows, reviews = [row[3:] for row in scores if row[:3] == (model, split, fold)], plain.fold_set(sample, fold, split)
+        rows = [row[3:] for row in scores if row[:3] == (model, split, fold)]
+        reviews = plain.fold_set(sample, fold, split)
         assert [row[:2] for row in rows] == list(enumerate(review.review_id for review in reviews))
         written = f"{Output(spark, f'{out}/classes').latest()}/model={model}/split={split}/fold={fold}"
         assert csv_rows(written) == [(row[0], row[3]) for row in rows]

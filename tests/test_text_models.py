@@ -78,6 +78,27 @@ def test_word_log_odds(spark, data, settings):
         assert_rows(text_models.text_word_log_odds(spark, data), expected)
 
 
+def style(review):
+    tokens = review.tokens
+    counts = len("".join(tokens)), len(set(tokens)), tokens.count("!"), tokens.count("?")
+    return np.array([math.log1p(len(tokens)), *[count / max(len(tokens), 1) for count in counts]])
+
+
+def test_gaussian_bayes_on_style(spark, data):
+    expected = []
+    for fold in FOLDS:
+        classes = [np.array(list(map(style, reviews))) for reviews in by_class(data, fold)]
+        if not all(map(len, classes)):
+            expected += [(fold, split, r.review_id, None, 0) for split, r in scored_reviews(data, fold)]
+            continue
+        floor = 1e-9 * np.concatenate(classes).var(axis=0).max()
+        moments = [(len(points), points.mean(axis=0), points.var(axis=0) + floor) for points in classes]
+        for split, r in scored_reviews(data, fold):
+            logs = [math.log(n) - ((style(r) - mean) ** 2 / var + np.log(var)).sum() / 2 for n, mean, var in moments]
+            expected.append((fold, split, r.review_id, logs[1] - logs[0], int(logs[1] > logs[0])))
+    assert_rows(text_models.text_gaussian_bayes(spark, data), expected)
+
+
 def test_tfidf_scores_and_files(spark, data, sample, tmp_path):
     output = Output(spark, str(tmp_path))
     rows = rows_of(text_models.text_tfidf_logistic(spark, data, output.folder))
@@ -160,7 +181,8 @@ def test_stopped_training_resumes_at_its_last_epoch(spark, odd, tmp_path, monkey
     with pytest.raises(InterruptedError):
         text_models.train_with_checkpoints(spark, odd, str(tmp_path), epochs=4)
     with configured(spark, CLUSTER_LIKE):
-        assert_rows(text_models.train_with_checkpoints(spark, odd, str(tmp_path), epochs=4), expected_training(odd, 4)[0])
+        resumed = text_models.train_with_checkpoints(spark, odd, str(tmp_path), epochs=4)
+    assert_rows(resumed, expected_training(odd, 4)[0])
     assert len(calls) == 5
 
     log = Path(Output(spark, f"{tmp_path}/logs").latest(), "fold_3.jsonl")

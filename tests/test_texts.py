@@ -42,7 +42,9 @@ def test_standardizing(spark, data):
 
 def test_sentences(spark, data):
     expected = [
-        (r.split, r.review_id, *numbered) for r in plain.reviews(data) for numbered in enumerate(plain.sentences(r.text))
+        (r.split, r.review_id, *numbered)
+        for r in plain.reviews(data)
+        for numbered in enumerate(plain.sentences(r.text))
     ]
     assert_rows(texts.split_sentences(spark, data), expected)
 
@@ -92,7 +94,8 @@ def test_vocabulary_size_estimates(spark, data):
 
 def test_estimates_of_a_large_vocabulary_do_not_depend_on_partitioning(spark, tmp_path):
     numbers = [" ".join(map(str, range(700 * row, 700 * row + 900))) for row in range(300)]
-    whole = write_tables(tmp_path / "whole", test_reviews=[], train_reviews=[(n, n, 0, t) for n, t in enumerate(numbers)])
+    reviews = [(n, n, 0, text) for n, text in enumerate(numbers)]
+    whole = write_tables(tmp_path / "whole", test_reviews=[], train_reviews=reviews)
     for part in range(3):
         deliver(tmp_path, "train_reviews", [(-n, n, 0, text) for n, text in enumerate(numbers)][part::3][::-1])
     estimates = rows_of(texts.approx_vocabulary_size(spark, whole))
