@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sentifold import plans
 
-SHOWN_ROWS = 20
+SHOWN_ROWS = 30
 LOCAL_SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": os.cpu_count(),
@@ -57,7 +57,10 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(
+            name, help=summary, description=about, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("--save", help="new folder for the returned rows as Parquet; else some are shown")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:

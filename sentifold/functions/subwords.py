@@ -55,29 +55,37 @@ def _is_visible(character: str) -> bool:
     return character in "\t\n\r" or not unicodedata.category(character).startswith("C")
 
 
-class _PlainForms(dict):
-    """A table for ``str.translate`` that drops accents, and puts spaces around punctuation and ideographs."""
+class _WordBorders(dict):
+    """A table for ``str.translate`` that puts spaces around punctuation and ideographs, and may drop accents."""
+
+    def __init__(self, keep_accents: bool) -> None:
+        self.keep_accents = keep_accents
 
     def __missing__(self, code_point: int) -> str:
-        character = chr(code_point)
+        form = character = chr(code_point)
         category = unicodedata.category(character)
-        alone = category.startswith("P") or character in string.punctuation or "\u4e00" <= character <= "\u9fff"
-        self[code_point] = "" if category == "Mn" else f" {character} " if alone else character
-        return self[code_point]
+        if category.startswith("P") or character in string.punctuation or "\u4e00" <= character <= "\u9fff":
+            form = f" {character} "
+        elif category == "Mn" and not self.keep_accents:
+            form = ""
+        self[code_point] = form
+        return form
 
 
-_PLAIN_FORMS = _PlainForms()
+_CASED_BORDERS, _UNCASED_BORDERS = _WordBorders(keep_accents=True), _WordBorders(keep_accents=False)
 
 
-def plain_words(text: str) -> list[str]:
-    """Lower-case words without accents or invisible characters; a punctuation mark or ideograph is a word."""
+def plain_words(text: str, cased: bool) -> list[str]:
+    """The visible words, without case and accents unless ``cased``; a punctuation mark or ideograph is a word."""
     if not text.isprintable():
         text = "".join(filter(_is_visible, text))
-    lowered = text.replace("\N{REPLACEMENT CHARACTER}", "").lower()
-    return unicodedata.normalize("NFD", lowered).translate(_PLAIN_FORMS).split()
+    text = text.replace("\N{REPLACEMENT CHARACTER}", "")
+    if cased:
+        return text.translate(_CASED_BORDERS).split()
+    return unicodedata.normalize("NFD", text.lower()).translate(_UNCASED_BORDERS).split()
 
 
-def piece_cutter(ids: Mapping[str, int], unknown: int) -> Cutter:
+def piece_cutter(ids: Mapping[str, int], unknown: int, cased: bool) -> Cutter:
     """The function that covers each of a text's :func:`plain_words` with the longest pieces from the left.
 
     It gives the ids of the pieces, and one ``unknown`` for a word that is too long or cannot be covered.
@@ -99,7 +107,7 @@ def piece_cutter(ids: Mapping[str, int], unknown: int) -> Cutter:
             word, known = word[len(piece) :], inner
         return pieces
 
-    return lambda text: [piece for word in plain_words(text) for piece in cover(word)]
+    return lambda text: [piece for word in plain_words(text, cased) for piece in cover(word)]
 
 
 def merged_symbols(word: str, ranks: Mapping[tuple[str, str], int]) -> list[str]:

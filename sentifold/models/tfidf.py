@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from sentifold.functions.scores import class_above
 from sentifold.operators.folds import training_class_sizes
-from sentifold.runtime import in_parallel, materialize
+from sentifold.runtime import in_parallel, materialize, shuffle_partitions
 from sentifold.settings import FOLDS
 from sentifold.sources.outputs import Output
 
 MAX_FEATURES = 2**20
-MIN_REVIEWS_PER_FEATURE = 2
-PENALTY = 0.5
+MIN_REVIEWS_PER_FEATURE = 5
+MAX_PENALTY = 0.1
+L1_SHARE = 0.1
 MAX_ITERATIONS = 10
 
 
@@ -43,15 +44,19 @@ def term_counts(reviews: DataFrame, n_features: int) -> DataFrame:
 
 
 def _fit_fold(counted: DataFrame, fold: int, n_train: int) -> PipelineModel:
-    training = counted.where(F.col("fold") != fold)
+    # Every partition sends a dense vector in every iteration, so their number must not grow with the data.
+    training = counted.where(F.col("fold") != fold).coalesce(shuffle_partitions(counted.sparkSession))
     idf = IDF(inputCol="counts", outputCol="weighted", minDocFreq=MIN_REVIEWS_PER_FEATURE).fit(training)
     unit_length = Normalizer(inputCol="weighted", outputCol="features")
+    # Penalizing standardized weights keeps rare words from stalling the optimizer. The L1 part drops words
+    # that go with a class no more than chance would have it, which shrinks with the root of the reviews.
     regression = LogisticRegression(
         labelCol="sentiment",
         family="binomial",
-        regParam=PENALTY / n_train,
-        standardization=False,
+        regParam=min(MAX_PENALTY, 1 / (L1_SHARE * math.sqrt(n_train))),
+        elasticNetParam=L1_SHARE,
         maxIter=MAX_ITERATIONS,
+        aggregationDepth=3,
     )
     return PipelineModel([idf, unit_length, regression.fit(unit_length.transform(idf.transform(training)))])
 

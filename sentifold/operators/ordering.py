@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from sentifold.runtime import materialize, shuffle_partitions
 
 SLICE = "order_slice"
 SLICES_PER_PARTITION = 4
+SAMPLES_PER_SLICE = 100
 MIN_SLICE_WIDTH_SETTING = "spark.sentifold.minSliceWidth"
 DEFAULT_MIN_SLICE_WIDTH = 512
 
@@ -39,12 +41,16 @@ class Slices:
     def by_quantiles(cls, rows: DataFrame, column: str) -> "Slices":
         """Slices with about equally many of ``rows`` each, whatever gaps the column has.
 
-        Cuts keep a minimum distance, so that the many short groups of a table stay in one piece.
+        The cuts come from a sample whose size depends on the number of slices, not on the data. (A quantile
+        sketch that fine would send a large summary from every task to a single one.) They affect only how
+        evenly the work is shared, and keep a minimum distance so that short groups stay in one piece.
         """
-        count = _n_slices(rows)
+        count, n_rows = _n_slices(rows), rows.count()
         width = int(rows.sparkSession.conf.get(MIN_SLICE_WIDTH_SETTING, str(DEFAULT_MIN_SLICE_WIDTH)))
-        quantiles = rows.approxQuantile(column, [step / count for step in range(1, count)], 0.25 / count)
-        return cls(column, tuple(sorted({value // width * width for value in quantiles} or {0.0})))
+        share = min(1.0, count * SAMPLES_PER_SLICE / max(n_rows, 1))
+        sample = np.sort(rows.select(column).sample(share, seed=0).toArrow()[column].to_numpy())
+        quantiles = sample[:: max(1, len(sample) // count)].tolist()
+        return cls(column, tuple(sorted({float(value // width * width) for value in quantiles} or {0.0})))
 
     @classmethod
     def of_random_bits(cls, rows: DataFrame, column: str) -> "Slices":

@@ -4,7 +4,7 @@ import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentifold.operators.folds import in_every_fold
@@ -14,7 +14,9 @@ from sentifold.settings import FOLDS
 
 # A sketch of the 2**14 smallest hashes has a standard error of 0.8%, and is exact below that many words.
 SKETCH_SIZE_BITS = 14
-QUANTILE_ACCURACY = 10_000
+
+# The sketches of all tasks are first merged in this many teams, so that no one task has to read them all.
+MERGE_TEAMS = 1024
 
 # How a review is written, whatever it says, as expressions over its tokens; 0 where it has none.
 STYLE_FEATURES = {
@@ -26,6 +28,10 @@ STYLE_FEATURES = {
 }
 
 
+def _team() -> Column:
+    return (F.spark_partition_id() % MERGE_TEAMS).alias("team")
+
+
 def with_style_features(reviews: DataFrame) -> DataFrame:
     """Replace ``tokens`` by the :data:`STYLE_FEATURES`."""
     features = {name: F.zeroifnull(F.expr(value)) for name, value in STYLE_FEATURES.items()}
@@ -40,7 +46,7 @@ def vocabulary_sizes(reviews: DataFrame) -> DataFrame:
     """
     sketches = (
         occurrences(reviews, "fold")
-        .groupBy("fold")
+        .groupBy("fold", _team())
         .agg(F.count("word").alias("n_tokens"), F.theta_sketch_agg("word", SKETCH_SIZE_BITS).alias("words"))
     )
     estimate = F.theta_sketch_estimate(F.theta_union_agg("words", SKETCH_SIZE_BITS))
@@ -59,36 +65,46 @@ def frequent_words(reviews: DataFrame, share: float) -> DataFrame:
     3.5 / k of the tokens; k is chosen to keep that under a quarter of ``share``.
     """
     n_reported, n_counters = math.ceil(2 / share), math.ceil(16 / share)
-    tallies = (
+    sketches = (
         occurrences(reviews, "sentiment")
         .where("word is not null")
-        .groupBy("sentiment")
-        .agg(
-            F.expr(f"approx_top_k(word, {n_reported}, {n_counters})").alias("top"),
-            F.count("*").alias("class_tokens"),
-        )
+        .groupBy("sentiment", _team())
+        .agg(F.expr(f"approx_top_k_accumulate(word, {n_counters}) as words"), F.count("*").alias("n_tokens"))
     )
-    return (
-        tallies.select("sentiment", F.inline("top").alias("word", "est_occurrences"), "class_tokens")
-        .where(F.col("est_occurrences") >= 0.75 * share * F.col("class_tokens"))
+    tallies = sketches.groupBy("sentiment").agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(words, {n_counters}), {n_reported}) as top"),
+        F.sum("n_tokens").alias("class_tokens"),
     )
+    words = tallies.select("sentiment", F.inline("top").alias("word", "est_occurrences"), "class_tokens")
+    return words.where(F.col("est_occurrences") >= 0.75 * share * F.col("class_tokens"))
+
+
+def _length_histogram(encoded: DataFrame) -> DataFrame:
+    """(split, length, count). It stays small: k different lengths take at least k * (k - 1) / 2 tokens."""
+    return encoded.select("split", F.size("token_ids").alias("length")).groupBy("split", "length").count()
 
 
 def length_quantiles(encoded: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Estimated percentiles of the number of ``token_ids`` per split."""
-    lengths = F.percentile_approx(F.size("token_ids"), [pct / 100 for pct in percents], QUANTILE_ACCURACY)
-    splits = encoded.groupBy("split").agg(F.count("*").alias("n_reviews"), lengths.alias("n_tokens"))
-    levels = F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "n_tokens"))
-    return splits.select("split", "n_reviews", levels).select("split", "pct", "n_reviews", "n_tokens")
+    """Percentiles of the number of ``token_ids`` per split, from a histogram, which is smaller than a sketch."""
+    split = Window.partitionBy("split")
+    counted = _length_histogram(encoded).withColumns(
+        {"n_reviews": F.sum("count").over(split), "n_up_to": F.sum("count").over(split.orderBy("length"))}
+    )
+    return (
+        counted.withColumn("pct", F.explode(F.lit(list(percents))))
+        .where("n_up_to * 100 >= n_reviews * pct")
+        .groupBy("split", "pct", "n_reviews")
+        .agg(F.min("length").alias("n_tokens"))
+    )
 
 
 def length_costs(encoded: DataFrame, max_lengths: Sequence[int]) -> DataFrame:
     """What each sequence length, of which two positions go to the frame, would cut off and pad per split."""
-    histogram = encoded.select("split", F.size("token_ids").alias("length")).groupBy("split", "length").count()
     length, n_reviews, room = F.col("length"), F.col("count"), F.col("max_length") - 2
     kept = F.least(length, room)
     return (
-        histogram.withColumn("max_length", F.explode(F.lit(list(max_lengths))))
+        _length_histogram(encoded)
+        .withColumn("max_length", F.explode(F.lit(list(max_lengths))))
         .groupBy("split", "max_length")
         .agg(
             F.sum(n_reviews).alias("n_reviews"),

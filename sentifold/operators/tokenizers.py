@@ -68,17 +68,18 @@ def symbol_pairs(words: DataFrame, rules: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class WordPieces:
-    """The uncased word-piece tokenizer of the masked network."""
+    """The word-piece tokenizer of the masked network. It drops case and accents unless it is ``cased``."""
 
     tokens: list[str]
     ids: Broadcast
+    cased: bool
 
     @classmethod
-    def load(cls, vocabulary: DataFrame) -> "WordPieces":
+    def load(cls, vocabulary: DataFrame, cased: bool = False) -> "WordPieces":
         """From (token, line_no), where the line number is the token's id."""
         tokens = vocabulary_entries(vocabulary, "token", "line_no")
         ids = {token: number for number, token in enumerate(tokens)}
-        return cls(tokens, vocabulary.sparkSession.sparkContext.broadcast(ids))
+        return cls(tokens, vocabulary.sparkSession.sparkContext.broadcast(ids), cased)
 
     def id_of(self, token: str) -> int:
         """The id of a special token such as ``[CLS]``."""
@@ -86,8 +87,8 @@ class WordPieces:
 
     def encode(self, content: Column) -> Column:
         """The piece ids of a whole non-null text."""
-        ids, unknown = self.ids, self.id_of("[UNK]")
-        return subwords.cut_words(content, lambda: subwords.piece_cutter(ids.value, unknown), IntegerType())
+        ids, unknown, cased = self.ids, self.id_of("[UNK]"), self.cased
+        return subwords.cut_words(content, lambda: subwords.piece_cutter(ids.value, unknown, cased), IntegerType())
 
     def encode_reviews(self, reviews: DataFrame) -> DataFrame:
         """Replace the raw ``text`` of a scan of reviews by the ``token_ids`` of the cleaned text."""

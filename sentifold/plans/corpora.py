@@ -136,6 +136,7 @@ def build_masked_lm_samples(
     length: int = PAIR_LENGTH,
     seed: int = TRAINING_SEED,
     epoch: int = 0,
+    cased: bool = False,
 ) -> DataFrame:
     """Turn the corpus files into one epoch of rows for masked-token and next-sentence prediction.
 
@@ -145,7 +146,7 @@ def build_masked_lm_samples(
 
     Returns (file_name, line_no, second_line_no, is_next, input_ids, input_mask, segment_ids, lm_label_ids).
     """
-    pieces = inputs.word_pieces(spark, data_dir)
+    pieces = inputs.word_pieces(spark, data_dir, cased)
     pairs = corpus.next_sentence_pairs(_located(_lines(spark, data_dir, files), pieces), seed, epoch)
     # Rows are moved and sorted before padding makes them wide.
     by_file = corpus.gathered_by_file(pairs)

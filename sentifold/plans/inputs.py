@@ -36,9 +36,9 @@ def with_test_reviews(train: DataFrame, data_dir: str) -> DataFrame:
     return both_splits(train, test.withColumn("row_no", F.col("review_id")))
 
 
-def word_pieces(spark: SparkSession, data_dir: str) -> WordPieces:
+def word_pieces(spark: SparkSession, data_dir: str, cased: bool = False) -> WordPieces:
     """The tokenizer of the masked network."""
-    return WordPieces.load(read_table(spark, data_dir, "wordpiece_vocab"))
+    return WordPieces.load(read_table(spark, data_dir, "wordpiece_vocab"), cased)
 
 
 def byte_pairs(spark: SparkSession, data_dir: str) -> BytePairs:

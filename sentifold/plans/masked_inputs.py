@@ -19,15 +19,15 @@ def _encoded_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.word_pieces(spark, data_dir).encode_reviews(inputs.all_reviews(spark, data_dir))
 
 
-def wordpiece_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the cleaned reviews into the uncased word pieces of ``wordpiece_vocab``, and look up their ids.
+def wordpiece_tokenize(spark: SparkSession, data_dir: str, cased: bool = False) -> DataFrame:
+    """Cut the cleaned reviews into the word pieces of ``wordpiece_vocab``, and look up their ids.
 
-    Case and accents are dropped, and each word is covered from the left by the longest known pieces. A word
-    that cannot be covered, or has over 100 characters, becomes one [UNK].
+    Case and accents are dropped, unless the vocabulary is ``cased``. Each word is covered from the left by the
+    longest known pieces; one that cannot be covered, or has over 100 characters, becomes a single [UNK].
 
     Returns (split, review_id, tokens, token_ids).
     """
-    pieces = inputs.word_pieces(spark, data_dir)
+    pieces = inputs.word_pieces(spark, data_dir, cased)
     encoded = pieces.encode_reviews(inputs.all_reviews(spark, data_dir))
     return encoded.select("split", "review_id", pieces.spell(F.col("token_ids")).alias("tokens"), "token_ids")
 
@@ -45,15 +45,15 @@ def sequence_length_report(
 def approx_length_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 75, 90, 95, 99)
 ) -> DataFrame:
-    """Estimate percentiles of review length in word pieces, to choose a sequence length by.
+    """Find percentiles of review length in word pieces without sorting the reviews, to choose a sequence length.
 
-    Returns (split, pct, n_reviews, n_tokens); a length's rank is off by at most 0.01% of the reviews.
+    Returns (split, pct, n_reviews, n_tokens): the shortest length that ``pct`` percent of the reviews fit into.
     """
     return profiles.length_quantiles(_encoded_reviews(spark, data_dir), percents)
 
 
 def build_classifier_features(
-    spark: SparkSession, data_dir: str, out: str | None = None, length: int = SEQUENCE_LENGTH
+    spark: SparkSession, data_dir: str, out: str | None = None, length: int = SEQUENCE_LENGTH, cased: bool = False
 ) -> DataFrame:
     """Frame every review's word pieces as [CLS] ... [SEP], pad them to ``length``, and store them per fold.
 
@@ -63,7 +63,7 @@ def build_classifier_features(
 
     Returns (split, review_id, fold, input_ids, input_mask, segment_ids, label_id), each review once.
     """
-    output, pieces = Output.of_job(spark, out), inputs.word_pieces(spark, data_dir)
+    output, pieces = Output.of_job(spark, out), inputs.word_pieces(spark, data_dir, cased)
     reviews = inputs.with_test_reviews(inputs.checked_reviews(spark, data_dir), data_dir)
     encoded = materialize(pieces.encode_reviews(reviews))
 

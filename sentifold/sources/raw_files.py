@@ -31,7 +31,8 @@ def read_review_tree(spark: SparkSession, root: str) -> DataFrame:
         F.col("_metadata.file_path").alias("uri"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
-    # Spark lists empty files but does not scan them, and an empty review is still a review.
+    # Spark does not scan empty files, but an empty review is still a review. Their names are in the listing
+    # that Spark keeps for any file source, so a tree must fit that listing; larger deliveries come as a table.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     file_path = _relative_path(spark, root, F.col("uri")).alias("file_path")
     empty = listed.select(file_path).join(filled.select(file_path), "file_path", "left_anti")

@@ -16,12 +16,11 @@ REVIEW = ["split", "review_id"]
 REVIEW_COLUMNS = [*REVIEW, "sentiment", "text", "file_path"]
 
 
-def _rivals(arrived: DataFrame, earlier_claims: DataFrame) -> DataFrame:
-    """The earlier claims to the ids of a batch. Its id range lets the scan skip most of the history."""
-    claims = ingest.accepted(arrived)
-    lowest, highest = claims.agg(F.min("review_id"), F.max("review_id")).first()
-    nearby = earlier_claims.where(F.col("review_id").between(lowest, highest))
-    return nearby.join(claims.select(REVIEW).distinct(), REVIEW, "left_semi")
+def _with_rivals(arrived: DataFrame, earlier_claims: DataFrame) -> DataFrame:
+    """A batch and, marked as ``seen``, the earlier claims to its ids. Their text is not read."""
+    ids = ingest.accepted(arrived).select(REVIEW).distinct()
+    rivals = earlier_claims.drop("text").join(ids, REVIEW, "left_semi").withColumn("seen", F.lit(True))
+    return arrived.withColumn("seen", F.lit(False)).unionByName(rivals, allowMissingColumns=True)
 
 
 def _changes(standing: DataFrame, gone: DataFrame) -> DataFrame:
@@ -42,21 +41,24 @@ def ingest_arriving_files(files: DataFrame, output: Output, every: str | None =
     quarantine = LiveTable(output / "quarantine", ingest.rejected(judged).schema, ["file_path"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as arrived:
-            rivals = _rivals(arrived, claims.read(before=batch_id)).withColumn("seen", F.lit(True))
-            with cached(ingest.settle_claims(arrived.unionByName(rivals, allowMissingColumns=True))) as settled:
-                store(arrived, settled, batch_id)
+        earlier = claims.read(before=batch_id)
+        with cached(batch) as arrived, cached(ingest.settle_claims(_with_rivals(arrived, earlier))) as settled:
+            store(arrived, earlier, settled, batch_id)
 
-    def store(arrived: DataFrame, settled: DataFrame, batch_id: int) -> None:
+    def store(arrived: DataFrame, earlier: DataFrame, settled: DataFrame, batch_id: int) -> None:
         winners = ingest.accepted(settled)
         withdrawn = settled.where("seen").select(REVIEW).distinct().join(winners, REVIEW, "left_anti")
-        cleared = winners.where("seen").select("file_path")
+        # Only a positive file can have been overridden and now win. That is the one need for earlier text.
+        revived = winners.where("seen and sentiment = 1").select("file_path")
+        entering = winners.where("not seen").select(REVIEW_COLUMNS)
+        if not revived.isEmpty():
+            entering = entering.union(earlier.join(revived, "file_path", "left_semi").select(REVIEW_COLUMNS))
         in_parallel(
             output.spark,
             [
                 lambda: claims.record(ingest.accepted(arrived), batch_id),
-                lambda: reviews.record(_changes(winners, withdrawn), batch_id),
-                lambda: quarantine.record(_changes(ingest.rejected(settled), cleared), batch_id),
+                lambda: reviews.record(_changes(entering, withdrawn), batch_id),
+                lambda: quarantine.record(_changes(ingest.rejected(settled), revived), batch_id),
             ],
         )
 

@@ -45,6 +45,13 @@ def test_word_pieces(spark, data):
     assert_rows(masked_inputs.wordpiece_tokenize(spark, data), expected)
 
 
+@pytest.mark.parametrize("cased, expected", [(False, ["caf", "##e", "!"]), (True, ["Caf", "##é", "!"])])
+def test_only_a_cased_vocabulary_sees_case_and_accents(spark, tmp_path, cased, expected):
+    pieces = [(token, number) for number, token in enumerate(["[UNK]", "caf", "Caf", "##e", "##é", "!"])]
+    folder = write_tables(tmp_path, wordpiece_vocab=pieces, train_reviews=[], test_reviews=[(1, "Café!")])
+    assert masked_inputs.wordpiece_tokenize(spark, folder, cased).first().tokens == expected
+
+
 def test_a_vocabulary_with_a_gap_is_refused(spark, tmp_path):
     with pytest.raises(DataError, match="without gaps"):
         masked_inputs.wordpiece_tokenize(spark, write_tables(tmp_path, wordpiece_vocab=[("[UNK]", 0), ("a", 2)]))

@@ -118,6 +118,11 @@ def test_tfidf_scores_and_files(spark, data, sample, tmp_path):
         assert len((output / "models").versions()) == 1
 
 
+def test_tfidf_keeps_up_with_naive_bayes_when_most_words_are_rare(spark, large):
+    rows = rows_of(text_models.text_tfidf_logistic(spark, large))
+    assert val_accuracy(large, rows) >= val_accuracy(large, bayes_rows(large)) - 0.015
+
+
 def test_tfidf_learns_nothing_from_held_out_reviews(spark, odd, tmp_path):
     held_out = {review.review_id for review in plain.fold_set(odd, 0, "val")}
     altered = [
