@@ -148,7 +148,9 @@ def sentences(text: Column, line_feed: str = "") -> Column:
 
 def word_tokens(text: Column) -> Column:
     """Lower-case runs of letters, runs of numbers, line feeds and single other characters."""
-    return F.regexp_extract_all(F.lower(text), F.lit(rf"\p{{L}}+|\p{{N}}+|\n|[^{WHITE_SPACE_CLASS}]"), 0)
+    # Taking the space before a token along spares the regex engine a failed attempt for every word.
+    token = rf" ?+(\p{{L}}+|\p{{N}}+|\n|[^{WHITE_SPACE_CLASS}])"
+    return F.regexp_extract_all(F.lower(text), F.lit(token), 1)
 
 
 def standardized_tokens(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """Data-parallel training of the compact networks, for all folds at once.
 
-An epoch has a few periods. In each, Spark shuffles a share of the examples into one shard per core. Every
+An epoch has a few periods. In each, Spark shuffles a share of the examples into shards. Every
 task trains its own copy of each fold's network on its shard, and Spark averages the copies, chunk by
 chunk, into a stored checkpoint. That checkpoint is evaluated, starts the next period, and is where a
 stopped run resumes. The size of a network is fixed by its tokenizer, so it can be broadcast.
@@ -13,7 +13,7 @@ import collections
 import itertools
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -30,6 +30,8 @@ from sentifold.sources.outputs import Output
 
 TOKENS_PER_STEP = 2048
 TOKENS_PER_SCORING_STEP = 16384
+EXAMPLES_PER_SHARD = 500_000
+
 # Together these bound what is averaged in one piece to 256 MB.
 PARAMETERS_PER_CHUNK = 8192
 MAX_SHARDS = 8192
@@ -86,7 +88,11 @@ def _fetch(chunks: DataFrame) -> tuple[Parameters, dict[int, float | None]]:
 
 @dataclass(frozen=True)
 class Recipe:
-    """How a network is trained: on ``classify`` or ``predict_tokens``, with step sizes that fall linearly."""
+    """How a network is trained: on ``classify`` or ``predict_tokens``, with step sizes that fall linearly.
+
+    Without ``n_shards``, :func:`train` takes one shard per core, and more if that keeps a shard short enough
+    to be repeated cheaply when its executor is lost.
+    """
 
     network: Network
     objective: str
@@ -94,6 +100,7 @@ class Recipe:
     periods_per_epoch: int
     embedding_rate: float
     layer_rate: float
+    n_shards: int = 0
     seed: int = TRAINING_SEED
 
     @property
@@ -106,6 +113,11 @@ class Recipe:
         return getattr(self.network, self.objective)(weights, batch, random)
 
 
+def _shard_count(examples: DataFrame, periods_per_epoch: int) -> int:
+    by_size = examples.count() // (periods_per_epoch * EXAMPLES_PER_SHARD)
+    return min(max(examples.sparkSession.sparkContext.defaultParallelism, by_size), MAX_SHARDS)
+
+
 def _train_period(recipe: Recipe, examples: DataFrame, parameters: Broadcast, period: int) -> DataFrame:
     """The checkpoint (fold, chunk, values, train_loss) after one more period."""
     spark, network = examples.sparkSession, recipe.network
@@ -135,7 +147,7 @@ def _train_period(recipe: Recipe, examples: DataFrame, parameters: Broadcast, pe
 
     shards = (
         examples.where(random_below(recipe.periods_per_epoch, recipe.seed, epoch, "example_id") == part)
-        .repartition(min(spark.sparkContext.defaultParallelism, MAX_SHARDS), "example_id")
+        .repartition(recipe.n_shards, "example_id")
         .sortWithinPartitions(random_bits("example_id", recipe.seed, epoch))
     )
     unchanged = spark.range(1, numPartitions=1).mapInArrow(weightless_copy, _COPIES)
@@ -187,6 +199,7 @@ def train(recipe: Recipe, examples: DataFrame, start: Parameters, output: Output
     stored = max((period for period, at in checkpoints.items() if at.exists(**arguments)), default=0)
     history = History("period", checkpoints[stored].details()["history"] if stored else [])
 
+    recipe = replace(recipe, n_shards=recipe.n_shards or _shard_count(examples, recipe.periods_per_epoch))
     broadcast = output.spark.sparkContext.broadcast
     parameters = broadcast(dict(start))
     for period in range(max(stored, 1), recipe.n_periods + 1):

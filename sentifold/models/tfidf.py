@@ -1,4 +1,4 @@
-"""Logistic regression on hashed TF-IDF features, as one MLlib pipeline per fold.
+"""Logistic regression on hashed TF-IDF features, fitted by MLlib for each fold.
 
 Hashing bounds the size of a model, however many words the reviews hold. Reviews come as
 (review_id, fold, sentiment, tokens); test reviews have no fold.
@@ -63,7 +63,7 @@ def _fit_fold(counted: DataFrame, fold: int, n_train: int) -> PipelineModel:
 
 @dataclass(frozen=True)
 class TfidfLogistic:
-    """Each fold's pipeline, or a constant probability for a fold whose training reviews lack a class."""
+    """Each fold's model, or a constant probability for a fold whose training reviews lack a class."""
 
     n_features: int
     models: Sequence[PipelineModel | float]

@@ -136,7 +136,7 @@ class Ranking:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "Ranking":
-        """Measure ``rows`` in two passes over ``column`` alone."""
+        """Measure ``rows``, reading nothing of them but ``column``."""
         return cls.over(rows, Slices.by_quantiles(rows, column))
 
     @classmethod

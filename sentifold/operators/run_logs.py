@@ -94,6 +94,15 @@ def best_per_run(results: DataFrame) -> DataFrame:
     )
 
 
+def best_per_fold(records: DataFrame) -> DataFrame:
+    """Each fold's most accurate checkpoint over all runs whose header names it; ties go to the earlier run."""
+    folds = records.where("line_no = 0").select("run_id", "fold_id").dropna().distinct()
+    runs = best_per_run(evaluations(records)).where("best_acc is not null").join(folds, "run_id")
+    winner = F.min(F.struct(-F.col("best_acc"), "run_id", "best_acc_updates", "best_acc"))
+    per_fold = runs.groupBy("fold_id").agg(F.count("*").alias("n_runs"), winner.alias("winner"))
+    return per_fold.select("fold_id", "n_runs", "winner.run_id", "winner.best_acc_updates", "winner.best_acc")
+
+
 def record_saves(results: DataFrame) -> DataFrame:
     """One row for each of the :func:`evaluations` and each measure in which it beat all earlier ones."""
     with_records = with_earlier(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentifold.functions.literals import pick
-from sentifold.functions.sequences import without_first
 from sentifold.operators.folds import fold_sets
 from sentifold.operators.ordering import Earlier, slice_by_value, with_earlier
 from sentifold.runtime import stage

@@ -13,27 +13,21 @@ from sentifold.functions.draws import random_bits
 from sentifold.operators import corpus, features
 from sentifold.operators.tokenizers import WordPieces
 from sentifold.plans import inputs
-from sentifold.runtime import materialize, spread, stage
+from sentifold.runtime import materialize, spread
 from sentifold.settings import TRAINING_SEED
 from sentifold.sources.outputs import TOKEN_ARRAY_FORMAT, Output
-from sentifold.sources.raw_files import read_lines
-from sentifold.sources.tables import read_table
 
 PAIR_LENGTH = 128
 SAMPLE_PARTITIONS = ("epoch", "file_name")
 
 
-def _lines(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
-    return stage(read_lines(spark, files)) if files else read_table(spark, data_dir, "corpus_lines")
-
-
-def _located(lines: DataFrame, pieces: WordPieces | None = None) -> DataFrame:
+def _located(spark: SparkSession, data_dir: str, files: str | None, pieces: WordPieces | None = None) -> DataFrame:
     """The lines in their documents. With ``pieces``, each sentence is tokenized once, before it is paired."""
-    if pieces is None:
-        return corpus.locate_lines(corpus.trimmed_lines(lines))
-    trimmed = spread(corpus.trimmed_lines(lines), "file_name", "line_no")
-    ids = F.when(~F.col("blank"), pieces.encode(F.col("sentence")))
-    return corpus.locate_lines(materialize(trimmed.withColumn("sentence", ids)))
+    lines = corpus.trimmed_lines(inputs.corpus_lines(spark, data_dir, files))
+    if pieces is not None:
+        ids = F.when(~F.col("blank"), pieces.encode(F.col("sentence")))
+        lines = materialize(spread(lines, "file_name", "line_no").withColumn("sentence", ids))
+    return corpus.locate_lines(lines)
 
 
 def build_lm_corpus(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -58,7 +52,7 @@ def read_lm_corpus(spark: SparkSession, data_dir: str, files: str | None = None)
 
     Returns (file_name, line_no, doc_no, sentence_no, sentence, starts_sample).
     """
-    sentences = _located(_lines(spark, data_dir, files)).where(~F.col("blank"))
+    sentences = _located(spark, data_dir, files).where(~F.col("blank"))
     starts_sample = F.isnotnull("second_line_no").alias("starts_sample")
     return sentences.select("file_name", "line_no", "doc_no", "sentence_no", "sentence", starts_sample)
 
@@ -70,7 +64,7 @@ def lm_corpus_stats(spark: SparkSession, data_dir: str, files: str | None = None
 
     Returns (file_name, n_lines, n_sentences, n_documents, n_samples, longest_document).
     """
-    textless = corpus.trimmed_lines(_lines(spark, data_dir, files)).withColumn("sentence", F.lit(""))
+    textless = corpus.trimmed_lines(inputs.corpus_lines(spark, data_dir, files)).withColumn("sentence", F.lit(""))
     return corpus.file_statistics(corpus.locate_lines(textless))
 
 
@@ -79,7 +73,7 @@ def sentence_pairs(spark: SparkSession, data_dir: str, files: str | None = None)
 
     Returns (file_name, line_no, doc_no, second_line_no, sentence_a, sentence_b).
     """
-    return corpus.consecutive_pairs(_located(_lines(spark, data_dir, files)))
+    return corpus.consecutive_pairs(_located(spark, data_dir, files))
 
 
 def next_sentence_samples(
@@ -92,7 +86,7 @@ def next_sentence_samples(
 
     Returns (file_name, line_no, doc_no, sentence_a, second_line_no, sentence_b, is_next).
     """
-    return corpus.next_sentence_pairs(_located(_lines(spark, data_dir, files)), seed, epoch).drop("file_lines")
+    return corpus.next_sentence_pairs(_located(spark, data_dir, files), seed, epoch).drop("file_lines")
 
 
 def mask_tokens(
@@ -106,7 +100,7 @@ def mask_tokens(
     Returns (file_name, line_no, token_ids, masked_ids, label_ids).
     """
     pieces = inputs.word_pieces(spark, data_dir)
-    sentences = _lines(spark, data_dir, files).where(text.trim(F.col("line")) != "")
+    sentences = inputs.corpus_lines(spark, data_dir, files).where(text.trim(F.col("line")) != "")
     encoded = spread(sentences, "file_name", "line_no").withColumn("token_ids", pieces.encode(F.col("line")))
     twice = encoded.select("file_name", "line_no", "token_ids", F.col("token_ids").alias("masked_ids"))
     key = random_bits(seed, epoch, "file_name", "line_no")
@@ -123,7 +117,7 @@ def sentence_pair_features(
     Returns (file_name, line_no, n_first, n_second, n_dropped, input_ids, input_mask, segment_ids).
     """
     pieces = inputs.word_pieces(spark, data_dir)
-    pairs = corpus.consecutive_pairs(_located(_lines(spark, data_dir, files), pieces))
+    pairs = corpus.consecutive_pairs(_located(spark, data_dir, files, pieces))
     framed = features.frame_pairs(features.shorten_pairs(pairs, length), pieces, length)
     return framed.select("file_name", "line_no", "n_first", "n_second", "n_dropped", *features.MASKED_ARRAYS)
 
@@ -147,7 +141,7 @@ def build_masked_lm_samples(
     Returns (file_name, line_no, second_line_no, is_next, input_ids, input_mask, segment_ids, lm_label_ids).
     """
     pieces = inputs.word_pieces(spark, data_dir, cased)
-    pairs = corpus.next_sentence_pairs(_located(_lines(spark, data_dir, files), pieces), seed, epoch)
+    pairs = corpus.next_sentence_pairs(_located(spark, data_dir, files, pieces), seed, epoch)
     # Rows are moved and sorted before padding makes them wide.
     by_file = corpus.gathered_by_file(pairs)
     samples = features.masked_samples(by_file, pieces, length, seed, epoch).withColumn("epoch", F.lit(epoch))

@@ -7,6 +7,8 @@ from sentifold.operators.folds import Folds
 from sentifold.operators.predictions import newest, out_of_fold_features
 from sentifold.operators.reviews import both_splits
 from sentifold.operators.tokenizers import BytePairs, WordPieces
+from sentifold.runtime import stage
+from sentifold.sources.raw_files import read_lines
 from sentifold.sources.tables import read_table
 
 
@@ -36,6 +38,11 @@ def with_test_reviews(train: DataFrame, data_dir: str) -> DataFrame:
     return both_splits(train, test.withColumn("row_no", F.col("review_id")))
 
 
+def corpus_lines(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
+    """The lines of the real corpus file or folder ``files``, or else of the table."""
+    return stage(read_lines(spark, files)) if files else read_table(spark, data_dir, "corpus_lines")
+
+
 def word_pieces(spark: SparkSession, data_dir: str, cased: bool = False) -> WordPieces:
     """The tokenizer of the masked network."""
     return WordPieces.load(read_table(spark, data_dir, "wordpiece_vocab"), cased)

@@ -22,7 +22,7 @@ from sentifold.runtime import in_parallel, materialize, small_table
 from sentifold.settings import ALL_FOLDS, FILE, FOLDS, NETWORKS, TRAINING_SEED
 from sentifold.sources.outputs import Output
 from sentifold.sources.sinks import write_delivery, write_prediction_files
-from sentifold.sources.tables import read_table, tables_fingerprint
+from sentifold.sources.tables import fingerprint, table_path, tables_fingerprint
 
 LANGUAGE_MODELS = ("masked", "recurrent")
 HASHED_WORDS = 2**14
@@ -52,10 +52,10 @@ def _examples(encoded: DataFrame) -> DataFrame:
     return materialize(encoded.selectExpr("review_id as example_id", "fold", "sentiment", "token_ids"))
 
 
-def _corpus_as_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def _corpus_as_reviews(lines: DataFrame) -> DataFrame:
     """The corpus lines as texts without a class. The shared model, fold -1, holds a few of them out."""
     held_out = random_unit(TRAINING_SEED, "file_name", "line_no") < HELD_OUT_CORPUS_SHARE
-    return read_table(spark, data_dir, "corpus_lines").select(
+    return lines.select(
         random_bits("file_name", "line_no").alias("review_id"),
         F.when(held_out, ALL_FOLDS).otherwise(FOLDS[0]).alias("fold"),
         F.lit(None).cast("int").alias("sentiment"),
@@ -69,23 +69,31 @@ def _evaluations(spark: SparkSession, fit: Callable[[str], list[Record]], kinds:
 
 
 def finetune_language_models(
-    spark: SparkSession, data_dir: str, out: str | None = None, epochs: int = 1, periods_per_epoch: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    files: str | None = None,
+    epochs: int = 1,
+    periods_per_epoch: int = 2,
 ) -> DataFrame:
     """Pretrain the masked and recurrent language models on the corpus, then fine-tune them on each fold.
 
-    ``encoders`` keeps each fold's checkpoint with the lowest loss on its held-out reviews.
+    The corpus is the table ``corpus_lines``, or the real file or folder ``files``. ``encoders`` keeps each fold's
+    checkpoint with the lowest loss on its held-out reviews.
 
     Returns (model, stage, fold, epoch, period, train_loss, val_loss, val_accuracy, best_loss), one row per
     evaluation of the stage 'pretrain' (fold -1) or 'finetune'.
     """
     output, reviews = Output.of_job(spark, out), inputs.checked_reviews(spark, data_dir)
-    corpus_origin = tables_fingerprint(spark, data_dir, "corpus_lines", "wordpiece_vocab")
+    texts = _corpus_as_reviews(inputs.corpus_lines(spark, data_dir, files))
+    corpus_path = files or table_path(spark, data_dir, "corpus_lines")
+    corpus_origin = fingerprint(spark, [corpus_path, table_path(spark, data_dir, "wordpiece_vocab")])
     reviews_origin = tables_fingerprint(spark, data_dir, "train_reviews", "wordpiece_vocab")
 
     def fit(kind: str) -> list[Record]:
         network, encode = _network(spark, data_dir, kind)
         recipe = Recipe(network, "predict_tokens", epochs, periods_per_epoch, embedding_rate=0.05, layer_rate=0.04)
-        pretrained, corpus = output / "pretrained" / kind, _examples(encode(_corpus_as_reviews(spark, data_dir)))
+        pretrained, corpus = output / "pretrained" / kind, _examples(encode(texts))
         first = train(recipe, corpus, {ALL_FOLDS: network.initial(TRAINING_SEED)}, pretrained, corpus_origin)
         start = dict.fromkeys(FOLDS, best_parameters(pretrained, "loss")[ALL_FOLDS])
         second = train(recipe, _examples(encode(reviews)), start, output / "encoders" / kind, reviews_origin)

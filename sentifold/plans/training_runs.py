@@ -43,6 +43,16 @@ def best_checkpoints(spark: SparkSession, data_dir: str, logs: str | None = None
     return run_logs.best_per_run(run_logs.evaluations(_records(spark, data_dir, logs)))
 
 
+def choose_fold_checkpoints(spark: SparkSession, data_dir: str, logs: str | None = None) -> DataFrame:
+    """Name the run and checkpoint with which each fold should be scored: its most accurate over all runs.
+
+    Runs that lost their header belong to no fold. Ties go to the lowest run id.
+
+    Returns (fold_id, n_runs, run_id, best_acc_updates, best_acc).
+    """
+    return run_logs.best_per_fold(_records(spark, data_dir, logs))
+
+
 def checkpoint_saves(spark: SparkSession, data_dir: str, logs: str | None = None) -> DataFrame:
     """List every evaluation at which a run beat its own record in 'accuracy' or 'loss', and so saved a model.
 

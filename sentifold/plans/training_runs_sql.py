@@ -41,6 +41,13 @@ select run_id, count(*) as n_evaluations,
 from ({READ_RUN_LOGS}) where kind = 'evaluation' group by run_id
 """
 
+CHOOSE_FOLD_CHECKPOINTS = f"""
+select fold_id, count(*) over (partition by fold_id) as n_runs, run_id, best_acc_updates, best_acc
+from ({BEST_CHECKPOINTS}) join ({READ_RUN_LOGS}) using (run_id)
+where fold_id is not null and best_acc is not null
+qualify row_number() over (partition by fold_id order by best_acc desc, run_id) = 1
+"""
+
 CHECKPOINT_SAVES = f"""
 with history as (
     select *, max(va_acc) filter (va_acc > 0) over earlier as top_acc, min(va_cost) over earlier as low_cost
