@@ -3,15 +3,19 @@
 import contextlib
 import io
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
 from sentifold import runtime
 from sentifold.plans import blending, causal_inputs, corpora, masked_inputs, network_outputs, splits, texts
+from sentifold.plans.recurrent_inputs import build_recurrent_lm_blocks
+from sentifold.plans.text_models import train_with_checkpoints
 from sentifold.plans.training_runs import checkpoint_saves, running_train_metrics
+from sentifold.sources.outputs import Output
 from sentifold.streaming.training import drop_nearby_copies
-from tests.helpers import CLUSTER_LIKE, configured, rows_of
+from tests.helpers import CLUSTER_LIKE, assert_rows, configured, rows_of
 
 
 @pytest.fixture
@@ -79,6 +83,28 @@ def test_a_task_hands_on_one_copy_of_a_row_per_batch(spark):
     assert sorted(kept) == [-1] * 3 + [step for step in range(3000) if step % 3]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [corpora.build_masked_lm_samples, build_recurrent_lm_blocks, partial(train_with_checkpoints, epochs=2)],
+    ids=["samples", "blocks", "training"],
+)
+def test_jobs_survive_losing_all_that_executors_hold(spark, odd, monkeypatch, job):
+    def lose_blocks_and_shuffles():
+        context = spark.sparkContext._jsc
+        blocks = context.sc().env().blockManager()
+        context.sc().env().mapOutputTracker().removeOutputsOnHost(blocks.blockManagerId().host())
+        for cached_id in list(context.getPersistentRDDs()):
+            blocks.master().removeRdd(cached_id, True)
+
+    def publish_after_a_loss(*arguments, **details):
+        lose_blocks_and_shuffles()
+        return publish(*arguments, **details)
+
+    undisturbed, publish = rows_of(job(spark, odd)), Output.publish
+    monkeypatch.setattr(Output, "publish", publish_after_a_loss)
+    assert_rows(job(spark, odd), undisturbed)
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     named = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
     with configured(spark, named):
