@@ -145,4 +145,5 @@ def build_masked_lm_samples(
     # Rows are moved and sorted before padding makes them wide.
     by_file = corpus.gathered_by_file(pairs)
     samples = features.masked_samples(by_file, pieces, length, seed, epoch).withColumn("epoch", F.lit(epoch))
-    return (Output.of_job(spark, out) / "samples").write(samples, SAMPLE_PARTITIONS, TOKEN_ARRAY_FORMAT).drop("epoch")
+    output = Output.of_job(spark, out) / "samples"
+    return output.write(samples, SAMPLE_PARTITIONS, TOKEN_ARRAY_FORMAT, [{"epoch": [epoch]}]).drop("epoch")

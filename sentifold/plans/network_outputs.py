@@ -13,7 +13,7 @@ from sentifold.operators.reviews import scoring_order
 from sentifold.plans import inputs
 from sentifold.runtime import in_parallel, materialize
 from sentifold.settings import FILE
-from sentifold.sources.outputs import Output
+from sentifold.sources.outputs import Output, within
 from sentifold.sources.raw_files import read_probability_files
 from sentifold.sources.sinks import write_delivery, write_log, write_prediction_files
 from sentifold.sources.tables import read_table
@@ -58,17 +58,15 @@ def export_predictions(
 
     Returns (model, split, fold, id, probability, category).
     """
-    output, batches = Output.of_job(spark, out), read_table(spark, data_dir, "logit_batches")
-    for column, wanted in {"model": model, "fold": fold}.items():
-        if wanted is not None:
-            batches = batches.where(F.col(column) == wanted)
+    scope = {column: [wanted] for column, wanted in {"model": model, "fold": fold}.items() if wanted is not None}
+    output, batches = Output.of_job(spark, out), read_table(spark, data_dir, "logit_batches").where(within([scope]))
     entries = logits.with_probabilities(logits.flatten_batches(batches))
     scores = materialize(entries.select(*FILE, "id", "probability", "category"))
     in_parallel(
         spark,
         [
-            lambda: write_prediction_files(scores, output, FILE),
-            lambda: (output / "unusable").write(logits.unusable_counts(scores), FILE),
+            lambda: write_prediction_files(scores, output, FILE, [scope]),
+            lambda: (output / "unusable").write(logits.unusable_counts(scores), FILE, replaces=[scope]),
         ],
     )
     return scores

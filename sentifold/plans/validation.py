@@ -6,14 +6,13 @@ one for a labelled review from the fold that held that review out. Its class is
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sentifold.guards import require_empty
 from sentifold.operators import metrics, predictions
 from sentifold.plans import inputs
 from sentifold.runtime import in_parallel, materialize
 from sentifold.settings import FILE, NETWORKS
-from sentifold.sources.outputs import Output
+from sentifold.sources.outputs import EVERYTHING, Output, within
 from sentifold.sources.tables import read_table
 
 
@@ -36,20 +35,21 @@ def current_predictions(spark: SparkSession, data_dir: str, out: str | None = No
     output, delivered = Output.of_job(spark, out), read_table(spark, data_dir, "predictions")
     current, quarantine = output / "current", output / "quarantine"
     candidates, refused = predictions.usable(delivered), predictions.unusable(delivered)
+    touched = EVERYTHING
     if current.exists():
-        partition = F.concat_ws("/", *FILE)
-        touched = [row[0] for row in candidates.select(partition).distinct().collect()]
-        candidates = candidates.unionByName(current.read_partitions(FILE).where(partition.isin(touched)))
+        files = candidates.select(*FILE).distinct().collect()
+        touched = [{column: [file[column]] for column in FILE} for file in files]
+        candidates = candidates.unionByName(current.read().where(within(touched)))
     if quarantine.exists():
         refused = refused.unionByName(quarantine.read())
     in_parallel(
         spark,
         [
-            lambda: current.write(predictions.newest(candidates), FILE),
+            lambda: current.write(predictions.newest(candidates), FILE, replaces=touched),
             lambda: quarantine.write(refused.distinct()),
         ],
     )
-    return current.read_partitions(FILE)
+    return current.read()
 
 
 def check_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:

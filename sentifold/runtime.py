@@ -1,7 +1,6 @@
 """What every job needs from its Spark session: a shared folder, lineage cuts and parallel actions."""
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -13,12 +12,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sentifold.sources.filesystem import literal_path
+from sentifold.sources import filesystem
 
 SMALL_BYTES_PER_CORE = 64 * 2**20
 
-_CHECKPOINT_SETUP = threading.Lock()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -26,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    with _CHECKPOINT_SETUP:
+    with context._lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
             if not context.master.startswith("local"):
@@ -53,9 +50,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table: counting or ranking it later does not read its text."""
+    return _write_and_read(rows, new_shared_path(rows.sparkSession))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`stage` for the length of a block, after which the table's new folder is removed again."""
     path = new_shared_path(rows.sparkSession)
+    try:
+        yield _write_and_read(rows, path)
+    finally:
+        filesystem.remove(rows.sparkSession, path)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal_path(path))
 
 
 @contextmanager
@@ -67,12 +77,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many parts the session cuts a shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str, bytes_per_core: int = SMALL_BYTES_PER_CORE) -> DataFrame:
     """Deal a small table over all cores, by a unique key, ahead of costly work on each row.
 
     A small table often lies in a single row group, which a single task reads. A table that Spark expects
@@ -80,7 +106,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     expected_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores, *key) if expected_bytes < cores * SMALL_BYTES_PER_CORE else rows
+    return rows.repartition(cores, *key) if expected_bytes < cores * bytes_per_core else rows
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

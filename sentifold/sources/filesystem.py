@@ -53,3 +53,9 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8")
     finally:
         stream.close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)

@@ -1,17 +1,19 @@
 """Results that are replaced without ever being deleted or seen half written.
 
 Each write goes to a new folder ``v000001``, ``v000002``, ... and counts once its ``_DONE`` marker exists.
-Readers take the newest finished version. A job that stops midway thus leaves the previous result in
-force, and the next run simply writes the next version.
+A job that stops midway thus leaves the previous result in force, and the next run simply writes the next
+version. A version replaces the whole result, or only the partitions that it names.
 """
 
 import json
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sentifold.runtime import new_shared_path
@@ -24,6 +26,10 @@ VERSION_PATTERN = "v" + "[0-9]" * 6
 # Writing is most of the cost of a table of token arrays, and Spark writes them twice as fast as ORC.
 TOKEN_ARRAY_FORMAT = "orc"
 
+# Some partitions of a result: those in which each of the named columns has one of the listed values.
+Scope = Mapping[str, list[Any]]
+EVERYTHING: Sequence[Scope] = ({},)
+
 
 @dataclass(frozen=True)
 class Output:
@@ -56,30 +62,49 @@ class Output:
             raise FileNotFoundError(f"no finished result in {self.folder}")
         return versions[-1]
 
-    def details(self) -> dict[str, Any]:
-        """What was noted when the newest version was published."""
-        return json.loads(filesystem.read_text(self.spark, f"{self.latest()}/{DETAILS}"))
+    def details(self, version: str | None = None) -> dict[str, Any]:
+        """What was noted when a version, by default the newest, was published."""
+        return json.loads(filesystem.read_text(self.spark, f"{version or self.latest()}/{DETAILS}"))
+
+    def publish(self, write: Callable[[str], Any], replaces: Sequence[Scope] = EVERYTHING, **details: Any) -> str:
+        """Let ``write`` fill the folder of a new version, mark it finished and give its path.
 
-    def publish(self, write: Callable[[str], Any], **details: Any) -> str:
-        """Let ``write`` fill the folder of a new version, mark it finished and give its path."""
+        The version takes the place of all that lies within any of the scopes it ``replaces``, even where it has
+        nothing to put there. The rest of the earlier versions stays in force.
+        """
         begun = filesystem.find(self.spark, self.folder, VERSION_PATTERN)
         path = f"{self.folder}/v{int(begun[-1][1:]) + 1 if begun else 1:06d}"
         write(path)
-        filesystem.create_text(self.spark, f"{path}/{DETAILS}", json.dumps(details))
+        filesystem.create_text(self.spark, f"{path}/{DETAILS}", json.dumps({**details, "replaces": replaces}))
         filesystem.create_text(self.spark, f"{path}/{DONE}", "")
         return path
 
     def write(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", **details: Any
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        replaces: Sequence[Scope] = EVERYTHING,
+        **details: Any,
     ) -> DataFrame:
-        """Publish ``rows`` as a table and give the stored table."""
+        """:meth:`publish` ``rows`` as a table, and give them as they are stored."""
         writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
         layout = {"schema": rows.schema.jsonValue(), "format": file_format}
-        return self._scan(layout, self.publish(writer.format(file_format).save, **layout, **details))
+        return self._scan(layout, self.publish(writer.format(file_format).save, replaces, **layout, **details))
 
     def read(self) -> DataFrame:
-        """The newest version of a table."""
-        return self._scan(self.details(), self.latest())
+        """The table in force: the newest version, and what it and its predecessors have left of earlier ones."""
+        parts, replaced = [], []
+        for version in reversed(self.versions() or [self.latest()]):
+            details = self.details(version)
+            scopes = details.get("replaces", EVERYTHING)
+            if not parts or not all(_is_covered(scope, replaced) for scope in scopes):
+                rows = self._scan(details, version)
+                parts.append(rows.where(~within(replaced)) if replaced else rows)
+                replaced += scopes
+            if _is_covered({}, replaced):
+                break
+        return reduce(DataFrame.unionByName, parts)
 
     def read_or_write(
         self, build: Callable[[], DataFrame], partition_by: Sequence[str] = (), **origin: Any
@@ -87,25 +112,28 @@ class Output:
         """The stored table if it was finished from the same ``origin``; else build and publish it."""
         return self.read() if self.exists(**origin) else self.write(build(), partition_by, **origin)
 
-    def partitions(self, partition_by: Sequence[str]) -> dict[str, str]:
-        """For a result whose versions replace only the partitions they hold: each partition's version."""
-        pattern = "/".join(f"{column}=*" for column in partition_by)
-        return {
-            partition: version
-            for version in self.versions()
-            for partition in filesystem.find(self.spark, version, pattern)
-        }
-
-    def read_partitions(self, partition_by: Sequence[str]) -> DataFrame:
-        """The table made of the newest version of every partition."""
-        held: dict[str, list[str]] = {}
-        for partition, version in self.partitions(partition_by).items():
-            held.setdefault(version, []).append(partition)
-        layout = self.details()
-        parts = [self._scan(layout, version, partitions) for version, partitions in held.items()]
-        return reduce(DataFrame.unionByName, parts) if parts else self.read()
-
-    def _scan(self, layout: Mapping[str, Any], version: str, partitions: Sequence[str] = ("",)) -> DataFrame:
-        schema = StructType.fromJson(layout["schema"])
-        paths = [filesystem.literal_path(f"{version}/{partition}") for partition in partitions]
-        return self.spark.read.load(paths, layout["format"], schema, basePath=version).select(schema.names)
+    def partition_folder(self, **partition: Any) -> str:
+        """The folder that is in force for one partition, for programs that read the files themselves."""
+        wanted = {column: [value] for column, value in partition.items()}
+        for version in reversed(self.versions()):
+            if _is_covered(wanted, self.details(version).get("replaces", EVERYTHING)):
+                return "/".join([version, *(f"{column}={value}" for column, value in partition.items())])
+        raise FileNotFoundError(f"no finished result for {partition} in {self.folder}")
+
+    def _scan(self, layout: Mapping[str, Any], version: str) -> DataFrame:
+        schema, path = StructType.fromJson(layout["schema"]), filesystem.literal_path(version)
+        return self.spark.read.load(path, layout["format"], schema, basePath=version).select(schema.names)
+
+
+def _is_covered(scope: Scope, others: Sequence[Scope]) -> bool:
+    """Whether all of ``scope`` lies within one of the ``others``."""
+    return any(
+        all(column in scope and set(scope[column]) <= set(values) for column, values in other.items())
+        for other in others
+    )
+
+
+def within(scopes: Sequence[Scope]) -> Column:
+    """Whether a row lies within any of the scopes."""
+    tests = ([F.col(column).isin(values) for column, values in scope.items()] for scope in scopes)
+    return reduce(operator.or_, (reduce(operator.and_, own, F.lit(True)) for own in tests), F.lit(False))

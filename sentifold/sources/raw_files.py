@@ -72,7 +72,7 @@ def read_probability_files(spark: SparkSession, root: str) -> DataFrame:
     """
     published = Output(spark, root)
     if published.exists():
-        rows = published.read_partitions(FILE)
+        rows = published.read()
     else:
         schema = "Id bigint, Probability double, model string, split string, fold int"
         rows = spark.read.csv(filesystem.literal_path(root), schema, header=True, enforceSchema=False, mode="FAILFAST")

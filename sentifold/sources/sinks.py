@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sentifold.guards import require_empty
 from sentifold.runtime import in_parallel, materialize, small_table
 from sentifold.settings import FILE
-from sentifold.sources.outputs import Output
+from sentifold.sources.outputs import EVERYTHING, Output, Scope
 
 
 def write_class_files(classes: DataFrame, output: Output, per: Sequence[str] = (), **details: Any) -> str:
@@ -44,14 +44,16 @@ def write_submission(verdicts: DataFrame, output: Output, strict: bool = False)
     return verdicts
 
 
-def write_prediction_files(scores: DataFrame, output: Output, per: Sequence[str]) -> None:
+def write_prediction_files(
+    scores: DataFrame, output: Output, per: Sequence[str], replaces: Sequence[Scope] = EVERYTHING
+) -> None:
     """Write ``classes`` (CSV) and ``probabilities`` (Parquet: Id, Probability), one folder ``per`` key."""
     probabilities = scores.select(*per, F.col("id").alias("Id"), F.col("probability").alias("Probability"))
     in_parallel(
         output.spark,
         [
-            lambda: write_class_files(scores, output / "classes", per),
-            lambda: (output / "probabilities").write(probabilities, per),
+            lambda: write_class_files(scores, output / "classes", per, replaces=replaces),
+            lambda: (output / "probabilities").write(probabilities, per, replaces=replaces),
         ],
     )
 

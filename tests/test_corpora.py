@@ -178,7 +178,7 @@ def test_masked_samples_unmask_to_the_drawn_pairs(spark, data, length):
 
 def test_samples_of_earlier_epochs_stay(spark, odd, tmp_path):
     sizes = [corpora.build_masked_lm_samples(spark, odd, str(tmp_path), epoch=epoch).count() for epoch in (0, 1, 0)]
-    stored = Output(spark, f"{tmp_path}/samples").read_partitions(["epoch"])
+    stored = Output(spark, f"{tmp_path}/samples").read()
     assert_rows(stored.groupBy("epoch").count(), [(0, sizes[0]), (1, sizes[1])])
 
 

@@ -98,14 +98,14 @@ def test_exported_files_and_a_partial_export(spark, tiny, output):
     with configured(spark, CLUSTER_LIKE):
         rows = sorted(rows_of(network_outputs.export_predictions(spark, tiny, output.folder)))
     network_outputs.export_predictions(spark, tiny, output.folder, model="causal", fold=2)
-    files = (output / "classes").partitions(FILE)
+    files = {row[:3] for row in rows}
     assert len(files) == 30
-    for partition, version in files.items():
-        model, split, fold = [part.split("=")[1] for part in partition.split("/")]
-        assert Path(version).name == ("v000002" if (model, fold) == ("causal", "2") else "v000001")
-        assert csv_rows(f"{version}/{partition}") == [(r[3], r[5]) for r in rows if r[:3] == (model, split, int(fold))]
-    assert_rows((output / "probabilities").read_partitions(FILE), [row[:5] for row in rows])
-    reported = rows_of((output / "unusable").read_partitions(FILE).select("n_unusable"))
+    for model, split, fold in files:
+        folder = (output / "classes").partition_folder(model=model, split=split, fold=fold)
+        assert Path(folder).parents[2].name == ("v000002" if (model, fold) == ("causal", 2) else "v000001")
+        assert csv_rows(folder) == [(r[3], r[5]) for r in rows if r[:3] == (model, split, fold)]
+    assert_rows((output / "probabilities").read(), [row[:5] for row in rows])
+    reported = rows_of((output / "unusable").read().select("n_unusable"))
     assert sum(count for (count,) in reported) == sum(row[4] is None for row in rows)
 
 
