@@ -114,3 +114,8 @@ def as_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """An Arrow column of lists of one length as a matrix of doubles."""
     lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return lists.flatten().to_numpy().astype(np.float64).reshape(-1, width)
+
+
+def as_segments(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """An Arrow column of lists as values and offsets."""
+    return column.flatten().to_numpy(), offsets_of(column.value_lengths().to_numpy())
