@@ -121,7 +121,7 @@ class Layout:
         copies = table.select("address", "records", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))).alias("copy"))
         questions = askers.mapInArrow(send, PARCELS).withColumn("copy", random_below(n_copies, "sender").cast("int"))
         by_cell = questions.groupBy("address", "copy").cogroup(copies.groupBy("address", "copy"))
-        replies = store(by_cell.applyInArrow(self._answer, PARCELS))
+        replies = store(by_cell.applyInArrow(lambda asked, cell: self._answer(asked, cell), PARCELS))
         return askers.groupBy("address").cogroup(replies.groupBy("address")).applyInArrow(receive, schema)
 
     def _answer(self, questions: pa.Table, cell: pa.Table) -> pa.Table:

@@ -220,7 +220,7 @@ class KatzModel:
                 masses = layout.look_up(counts, counts, statistics.context_masses, cells.PARCELS)
                 by_cell = counts.groupBy("address").cogroup(masses.groupBy("address"))
                 ngrams = (output / "ngrams").write(
-                    by_cell.applyInArrow(statistics.with_backoff, cells.CELLS),
+                    by_cell.applyInArrow(lambda cell, received: statistics.with_backoff(cell, received), cells.CELLS),
                     statistics=vars(statistics),
                     codebook=(output / "codebook").latest().rpartition("/")[2],
                 )

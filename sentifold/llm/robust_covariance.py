@@ -87,12 +87,12 @@ class RobustCovariance:
             return blocks.join(copies.select("cohort", "block", "moments"), ["cohort", "block"])
 
         sums = F.array(*[F.sum(F.col("moments")[index]) for index in range((self.width + 1) * (self.width + 2) // 2)])
-        fits = store(blocks.where("block = 0").groupBy("cohort").applyInArrow(self._start, _FITS))
+        fits = store(blocks.where("block = 0").groupBy("cohort").applyInArrow(lambda block: self._start(block), _FITS))
         for _ in range(MAX_STEPS):
             rings = with_fits(fits).mapInArrow(self._sum_rings, "cohort long, ring long, moments array<double>")
             merged = rings.groupBy("cohort", "ring").agg(sums.alias("moments"))
             before = fits.select("cohort", F.col("log_determinant").alias("before"))
-            fits = store(merged.groupBy("cohort").applyInArrow(self._refit, _FITS))
+            fits = store(merged.groupBy("cohort").applyInArrow(lambda own: self._refit(own), _FITS))
             if fits.join(before, "cohort").where(F.col("before") - F.col("log_determinant") > TOLERANCE).isEmpty():
                 break
         return with_fits(fits).mapInArrow(self._measure, "cohort long, point_id long, distance double")
