@@ -19,11 +19,14 @@ group by all
 """
 
 NEAR_DUPLICATE_GROUPS = f"""
-with recursive sets as (
-    select doc_id, list_distinct([
-        array_to_string(words[i:i + 3], ' ') for i in range(1, greatest(len(words) - 3, 1) + 1) if len(words) > 0
-    ]) as shingles
-    from {_LOWER_CASE_WORDS}
+with recursive words as (
+    select doc_id, unnest(words) as word, generate_subscripts(words, 1) as place from {_LOWER_CASE_WORDS}
+), phrases as (
+    select doc_id, place, list(word) over (partition by doc_id order by place rows between current row and 3 following) as phrase
+    from words
+), sets as (
+    select doc_id, coalesce(list(distinct array_to_string(phrase, ' ')) filter (len(phrase) = 4 or place = 1), []) as shingles
+    from documents left join phrases using (doc_id) group by doc_id
 ), postings as (
     select doc_id, len(shingles) as n, unnest(shingles) as shingle from sets
 ), links as (
@@ -43,11 +46,13 @@ with split as (
     select doc_id, coalesce(text, '') as text, {_WORDS} as words,
            [line for line in string_split(coalesce(text, ''), chr(10)) if regexp_matches(line, '[^\x20\x09-\x0D]')] as lines
     from documents
+), phrases as (
+    select doc_id, place, list(word) over (partition by doc_id order by place rows between current row and 4 following) as phrase
+    from (select doc_id, unnest(words) as word, generate_subscripts(words, 1) as place from split)
 ), windows as (
-    select doc_id, i, words[i:i + 4] as phrase from split, unnest(range(1, len(words) - 3)) as starts(i)
-    qualify count(*) over (partition by doc_id, phrase) > 1
+    select doc_id, place from phrases qualify count(*) over (partition by doc_id, phrase) > 1
 ), repeats as (
-    select doc_id, count(distinct i + step) as n from windows, range(5) as steps(step) group by doc_id
+    select doc_id, count(distinct place + step) as n from windows, range(5) as steps(step) group by doc_id
 )
 select doc_id, len(words) as n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) as word_chars,
        len(regexp_extract_all(text, '[#*$%&|<>]')) as n_symbols, len(lines) - len(list_distinct(lines)) as n_dup_lines,

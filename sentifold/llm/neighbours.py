@@ -73,7 +73,8 @@ def _search_tile(width: int, k: int, probing: pa.Table, filed: pa.Table) -> pa.T
     for leaf in np.intersect1d(probed, leaves):
         asking, members = prober[probed == leaf], leaves == leaf
         matches.append(_rerank(query_ids[asking], queries[asking], ids[members], vectors[members], k))
-    ranked = pa.concat_tables(matches).sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+    distinct = pa.concat_tables(matches).group_by(matches[0].column_names, use_threads=False).aggregate([])
+    ranked = distinct.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
     askers = ranked["query_id"].to_numpy()
     return ranked.filter(np.arange(len(askers)) - np.searchsorted(askers, askers) < k)
 
