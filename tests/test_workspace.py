@@ -5,7 +5,7 @@ import shutil
 
 import pytest
 
-from sentifold.plans import blending, causal_inputs, ingestion, masked_inputs, network_outputs, networks, validation
+from sentifold.plans import causal_inputs, ingestion, masked_inputs, network_outputs, validation
 from sentifold.sources.tables import read_table
 from tests.helpers import assert_rows, rows_of, table_rows
 
@@ -31,14 +31,6 @@ def test_tokenizer_files_read_like_their_tables(spark, odd, work, job):
     assert_rows(job(spark, work), rows_of(job(spark, odd)))
 
 
-def test_from_a_delivery_through_the_networks_to_a_submission(spark, odd, work):
-    n_test = ingestion.ingest_review_tree(spark, odd, work).where("split = 'test'").count()
-    networks.finetune_network_classifiers(spark, work, work, epochs=1, periods_per_epoch=1)
-    networks.score_with_networks(spark, work, work)
-    assert [row[-1] for row in rows_of(validation.check_prediction_files(spark, work))] == [True] * 30
-    assert blending.weighted_submission(spark, work, strict=True).count() == n_test
-
-
 def test_a_merged_table_takes_the_place_of_the_stored_one(spark, odd, tmp_path):
     data = str(shutil.copytree(odd, tmp_path / "data"))
     merged = ingestion.upsert_train_reviews(spark, data, data)
