@@ -74,7 +74,7 @@ class GradientSteps:
 
     def step(self, weights: DataFrame, margins: DataFrame) -> DataFrame:
         """The weights after one step against the gradient of each fold's mean training loss."""
-        pushed = self.bags.join(margins.hint("shuffle_hash"), "review_id").withColumn("feature", F.explode("features"))
+        pushed = self.bags.join(margins, "review_id").withColumn("feature", F.explode("features"))
         totals = pushed.groupBy("feature").agg(*[F.expr(f"sum(push_{fold}) as push_{fold}") for fold in FOLDS])
         moved = [f"weight_{fold} + zeroifnull(push_{fold}) as weight_{fold}" for fold in FOLDS]
         return weights.join(totals, "feature").selectExpr("word", "feature", *moved)

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentifold.operators.folds import training_class_sizes
-from sentifold.runtime import in_parallel, shuffle_partitions
+from sentifold.runtime import cached, in_parallel
 from sentifold.settings import FOLDS, TRAINING_SEED
 
 N_TREES = 10
 MAX_DEPTH = 3
-ROWS_PER_TASK = 20_000
+FOREST_PARTS = 4
 
 # Declaring the classes and the vector's width spares MLlib a pass over the data for each.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -36,18 +36,16 @@ class Forest:
     models: Sequence[RandomForestClassificationModel | float]
 
     @classmethod
-    def fit(cls, matrix: DataFrame, features: Sequence[str]) -> "Forest":
+    def fit(cls, matrix: DataFrame, features: Sequence[str], n_parts: int = FOREST_PARTS) -> "Forest":
         """Fit the five forests side by side.
 
-        MLlib draws its bootstrap samples by partition and position. The rows are therefore laid out by
-        their ids alone, which makes the forests independent of how the matrix was stored.
+        MLlib draws its bootstrap samples by partition and position. The rows are therefore laid out by their ids
+        alone, in ``n_parts`` tasks. Like the seed, that number belongs to the model: raise it for a large matrix,
+        and the same number gives the same forests on any cluster.
         """
-        spark = matrix.sparkSession
-        sizes = list(zip(FOLDS, *training_class_sizes(matrix)))
-        n_rows = max(negatives + positives for _, negatives, positives in sizes)
-        n_tasks = min(n_rows // ROWS_PER_TASK + 2, shuffle_partitions(spark))
-        laid_out = matrix.repartition(n_tasks, "review_id").sortWithinPartitions("review_id")
-        rows = laid_out.select("fold", F.col("sentiment").alias("label", metadata=_TWO_CLASSES), _vector(features))
+        laid_out = matrix.repartition(n_parts, "review_id").sortWithinPartitions("review_id")
+        label = F.col("sentiment").alias("label", metadata=_TWO_CLASSES)
+        rows = laid_out.select("fold", "sentiment", label, _vector(features))
 
         def fit_fold(fold: int, negatives: int, positives: int) -> RandomForestClassificationModel | float:
             if not (negatives and positives):
@@ -56,7 +54,9 @@ class Forest:
             model = forest.fit(rows.where(F.col("fold") != fold))
             return model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(f"forest_{fold}")
 
-        return cls(features, in_parallel(spark, [partial(fit_fold, *size) for size in sizes]))
+        with cached(rows):
+            sizes = zip(FOLDS, *training_class_sizes(rows))
+            return cls(features, in_parallel(matrix.sparkSession, [partial(fit_fold, *size) for size in sizes]))
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of class 1."""

@@ -1,16 +1,14 @@
 """A soft-margin support vector classifier with cost 1 and an approximated radial kernel.
 
-Features are scaled to the unit cube and snapped to a grid that is fine against the kernel's width, so one
-aggregation turns any number of rows into exact counts of a bounded number of points: 2 * 17**3 per fold for
-three features. Each fold's counts are then fitted in a task, with the kernel spanned by a coarser grid of
-centres (the Nyström method).
+The kernel is spanned by a few well-spread training rows (the Nyström method), which makes the classifier linear
+in as many inputs, however many features there are. A slightly rounded hinge loss is then minimized over all rows
+by Newton steps, each of which is one pass for all folds. A sample supplies the centres and the starting point.
 """
 
-import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import ClassVar, NamedTuple
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,118 +16,147 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from sentifold.models.learners.base import own_parameters
 from sentifold.models.learners.newton import Shape, minimize, penalized
 from sentifold.operators.folds import in_training_folds
+from sentifold.operators.sampling import bounded_sample
+from sentifold.settings import N_FOLDS, TRAINING_SEED
 
-GRID_STEPS = 16
-CENTRES_PER_AXIS = 4
-MAX_FEATURES = 4
-HINGE_SOFTNESS = (1.0, 0.3, 0.1, 0.03, 0.01)
+N_CENTRES = 32
+SAMPLE_ROWS = 5000
+HINGE_SOFTNESS = (1.0, 0.3, 0.1)
+TOLERANCE = 0.01
+MIN_GAIN = 1e-3
 
 
-class Scale(NamedTuple):
-    """The lowest of a fold's training values, their range, and the kernel's gamma once that range is 1."""
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum((points[:, [axis]] - centres[:, axis]) ** 2 for axis in range(centres.shape[1]))
+
+
+@dataclass(frozen=True)
+class Basis:
+    """The centres of one fold. After ``whitening``, plain squared weights equal the norm that is penalized."""
 
-    low: float
-    span: float
     gamma: float
+    centres: np.ndarray
+    whitening: np.ndarray
+
+    @classmethod
+    def spanning(cls, points: np.ndarray, gamma: float) -> "Basis":
+        """Take as each further centre the point that is farthest from all so far."""
+        centres, gaps = [], np.full(len(points), np.inf)
+        while len(centres) < N_CENTRES and gaps.max() > 0:
+            centres.append(points[gaps.argmax()])
+            gaps = np.minimum(gaps, ((points - centres[-1]) ** 2).sum(axis=1))
+        chosen = np.array(centres)
+        values, vectors = np.linalg.eigh(np.exp(-gamma * _squared_distances(chosen, chosen)))
+        return cls(gamma, chosen, vectors[:, values > 1e-8] / np.sqrt(values[values > 1e-8]))
 
+    def kernel(self, points: np.ndarray) -> np.ndarray:
+        """The kernel between every point and every centre."""
+        return np.exp(-self.gamma * _squared_distances(points, self.centres))
 
-def _centres(width: int) -> np.ndarray:
-    return np.array(list(itertools.product(np.linspace(0, 1, CENTRES_PER_AXIS), repeat=width)))
+    def inputs(self, points: np.ndarray) -> np.ndarray:
+        """What the coefficients multiply: 1 for the intercept, and the whitened kernel."""
+        return np.column_stack([np.ones(len(points)), self.kernel(points) @ self.whitening])
 
 
-def _kernel(points: np.ndarray, gamma: float) -> np.ndarray:
-    """The kernel between every point and every centre."""
-    centres = _centres(points.shape[1])
-    gaps = (points[:, [axis]] - centres[:, axis] for axis in range(centres.shape[1]))
-    return np.exp(-gamma * sum(gap * gap for gap in gaps))
+def _training_rows(rows: pa.Table | pa.RecordBatch, fold: int) -> tuple[np.ndarray, np.ndarray]:
+    """The points and signs that a fold trains on, from (fold, sentiment, features...)."""
+    folds, labels, *features = (column.to_numpy() for column in rows.columns)
+    return np.column_stack(features)[folds != fold], 2.0 * labels[folds != fold] - 1
 
 
-def _scales(training: DataFrame, features: Sequence[str]) -> dict[int, Scale]:
-    """Gamma is one over the number of features times the variance of all their values pooled."""
-    pooled = training.select("fold", F.explode(F.array(*features)).alias("value")).groupBy("fold")
-    scales = {}
-    for fold, low, high, variance in pooled.agg(F.min("value"), F.max("value"), F.var_pop("value")).collect():
-        gamma = (high - low) ** 2 / (len(features) * variance) if high > low else 1.0
-        # Single precision hides the last bits, which depend on the order in which Spark added up.
-        scales[fold] = Scale(low, high - low or 1.0, float(np.float32(gamma)))
-    return scales
+def _hinge(inputs: np.ndarray, signs: np.ndarray, coefficients: np.ndarray, softness: float) -> Shape:
+    """The hinge loss, with its corner rounded off by a parabola that is ``softness`` wide."""
+    shortfall = 1 - signs * (inputs @ coefficients)
+    slope = np.clip(shortfall / softness, 0, 1)
+    bent = inputs[(slope > 0) & (slope < 1)]
+    return Shape(slope @ (shortfall - slope * softness / 2), -(slope * signs) @ inputs, bent.T @ bent / softness)
 
 
-def _fit_hinge(inputs: np.ndarray, signs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Minimize the hinge loss of weighted points, through ever sharper smooth versions of it."""
+def _objective(loss: Shape, coefficients: np.ndarray) -> Shape:
+    # Where no row is near the margin the intercept has no curvature, so its step needs a little damping.
+    return penalized(loss._replace(hessian=loss.hessian + 1e-3 * np.eye(len(coefficients))), coefficients)
+
+
+def _starting_point(inputs: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """The minimum for a sample, reached through ever sharper hinges."""
 
     def evaluate(softness: float, points: dict[int, np.ndarray]) -> dict[int, Shape]:
-        shortfall = (1 - signs * (inputs @ points[0])) / softness
-        loss = np.logaddexp(0, shortfall)
-        active = np.exp(shortfall - loss)
-        curvature = counts * active * (1 - active) / softness
-        bent = curvature > 1e-9
-        hessian = (inputs[bent].T * curvature[bent]) @ inputs[bent] + 1e-3 * np.eye(inputs.shape[1])
-        shape = Shape(softness * counts @ loss, -(counts * active * signs) @ inputs, hessian)
-        return {0: penalized(shape, points[0])}
+        return {0: _objective(_hinge(inputs, signs, points[0], softness), points[0])}
 
     coefficients = np.zeros(inputs.shape[1])
     for softness in HINGE_SOFTNESS:
-        coefficients = minimize(partial(evaluate, softness), {0: coefficients}, tolerance=softness / 10)[0]
+        coefficients = minimize(partial(evaluate, softness), {0: coefficients}, TOLERANCE)[0]
     return coefficients
 
 
-def _fit_cells(points: np.ndarray, signs: np.ndarray, counts: np.ndarray, gamma: float) -> list[float]:
-    """The intercept and the centres' weights. Points of a single class give that class everywhere."""
-    centres = _centres(points.shape[1])
-    if signs.min() == signs.max():
-        return [signs[0], *np.zeros(len(centres))]
-    # After whitening, the plain squared weights equal the kernel norm that the classifier penalizes.
-    values, vectors = np.linalg.eigh(_kernel(centres, gamma))
-    whitening = vectors[:, values > 1e-8] / np.sqrt(values[values > 1e-8])
-    inputs = np.column_stack([np.ones(len(signs)), _kernel(points, gamma) @ whitening])
-    intercept, *weights = _fit_hinge(inputs, signs, counts)
-    return [intercept, *whitening @ weights]
+def _evaluate(rows: DataFrame, bases: Mapping[int, Basis], trials: dict[int, np.ndarray]) -> dict[int, Shape]:
+    """Each fold's objective over all its training rows."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            for fold, coefficients in trials.items():
+                points, signs = _training_rows(batch, fold)
+                value, gradient, hessian = _hinge(bases[fold].inputs(points), signs, coefficients, HINGE_SOFTNESS[-1])
+                totals[fold] = totals.get(fold, 0) + np.hstack([value, gradient, hessian.ravel()])
+        for fold, total in totals.items():
+            yield pa.record_batch({"fold": np.full(len(total), fold), "place": np.arange(len(total)), "part": total})
+
+    parts = rows.mapInArrow(add_up, "fold long, place long, part double")
+    sums = parts.groupBy("fold", "place").agg(F.sum("part").alias("total")).toArrow().sort_by("place")
+    shapes = {}
+    for fold, coefficients in trials.items():
+        width, total = len(coefficients), sums["total"].to_numpy()[sums["fold"].to_numpy() == fold]
+        (value,), gradient, hessian = np.split(total, [1, 1 + width])
+        shapes[fold] = _objective(Shape(value, gradient, hessian.reshape(width, width)), coefficients)
+    return shapes
 
 
 @dataclass(frozen=True)
 class KernelSvm:
-    """Each fold's scale, and its intercept followed by the weights of the centres."""
+    """Each fold's basis and coefficients, or its constant margin if its training rows have only one class."""
 
     threshold: ClassVar[float] = 0.0
     features: Sequence[str]
-    scales: Mapping[int, Scale]
-    coefficients: Mapping[int, list[float]]
+    bases: Mapping[int, Basis]
+    coefficients: Mapping[int, np.ndarray]
+    constants: Mapping[int, float]
 
     @classmethod
     def fit(cls, matrix: DataFrame, features: Sequence[str]) -> "KernelSvm":
-        """Fit every fold that has training rows."""
-        if len(features) > MAX_FEATURES:
-            raise ValueError(f"the grid fits into a task only for up to {MAX_FEATURES} features")
-        training = in_training_folds(matrix)
-        scales = _scales(training, features)
-        low, span = own_parameters(scales)[0], own_parameters(scales)[1]
-        snapped = [(F.rint((F.col(name) - low) / span * GRID_STEPS) / GRID_STEPS).alias(name) for name in features]
-        counted = training.groupBy("fold", "sentiment", *snapped).count()
-
-        def fit_fold(cells: pa.Table) -> pa.Table:
-            cells = cells.sort_by([(name, "ascending") for name in ("sentiment", *features)])
-            points = np.column_stack([cells[name].to_numpy() for name in features])
-            signs, gamma = 2.0 * cells["sentiment"].to_numpy() - 1, scales[cells["fold"][0].as_py()].gamma
-            coefficients = _fit_cells(points, signs, cells["count"].to_numpy(), gamma)
-            return pa.table({"fold": cells["fold"][:1], "coefficients": [coefficients]})
-
-        fitted = counted.groupBy("fold").applyInArrow(fit_fold, "fold int, coefficients array<double>")
-        return cls(features, scales, dict(fitted.collect()))
+        """Fit all folds. Gamma is one over the number of features times the variance of all their values pooled."""
+        pooled = in_training_folds(matrix).select("fold", "sentiment", F.explode(F.array(*features)).alias("value"))
+        summaries = pooled.groupBy("fold").agg(F.count("*"), F.avg("sentiment"), F.var_pop("value")).collect()
+        n_rows = sum(summary[1] for summary in summaries) // len(features) // (N_FOLDS - 1)
+        columns = ["fold", "sentiment", *features]
+        drawn = bounded_sample(matrix, SAMPLE_ROWS, TRAINING_SEED, "review_id", n_rows=n_rows)
+        sample = drawn.select(columns).toArrow()
+
+        bases, starts, constants = {}, {}, {}
+        for fold, _, positive_share, variance in summaries:
+            points, signs = _training_rows(sample, fold)
+            if positive_share in (0, 1):
+                constants[fold] = 2 * positive_share - 1
+                continue
+            # Single precision hides the last bits, which depend on the order in which Spark added up.
+            bases[fold] = Basis.spanning(points, float(np.float32(1 / (len(features) * (variance or 1)))))
+            starts[fold] = _starting_point(bases[fold].inputs(points), signs)
+        minima = minimize(partial(_evaluate, matrix.select(columns), bases), starts, TOLERANCE, MIN_GAIN)
+        return cls(features, bases, {fold: minimum.round(6) for fold, minimum in minima.items()}, constants)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the decision value; 0 for a fold without training rows."""
-        width, scales, coefficients = len(self.features), self.scales, self.coefficients
 
-        def margins(folds: pa.Array, values: pa.Array) -> pa.Array:
-            points = values.flatten().to_numpy().reshape(len(values), width)
+        def margins(fold_column: pa.Array, values: pa.Array) -> pa.Array:
+            folds, points = fold_column.to_numpy(), values.flatten().to_numpy().reshape(-1, len(self.features))
             result = np.zeros(len(points))
-            for fold, (intercept, *weights) in coefficients.items():
-                own, (low, span, gamma) = folds.to_numpy() == fold, scales[fold]
-                result[own] = intercept + (_kernel((points[own] - low) / span, gamma) * weights).sum(axis=1)
+            for fold, constant in self.constants.items():
+                result[folds == fold] = constant
+            for fold, basis in self.bases.items():
+                intercept, weights = self.coefficients[fold][0], basis.whitening @ self.coefficients[fold][1:]
+                result[folds == fold] = intercept + (basis.kernel(points[folds == fold]) * weights).sum(axis=1)
             return pa.array(result)
 
         return rows.withColumn(name, F.arrow_udf(margins, DoubleType())("fold", F.array(*self.features)))

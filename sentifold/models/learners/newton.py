@@ -24,12 +24,16 @@ def penalized(loss: Shape, coefficients: np.ndarray) -> Shape:
 
 
 def minimize(
-    evaluate: Callable[[dict[int, np.ndarray]], dict[int, Shape]], starts: dict[int, np.ndarray], tolerance: float
+    evaluate: Callable[[dict[int, np.ndarray]], dict[int, Shape]],
+    starts: dict[int, np.ndarray],
+    tolerance: float,
+    min_gain: float = 0.0,
 ) -> dict[int, np.ndarray]:
     """Minimize several objectives together, so that one pass over the data advances all of them.
 
     A step that makes an objective worse is halved. A problem is done once its full step is shorter than
-    ``tolerance``; that step is still taken, which leaves an error of about the tolerance squared.
+    ``tolerance``, or promises less than the share ``min_gain`` of the objective. That step is still taken,
+    which leaves an error of about its length squared.
     """
     trials, accepted, minima = dict(starts), {}, {}
     for _ in range(MAX_EVALUATIONS):
@@ -43,5 +47,6 @@ def minimize(
                 continue
             accepted[key] = point, shape.value
             step = np.linalg.solve(shape.hessian + 1e-12 * np.eye(len(point)), shape.gradient)
-            (minima if np.abs(step).max() < tolerance else trials)[key] = point - step
+            is_done = np.abs(step).max() < tolerance or step @ shape.gradient / 2 < min_gain * shape.value
+            (minima if is_done else trials)[key] = point - step
     raise ArithmeticError(f"no minimum within {MAX_EVALUATIONS} evaluations")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentifold.models.learners.base import Learner, said_class
-from sentifold.models.learners.forest import Forest
+from sentifold.models.learners.forest import FOREST_PARTS, Forest
 from sentifold.models.learners.gaussian_bayes import GaussianBayes
 from sentifold.models.learners.kernel_svm import KernelSvm
 from sentifold.models.learners.logistic import Logistic
@@ -18,11 +18,17 @@ from sentifold.operators.folds import all_folds, in_every_fold, require_disjoint
 from sentifold.runtime import in_parallel, small_table
 from sentifold.settings import ALL_FOLDS, ALL_MODELS, FOLDS
 from sentifold.sources.outputs import Output
+from sentifold.sources.sinks import write_reports
 
 LEARNERS = {"logistic": Logistic, "forest": Forest, "bayes": GaussianBayes, "svm": KernelSvm}
 VOTE = "vote"
 
 
+def fit_learner(name: str, matrix: DataFrame, features: Sequence[str], forest_parts: int = FOREST_PARTS) -> Learner:
+    """Fit one of the :data:`LEARNERS`."""
+    return Forest.fit(matrix, features, forest_parts) if name == "forest" else LEARNERS[name].fit(matrix, features)
+
+
 @dataclass(frozen=True)
 class Stack:
     """All learners of all folds."""
@@ -30,11 +36,11 @@ class Stack:
     learners: Mapping[str, Learner]
 
     @classmethod
-    def fit(cls, matrix: DataFrame, features: Sequence[str]) -> "Stack":
-        """Check that the folds of a stored matrix are disjoint, and fit the learners side by side."""
-        require_disjoint(matrix)
-        fits = [partial(learner.fit, matrix, features) for learner in LEARNERS.values()]
-        return cls(dict(zip(LEARNERS, in_parallel(matrix.sparkSession, fits))))
+    def fit(cls, matrix: DataFrame, features: Sequence[str], forest_parts: int = FOREST_PARTS) -> "Stack":
+        """Fit the learners side by side on a stored matrix. Fails if its folds are not disjoint."""
+        fits = [partial(fit_learner, name, matrix, features, forest_parts) for name in LEARNERS]
+        *learners, _ = in_parallel(matrix.sparkSession, [*fits, partial(require_disjoint, matrix)])
+        return cls(dict(zip(LEARNERS, learners)))
 
     def vote(self, rows: DataFrame) -> DataFrame:
         """Add each learner's class under the row's ``fold``, and their majority as ``vote``; a tie gives 0."""
@@ -62,11 +68,9 @@ class Stack:
         return small_table(matrix.sparkSession, rows, schema)
 
     def report(self, matrix: DataFrame, output: Output) -> DataFrame:
-        """Write ``learner_accuracies`` and ``mean_accuracies``, and give the former."""
+        """Write the reports ``learner_accuracies`` and ``mean_accuracies``, and give the former."""
         accuracies = self.accuracies(matrix)
-        reports = {"learner_accuracies": accuracies, "mean_accuracies": mean_accuracies(accuracies)}
-        writes = [partial((output / name).write, report.hint("rebalance")) for name, report in reports.items()]
-        in_parallel(output.spark, writes)
+        write_reports({"learner_accuracies": accuracies, "mean_accuracies": mean_accuracies(accuracies)}, output)
         return accuracies
 
 

@@ -8,6 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import ClassVar
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -17,22 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentifold.functions.scores import class_above
+from sentifold.models.word_models import model_details
 from sentifold.operators.folds import training_class_sizes
 from sentifold.runtime import in_parallel, materialize, shuffle_partitions
 from sentifold.settings import FOLDS
 from sentifold.sources.outputs import Output
 
-MAX_FEATURES = 2**20
+N_FEATURES = 2**17
 MIN_REVIEWS_PER_FEATURE = 5
-MAX_PENALTY = 0.1
+L1_STRENGTH = 0.8
 L1_SHARE = 0.1
-MAX_ITERATIONS = 10
-
-
-def feature_count(n_reviews: int) -> int:
-    """A power of two above the distinct words to expect, which grow with the root of the text (Heaps' law)."""
-    expected_words = 400 * math.sqrt(n_reviews + 1)
-    return min(2 ** math.ceil(math.log2(expected_words)), MAX_FEATURES)
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 200
 
 
 def term_counts(reviews: DataFrame, n_features: int) -> DataFrame:
@@ -53,29 +50,31 @@ def _fit_fold(counted: DataFrame, fold: int, n_train: int) -> PipelineModel:
     regression = LogisticRegression(
         labelCol="sentiment",
         family="binomial",
-        regParam=min(MAX_PENALTY, 1 / (L1_SHARE * math.sqrt(n_train))),
+        regParam=L1_STRENGTH / (L1_SHARE * math.sqrt(n_train)),
         elasticNetParam=L1_SHARE,
         maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
         aggregationDepth=3,
     )
-    return PipelineModel([idf, unit_length, regression.fit(unit_length.transform(idf.transform(training)))])
+    model = regression.fit(unit_length.transform(idf.transform(training)))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the regression of fold {fold} did not converge within {MAX_ITERATIONS} iterations")
+    return PipelineModel([idf, unit_length, model])
 
 
 @dataclass(frozen=True)
 class TfidfLogistic:
     """Each fold's model, or a constant probability for a fold whose training reviews lack a class."""
 
+    name: ClassVar[str] = "text_tfidf_logistic"
     n_features: int
     models: Sequence[PipelineModel | float]
 
     @classmethod
-    def fit(
-        cls, reviews: DataFrame, output: Output, origin: str = "", n_features: int | None = None
-    ) -> "TfidfLogistic":
+    def fit(cls, reviews: DataFrame, output: Output, origin: str = "", n_features: int = N_FEATURES) -> "TfidfLogistic":
         """Fit the folds of stored reviews side by side, save them and give the saved models."""
         sizes = list(zip(FOLDS, *training_class_sizes(reviews)))
         constants = [None if n0 and n1 else (n1 + 1) / (n0 + n1 + 2) for _, n0, n1 in sizes]
-        n_features = n_features or feature_count(reviews.where("fold is not null").count())
         counted = term_counts(reviews, n_features)
 
         def save_fold(path: str, fold: int, n_train: int) -> None:
@@ -85,13 +84,13 @@ class TfidfLogistic:
             fits = [partial(save_fold, path, fold, n0 + n1) for fold, n0, n1 in sizes if n0 and n1]
             in_parallel(output.spark, fits)
 
-        output.publish(save_all, n_features=n_features, constants=constants, origin=origin)
+        output.publish(save_all, kind=cls.name, n_features=n_features, constants=constants, origin=origin)
         return cls.load(output)
 
     @classmethod
     def load(cls, output: Output) -> "TfidfLogistic":
         """The models that :meth:`fit` saved."""
-        path, details = output.latest(), output.details()
+        path, details = output.latest(), model_details(output, cls.name)
 
         def load_fold(fold: int) -> PipelineModel | float:
             return details["constants"][fold] or PipelineModel.load(f"{path}/fold={fold}")

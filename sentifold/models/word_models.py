@@ -7,6 +7,7 @@ Reviews come as (split, review_id, fold, sentiment, tokens); test reviews have n
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,14 @@ from sentifold.settings import FOLDS
 from sentifold.sources.outputs import Output
 
 
+def model_details(output: Output, kind: str) -> dict[str, Any]:
+    """What was noted with the saved models in a folder, which must be of the given kind."""
+    details = output.details()
+    if details.get("kind") != kind:
+        raise ValueError(f"{output.folder} holds no models of the kind {kind}")
+    return details
+
+
 def _apply_weights(
     reviews: DataFrame, words: Column, weights: DataFrame, summarize: Callable[[Column], Column]
 ) -> DataFrame:
@@ -35,6 +44,7 @@ def _apply_weights(
 class NaiveBayes:
     """Multinomial naive Bayes with add-one smoothing: per fold, a log ratio for the prior and for each word."""
 
+    name: ClassVar[str] = "text_multinomial_bayes"
     priors: list[float]
     weights: DataFrame
 
@@ -51,13 +61,13 @@ class NaiveBayes:
 
         weights = counts.select("fold", "word", F.log(share(positive, 1) / share(negative, 0)).alias("weight"))
         priors = [math.log((n1 + 1) / (n0 + 1)) for n0, n1 in zip(*training_class_sizes(reviews))]
-        output.write(weights, ["fold"], priors=priors, origin=origin)
+        output.write(weights, ["fold"], kind=cls.name, priors=priors, origin=origin)
         return cls.load(output)
 
     @classmethod
     def load(cls, output: Output) -> "NaiveBayes":
         """The models that :meth:`fit` saved."""
-        return cls(output.details()["priors"], side_by_side(output.read(), "weight"))
+        return cls(model_details(output, cls.name)["priors"], side_by_side(output.read(), "weight"))
 
     def score(self, reviews: DataFrame) -> DataFrame:
         """(fold, split, review_id, log_odds, category) for each fold's own reviews and all test reviews."""
@@ -77,6 +87,7 @@ class NaiveBayes:
 class WordLogOdds:
     """Per fold, each word's smoothed log ratio of the shares of positive and negative reviews that have it."""
 
+    name: ClassVar[str] = "text_word_log_odds"
     weights: DataFrame
 
     @classmethod
@@ -91,12 +102,13 @@ class WordLogOdds:
 
         in_positive, in_negative = F.col("n_positive"), F.col("n_occurrences") - F.col("n_positive")
         weight = log_share(in_positive, positives) - log_share(in_negative, negatives)
-        output.write(counts.select("fold", "word", weight.alias("weight")), ["fold"], origin=origin)
+        output.write(counts.select("fold", "word", weight.alias("weight")), ["fold"], kind=cls.name, origin=origin)
         return cls.load(output)
 
     @classmethod
     def load(cls, output: Output) -> "WordLogOdds":
         """The models that :meth:`fit` saved."""
+        model_details(output, cls.name)
         return cls(side_by_side(output.read(), "weight"))
 
     def score(self, reviews: DataFrame) -> DataFrame:

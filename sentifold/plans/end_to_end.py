@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentifold.models import stacking
+from sentifold.models.learners.forest import FOREST_PARTS
 from sentifold.models.tfidf import TfidfLogistic
 from sentifold.models.word_models import NaiveBayes, WordLogOdds
 from sentifold.operators import metrics, predictions
@@ -15,8 +16,9 @@ from sentifold.plans import inputs
 from sentifold.plans.ingestion import ingest_review_tree
 from sentifold.runtime import in_parallel, materialize
 from sentifold.sources.outputs import Output
-from sentifold.sources.sinks import write_class_files
-from sentifold.sources.tables import fingerprint, table_path
+from sentifold.sources.sinks import write_class_files, write_reports
+from sentifold.sources.tables import fingerprint, tables_fingerprint
+from sentifold.sources.trees import list_tree
 
 FIRST_LEVEL = {"bayes": NaiveBayes, "log_odds": WordLogOdds, "tfidf": TfidfLogistic}
 
@@ -41,13 +43,13 @@ def _first_level(name: str, reviews: DataFrame, output: Output, origin: str) ->
     return (output / "predictions" / name).read_or_write(predict, origin=origin)
 
 
-def _second_level(reviews: DataFrame, scores: DataFrame, output: Output) -> DataFrame:
+def _second_level(reviews: DataFrame, scores: DataFrame, output: Output, forest_parts: int) -> DataFrame:
     """The category of every review; the cross-validation reports are written on the way."""
-    models, reports = list(FIRST_LEVEL), output / "reports"
+    models = list(FIRST_LEVEL)
     labels = reviews.where(F.col("split") == "train").select("review_id", "fold", "sentiment")
     test = number_rows(reviews.where(F.col("split") == "test").select("review_id"), "review_id", "id")
     matrix = materialize(predictions.out_of_fold_features(scores, labels, models))
-    stack = stacking.Stack.fit(matrix, predictions.feature_names(models))
+    stack = stacking.Stack.fit(matrix, predictions.feature_names(models), forest_parts)
 
     held_out = stack.vote(matrix).select("review_id", "sentiment", F.col(stacking.VOTE).alias("category"))
     votes = stack.settle(predictions.fold_averaged_features(scores, test, models))
@@ -57,14 +59,18 @@ def _second_level(reviews: DataFrame, scores: DataFrame, output: Output) -> Data
         output.spark,
         [
             lambda: materialize(verdicts.select("split", "review_id", "id", "sentiment", "category")),
-            lambda: stack.report(matrix, reports),
-            lambda: (reports / "model_metrics").write(model_metrics),
+            lambda: stack.report(matrix, output),
+            lambda: write_reports({"model_metrics": model_metrics}, output),
         ],
     )[0]
 
 
 def files_to_submission(
-    spark: SparkSession, data_dir: str, out: str | None = None, tree: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    tree: str | None = None,
+    forest_parts: int = FOREST_PARTS,
 ) -> DataFrame:
     """Ingest the review files, train three text classifiers per fold, stack them and write a submission.
 
@@ -76,7 +82,7 @@ def files_to_submission(
     learners that held it out, and a test review's is the majority of the five folds.
     """
     output = Output.of_job(spark, out)
-    origin = fingerprint(spark, [tree or table_path(spark, data_dir, "review_files")])
+    origin = fingerprint(list_tree(spark, tree)) if tree else tables_fingerprint(spark, data_dir, "review_files")
 
     def tokenize() -> DataFrame:
         return packed_tokens(_ingested_reviews(data_dir, tree, output, origin))
@@ -84,7 +90,7 @@ def files_to_submission(
     def classify() -> DataFrame:
         reviews = unpacked_tokens((output / "tokens").read_or_write(tokenize, origin=origin))
         scores = in_parallel(spark, [partial(_first_level, name, reviews, output, origin) for name in FIRST_LEVEL])
-        return _second_level(reviews, reduce(DataFrame.union, scores), output)
+        return _second_level(reviews, reduce(DataFrame.union, scores), output, forest_parts)
 
     verdicts = (output / "verdicts").read_or_write(classify, origin=origin)
     if not (output / "submission").exists(origin=origin):

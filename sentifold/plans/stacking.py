@@ -1,78 +1,95 @@
-"""Jobs that train second-level learners on the networks' out-of-fold probabilities.
+"""Jobs that train second-level learners on the out-of-fold probabilities of some ``models``.
 
-The rows are the labelled reviews that all three networks scored. Each fold's learner is fitted on the rows
-of the other folds, so a fold's labels never affect its own results.
+The rows are the labelled reviews that all those models scored; by default they are the three networks. Each
+fold's learner is fitted on the rows of the other folds, so a fold's labels never affect its own results.
+``forest_parts`` is the number of tasks that grow a forest, and like a seed it decides which forest grows.
 """
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sentifold.models import stacking
 from sentifold.models.learners.base import said_class
+from sentifold.models.learners.forest import FOREST_PARTS
 from sentifold.operators import metrics, predictions
 from sentifold.operators.ordering import number_rows
 from sentifold.plans import inputs
 from sentifold.runtime import in_parallel, materialize
 from sentifold.settings import NETWORKS
 from sentifold.sources.outputs import Output
-from sentifold.sources.sinks import write_submission
+from sentifold.sources.sinks import write_reports, write_submission
 
-FEATURES = predictions.feature_names(NETWORKS)
 
-
-def _held_out_scores(spark: SparkSession, data_dir: str, learner: str, score: str) -> DataFrame:
-    matrix = materialize(inputs.second_level_rows(spark, data_dir))
-    model = stacking.LEARNERS[learner].fit(matrix, FEATURES)
+def _held_out_scores(
+    spark: SparkSession, data_dir: str, models: Sequence[str], learner: str, score: str, **options: int
+) -> DataFrame:
+    matrix = materialize(inputs.second_level_rows(spark, data_dir, models))
+    model = stacking.fit_learner(learner, matrix, predictions.feature_names(models), **options)
     category = said_class(model, score).alias("category")
     return model.score(matrix, score).select("review_id", "fold", "sentiment", score, category)
 
 
-def stack_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stack_logistic(spark: SparkSession, data_dir: str, models: Sequence[str] = NETWORKS) -> DataFrame:
     """Fit a logistic regression per fold, penalized by half its squared weights, and score the fold's own rows.
 
     Returns (review_id, fold, sentiment, probability); it is null if the fold's training rows lack a class.
     """
-    return _held_out_scores(spark, data_dir, "logistic", "probability").drop("category")
+    return _held_out_scores(spark, data_dir, models, "logistic", "probability").drop("category")
 
 
-def stack_gaussian_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stack_gaussian_bayes(spark: SparkSession, data_dir: str, models: Sequence[str] = NETWORKS) -> DataFrame:
     """Fit Gaussian naive Bayes per fold, and score the fold's own rows.
 
     Returns (review_id, fold, sentiment, log_odds, category). The log-odds are null, and the category 0, if
     the fold's training rows lack a class or do not vary.
     """
-    return _held_out_scores(spark, data_dir, "bayes", "log_odds")
+    return _held_out_scores(spark, data_dir, models, "bayes", "log_odds")
 
 
-def stack_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stack_random_forest(
+    spark: SparkSession, data_dir: str, models: Sequence[str] = NETWORKS, forest_parts: int = FOREST_PARTS
+) -> DataFrame:
     """Fit a seeded random forest of 10 trees of depth 3 per fold, and score the fold's own rows.
 
     Returns (review_id, fold, sentiment, probability, category).
     """
-    return _held_out_scores(spark, data_dir, "forest", "probability")
+    return _held_out_scores(spark, data_dir, models, "forest", "probability", forest_parts=forest_parts)
 
 
-def stack_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+def stack_kernel_svm(spark: SparkSession, data_dir: str, models: Sequence[str] = NETWORKS) -> DataFrame:
     """Fit a support vector classifier with an approximated radial kernel per fold, and score its own rows.
 
     Returns (review_id, fold, sentiment, margin, category).
     """
-    return _held_out_scores(spark, data_dir, "svm", "margin")
+    return _held_out_scores(spark, data_dir, models, "svm", "margin")
 
 
-def stack_cv_accuracy(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stack_cv_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    models: Sequence[str] = NETWORKS,
+    forest_parts: int = FOREST_PARTS,
+) -> DataFrame:
     """Cross-validate the learners 'logistic', 'forest', 'bayes' and 'svm', and their 'vote', which needs three.
 
     ``reports`` also gets the mean accuracies per fold, per learner and overall.
 
     Returns (fold, learner, n_train, n_val, train_accuracy, val_accuracy).
     """
-    matrix = materialize(inputs.second_level_rows(spark, data_dir))
-    return stacking.Stack.fit(matrix, FEATURES).report(matrix, Output.of_job(spark, out) / "reports")
-
-
-def stacked_submission(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    matrix = materialize(inputs.second_level_rows(spark, data_dir, models))
+    stack = stacking.Stack.fit(matrix, predictions.feature_names(models), forest_parts)
+    return stack.report(matrix, Output.of_job(spark, out))
+
+
+def stacked_submission(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    models: Sequence[str] = NETWORKS,
+    forest_parts: int = FOREST_PARTS,
+) -> DataFrame:
     """Train four learners per fold, let them and then the folds vote on the test set, and write a submission.
 
     The learners see each network's test probability averaged over its folds. A fold says 1 if three of its
@@ -86,22 +103,30 @@ def stacked_submission(spark: SparkSession, data_dir: str, out: str | None = Non
     output = Output.of_job(spark, out)
     folds, test = inputs.folds(spark, data_dir), inputs.unlabelled_ids(spark, data_dir)
     labels = folds.labelled.select("review_id", "fold", "sentiment")
-    current = materialize(inputs.newest_predictions(spark, data_dir).drop("written_at"))
-    out_of_fold = predictions.out_of_fold(current, labels)
-    reports = {
-        "faulty_files": predictions.coverage(current, folds, test).where("not complete"),
-        "model_metrics": metrics.model_metrics(out_of_fold),
-        "class_report": metrics.class_report(out_of_fold),
-    }
-
-    matrix = materialize(predictions.out_of_fold_features(current, labels).dropna())
-    stack = stacking.Stack.fit(matrix, FEATURES)
+    current = materialize(inputs.newest_predictions(spark, data_dir, models).drop("written_at"))
+
+    def report_first_level() -> None:
+        out_of_fold = predictions.out_of_fold(current, labels)
+        reports = {
+            "faulty_files": predictions.coverage(current, folds, test, models).where("not complete"),
+            "model_metrics": metrics.model_metrics(out_of_fold),
+            "class_report": metrics.class_report(out_of_fold),
+        }
+        write_reports(reports, output)
+
+    matrix = materialize(predictions.out_of_fold_features(current, labels, models).dropna())
+    stack, numbered, _ = in_parallel(
+        spark,
+        [
+            lambda: stacking.Stack.fit(matrix, predictions.feature_names(models), forest_parts),
+            lambda: number_rows(test, "review_id", "id"),
+            report_first_level,
+        ],
+    )
 
     def submit() -> DataFrame:
-        votes = stack.settle(predictions.fold_averaged_features(current, test).dropna())
-        verdicts = number_rows(test, "review_id", "id").join(votes, "review_id", "left")
+        votes = stack.settle(predictions.fold_averaged_features(current, test, models).dropna())
         columns = ["id", "review_id", "category is not null as complete", "positive_folds", "category"]
-        return write_submission(verdicts.selectExpr(*columns), output)
+        return write_submission(numbered.join(votes, "review_id", "left").selectExpr(*columns), output)
 
-    writes = [partial((output / "reports" / name).write, report) for name, report in reports.items()]
-    return in_parallel(spark, [submit, partial(stack.report, matrix, output / "reports"), *writes])[0]
+    return in_parallel(spark, [submit, lambda: stack.report(matrix, output)])[0]

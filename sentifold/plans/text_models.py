@@ -1,7 +1,8 @@
 """Jobs that train classifiers on the words of the reviews, one per fold.
 
 Everything that a fold's model learns, its vocabulary included, comes from that fold's training reviews. It
-then scores the reviews that it held out (``split`` 'val') and all test reviews ('test').
+then scores the reviews that it held out (``split`` 'val') and all test reviews ('test'). Each job writes into a
+folder of its own name in ``out``, so that all can share one ``out``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sentifold.models.epoch_training import EpochTraining
 from sentifold.models.learners.base import said_class
 from sentifold.models.learners.gaussian_bayes import GaussianBayes
-from sentifold.models.tfidf import TfidfLogistic, feature_count, term_counts
+from sentifold.models.tfidf import N_FEATURES, TfidfLogistic, term_counts
 from sentifold.models.word_models import NaiveBayes, WordLogOdds
 from sentifold.operators.folds import in_scoring_folds
 from sentifold.operators.profiles import STYLE_FEATURES, with_style_features
@@ -25,7 +26,8 @@ SCORE_FILE = ("fold", "split")
 
 def _fit_and_score(kind: type[NaiveBayes | WordLogOdds], data_dir: str, output: Output) -> DataFrame:
     reviews = stored_tokens(inputs.with_test_reviews(inputs.labelled_reviews(output.spark, data_dir), data_dir))
-    return (output / "scores").write(kind.fit(reviews, output / "models").score(reviews), SCORE_FILE)
+    own = output / kind.name
+    return (own / "scores").write(kind.fit(reviews, own / "models").score(reviews), SCORE_FILE)
 
 
 def text_multinomial_bayes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -66,18 +68,17 @@ def text_gaussian_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_tfidf_logistic(
-    spark: SparkSession, data_dir: str, out: str | None = None, n_features: int | None = None
+    spark: SparkSession, data_dir: str, out: str | None = None, n_features: int = N_FEATURES
 ) -> DataFrame:
     """Train a logistic regression per fold on TF-IDF weights of words that are hashed into ``n_features``.
 
-    By default the number of features grows with the number of reviews, up to about a million. ``models`` that
+    Raise ``n_features`` for a vocabulary of millions. The job fails if a fit does not converge. ``models`` that
     were saved for the same train reviews are used without training again. Replaces the ``classes`` and
     ``probabilities`` of each fold and split, where Id is the review's place in its set.
 
     Returns (fold, split, review_id, probability, category).
     """
-    output, folds = Output.of_job(spark, out), inputs.folds(spark, data_dir)
-    n_features = n_features or feature_count(folds.ranking.n_rows)
+    output, folds = Output.of_job(spark, out) / TfidfLogistic.name, inputs.folds(spark, data_dir)
     reviews = term_counts(tokenized(inputs.with_test_reviews(folds.labelled, data_dir)), n_features)
     saved, origin = output / "models", tables_fingerprint(spark, data_dir, "train_reviews")
     if saved.exists(origin=origin, n_features=n_features):
@@ -103,6 +104,6 @@ def train_with_checkpoints(
     Returns (fold, epoch, train_loss, val_loss, train_accuracy, val_accuracy, best_accuracy, best_loss).
     """
     origin = tables_fingerprint(spark, data_dir, "train_reviews")
-    training = EpochTraining(Output.of_job(spark, out), epochs, learning_rate, origin)
+    training = EpochTraining(Output.of_job(spark, out) / "train_with_checkpoints", epochs, learning_rate, origin)
     training.require_unfinished()
     return training.run(stored_tokens(inputs.labelled_reviews(spark, data_dir)))

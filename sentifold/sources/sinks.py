@@ -7,6 +7,7 @@ taken by name. Spark merges a small result into a single part.
 import json
 import time
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -64,6 +65,12 @@ def write_delivery(scores: DataFrame, output: Output) -> None:
     (output / "predictions").write(scores.selectExpr(*columns))
 
 
+def write_reports(reports: Mapping[str, DataFrame], output: Output) -> None:
+    """Write some small tables side by side, each under its name in ``reports``."""
+    writes = [partial((output / "reports" / name).write, report.hint("rebalance")) for name, report in reports.items()]
+    in_parallel(output.spark, writes)
+
+
 def write_log(records: DataFrame, order: Sequence[str], arguments: Mapping[str, Any], output: Output) -> str:
     """Write a JSON-lines log: the ``arguments`` first, then one timestamped record for each row."""
     now = time.time()

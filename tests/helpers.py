@@ -1,6 +1,5 @@
 """Writing small tables, and comparing results."""
 
-import contextlib
 import math
 from pathlib import Path
 
@@ -109,18 +108,6 @@ def within_five_sigma(count, chances):
     return abs(count - sum(chances)) <= 5 * math.sqrt(sum(p * (1 - p) for p in chances)) + 1e-9
 
 
-@contextlib.contextmanager
-def configured(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in reversed(before.items()):
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 # As on a cluster: many tasks, no automatic broadcast, and vocabularies that are too large to broadcast.
 CLUSTER_LIKE = {
     "spark.sql.shuffle.partitions": "5",

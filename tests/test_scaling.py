@@ -4,7 +4,9 @@ import contextlib
 import io
 import re
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -13,9 +15,10 @@ from sentifold.plans import blending, causal_inputs, corpora, masked_inputs, net
 from sentifold.plans.recurrent_inputs import build_recurrent_lm_blocks
 from sentifold.plans.text_models import train_with_checkpoints
 from sentifold.plans.training_runs import checkpoint_saves, running_train_metrics
+from sentifold.runtime import configured
 from sentifold.sources.outputs import Output
 from sentifold.streaming.training import drop_nearby_copies
-from tests.helpers import CLUSTER_LIKE, assert_rows, configured, rows_of
+from tests.helpers import CLUSTER_LIKE, assert_rows, rows_of
 
 
 @pytest.fixture
@@ -116,3 +119,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster)
+
+
+def test_a_staged_table_is_released_after_its_block(spark):
+    with runtime.staged(spark.range(3)) as table:
+        folder = Path(urlparse(table.inputFiles()[0]).path).parent
+        assert table.count() == 3 and folder.exists()
+    assert not folder.exists() and folder.parent.exists()

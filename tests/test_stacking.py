@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sentifold.models.learners import kernel_svm
 from sentifold.models.stacking import LEARNERS, Stack, said_class
 from sentifold.plans import blending, end_to_end, ingestion, stacking, validation_sql
+from sentifold.runtime import configured
 from sentifold.settings import FOLDS
 from sentifold.sources.outputs import Output
 from tests.helpers import assert_rows, csv_rows, rows_of, run_sql, table_rows, tuples, write_tables
@@ -153,6 +155,22 @@ def test_stacked_submission(spark, data, sample, tmp_path):
         assert sorted(rows_of(stacking.stacked_submission(spark, data))) == rows
 
 
+@pytest.mark.parametrize("job", [stacking.stack_random_forest, stacking.stack_kernel_svm, stacking.stacked_submission])
+def test_results_do_not_depend_on_the_shuffle_partitions(spark, sample, job):
+    results = []
+    for n_partitions in ("1", "4", "64"):
+        with configured(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+            results.append(sorted(rows_of(job(spark, sample))))
+    assert results[0] == results[1] == results[2]
+
+
+def test_svm_learns_from_all_rows_and_not_only_from_its_sample(spark, monkeypatch):
+    monkeypatch.setattr(kernel_svm, "SAMPLE_ROWS", 60)
+    points = np.random.default_rng(3).random((3000, 3))
+    labels = np.linalg.norm(points - 0.5, axis=1) < 0.49
+    assert np.mean([said for _, said in held_out("svm", as_matrix(spark, points, labels))] == labels) > 0.97
+
+
 def test_files_to_submission_resumes_after_a_stop(spark, sample, tmp_path, monkeypatch):
     unbroken = sorted(rows_of(end_to_end.files_to_submission(spark, sample)))
     ingested = sorted(rows_of(ingestion.ingest_review_tree(spark, sample)))

@@ -8,12 +8,14 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from sentifold.models import tfidf
 from sentifold.models.epoch_training import GradientSteps
 from sentifold.plans import streams, text_models
+from sentifold.runtime import configured
 from sentifold.settings import FOLDS
 from sentifold.sources.outputs import Output
 from tests import plain
-from tests.helpers import CLUSTER_LIKE, assert_rows, configured, csv_rows, rows_of, table_rows, write_tables
+from tests.helpers import CLUSTER_LIKE, assert_rows, csv_rows, rows_of, table_rows, write_tables
 
 BOTH_JOINS = pytest.mark.parametrize("settings", [{}, CLUSTER_LIKE], ids=["broadcast", "shuffled"])
 
@@ -56,12 +58,11 @@ def test_streamed_scores_are_the_mean_of_the_saved_models(spark, data, tmp_path)
         if split == "test":
             means[review_id] += 1 + math.tanh(z / 2)
     text_models.text_multinomial_bayes(spark, data, str(tmp_path))
-    streamed = streams.stream_score_reviews(spark, data, models=f"{tmp_path}/models")
+    streamed = streams.stream_score_reviews(spark, data, models=f"{tmp_path}/text_multinomial_bayes/models")
     assert_rows(streamed, [(review_id, total / 10, int(total > 5)) for review_id, total in means.items()])
 
 
-@BOTH_JOINS
-def test_word_log_odds(spark, data, settings):
+def log_odds_rows(data):
     expected = []
     for fold in FOLDS:
         classes = by_class(data, fold)
@@ -74,8 +75,13 @@ def test_word_log_odds(spark, data, settings):
             weights = [shares[1][word] - shares[0][word] for word in set(r.tokens) if word in shares[0]]
             score = sum(weights) / len(weights) if weights else 0.0
             expected.append((fold, split, r.review_id, len(weights), score, int(score > 0)))
+    return expected
+
+
+@BOTH_JOINS
+def test_word_log_odds(spark, data, settings):
     with configured(spark, settings):
-        assert_rows(text_models.text_word_log_odds(spark, data), expected)
+        assert_rows(text_models.text_word_log_odds(spark, data), log_odds_rows(data))
 
 
 def style(review):
@@ -100,8 +106,8 @@ def test_gaussian_bayes_on_style(spark, data):
 
 
 def test_tfidf_scores_and_files(spark, data, sample, tmp_path):
-    output = Output(spark, str(tmp_path))
-    rows = rows_of(text_models.text_tfidf_logistic(spark, data, output.folder))
+    output = Output(spark, f"{tmp_path}/text_tfidf_logistic")
+    rows = rows_of(text_models.text_tfidf_logistic(spark, data, str(tmp_path)))
     scores, by_text = {row[:3]: row[3:] for row in rows}, {}
     assert len(rows) == len(scores) == len(bayes_rows(data))
     for fold in FOLDS:
@@ -114,7 +120,7 @@ def test_tfidf_scores_and_files(spark, data, sample, tmp_path):
         assert csv_rows(f"{(output / 'classes').latest()}/fold=1/split={split}") == list(enumerate(expected))
     if data == sample:
         assert val_accuracy(data, rows) >= val_accuracy(data, bayes_rows(data)) - 0.03
-        assert_rows(text_models.text_tfidf_logistic(spark, data, output.folder), rows)
+        assert_rows(text_models.text_tfidf_logistic(spark, data, str(tmp_path)), rows)
         assert len((output / "models").versions()) == 1
 
 
@@ -134,6 +140,23 @@ def test_tfidf_learns_nothing_from_held_out_reviews(spark, odd, tmp_path):
     assert_rows(first.where("fold = 0 and split = 'test'"), rows_of(second.where("fold = 0 and split = 'test'")))
 
 
+def test_tfidf_refuses_a_fit_that_has_not_converged(spark, sample, monkeypatch):
+    monkeypatch.setattr(tfidf, "MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        text_models.text_tfidf_logistic(spark, sample, n_features=512)
+
+
+def test_all_models_share_one_folder(spark, odd, tmp_path):
+    out = str(tmp_path)
+    text_models.text_word_log_odds(spark, odd, out)
+    text_models.text_tfidf_logistic(spark, odd, out, n_features=512)
+    assert streams.stream_score_reviews(spark, odd, out).count() == len(table_rows(odd, "test_reviews"))
+    assert text_models.train_with_checkpoints(spark, odd, out, epochs=1).count() == len(FOLDS)
+    assert_rows(text_models.text_multinomial_bayes(spark, odd, out), bayes_rows(odd))
+    with pytest.raises(ValueError, match="holds no models of the kind text_multinomial_bayes"):
+        streams.stream_score_reviews(spark, odd, models=f"{out}/text_word_log_odds/models")
+
+
 def descend(folder, fold, epochs):
     """Each epoch's weights by word, and its train and val loss and accuracy."""
     words, sets = list(plain.vocabulary(folder, fold)), []
@@ -168,7 +191,7 @@ def test_epoch_training(spark, data, sample, tmp_path):
     epochs = 12 if data == sample else 2
     rows, models = expected_training(data, epochs)
     assert_rows(text_models.train_with_checkpoints(spark, data, str(tmp_path), epochs), rows)
-    assert_rows(Output(spark, f"{tmp_path}/models").read(), models)
+    assert_rows(Output(spark, f"{tmp_path}/train_with_checkpoints/models").read(), models)
     with pytest.raises(FileExistsError):
         text_models.train_with_checkpoints(spark, data, str(tmp_path), epochs)
 
@@ -190,7 +213,7 @@ def test_stopped_training_resumes_at_its_last_epoch(spark, odd, tmp_path, monkey
     assert_rows(resumed, expected_training(odd, 4)[0])
     assert len(calls) == 5
 
-    log = Path(Output(spark, f"{tmp_path}/logs").latest(), "fold_3.jsonl")
+    log = Path(Output(spark, f"{tmp_path}/train_with_checkpoints/logs").latest(), "fold_3.jsonl")
     header, *records = map(json.loads, log.read_text().splitlines())
     assert (header["fold"], header["learning_rate"]) == (3, 20)
     assert [record["epoch"] for record in records] == [1, 2, 3, 4]
