@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sentifold import plans
+from sentifold.sources.outputs import Output
 
 SHOWN_ROWS = 30
 LOCAL_SETTINGS = {
@@ -81,7 +82,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and save or show its rows."""
     options = vars(build_parser().parse_args(argv))
     job, save = options.pop("job"), options.pop("save")
-    result = job(_session(job.__name__), **options)
+    spark = _session(job.__name__)
+    if "out" in options:
+        options["out"] = Output.of_job(spark, options["out"]).folder
+        print(f"Results go to {options['out']}")
+    result = job(spark, **options)
     if save:
         result.write.parquet(save)
     else:

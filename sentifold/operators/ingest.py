@@ -56,19 +56,21 @@ def rejected(judged: DataFrame) -> DataFrame:
 
 
 def contested_ids(judged: DataFrame) -> DataFrame:
-    """The ids that several files claim, with those files and the kind of clash."""
-    claims = accepted(judged).groupBy("split", "review_id")
-    tallied = claims.agg(
+    """The ids that several files claim, with those files and the kind of clash.
+
+    Claims are counted first, so paths are gathered only for the ids that clash.
+    """
+    claims, review = accepted(judged), ["split", "review_id"]
+    n_positive = F.count_if(F.col("sentiment") == 1)
+    n_other = F.count("*") - n_positive
+    tallies = claims.groupBy(review).agg(
         F.count("*").alias("n_files"),
-        F.sort_array(F.collect_list("file_path")).alias("file_paths"),
-        F.count_if(F.col("sentiment") == 1).alias("n_positive"),
+        (F.greatest(n_positive, n_other) > 1).alias("same_folder"),
+        (F.least(n_positive, n_other) > 0).alias("across_classes"),
     )
-    n_positive, n_other = F.col("n_positive"), F.col("n_files") - F.col("n_positive")
-    clash = {
-        "same_folder": F.greatest(n_positive, n_other) > 1,
-        "across_classes": F.least(n_positive, n_other) > 0,
-    }
-    return tallied.where("n_files > 1").withColumns(clash).drop("n_positive")
+    clashing = claims.join(tallies.where("n_files > 1"), review).groupBy(tallies.columns)
+    gathered = clashing.agg(F.sort_array(F.collect_list("file_path")).alias("file_paths"))
+    return gathered.select(*review, "n_files", "file_paths", "same_folder", "across_classes")
 
 
 def settle_claims(judged: DataFrame) -> DataFrame:

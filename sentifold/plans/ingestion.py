@@ -17,8 +17,8 @@ from sentifold.operators.reviews import ExampleSource, both_splits
 from sentifold.runtime import in_parallel, materialize, stage
 from sentifold.settings import SHUFFLE_SEED
 from sentifold.sources.outputs import Output
-from sentifold.sources.raw_files import read_review_tree
 from sentifold.sources.tables import read_table
+from sentifold.sources.trees import read_tree
 
 RATING_CLASSES = 6
 
@@ -33,7 +33,7 @@ def scan_review_files(spark: SparkSession, data_dir: str, tree: str | None = Non
     Returns (file_path, status, split, review_id, sentiment, score, text).
     """
     # Opening millions of small files is slow, so a real tree is read only once.
-    files = stage(read_review_tree(spark, tree)) if tree else read_table(spark, data_dir, "review_files")
+    files = stage(read_tree(spark, tree, ".txt")) if tree else read_table(spark, data_dir, "review_files")
     return ingest.judge_files(files)
 
 

@@ -29,10 +29,16 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """``path`` from the root of its file system, without scheme and host."""
+def locate(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The URI of the file system that holds ``path``, and the path from that system's root."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).toUri().getPath()
+    return system.getUri().toString(), system.makeQualified(location).toUri().getPath()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:

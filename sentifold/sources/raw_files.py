@@ -1,56 +1,46 @@
 """Real files in the shape of the input tables, so that every job takes either."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentifold.guards import DataError
 from sentifold.operators.ordering import SLICE, number_within
 from sentifold.settings import FILE
 from sentifold.sources import filesystem
 from sentifold.sources.outputs import Output
 
+MAX_WHOLE_FILE_BYTES = 64 * 2**20
+
+_WRITTEN_PART = r"/part-([0-9]{5,9})-[-0-9a-f]{36}[^/]*\z"
+
 
 def _relative_path(spark: SparkSession, root: str, uri: Column) -> Column:
     """The path of a file below ``root``, or just its name where ``root`` is that file."""
-    folder = filesystem.absolute_path(spark, root)
-    if filesystem.is_file(spark, root):
-        folder = folder.rpartition("/")[0]
+    _, folder = filesystem.locate(spark, root)
     path = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(folder.rstrip("/")) + 2))
-
-
-def read_review_tree(spark: SparkSession, root: str) -> DataFrame:
-    """(file_path, body) for each file below ``root``; the body is null unless it is valid UTF-8.
-
-    Spark does not list names that start with a dot or an underscore; no review has such a name.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(filesystem.literal_path(root))
-    filled = files.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-    )
-    # Spark does not scan empty files, but an empty review is still a review. Their names are in the listing
-    # that Spark keeps for any file source, so a tree must fit that listing; larger deliveries come as a table.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    file_path = _relative_path(spark, root, F.col("uri")).alias("file_path")
-    empty = listed.select(file_path).join(filled.select(file_path), "file_path", "left_anti")
-    return filled.select(file_path, "body").unionByName(empty.withColumn("body", F.lit("")))
+    below = F.substr(decoded, F.lit(len(folder.rstrip("/")) + 2))
+    return F.ifnull(F.nullif(below, F.lit("")), F.lit(folder.rpartition("/")[2]))
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """(file_name, line_no, line) for a UTF-8 file, or for all below a folder, with lines numbered from 0.
 
-    A large file is read in blocks by many tasks; each block is numbered by itself and then shifted.
+    The part files that Spark wrote into a folder are one file, which is named like that folder. Of a published
+    result, only the newest version is read. A large file is read in blocks by many tasks; each block is numbered
+    by itself and then shifted.
     """
+    root = (Output(spark, root).versions() or [root])[-1]
+    path = F.col("_metadata.file_path")
+    part_no = F.zeroifnull(F.regexp_extract(path, _WRITTEN_PART, 1).try_cast("int"))
     lines = spark.read.text(filesystem.literal_path(root), lineSep="\n", recursiveFileLookup=True).select(
-        _relative_path(spark, root, F.col("_metadata.file_path")).alias("file_name"),
-        F.col("_metadata.file_block_start").alias(SLICE),
+        F.regexp_replace(path, _WRITTEN_PART, "").alias("uri"),
+        F.struct(part_no, "_metadata.file_name", "_metadata.file_block_start").alias(SLICE),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line"),
     )
-    return number_within(lines, ["file_name"], ["read_order"], "line_no").select("file_name", "line_no", "line")
+    numbered = number_within(lines, ["uri"], ["read_order"], "line_no")
+    return numbered.select(_relative_path(spark, root, F.col("uri")).alias("file_name"), "line_no", "line")
 
 
 def read_log_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -79,9 +69,16 @@ def read_probability_files(spark: SparkSession, root: str) -> DataFrame:
     return rows.selectExpr(*FILE, "Id as id", "Probability as probability")
 
 
+def _read_whole(spark: SparkSession, path: str) -> DataFrame:
+    """A tokenizer's file as one row. It does not grow with the reviews, and one too large for a task is refused."""
+    if filesystem.total_bytes(spark, path) > MAX_WHOLE_FILE_BYTES:
+        raise DataError(f"{path} has more than {MAX_WHOLE_FILE_BYTES} bytes")
+    return spark.read.text(filesystem.literal_path(path), wholetext=True)
+
+
 def read_small_file(spark: SparkSession, path: str) -> DataFrame:
     """(line_no, line) of a tokenizer's file, read whole; what follows the last line feed is its last line."""
-    content = spark.read.text(filesystem.literal_path(path), wholetext=True)
+    content = _read_whole(spark, path)
     lines = content.select(F.posexplode(F.split("value", "\n")).alias("line_no", "line"))
     return lines.withColumn("line_no", F.col("line_no").cast("bigint"))
 
@@ -94,6 +91,6 @@ def read_piece_file(spark: SparkSession, path: str) -> DataFrame:
 
 def read_json_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     """(symbol, code) of a file that holds one JSON object from symbol to code."""
-    content = spark.read.text(filesystem.literal_path(path), wholetext=True)
+    content = _read_whole(spark, path)
     entries = F.from_json("value", "map<string, bigint>", {"mode": "FAILFAST"})
     return content.select(F.explode(entries).alias("symbol", "code"))

@@ -7,8 +7,6 @@ A table is the first of these that exists:
 3. the Parquet file or folder ``<name>.parquet``.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +34,7 @@ SCHEMAS = {
         "run_id bigint, step bigint, slot int, sentiment int, class_logits array<float>, "
         "token_losses array<float>, token_mask array<float>"
     ),
+    "review_pairs": "pair_id bigint, split string, text_a string, text_b string, label int",
     "documents": "doc_id bigint, text string",
     "labels": "doc_id bigint, quality int",
 }
@@ -81,16 +80,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(path)
 
 
-def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """A value that changes with the name, size or time of any file under ``paths``; reads no content."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load([filesystem.literal_path(path) for path in paths])
-    n_files, digest = files.agg(
-        F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    ).first()
+def fingerprint(files: DataFrame) -> str:
+    """A value that changes with any row of a listing of files, such as their names, sizes and times."""
+    n_files, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
     return f"{n_files}:{digest}"
 
 
 def tables_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """The :func:`fingerprint` of some tables, by which a stored result is matched to its input."""
-    return fingerprint(spark, [table_path(spark, data_dir, name) for name in names])
+    """The :func:`fingerprint` of some tables, by which a stored result is matched to its input; reads no content."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([filesystem.literal_path(table_path(spark, data_dir, name)) for name in names])
+    return fingerprint(files.select("path", "length", "modificationTime"))

@@ -6,10 +6,11 @@ import pytest
 from sentifold.guards import DataError
 from sentifold.operators.reviews import ExampleSource
 from sentifold.plans import ingestion, ingestion_sql
+from sentifold.runtime import configured
 from sentifold.sources.outputs import Output
 from sentifold.sources.tables import read_table
 from tests import plain
-from tests.helpers import CLUSTER_LIKE, assert_rows, configured, rows_of, run_sql, table_rows, tuples, write_tables
+from tests.helpers import CLUSTER_LIKE, assert_rows, rows_of, run_sql, table_rows, tuples, write_tables
 
 
 def winners(folder):
@@ -35,7 +36,8 @@ def test_ingested_reviews_and_their_order(spark, data):
     assert not train or abs(np.corrcoef(train, range(len(train)))[0, 1]) < 5 / len(train) ** 0.5
 
 
-def test_a_real_tree_reads_like_the_table(spark, odd, tree):
+def test_a_real_tree_reads_like_the_table(spark, odd, tree, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", None)
     assert_rows(ingestion.scan_review_files(spark, "unused", tree), rows_of(ingestion.scan_review_files(spark, odd)))
     with configured(spark, CLUSTER_LIKE):
         from_tree = ingestion.ingest_review_tree(spark, "unused", tree=tree)
