@@ -17,7 +17,7 @@ from sentifold.settings import FOLDS
 
 TRUE_NEXT_SHARE = 0.5
 DRAWS_PER_COPY = 1000
-LINES_PER_PART = 10_000
+FILE_BUCKETS = 8
 
 _CELL = ["file_name", SLICE]
 
@@ -179,37 +179,57 @@ def next_sentence_pairs(located: DataFrame, seed: int, epoch: int) -> DataFrame:
     """
     sentences = materialize(located.where(~F.col("blank")))
     totals = ["file_documents", "file_lines"]
-    pairs = consecutive_pairs(sentences, *totals)
+    pairs = consecutive_pairs(sentences, "sentence_no", *totals)
     pairs = pairs.withColumn("draw", random_bits(seed, epoch, "file_name", "line_no"))
     keeps_next = (F.col("file_documents") == 1) | (random_unit("draw", F.lit("keep")) < TRUE_NEXT_SHARE)
 
     n_others = F.greatest(F.col("file_documents") - 1, F.lit(1))
     other = random_below(n_others, "draw", F.lit("document"))
     draws = pairs.where(~keeps_next).drop("second_line_no", "sentence_b")
-    draws = draws.withColumn("drawn_doc", other + (other >= F.col("doc_no")).cast("int"))
+    draws = draws.withColumn("second_doc_no", other + (other >= F.col("doc_no")).cast("int"))
 
-    candidates = sentences.where("file_documents > 1").withColumnRenamed("doc_no", "drawn_doc")
+    candidates = sentences.where("file_documents > 1").withColumnsRenamed(
+        {"doc_no": "second_doc_no", "sentence_no": "second_sentence_no"}
+    )
     lengths = candidates.where(F.col("second_line_no").isNull()).select(
-        "file_name", "drawn_doc", (F.col("sentence_no") + 1).alias("drawn_length"), *totals
+        "file_name", "second_doc_no", (F.col("second_sentence_no") + 1).alias("drawn_length"), *totals
     )
     per_document = F.col("file_lines") / n_others
-    draws = _fetch_drawn(draws, lengths, ["file_name", "drawn_doc"], per_document)
-    draws = draws.withColumn("sentence_no", random_below(F.col("drawn_length"), "draw", F.lit("sentence")))
+    draws = _fetch_drawn(draws, lengths, ["file_name", "second_doc_no"], per_document)
+    draws = draws.withColumn("second_sentence_no", random_below(F.col("drawn_length"), "draw", F.lit("sentence")))
 
     # Sentence k lies in a document of more than k sentences, which bounds its share of that document's draws.
-    key = ["file_name", "drawn_doc", "sentence_no"]
+    key = ["file_name", "second_doc_no", "second_sentence_no"]
     seconds = candidates.select(
         *key, F.col("line_no").alias("second_line_no"), F.col("sentence").alias("sentence_b"), *totals
     )
-    strangers = _fetch_drawn(draws, seconds, key, per_document / (F.col("sentence_no") + 1))
+    strangers = _fetch_drawn(draws, seconds, key, per_document / (F.col("second_sentence_no") + 1))
+
+    successors = pairs.where(keeps_next).withColumns(
+        {"second_doc_no": F.col("doc_no"), "second_sentence_no": F.col("sentence_no") + 1}
+    )
+    first = ["file_name", "line_no", "doc_no", "sentence_no", "sentence_a"]
+    columns = [*first, "second_line_no", "second_doc_no", "second_sentence_no", "sentence_b"]
+    return successors.selectExpr(*columns, "0 as is_next").union(strangers.selectExpr(*columns, "1"))
+
+
+def file_bucket(file_name: Column) -> Column:
+    """One of a fixed number of partitions for the samples of a corpus file, however many files there are."""
+    return random_below(FILE_BUCKETS, file_name).cast("int")
+
+
+def samples_of_file(samples: DataFrame, file_name: str) -> DataFrame:
+    """One corpus file's rows of the stored samples. Only its bucket is read, which is sorted by file."""
+    return samples.where((F.col("bucket") == file_bucket(F.lit(file_name))) & (F.col("file_name") == file_name))
+
 
-    columns = ["file_name", "line_no", "doc_no", "sentence_a", "second_line_no", "sentence_b", "file_lines"]
-    successors = pairs.where(keeps_next).select(*columns, F.lit(0).alias("is_next"))
-    return successors.unionByName(strangers.select(*columns, F.lit(1).alias("is_next")))
+def fold_of_corpus() -> Column:
+    """The fold whose written corpus a row's ``file_name`` stands for."""
+    return F.substring_index("file_name", "=", -1).cast("int")
 
 
-def gathered_by_file(pairs: DataFrame) -> DataFrame:
-    """Lay :func:`next_sentence_pairs` out for writing: a small file's rows together, a large one's in parts."""
-    part = random_below(F.ceil(F.col("file_lines") / LINES_PER_PART), "line_no")
-    parts = pairs.withColumn("part", part).hint("rebalance", "file_name", "part")
-    return parts.drop("part").sortWithinPartitions("file_name")
+def with_reviews(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add the ``fold`` and both sides' reviews to pairs from the folds' corpora of some :func:`review_documents`."""
+    reviews = training_documents(documents.withColumn("document", F.lit(""))).select("fold", "doc_no", "review_id")
+    firsts = pairs.withColumn("fold", fold_of_corpus()).join(reviews, ["fold", "doc_no"])
+    return firsts.join(reviews.toDF("fold", "second_doc_no", "second_review_id"), ["fold", "second_doc_no"])

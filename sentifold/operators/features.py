@@ -10,6 +10,7 @@ from sentifold.operators.tokenizers import WordPieces
 from sentifold.settings import NO_LABEL
 
 MASKED_ARRAYS = ("input_ids", "input_mask", "segment_ids")
+SAMPLE_ARRAYS = (*MASKED_ARRAYS, "lm_label_ids")
 PAIR_MARKS = 3
 
 
@@ -52,11 +53,15 @@ def shifted_targets(inputs: DataFrame) -> DataFrame:
 
 
 def shorten_pairs(pairs: DataFrame, length: int) -> DataFrame:
-    """Cut the ids in ``sentence_a`` and ``sentence_b`` to fit; adds n_first, n_second and n_dropped."""
+    """Cut the ids in ``sentence_a`` and ``sentence_b`` to fit; adds n_first, n_second and n_dropped.
+
+    A null ``sentence_b`` needs no closing mark, which leaves one more position for ``sentence_a``.
+    """
     if length < PAIR_MARKS:
         raise ValueError(f"a sentence pair needs {PAIR_MARKS} positions for its marks")
-    first, second = F.size("sentence_a"), F.size("sentence_b")
-    n_first, n_second = sequences.pair_lengths(first, second, length - PAIR_MARKS)
+    first, second = F.size("sentence_a"), F.zeroifnull(F.array_size("sentence_b"))
+    n_paired, n_second = sequences.pair_lengths(first, second, length - PAIR_MARKS)
+    n_first = F.nvl2("sentence_b", n_paired, F.least(first, F.lit(length - PAIR_MARKS + 1)))
     return pairs.withColumns({"n_first": n_first, "n_second": n_second}).withColumns(
         {
             "n_dropped": first + second - F.col("n_first") - F.col("n_second"),
@@ -66,18 +71,38 @@ def shorten_pairs(pairs: DataFrame, length: int) -> DataFrame:
     )
 
 
-def frame_pairs(shortened: DataFrame, pieces: WordPieces, length: int) -> DataFrame:
-    """Add the three padded arrays of ``[CLS] a [SEP] b [SEP]`` to :func:`shorten_pairs`."""
+def frame_pairs(shortened: DataFrame, pieces: WordPieces, length: Column | int) -> DataFrame:
+    """Add the three arrays of ``[CLS] a [SEP] b [SEP]`` to :func:`shorten_pairs`, padded to ``length``.
+
+    A null ``sentence_b`` gives the frame of a single text, ``[CLS] a [SEP]``.
+    """
     opening, separator = pieces.id_of("[CLS]"), pieces.id_of("[SEP]")
-    framed = sequences.chain(opening, F.col("sentence_a"), separator, F.col("sentence_b"), separator)
+    second = F.ifnull(sequences.chain(F.col("sentence_b"), separator), F.array())
     arrays = {
         "input_ids": sequences.pad(F.col("framed"), length),
         "input_mask": sequences.ones_between(F.lit(0), F.size("framed"), length),
         "segment_ids": sequences.ones_between(F.col("n_first") + 2, F.size("framed"), length),
     }
+    framed = sequences.chain(opening, F.col("sentence_a"), separator, second)
     return shortened.withColumn("framed", framed).withColumns(arrays).drop("framed")
 
 
+def encode_pairs(examples: DataFrame, pieces: WordPieces) -> DataFrame:
+    """Replace ``text_a`` and ``text_b`` by their ids ``sentence_a`` and ``sentence_b``; null for an empty second."""
+    second = F.when(F.col("text_b") != "", pieces.encode(F.col("text_b")))
+    ids = {"sentence_a": pieces.encode(F.col("text_a")), "sentence_b": second}
+    return examples.withColumns(ids).drop("text_a", "text_b")
+
+
+def pair_classifier_features(encoded: DataFrame, pieces: WordPieces, length: int) -> DataFrame:
+    """Shorten, frame and pad the examples of :func:`encode_pairs`."""
+    shortened = shorten_pairs(encoded, length).withColumn("sentence_b", F.expr("if(n_second > 0, sentence_b, null)"))
+    framed = frame_pairs(shortened, pieces, length).selectExpr(
+        "guid as pair_id", "split", "n_first", "n_second", "n_dropped", *MASKED_ARRAYS, "float(label) as label_id"
+    )
+    return require_length(framed, MASKED_ARRAYS, length)
+
+
 def mask_column(rows: DataFrame, ids: str, labels: str, key: Column, pieces: WordPieces) -> DataFrame:
     """Hide tokens in the column ``ids``, by each row's random ``key``, and add their ``labels``."""
     row_key = F.col("mask_key")
@@ -86,22 +111,21 @@ def mask_column(rows: DataFrame, ids: str, labels: str, key: Column, pieces: Wor
     return chosen.withColumn(ids, shown).drop("mask_key")
 
 
-def masked_samples(pairs: DataFrame, pieces: WordPieces, length: int, seed: int, epoch: int) -> DataFrame:
-    """Shorten, mask, frame and pad pairs of token ids; ``lm_label_ids`` holds what was at chosen places.
-
-    Null ids stand for a blank line, which must not be part of a pair.
-    """
+def mask_pairs(pairs: DataFrame, pieces: WordPieces, length: int, seed: int, epoch: int) -> DataFrame:
+    """Shorten and mask pairs of token ids. Null ids stand for a blank line, which must not be part of a pair."""
     samples = shorten_pairs(require_values(pairs, ["sentence_a", "sentence_b"], F.isnotnull, "is empty"), length)
     for side in ("a", "b"):
         key = random_bits(seed, epoch, "file_name", "line_no", F.lit(side))
         samples = mask_column(samples, f"sentence_{side}", f"labels_{side}", key, pieces)
+    return samples
+
+
+def frame_samples(masked: DataFrame, pieces: WordPieces, length: int | None) -> DataFrame:
+    """Add the :data:`SAMPLE_ARRAYS` to :func:`mask_pairs`, padded if a ``length`` is given.
+
+    ``lm_label_ids`` holds what was at the chosen places.
+    """
+    width = length or F.col("n_first") + F.col("n_second") + PAIR_MARKS
     labels = sequences.chain(NO_LABEL, F.col("labels_a"), NO_LABEL, F.col("labels_b"))
-    samples = frame_pairs(samples, pieces, length).select(
-        "file_name",
-        "line_no",
-        "second_line_no",
-        "is_next",
-        *MASKED_ARRAYS,
-        sequences.pad(labels, length, NO_LABEL).alias("lm_label_ids"),
-    )
-    return require_length(samples, [*MASKED_ARRAYS, "lm_label_ids"], length)
+    samples = frame_pairs(masked, pieces, width).withColumn("lm_label_ids", sequences.pad(labels, width, NO_LABEL))
+    return require_length(samples, SAMPLE_ARRAYS, length) if length else samples

@@ -1,5 +1,6 @@
 """Train and test reviews as one table, and the text stages that every model starts from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -30,10 +31,10 @@ def scoring_order(folds: Folds, test: DataFrame) -> DataFrame:
     return held_out.union(tested)
 
 
-def cleaned(reviews: DataFrame) -> DataFrame:
-    """Clear the ``text`` of a scan of reviews of markup, entities, escapes and repeated spaces."""
-    replaced = spread(reviews, "review_id").withColumn("text", text.replace_markup(F.col("text")))
-    return replaced.withColumn("text", text.collapse_spaces(text.decode_entities(F.col("text"))))
+def cleaned(reviews: DataFrame, columns: Sequence[str] = ("text",)) -> DataFrame:
+    """Clear the text ``columns`` of a scan of reviews of markup, entities, escapes and repeated spaces."""
+    replaced = spread(reviews, "review_id").withColumns({name: text.replace_markup(F.col(name)) for name in columns})
+    return replaced.withColumns({name: text.collapse_spaces(text.decode_entities(F.col(name))) for name in columns})
 
 
 def tokenized(reviews: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def stored_tokens(reviews: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ExampleSource:
-    """Any labelled data set as cleaned examples (guid, split, text_a, label).
+    """Any labelled data set as cleaned examples (guid, split, text_a, label), with ``text_b`` if it has pairs.
 
     ``reviews`` has the columns of :func:`both_splits`, so it can also be handed to every operator that
     works on reviews.
@@ -84,18 +85,26 @@ class ExampleSource:
         split = F.when(F.isnull("sentiment"), "test").otherwise("train")
         return cls(texts.join(classes, "review_id", "left").withColumn("split", split))
 
+    @classmethod
+    def of_pairs(cls, pairs: DataFrame) -> "ExampleSource":
+        """(pair_id, split, text_a, text_b, label). They keep their own split, whichever fold is held out."""
+        sentiment = f"if(split != 'test', nullif(label, {NO_LABEL}), null) as sentiment"
+        return cls(pairs.selectExpr("pair_id as review_id", "split", "int(null) as fold", sentiment, "text_a as text", "text_b"))
+
     def labels(self) -> DataFrame:
         """The classes that occur."""
         return self.reviews.select(F.col("sentiment").alias("label")).dropna().distinct()
 
-    def examples(self, held_out: int) -> DataFrame:
+    def examples(self, held_out: int = 0) -> DataFrame:
         """All examples: 'val' in the fold ``held_out``, 'train' in the others, 'test' without a label."""
         if held_out not in FOLDS:
             raise ValueError(f"the held-out fold must be one of {FOLDS}")
-        return cleaned(self.reviews).select(
+        second = {"text_b"} & set(self.reviews.columns)
+        return cleaned(self.reviews, ["text", *second]).select(
             F.col("review_id").alias("guid"),
             F.when(F.col("fold") == held_out, "val").otherwise(F.col("split")).alias("split"),
             F.col("text").alias("text_a"),
+            *second,
             F.coalesce("sentiment", F.lit(NO_LABEL)).alias("label"),
         )
 
@@ -109,4 +118,4 @@ class ExampleSource:
 
     def test(self) -> DataFrame:
         """The examples without a label."""
-        return self.examples(FOLDS[0]).where(F.col("split") == "test")
+        return self.examples().where(F.col("split") == "test")

@@ -4,31 +4,37 @@ A stream is never put together. Each review learns where it starts in every stre
 stretches of a few hundred blocks that it overlaps, and each stretch is cut into blocks by itself.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentifold.functions.literals import pick
 from sentifold.operators.folds import fold_sets
-from sentifold.operators.ordering import Earlier, slice_by_value, with_earlier
+from sentifold.operators.ordering import Earlier, Slices, with_earlier
 from sentifold.runtime import stage
 from sentifold.settings import FOLDS
 
 BLOCKS_PER_STRETCH = 256
 
 
-def _place_in_streams(reviews: DataFrame) -> DataFrame:
-    """(fold, split, ids, start, stream_length) for each review with tokens, in every fold."""
+def place_in_streams(reviews: DataFrame, slices: Slices, with_ids: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(fold, split, ids, start, stream_length) for each stored review with tokens, in every fold.
+
+    ``slices`` cut the order by ``row_no``. A review learns its place before ``with_ids`` gives it ``ids_by_fold``,
+    so one copy of its tokens crosses that join rather than five.
+    """
     sizes = reviews.where("n_tokens > 0").select("review_id", "row_no", "fold", "n_tokens")
     totals = dict(sizes.groupBy("fold").sum("n_tokens").collect())
     held_out = [totals.get(fold, 0) for fold in FOLDS]
 
-    in_fold = with_earlier(slice_by_value(sizes, "row_no"), ["fold"], ["row_no"], pos=Earlier.sum(F.col("n_tokens")))
+    in_fold = with_earlier(slices.assign(sizes), ["fold"], ["row_no"], pos=Earlier.sum(F.col("n_tokens")))
     fold_start = pick([sum(held_out[:fold]) for fold in FOLDS], "fold", "bigint")
     starts = in_fold.select("review_id", (F.col("pos") + fold_start).alias("pos"))
 
     val_length = pick(held_out, "fold", "bigint")
     stream_length = F.when(F.col("split") == "val", val_length).otherwise(sum(held_out) - val_length)
-    return fold_sets(reviews.join(stage(starts), "review_id"), held_out).select(
+    return fold_sets(with_ids(reviews.join(stage(starts), "review_id")), held_out).select(
         "fold",
         "split",
         F.get("ids_by_fold", "fold").alias("ids"),
@@ -56,14 +62,14 @@ def _stretches(placed: DataFrame, length: int) -> DataFrame:
     )
 
 
-def stream_blocks(reviews: DataFrame, block_length: int, n_lanes: int) -> DataFrame:
-    """Blocks of every fold's train and val stream, from (review_id, row_no, fold, n_tokens, ids_by_fold).
+def stream_blocks(placed: DataFrame, block_length: int, n_lanes: int) -> DataFrame:
+    """Blocks of every fold's train and val stream, from :func:`place_in_streams`.
 
     Consecutive blocks are dealt into lanes, so that a lane continues in the next batch where it stopped.
     """
     if min(block_length, n_lanes) < 1:
         raise ValueError("the block length and the number of lanes must be positive")
-    stretches = _stretches(_place_in_streams(reviews), block_length * BLOCKS_PER_STRETCH)
+    stretches = _stretches(placed, block_length * BLOCKS_PER_STRETCH)
     offsets = F.expr(f"if(size(ids) < 2, array(), sequence(0, size(ids) - 2, {block_length:d}))")
     blocks = stretches.withColumn("offset", F.explode(offsets)).selectExpr(
         "*",

@@ -109,10 +109,11 @@ class BytePairs:
 
     @classmethod
     def load(cls, vocabulary: DataFrame, merge_lines: DataFrame) -> "BytePairs":
-        """From (symbol, code) and the (line_no, line) of the merge file."""
+        """From (symbol, code) and the (line_no, line) of the merge file, which is read as in :func:`merge_rules`."""
         symbols = vocabulary_entries(vocabulary, "symbol", "code")
-        rules = collect_bounded(merge_rules(merge_lines), MAX_ENTRIES, "the merge file").to_pydict()
-        ranks = dict(zip(zip(rules["left_symbol"], rules["right_symbol"]), rules["merge_rank"]))
+        split = merge_lines.select("line_no", text.fields(F.col("line")).alias("fields"))
+        inner = collect_bounded(split, MAX_ENTRIES, "the merge file").sort_by("line_no")["fields"].to_pylist()[1:-1]
+        ranks = {tuple(fields): rank for rank, fields in enumerate(inner) if len(fields) == 2}
         broadcast = vocabulary.sparkSession.sparkContext.broadcast
         return cls(symbols, broadcast({symbol: code for code, symbol in enumerate(symbols)}), broadcast(ranks))
 
@@ -121,8 +122,17 @@ class BytePairs:
         ranks = self.ranks
         return subwords.cut_words(words, lambda: partial(subwords.merged_symbols, ranks=ranks.value), StringType())
 
+    def codes_of(self, symbols: Column) -> Column:
+        """The codes of an array of symbols; a symbol without one gets the unknown code."""
+        codes = self.codes
+
+        def symbol_code(symbol: str) -> list[int]:
+            return [codes.value.get(symbol, UNKNOWN_CODE)]
+
+        return subwords.cut_words(F.array_join(symbols, " "), lambda: symbol_code, IntegerType())
+
     def encode(self, words: Column) -> Column:
-        """The codes of the symbols of :meth:`segment`; a symbol without one gets the unknown code."""
+        """The :meth:`codes_of` the symbols of :meth:`segment`, in one step."""
         codes, ranks = self.codes, self.ranks
 
         def word_codes(word: str) -> list[int]:

@@ -99,9 +99,11 @@ def bpe_segment_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns (word, n_occurrences, symbols, codes).
     """
-    pairs, word = inputs.byte_pairs(spark, data_dir), F.col("word")
+    pairs = inputs.byte_pairs(spark, data_dir)
     words = word_counts(tokenized(inputs.all_reviews(spark, data_dir)))
-    return words.withColumns({"symbols": pairs.segment(word), "codes": pairs.encode(word)})
+    return words.withColumn("symbols", pairs.segment(F.col("word"))).withColumn(
+        "codes", pairs.codes_of(F.col("symbols"))
+    )
 
 
 def encode_reviews_cached(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

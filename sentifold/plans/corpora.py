@@ -10,24 +10,41 @@ from pyspark.sql import functions as F
 
 from sentifold.functions import text
 from sentifold.functions.draws import random_bits
+from sentifold.guards import require_empty
 from sentifold.operators import corpus, features
 from sentifold.operators.tokenizers import WordPieces
 from sentifold.plans import inputs
-from sentifold.runtime import materialize, spread
+from sentifold.runtime import in_parallel, materialize, spread
 from sentifold.settings import TRAINING_SEED
 from sentifold.sources.outputs import TOKEN_ARRAY_FORMAT, Output
+from sentifold.sources.sinks import write_reports
+from sentifold.sources.tables import tables_fingerprint
 
 PAIR_LENGTH = 128
-SAMPLE_PARTITIONS = ("epoch", "file_name")
+FOLD_PAIR_LENGTH = 512
 
 
-def _located(spark: SparkSession, data_dir: str, files: str | None, pieces: WordPieces | None = None) -> DataFrame:
+def _locate(lines: DataFrame, pieces: WordPieces | None = None) -> DataFrame:
     """The lines in their documents. With ``pieces``, each sentence is tokenized once, before it is paired."""
-    lines = corpus.trimmed_lines(inputs.corpus_lines(spark, data_dir, files))
+    trimmed = corpus.trimmed_lines(lines)
     if pieces is not None:
         ids = F.when(~F.col("blank"), pieces.encode(F.col("sentence")))
-        lines = materialize(spread(lines, "file_name", "line_no").withColumn("sentence", ids))
-    return corpus.locate_lines(lines)
+        trimmed = spread(trimmed, "file_name", "line_no").withColumn("sentence", ids)
+    return corpus.locate_lines(trimmed)
+
+
+def _located(spark: SparkSession, data_dir: str, files: str | None, pieces: WordPieces | None = None) -> DataFrame:
+    return _locate(inputs.corpus_lines(spark, data_dir, files), pieces)
+
+
+def _file_statistics(lines: DataFrame) -> DataFrame:
+    return corpus.file_statistics(corpus.locate_lines(corpus.trimmed_lines(lines).withColumn("sentence", F.lit(""))))
+
+
+def _write_corpus(data_dir: str, output: Output) -> tuple[DataFrame, str]:
+    """Publish each fold's corpus; gives the documents and the corpus's path."""
+    documents = corpus.review_documents(inputs.checked_reviews(output.spark, data_dir))
+    return documents, (output / "corpus").publish(corpus.corpus_texts(documents).write.partitionBy("fold").text)
 
 
 def build_lm_corpus(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -35,12 +52,11 @@ def build_lm_corpus(spark: SparkSession, data_dir: str, out: str | None = None)
 
     A review is a document; one without a sentence is left out. The job fails if a held-out review would
     enter its fold's corpus. Replaces ``corpus``, which has one folder of UTF-8 text per fold; its part files,
-    taken by name, are the documents in row order.
+    taken by name, are the documents in row order. Given as ``files``, it reads as one file per fold.
 
     Returns (fold, review_id, doc_no, n_sentences, document).
     """
-    documents = corpus.review_documents(inputs.checked_reviews(spark, data_dir))
-    (Output.of_job(spark, out) / "corpus").publish(corpus.corpus_texts(documents).write.partitionBy("fold").text)
+    documents, _ = _write_corpus(data_dir, Output.of_job(spark, out))
     return corpus.training_documents(documents)
 
 
@@ -64,8 +80,7 @@ def lm_corpus_stats(spark: SparkSession, data_dir: str, files: str | None = None
 
     Returns (file_name, n_lines, n_sentences, n_documents, n_samples, longest_document).
     """
-    textless = corpus.trimmed_lines(inputs.corpus_lines(spark, data_dir, files)).withColumn("sentence", F.lit(""))
-    return corpus.file_statistics(corpus.locate_lines(textless))
+    return _file_statistics(inputs.corpus_lines(spark, data_dir, files))
 
 
 def sentence_pairs(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
@@ -86,7 +101,8 @@ def next_sentence_samples(
 
     Returns (file_name, line_no, doc_no, sentence_a, second_line_no, sentence_b, is_next).
     """
-    return corpus.next_sentence_pairs(_located(spark, data_dir, files), seed, epoch).drop("file_lines")
+    pairs = corpus.next_sentence_pairs(_located(spark, data_dir, files), seed, epoch)
+    return pairs.drop("sentence_no", "second_doc_no", "second_sentence_no")
 
 
 def mask_tokens(
@@ -136,14 +152,67 @@ def build_masked_lm_samples(
 
     The pairs of :func:`next_sentence_samples` are shortened, masked as in :func:`mask_tokens`, framed and
     padded; marks and padding are never chosen. The job fails if a pair holds a blank line or an array has
-    the wrong length. Writes ``samples``, partitioned by epoch and corpus file; other epochs stay in force.
+    the wrong length. Replaces this epoch of ``samples``; other epochs stay in force, and
+    :func:`~sentifold.operators.corpus.samples_of_file` reads the rows of one corpus file.
 
     Returns (file_name, line_no, second_line_no, is_next, input_ids, input_mask, segment_ids, lm_label_ids).
     """
-    pieces = inputs.word_pieces(spark, data_dir, cased)
+    output, pieces = Output.of_job(spark, out) / "samples", inputs.word_pieces(spark, data_dir, cased)
     pairs = corpus.next_sentence_pairs(_located(spark, data_dir, files, pieces), seed, epoch)
-    # Rows are moved and sorted before padding makes them wide.
-    by_file = corpus.gathered_by_file(pairs)
-    samples = features.masked_samples(by_file, pieces, length, seed, epoch).withColumn("epoch", F.lit(epoch))
-    output = Output.of_job(spark, out) / "samples"
-    return output.write(samples, SAMPLE_PARTITIONS, TOKEN_ARRAY_FORMAT, [{"epoch": [epoch]}]).drop("epoch")
+    # Rows are sorted into their partitions before padding makes them wide.
+    by_file = pairs.withColumn("bucket", corpus.file_bucket(F.col("file_name"))).sortWithinPartitions(
+        "bucket", "file_name"
+    )
+    samples = features.frame_samples(features.mask_pairs(by_file, pieces, length, seed, epoch), pieces, length)
+    columns = ["file_name", "line_no", "second_line_no", "is_next", *features.SAMPLE_ARRAYS]
+    rows = samples.select(*columns, F.lit(epoch).alias("epoch"), "bucket")
+    return output.write(rows, ["bucket", "epoch"], TOKEN_ARRAY_FORMAT, [{"epoch": [epoch]}]).select(columns)
+
+
+def build_fold_lm_samples(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    length: int = FOLD_PAIR_LENGTH,
+    seed: int = TRAINING_SEED,
+    epoch: int = 0,
+) -> DataFrame:
+    """Write each fold's corpus from its training reviews, and draw that fold's samples from exactly that corpus.
+
+    The samples are made as in :func:`build_masked_lm_samples`, independently for each fold. The job fails if a
+    held-out review is on either side of one. Replaces ``corpus``, this epoch of ``fold_samples`` (padded, with their
+    input mask) and the report ``fold_corpora``, which counts each fold's documents, sentences and samples. Other
+    epochs stay in force only as long as the train reviews are the same.
+
+    Returns (fold, review_id, sentence_no, doc_no, second_review_id, second_sentence_no, is_next, input_ids,
+    segment_ids, lm_label_ids), without padding.
+    """
+    output, pieces = Output.of_job(spark, out), inputs.word_pieces(spark, data_dir)
+    documents, written = _write_corpus(data_dir, output)
+    # Spark drops a byte order mark at the start of a file, even if that is all of the first sentence.
+    line = F.when((F.col("line_no") == 0) & (text.trim(F.col("line")) == ""), "\ufeff").otherwise(F.col("line"))
+    lines = inputs.corpus_lines(spark, data_dir, written).withColumn("line", line)
+    pairs = corpus.next_sentence_pairs(_locate(lines, pieces), seed, epoch)
+    masked = materialize(features.mask_pairs(corpus.with_reviews(pairs, documents), pieces, length, seed, epoch))
+    used = masked.select("fold", F.explode(F.array("review_id", "second_review_id")).alias("review_id")).distinct()
+    require_empty(
+        used.join(documents, ["fold", "review_id"], "left_semi"), "held-out reviews are in their fold's samples"
+    )
+
+    numbers = ["int(sentence_no)", "doc_no", "second_review_id", "int(second_sentence_no)", "is_next"]
+    columns = ["fold", "review_id", *numbers, *features.SAMPLE_ARRAYS]
+    padded = features.frame_samples(masked.sortWithinPartitions("fold"), pieces, length)
+    rows = padded.selectExpr(*columns, f"{epoch:d} as epoch")
+    samples, origin = output / "fold_samples", tables_fingerprint(spark, data_dir, "train_reviews")
+    scope = {"epoch": [epoch]} if samples.exists(origin=origin) else {}
+    sizes = _file_statistics(lines).select(
+        corpus.fold_of_corpus().alias("fold"), "n_documents", "n_sentences", "n_samples"
+    )
+    in_parallel(
+        spark,
+        [
+            lambda: samples.write(rows, ["fold", "epoch"], TOKEN_ARRAY_FORMAT, [scope], origin=origin),
+            lambda: write_reports({"fold_corpora": sizes}, output),
+        ],
+    )
+    return features.frame_samples(masked, pieces, None).selectExpr(*columns).drop("input_mask")

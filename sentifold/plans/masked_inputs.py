@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentifold.operators import profiles
-from sentifold.operators.features import MASKED_ARRAYS, classifier_features
-from sentifold.operators.folds import in_every_fold
+from sentifold.operators.features import MASKED_ARRAYS, classifier_features, encode_pairs, pair_classifier_features
+from sentifold.operators.reviews import ExampleSource
 from sentifold.plans import inputs
-from sentifold.runtime import in_parallel, materialize
+from sentifold.runtime import materialize, shuffle_partitions
 from sentifold.sources.outputs import TOKEN_ARRAY_FORMAT, Output
+from sentifold.sources.tables import read_table
 
 SEQUENCE_LENGTH = 512
 
@@ -57,25 +58,33 @@ def build_classifier_features(
 ) -> DataFrame:
     """Frame every review's word pieces as [CLS] ... [SEP], pad them to ``length``, and store them per fold.
 
-    Replaces ``folds``, which is partitioned by fold and split, and ``test``; both hold their row order as
-    ``row_no``. Each review is tokenized once and padded only as it is written. The job fails if a fold's
-    train and val sets share a review, or if an array has the wrong length.
+    Replaces ``features``. It holds each review once, in the partition of its own fold and with its row order as
+    ``row_no``; :func:`~sentifold.operators.folds.fold_set` gives any fold's train, val or test set by reading only
+    those partitions. The job fails if a fold's train and val sets share a review, or if an array has the wrong length.
 
-    Returns (split, review_id, fold, input_ids, input_mask, segment_ids, label_id), each review once.
+    Returns (split, review_id, fold, input_ids, input_mask, segment_ids, label_id).
     """
-    output, pieces = Output.of_job(spark, out), inputs.word_pieces(spark, data_dir, cased)
+    output, pieces = Output.of_job(spark, out) / "features", inputs.word_pieces(spark, data_dir, cased)
     reviews = inputs.with_test_reviews(inputs.checked_reviews(spark, data_dir), data_dir)
-    encoded = materialize(pieces.encode_reviews(reviews))
-
-    def write(name: str, rows: DataFrame, *partition_by: str) -> None:
-        (output / name).write(classifier_features(rows, pieces, length), partition_by, TOKEN_ARRAY_FORMAT)
-
-    sets = in_every_fold(encoded.where(F.col("split") == "train")).drop("own_fold")
-    in_parallel(
-        spark,
-        [
-            lambda: write("folds", sets.sortWithinPartitions("fold", "split"), "fold", "split"),
-            lambda: write("test", encoded.where(F.col("split") == "test").drop("split", "fold")),
-        ],
-    )
-    return classifier_features(encoded, pieces, length).select("split", "review_id", "fold", *MASKED_ARRAYS, "label_id")
+    # Rows are sorted into their partitions before padding makes them wide.
+    encoded = pieces.encode_reviews(reviews).sortWithinPartitions("split", "fold")
+    stored = output.write(classifier_features(encoded, pieces, length), ["split", "fold"], TOKEN_ARRAY_FORMAT)
+    return stored.select("split", "review_id", "fold", *MASKED_ARRAYS, "label_id")
+
+
+def build_pair_classifier_features(
+    spark: SparkSession, data_dir: str, out: str | None = None, length: int = SEQUENCE_LENGTH, cased: bool = False
+) -> DataFrame:
+    """Frame the labelled ``review_pairs`` as [CLS] a [SEP] b [SEP], pad them to ``length``, and store them per split.
+
+    While a pair is too long, the longer text loses its last word piece; on a tie, the second does. An example
+    whose second text is absent or gives no piece is framed like a single review. Test examples and those without
+    a label get the label -1. Replaces ``pair_features``, whose files of a split are in the order of ``pair_id``.
+
+    Returns (pair_id, split, n_first, n_second, n_dropped, input_ids, input_mask, segment_ids, label_id).
+    """
+    output, pieces = Output.of_job(spark, out) / "pair_features", inputs.word_pieces(spark, data_dir, cased)
+    examples = ExampleSource.of_pairs(read_table(spark, data_dir, "review_pairs")).examples()
+    by_id = materialize(encode_pairs(examples, pieces)).repartitionByRange(shuffle_partitions(spark), "guid")
+    features = pair_classifier_features(by_id.sortWithinPartitions("split", "guid"), pieces, length)
+    return output.write(features, ["split"], TOKEN_ARRAY_FORMAT)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sentifold.functions.sequences import count_of
 from sentifold.operators.folds import in_every_fold
 from sentifold.operators.reviews import stored_tokens
-from sentifold.operators.token_streams import stream_blocks
+from sentifold.operators.token_streams import place_in_streams, stream_blocks
 from sentifold.operators.vocabulary import UNKNOWN_WORD, fold_vocabularies, with_word_ids
 from sentifold.plans import inputs
 from sentifold.sources.outputs import TOKEN_ARRAY_FORMAT, Output
@@ -37,9 +37,13 @@ def build_recurrent_lm_blocks(
 
     Returns (fold, split, block_no, lane, batch_no, input_ids, target_ids).
     """
-    output, reviews = Output.of_job(spark, out), stored_tokens(inputs.checked_reviews(spark, data_dir))
-    encoded = with_word_ids(reviews, ["review_id"], _stored_vocabularies(data_dir, output, reviews))
-    return (output / "blocks").write(stream_blocks(encoded, block_length, lanes), SET, TOKEN_ARRAY_FORMAT)
+    output, folds = Output.of_job(spark, out), inputs.folds(spark, data_dir).checked()
+    reviews = stored_tokens(folds.labelled)
+    vocabularies = _stored_vocabularies(data_dir, output, reviews)
+    placed = place_in_streams(
+        reviews, folds.ranking.slices, lambda rows: with_word_ids(rows, ["review_id"], vocabularies)
+    )
+    return (output / "blocks").write(stream_blocks(placed, block_length, lanes), SET, TOKEN_ARRAY_FORMAT)
 
 
 def build_recurrent_classifier_inputs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

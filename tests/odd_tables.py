@@ -197,6 +197,14 @@ def _outputs(rng):
     return rows + rows[::3]
 
 
+def _pairs(rng):
+    long_text = "good plot " * 400
+    texts = [*zip(TEXTS, TEXTS[::-1]), *[(long_text, other) for other in (None, "", " ", "<br />", "bad", long_text)]]
+    texts += [(None, long_text), ("bad", long_text)]
+    splits, labels = ["train", "val", "test"], [0, 1, -1, None]
+    return [(7 * number - 20, rng.choice(splits), *pair, rng.choice(labels)) for number, pair in enumerate(texts)]
+
+
 def build():
     """The rows of every table, by table name."""
     rng = random.Random(7)
@@ -214,4 +222,5 @@ def build():
         "train_outputs": _outputs(rng),
         "documents": [(3 * index - 6, text) for index, text in enumerate(TEXTS)],
         "labels": [(doc_id, rng.choice([0, 0, 1, 1, 2, None])) for doc_id in range(-9, 40)],
+        "review_pairs": _pairs(rng),
     }

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from sentifold.functions.sequences import pair_lengths
 from sentifold.operators import corpus, features
 from sentifold.plans import corpora, corpora_sql, inputs
+from sentifold.runtime import configured
 from sentifold.settings import FOLDS
 from sentifold.sources.outputs import Output
 from tests import plain
 from tests.helpers import (
     CLUSTER_LIKE,
     assert_rows,
-    configured,
     part_texts,
     rows_of,
     run_sql,
@@ -62,13 +62,25 @@ def test_written_corpora(spark, data, tmp_path):
     assert_rows(result, expected)
 
 
-def test_a_written_corpus_reads_back_as_its_documents(spark, odd, tmp_path):
-    with configured(spark, CLUSTER_LIKE):
-        written = corpora.build_lm_corpus(spark, odd, str(tmp_path)).where("fold = 2").orderBy("doc_no")
-    files = f"{Output(spark, f'{tmp_path}/corpus').latest()}/fold=2"
-    lines = sorted(rows_of(corpora.read_lm_corpus(spark, odd, files)))
-    documents = itertools.groupby(lines, lambda line: (line[0], line[2]))
-    assert ["\n".join(line[4] for line in part) for _, part in documents] == [row[4] for row in rows_of(written)]
+def test_a_written_corpus_reads_as_one_file_per_fold_in_any_number_of_parts(spark, odd, tmp_path):
+    files, results = f"{tmp_path}/corpus", []
+    for n_parts in (1, 6):
+        with configured(spark, CLUSTER_LIKE | {"spark.sql.shuffle.partitions": str(n_parts)}):
+            written = rows_of(corpora.build_lm_corpus(spark, odd, str(tmp_path)))
+        results.append(
+            [rows_of(job(spark, odd, files=files)) for job in (corpora.lm_corpus_stats, corpora.next_sentence_samples)]
+        )
+    for from_one, from_six in zip(*results):
+        assert_rows(from_six, from_one)
+
+    expected = [(f"fold={row[0]}", row[2], *line) for row in written for line in enumerate(row[4].split("\n"))]
+    columns = ["file_name", "doc_no", "sentence_no", "sentence"]
+    assert_rows(corpora.read_lm_corpus(spark, odd, files).select(columns), expected)
+    one_fold = Output(spark, files).partition_folder(fold=2)
+    assert len(part_texts(one_fold)) > 3
+    assert_rows(
+        corpora.read_lm_corpus(spark, odd, one_fold).select(columns), [row for row in expected if row[0] == "fold=2"]
+    )
 
 
 def test_real_files_read_like_the_table(spark, odd, tmp_path):
@@ -176,10 +188,55 @@ def test_masked_samples_unmask_to_the_drawn_pairs(spark, data, length):
     assert_masking_rates(positions, vocabulary)
 
 
-def test_samples_of_earlier_epochs_stay(spark, odd, tmp_path):
-    sizes = [corpora.build_masked_lm_samples(spark, odd, str(tmp_path), epoch=epoch).count() for epoch in (0, 1, 0)]
-    stored = Output(spark, f"{tmp_path}/samples").read()
-    assert_rows(stored.groupBy("epoch").count(), [(0, sizes[0]), (1, sizes[1])])
+def test_a_rerun_replaces_its_whole_epoch_and_no_other(spark, odd, tmp_path):
+    out, lines = str(tmp_path / "out"), table_rows(odd, "corpus_lines")
+    names = [row[0] for row in rows_of(corpora.build_masked_lm_samples(spark, odd, out).select("file_name"))]
+    corpora.build_masked_lm_samples(spark, odd, out, epoch=1)
+    remaining = [line for line in lines if line[0] != names[0]]
+    fewer = write_tables(tmp_path, corpus_lines=remaining, wordpiece_vocab=table_rows(odd, "wordpiece_vocab"))
+    corpora.build_masked_lm_samples(spark, fewer, out)
+
+    stored, n_removed = Output(spark, f"{out}/samples").read(), names.count(names[0])
+    assert_rows(stored.groupBy("epoch").count(), [(0, len(names) - n_removed), (1, len(names))])
+    assert_rows(corpus.samples_of_file(stored, names[0]).groupBy("epoch").count(), [(1, n_removed)])
+
+
+def test_fold_samples_unmask_to_sentences_of_the_folds_training_reviews(spark, data, tmp_path):
+    vocabulary, output = dict(table_rows(data, "wordpiece_vocab")), Output(spark, str(tmp_path))
+    train = [review for review in plain.reviews(data) if review.split == "train"]
+    ids = {r.review_id: [plain.piece_ids(line, vocabulary) for line in plain.sentences(r.text)] for r in train}
+    corpora_of = {fold: [r.review_id for r in train if r.fold != fold and ids[r.review_id]] for fold in FOLDS}
+    doc_nos = {(fold, i): number for fold, own in corpora_of.items() for number, i in enumerate(own)}
+
+    samples = rows_of(corpora.build_fold_lm_samples(spark, data, output.folder, length=40))
+    firsts = [(*review, line, doc_no) for review, doc_no in doc_nos.items() for line in range(len(ids[review[1]]) - 1)]
+    assert_rows([row[:4] for row in samples], firsts)
+    assert within_five_sigma(sum(row[6] for row in samples), [0.5 * (len(corpora_of[row[0]]) > 1) for row in samples])
+    positions = []
+    for fold, review_id, line, _, other_id, other_line, is_next, shown, segments, labels in samples:
+        assert (fold, other_id) in doc_nos
+        assert other_id != review_id if is_next else (other_id, other_line) == (review_id, line + 1)
+        a, b, _, original, _, expected = pair_arrays(ids[review_id][line], ids[other_id][other_line], vocabulary, 40)
+        assert segments == expected[: a + b + 3] and labels[0] == labels[a + 1] == labels[-1] == -1
+        own = list(zip(original[: a + b + 3], shown, labels, strict=True))
+        positions += own[1 : a + 1] + own[a + 2 : -1]
+    assert_masking_rates(positions, vocabulary)
+
+    assert (output / "fold_samples").read().where("size(input_mask) = 40").count() == len(samples)
+    sizes = {fold: (len(own), sum(len(ids[i]) for i in own)) for fold, own in corpora_of.items() if own}
+    assert_rows((output / "reports/fold_corpora").read(), [(fold, d, s, s - d) for fold, (d, s) in sizes.items()])
+
+
+def test_fold_samples_ignore_the_partitioning_and_forget_removed_reviews(spark, odd, tmp_path):
+    out, kept = str(tmp_path / "out"), [(-1, -(2**63), 0, "\ufeff"), *table_rows(odd, "train_reviews")[-20:]]
+    fewer = write_tables(tmp_path, train_reviews=kept, wordpiece_vocab=table_rows(odd, "wordpiece_vocab"))
+    corpora.build_fold_lm_samples(spark, odd, out, epoch=1)
+    samples = rows_of(corpora.build_fold_lm_samples(spark, fewer, out))
+    with configured(spark, CLUSTER_LIKE):
+        assert_rows(corpora.build_fold_lm_samples(spark, fewer, out), samples)
+    stored = Output(spark, f"{out}/fold_samples").read().groupBy("review_id").count()
+    counts = [(row[0], 4 * (len(plain.sentences(plain.clean(row[3]))) - 1)) for row in kept]
+    assert_rows(stored, [row for row in counts if row[1] > 0])
 
 
 def test_a_blank_sentence_fails_the_samples(spark, odd):
@@ -187,4 +244,4 @@ def test_a_blank_sentence_fails_the_samples(spark, odd):
     schema += ", sentence_a array<int>, sentence_b array<int>"
     pairs = spark.createDataFrame([("f", 1, 2, 0, [5], None)], schema)
     with pytest.raises(PySparkException, match="sentence_b is empty"):
-        features.masked_samples(pairs, inputs.word_pieces(spark, odd), 16, 0, 0).collect()
+        features.mask_pairs(pairs, inputs.word_pieces(spark, odd), 16, 0, 0).collect()

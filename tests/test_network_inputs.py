@@ -8,16 +8,19 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyarrow import orc
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sentifold.functions.subwords import merged_symbols
 from sentifold.guards import DataError
+from sentifold.operators.folds import fold_set
 from sentifold.plans import causal_inputs, masked_inputs, recurrent_inputs
+from sentifold.runtime import configured
 from sentifold.settings import FOLDS
 from sentifold.sources.outputs import DONE, Output
 from tests import plain
-from tests.helpers import CLUSTER_LIKE, assert_rows, configured, rows_of, table_rows, write_tables
+from tests.helpers import CLUSTER_LIKE, assert_rows, rows_of, table_rows, write_tables
 from tests.plain import padded
 
 
@@ -85,15 +88,32 @@ def test_classifier_features(spark, data, tmp_path, length):
     result = masked_inputs.build_classifier_features(spark, data, str(tmp_path), length)
     assert_rows(result, [(r.split, r.review_id, r.fold, *features[r[:2]]) for r in plain.reviews(data)])
 
-    output = Output(spark, str(tmp_path))
-    sets = [
-        (fold, split, place, r.review_id, *features[r[:2]])
-        for fold, split in itertools.product(FOLDS, ("train", "val"))
-        for place, r in enumerate(plain.fold_set(data, fold, split))
-    ]
-    assert_rows(in_stored_order((output / "folds").read(), "fold", "split"), sets)
-    test = [(r.pos, r.review_id, *features[r[:2]]) for r in plain.fold_set(data, 0, "test")]
-    assert_rows(in_stored_order((output / "test").read()), test)
+    stored = Output(spark, f"{tmp_path}/features").read()
+    for split in ("train", "val", "test"):
+        expected = [(place, r.review_id, *features[r[:2]]) for place, r in enumerate(plain.fold_set(data, 1, split))]
+        assert_rows(in_stored_order(fold_set(stored, 1, split).drop("split", "fold")), expected)
+
+
+@pytest.mark.parametrize("length", [512, 8])
+def test_pair_classifier_features(spark, data, tmp_path, length):
+    vocabulary, expected = dict(table_rows(data, "wordpiece_vocab")), []
+    for pair_id, split, text_a, text_b, label in table_rows(data, "review_pairs"):
+        first, second = (plain.piece_ids(plain.clean(text), vocabulary) for text in (text_a, text_b))
+        n_ids = len(first) + len(second)
+        while len(first) + len(second) > length - (3 if plain.clean(text_b) else 2):
+            (first if len(first) > len(second) else second).pop()
+        head, tail = [vocabulary["[CLS]"], *first, vocabulary["[SEP]"]], second and [*second, vocabulary["[SEP]"]]
+        arrays = [
+            padded(values, length)
+            for values in (head + tail, [1] * len(head + tail), [0] * len(head) + [1] * len(tail))
+        ]
+        label_id = -1.0 if label is None or split == "test" else float(label)
+        expected.append((pair_id, split, len(first), len(second), n_ids - len(first + second), *arrays, label_id))
+    assert_rows(masked_inputs.build_pair_classifier_features(spark, data, str(tmp_path), length), expected)
+
+    parts = sorted(tmp_path.glob("pair_features/*/split=train/part-*"))
+    stored_order = [i for part in parts for i in orc.read_table(part, ["pair_id"])["pair_id"].to_pylist()]
+    assert stored_order == sorted(row[0] for row in expected if row[1] == "train")
 
 
 SYMBOLS = st.text("ab", min_size=1, max_size=3)
