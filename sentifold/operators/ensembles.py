@@ -31,12 +31,17 @@ def _weighted_sum(weights: Sequence[Column | float], models: Sequence[str]) -> C
     return add_up([F.col(name) * weight for name, weight in zip(feature_names(models), weights)])
 
 
-def blend(features: DataFrame, weights: Sequence[float], models: Sequence[str] = BLEND_ORDER) -> DataFrame:
-    """Add the weighted mean ``probability`` of the models and its ``category``; null if a model is missing."""
+def require_weights(weights: Sequence[float], models: Sequence[str]) -> None:
+    """Refuse weights that make no blend of the models."""
     if len(weights) != len(models):
         raise ValueError(f"{len(weights)} weights were given for the {len(models)} models {tuple(models)}")
-    if min(weights) < 0 or sum(weights) <= 0:
+    if sum(weights) <= 0 or min(weights) < 0:
         raise ValueError("weights must not be negative, and one must be positive")
+
+
+def blend(features: DataFrame, weights: Sequence[float], models: Sequence[str] = BLEND_ORDER) -> DataFrame:
+    """Add the weighted mean ``probability`` of the models and its ``category``; null if a model is missing."""
+    require_weights(weights, models)
     blended = features.withColumn("probability", _weighted_sum(weights, models) / add_up(weights))
     return blended.withColumn("category", class_above(F.col("probability"), 0.5))
 
@@ -87,5 +92,5 @@ def rank_blend_weights(matrix: DataFrame, max_weight: int, models: Sequence[str]
     for index, candidate in enumerate(candidates):
         n_correct, accuracy = results.get(index, (0, None))
         ranked.append((*candidate, n_correct, accuracy, 1 + sum(row.n_correct > n_correct for row in tallies)))
-    schema = ", ".join([*[f"w_{model} int" for model in models], "n_correct bigint, accuracy double, place int"])
+    schema = ", ".join([*[f"`w_{model}` int" for model in models], "n_correct bigint, accuracy double, place int"])
     return small_table(matrix.sparkSession, ranked, schema)

@@ -7,7 +7,10 @@ from sentifold.functions import scores
 from sentifold.functions.literals import pick
 from sentifold.operators.folds import Folds
 from sentifold.operators.ordering import Earlier, slice_by_value, with_earlier
-from sentifold.settings import FILE
+from sentifold.operators.predictions import SPLITS
+from sentifold.settings import FILE, FOLDS
+
+LINKED = "linked"
 
 
 def flatten_batches(batches: DataFrame) -> DataFrame:
@@ -89,12 +92,35 @@ def length_mismatches(metrics: DataFrame, folds: Folds) -> DataFrame:
     return lengths.where("n_outputs != n_reviews")
 
 
-def name_reviews(entries: DataFrame, order: DataFrame) -> DataFrame:
-    """The entries whose ``id`` is a place in the reviews' scoring ``order``, with that ``review_id``."""
+def link_reviews(entries: DataFrame, order: DataFrame) -> DataFrame:
+    """Give every entry the ``review_id`` at its place in the reviews' scoring ``order``, and a ``status``.
+
+    That is 'unknown_file' for an unknown split or fold, 'no_review' beyond the end of the list, 'unusable' without
+    a probability from 0 to 1, and else 'linked'.
+    """
     # Every fold scores the same list of test reviews, but its own list of validation reviews.
     listed = entries.withColumn("list_no", F.when(F.col("split") == "val", F.col("fold")).otherwise(0))
     reviews = order.select("split", F.zeroifnull("own_fold").alias("list_no"), "id", "review_id")
-    return listed.join(reviews, ["split", "list_no", "id"]).drop("list_no")
+    status = (
+        F.when(~(F.col("split").isin(*SPLITS) & F.col("fold").isin(*FOLDS)), "unknown_file")
+        .when(F.isnull("review_id"), "no_review")
+        .when(F.col("probability").between(0, 1), LINKED)
+        .otherwise("unusable")
+    )
+    joined = listed.join(reviews, ["split", "list_no", "id"], "left")
+    return joined.select(*FILE, "id", "review_id", "probability", "category", status.alias("status"))
+
+
+def unlinked(outputs: DataFrame) -> DataFrame:
+    """The rows of :func:`link_reviews` that give no prediction, each with its ``reason``."""
+    return outputs.where(F.col("status") != LINKED).withColumnRenamed("status", "reason")
+
+
+def wrong_lengths(outputs: DataFrame, folds: Folds, n_test_reviews: int) -> DataFrame:
+    """The files of :func:`link_reviews` with more or fewer outputs than reviews, whose positions may have slipped."""
+    n_reviews = F.when(F.col("split") == "val", pick(folds.val_sizes, "fold", "bigint")).otherwise(n_test_reviews)
+    lengths = outputs.where("status != 'unknown_file'").groupBy(*FILE).agg(F.count("*").alias("n_outputs"))
+    return lengths.withColumn("n_reviews", n_reviews).where("n_outputs != n_reviews")
 
 
 def unusable_counts(exported: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Quality of out-of-fold predictions (model, fold, probability, sentiment)."""
 
+import itertools
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentifold.functions.scores import class_above, probability_loss
+from sentifold.operators.predictions import feature_names, model_columns
 from sentifold.settings import ALL_FOLDS, ALL_MODELS
 
 CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
@@ -77,3 +81,36 @@ def accuracy_summary(cells: DataFrame) -> DataFrame:
         )
         .fillna({"model": ALL_MODELS, "fold": ALL_FOLDS})
     )
+
+
+def pair_agreement(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
+    """For each pair of models, who is right on the reviews that both predict, and how alike they are.
+
+    A review's predictions meet in one row, so the pairs need no join.
+    """
+    named = sorted(zip(models, feature_names(models)))
+    pairs = [
+        F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), F.col(p_a).alias("a"), F.col(p_b).alias("b"))
+        for (a, p_a), (b, p_b) in itertools.combinations(named, 2)
+    ]
+    if not pairs:
+        raise ValueError("at least two models are needed")
+    shared = model_columns(predictions, ["review_id", "sentiment"], models).select(
+        "sentiment", F.inline(F.array(*pairs))
+    )
+    a_right, b_right = (class_above(F.col(side), 0.5) == F.col("sentiment") for side in "ab")
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    return (
+        shared.dropna()
+        .groupBy("model_a", "model_b")
+        .agg(
+            F.count("*").alias("n_reviews"),
+            F.count_if(a_right & b_right).alias("both_right"),
+            F.count_if(a_right & ~b_right).alias("only_a_right"),
+            F.count_if(~a_right & b_right).alias("only_b_right"),
+            F.count_if(~a_right & ~b_right).alias("both_wrong"),
+            F.avg((a_right == b_right).cast("int")).alias("agreement"),
+            F.when(both_vary, correlation).alias("correlation"),
+        )
+    )

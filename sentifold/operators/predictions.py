@@ -1,6 +1,7 @@
 """Delivered probabilities: which rows count, whether the files are complete, and the out-of-fold table."""
 
 import itertools
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,10 @@ from sentifold.settings import FILE, FOLDS, NETWORKS
 SPLITS = ("val", "test")
 
 
-def _rules() -> dict[str, Column]:
+def _rules(models: Sequence[str]) -> dict[str, Column]:
     """What a usable row satisfies, by the reason that is given for a row that does not."""
     return {
-        "unknown_model": F.col("model").isin(*NETWORKS),
+        "unknown_model": F.col("model").isin(*models),
         "unknown_split": F.col("split").isin(*SPLITS),
         "unknown_fold": F.col("fold").isin(*FOLDS),
         "no_probability": F.col("probability").isNotNull() & ~F.isnan("probability"),
@@ -24,16 +25,16 @@ def _rules() -> dict[str, Column]:
     }
 
 
-def usable(delivered: DataFrame) -> DataFrame:
+def usable(delivered: DataFrame, models: Sequence[str] = NETWORKS) -> DataFrame:
     """The rows of known files that hold a probability, which is widened to double."""
-    for rule in _rules().values():
+    for rule in _rules(models).values():
         delivered = delivered.where(rule)
     return delivered.withColumn("probability", F.col("probability").cast("double"))
 
 
-def unusable(delivered: DataFrame) -> DataFrame:
+def unusable(delivered: DataFrame, models: Sequence[str] = NETWORKS) -> DataFrame:
     """The other rows, each with the first ``reason`` against it."""
-    reason = F.coalesce(*[F.when(rule, None).otherwise(name) for name, rule in _rules().items()])
+    reason = F.coalesce(*[F.when(rule, None).otherwise(name) for name, rule in _rules(models).items()])
     return delivered.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
@@ -42,10 +43,10 @@ def recency() -> Column:
     return F.struct("written_at", "probability")
 
 
-def newest(delivered: DataFrame) -> DataFrame:
+def newest(delivered: DataFrame, models: Sequence[str] = NETWORKS) -> DataFrame:
     """The newest usable value per model, split, fold and review; the same for any order of deliveries."""
     # Spark sorts for this aggregate, and sorts fastest when the first key has the most values.
-    latest = usable(delivered).groupBy("review_id", *FILE).agg(F.max(recency()).alias("latest"))
+    latest = usable(delivered, models).groupBy("review_id", *FILE).agg(F.max(recency()).alias("latest"))
     return latest.select(*FILE, "review_id", "latest.probability", "latest.written_at")
 
 
@@ -70,8 +71,8 @@ def leaks(current: DataFrame, labelled: DataFrame) -> DataFrame:
     return leaking.select("model", "fold", "review_id", "own_fold", "probability")
 
 
-def coverage(current: DataFrame, folds: Folds, test_reviews: DataFrame) -> DataFrame:
-    """For each of the 30 prediction files, how many reviews are expected, found, missing and unexpected."""
+def coverage(current: DataFrame, folds: Folds, test_reviews: DataFrame, models: Sequence[str] = NETWORKS) -> DataFrame:
+    """For each of a model's ten prediction files, how many reviews are expected, found, missing and unexpected."""
     held_out = folds.labelled.selectExpr("'val' as split", "review_id", "fold as own_fold")
     tested = test_reviews.selectExpr("'test' as split", "review_id", "-1 as own_fold")
     present = (
@@ -82,7 +83,7 @@ def coverage(current: DataFrame, folds: Folds, test_reviews: DataFrame) -> DataF
     sizes = {"val": folds.val_sizes, "test": [test_reviews.count()] * len(FOLDS)}
     files = small_table(
         current.sparkSession,
-        [(model, split, fold, sizes[split][fold]) for model, split, fold in itertools.product(NETWORKS, SPLITS, FOLDS)],
+        [(model, split, fold, sizes[split][fold]) for model, split, fold in itertools.product(models, SPLITS, FOLDS)],
         "model string, split string, fold int, n_expected bigint",
     )
     counts = files.join(present, list(FILE), "left").fillna(0)
@@ -98,7 +99,10 @@ def coverage(current: DataFrame, folds: Folds, test_reviews: DataFrame) -> DataF
 
 def feature_names(models: Sequence[str]) -> list[str]:
     """The columns that hold the models' probabilities side by side."""
-    return [f"p_{model}" for model in models]
+    names = ["p_" + re.sub(r"\W", "_", model.lower(), flags=re.ASCII) for model in models]
+    if not names or len(set(names)) < len(names):
+        raise ValueError(f"one or more models with distinct names are needed, not {tuple(models)}")
+    return names
 
 
 def model_columns(predictions: DataFrame, key: Sequence[str], models: Sequence[str] = NETWORKS) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Jobs that combine the networks' test probabilities without a second model: means, weights and votes.
+"""Jobs that combine the test probabilities of some ``models`` without a second level: means, weights and votes.
 
-Each fold of a network counts once, with its newest usable value, and predictions for unknown reviews are
+Each fold of a model counts once, with its newest usable value, and predictions for unknown reviews are
 ignored. A class is 1 only strictly above one half, so every tie gives 0.
 """
 
@@ -12,42 +12,45 @@ from sentifold.guards import require_empty
 from sentifold.operators import ensembles, predictions
 from sentifold.operators.ordering import number_rows
 from sentifold.plans import inputs
+from sentifold.settings import NETWORKS
 from sentifold.sources.outputs import Output
 from sentifold.sources.sinks import write_submission
 
 
-def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = inputs.newest_predictions(spark, data_dir)
+def _test_predictions(spark: SparkSession, data_dir: str, models: Sequence[str]) -> DataFrame:
+    current = inputs.newest_predictions(spark, data_dir, models)
     return predictions.for_test_reviews(current, inputs.unlabelled_ids(spark, data_dir))
 
 
-def average_test_folds(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def average_test_folds(
+    spark: SparkSession, data_dir: str, strict: bool = False, models: Sequence[str] = NETWORKS
+) -> DataFrame:
     """Average each model's fold networks per test review; ``strict`` fails unless all five are present.
 
     A missing fold is left out of the mean, not taken as 0.
 
     Returns (model, review_id, n_folds, probability, complete).
     """
-    means = ensembles.fold_means(_test_predictions(spark, data_dir))
+    means = ensembles.fold_means(_test_predictions(spark, data_dir, models))
     if strict:
         require_empty(means.where("not complete"), "some reviews lack a fold")
     return means
 
 
-def majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+def majority_vote(spark: SparkSession, data_dir: str, models: Sequence[str] = NETWORKS) -> DataFrame:
     """Let the models of each fold vote on every test review by hard majority; a missing model abstains.
 
     Returns (fold, review_id, n_votes, n_positive, category).
     """
-    return ensembles.model_votes(_test_predictions(spark, data_dir))
+    return ensembles.model_votes(_test_predictions(spark, data_dir, models))
 
 
-def fold_mode_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_mode_vote(spark: SparkSession, data_dir: str, models: Sequence[str] = NETWORKS) -> DataFrame:
     """Settle each test review by the most common :func:`majority_vote` of its folds, and show where they disagree.
 
     Returns (review_id, n_folds, positive_folds, category, unanimous); the last two are null without any vote.
     """
-    votes = ensembles.fold_votes(majority_vote(spark, data_dir))
+    votes = ensembles.fold_votes(majority_vote(spark, data_dir, models))
     settled = inputs.unlabelled_ids(spark, data_dir).join(votes, "review_id", "left")
     return settled.fillna(0, ["n_folds", "positive_folds"])
 
@@ -58,34 +61,43 @@ def weighted_submission(
     out: str | None = None,
     weights: Sequence[float] = ensembles.BLEND_WEIGHTS,
     strict: bool = False,
+    models: Sequence[str] = ensembles.BLEND_ORDER,
 ) -> DataFrame:
-    """Blend the masked, recurrent and causal network with ``weights``, in that order, into a submission.
+    """Blend ``models``, by default the masked, recurrent and causal network, by ``weights`` into a submission.
 
-    Each network is first averaged over its folds. Writes the CSV ``submission`` (Id, Category), where Id is
+    Each model is first averaged over its folds. Writes the CSV ``submission`` (Id, Category), where Id is
     the review's rank by id. Reviews that lack a model are listed in ``incomplete`` instead, or, with
     ``strict``, fail the job.
 
     Returns (id, review_id, probability, category); the last two are null for an incomplete review.
     """
     reviews = number_rows(inputs.unlabelled_ids(spark, data_dir), "review_id", "id")
-    features = predictions.fold_averaged_features(inputs.newest_predictions(spark, data_dir), reviews)
-    verdicts = ensembles.blend(features, weights).select("id", "review_id", "probability", "category")
+    features = predictions.fold_averaged_features(inputs.newest_predictions(spark, data_dir, models), reviews, models)
+    verdicts = ensembles.blend(features, weights, models).select("id", "review_id", "probability", "category")
     return write_submission(verdicts, Output.of_job(spark, out), strict)
 
 
-def average_submission(spark: SparkSession, data_dir: str, out: str | None = None, strict: bool = False) -> DataFrame:
-    """Average the three networks into a submission: :func:`weighted_submission` with equal weights.
+def average_submission(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    strict: bool = False,
+    models: Sequence[str] = ensembles.BLEND_ORDER,
+) -> DataFrame:
+    """Average the models into a submission: :func:`weighted_submission` with equal weights.
 
     Returns (id, review_id, probability, category).
     """
-    return weighted_submission(spark, data_dir, out, [1.0] * len(ensembles.BLEND_ORDER), strict)
+    return weighted_submission(spark, data_dir, out, [1.0] * len(models), strict, models)
 
 
-def search_ensemble_weights(spark: SparkSession, data_dir: str, max_weight: int = 5) -> DataFrame:
+def search_ensemble_weights(
+    spark: SparkSession, data_dir: str, max_weight: int = 5, models: Sequence[str] = NETWORKS
+) -> DataFrame:
     """Rank all whole-number blend weights up to ``max_weight`` by out-of-fold accuracy, to choose a blend by.
 
     Weights that are multiples of others are left out, and equally good ones share a place.
 
     Returns (w_recurrent, w_causal, w_masked, n_correct, accuracy, place).
     """
-    return ensembles.rank_blend_weights(inputs.second_level_rows(spark, data_dir), max_weight)
+    return ensembles.rank_blend_weights(inputs.second_level_rows(spark, data_dir, models), max_weight, models)

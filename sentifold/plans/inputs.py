@@ -1,14 +1,21 @@
 """Inputs that several jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentifold.functions.scores import class_above
+from sentifold.operators import logits
 from sentifold.operators.folds import Folds
 from sentifold.operators.predictions import newest, out_of_fold_features
-from sentifold.operators.reviews import both_splits
+from sentifold.operators.reviews import both_splits, scoring_order
 from sentifold.operators.tokenizers import BytePairs, WordPieces
 from sentifold.runtime import stage
-from sentifold.sources.raw_files import read_lines
+from sentifold.settings import NETWORKS
+from sentifold.sources.outputs import Output
+from sentifold.sources.prediction_store import PredictionStore
+from sentifold.sources.raw_files import read_lines, read_probability_files
 from sentifold.sources.tables import read_table
 
 
@@ -53,9 +60,22 @@ def byte_pairs(spark: SparkSession, data_dir: str) -> BytePairs:
     return BytePairs.load(read_table(spark, data_dir, "bpe_vocab"), read_table(spark, data_dir, "bpe_merges"))
 
 
-def newest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered probability that counts for each model, split, fold and review."""
-    return newest(read_table(spark, data_dir, "predictions"))
+def newest_predictions(spark: SparkSession, data_dir: str, models: Sequence[str] = NETWORKS) -> DataFrame:
+    """The probability that counts for each model, split, fold and review: from the folder's store, if it has one."""
+    store = PredictionStore(Output(spark, str(data_dir)))
+    if store.exists():
+        return store.read().where(F.col("model").isin(*models))
+    return newest(read_table(spark, data_dir, "predictions"), models)
+
+
+def linked_outputs(own_folds: Folds, data_dir: str, files: str | None = None) -> DataFrame:
+    """The networks' outputs with their reviews: those of ``logit_batches``, or of a folder of probability ``files``."""
+    spark = own_folds.reviews.sparkSession
+    if files:
+        entries = read_probability_files(spark, files).withColumn("category", class_above(F.col("probability"), 0.5))
+    else:
+        entries = logits.with_probabilities(logits.flatten_batches(read_table(spark, data_dir, "logit_batches")))
+    return logits.link_reviews(entries, scoring_order(own_folds, unlabelled_ids(spark, data_dir)))
 
 
 def unlabelled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +83,7 @@ def unlabelled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "test_reviews").select("review_id")
 
 
-def second_level_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(review_id, fold, sentiment, p_<network>...) of the reviews that all networks scored out of fold."""
+def second_level_rows(spark: SparkSession, data_dir: str, models: Sequence[str] = NETWORKS) -> DataFrame:
+    """(review_id, fold, sentiment, p_<model>...) of the reviews that all models scored out of fold."""
     labels = labelled_reviews(spark, data_dir).select("review_id", "fold", "sentiment")
-    return out_of_fold_features(newest_predictions(spark, data_dir), labels).dropna()
+    return out_of_fold_features(newest_predictions(spark, data_dir, models), labels, models).dropna()

@@ -7,15 +7,14 @@ Entries name no review: ``id``, an entry's place within its model, split and fol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentifold.functions.scores import argmax, class_above, softmax
+from sentifold.functions.scores import argmax, softmax
+from sentifold.guards import require_empty
 from sentifold.operators import logits
-from sentifold.operators.reviews import scoring_order
 from sentifold.plans import inputs
 from sentifold.runtime import in_parallel, materialize
 from sentifold.settings import FILE
 from sentifold.sources.outputs import Output, within
-from sentifold.sources.raw_files import read_probability_files
-from sentifold.sources.sinks import write_delivery, write_log, write_prediction_files
+from sentifold.sources.sinks import write_delivery, write_log, write_prediction_files, write_reports
 from sentifold.sources.tables import read_table
 
 
@@ -73,25 +72,33 @@ def export_predictions(
 
 
 def link_network_outputs(
-    spark: SparkSession, data_dir: str, out: str | None = None, files: str | None = None
+    spark: SparkSession, data_dir: str, out: str | None = None, files: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Name the review behind each output, which turns positions into predictions that ensembles can use.
 
     The outputs are ``logit_batches``, or the folder ``files`` of (Id, Probability) files per model, split and
-    fold. Outputs without a probability, and those beyond the end of their list of reviews, are left out.
-    Replaces ``predictions``, the table that the validation, blending and stacking jobs read.
+    fold. Each gets a ``status``: 'linked', 'unusable', 'no_review' (beyond the end of its list) or 'unknown_file'.
 
-    Returns (model, split, fold, id, review_id, probability, category).
+    Replaces ``predictions`` by the linked ones, and lists the others in ``unlinked_outputs``. A file with more or
+    fewer outputs than reviews may have slipped: it is named in the report ``output_lengths``, or, with
+    ``strict``, fails the job before anything is written.
+
+    Returns (model, split, fold, id, review_id, probability, category, status), one row per output.
     """
-    if files:
-        entries = read_probability_files(spark, files).withColumn("category", class_above(F.col("probability"), 0.5))
-    else:
-        entries = logits.with_probabilities(flatten_logit_batches(spark, data_dir))
-    order = scoring_order(inputs.folds(spark, data_dir), inputs.unlabelled_ids(spark, data_dir))
-    linked = logits.name_reviews(entries, order).select(*FILE, "id", "review_id", "probability", "category")
-    scores = materialize(linked).dropna(subset="probability")
-    write_delivery(scores, Output.of_job(spark, out))
-    return scores
+    output, folds = Output.of_job(spark, out), inputs.folds(spark, data_dir)
+    outputs = materialize(inputs.linked_outputs(folds, data_dir, files))
+    slipped = logits.wrong_lengths(outputs, folds, inputs.unlabelled_ids(spark, data_dir).count())
+    if strict:
+        require_empty(slipped, "some files do not have as many outputs as reviews")
+    in_parallel(
+        spark,
+        [
+            lambda: write_delivery(outputs.where(F.col("status") == logits.LINKED), output),
+            lambda: (output / "unlinked_outputs").write(logits.unlinked(outputs)),
+            lambda: write_reports({"output_lengths": slipped}, output),
+        ],
+    )
+    return outputs
 
 
 def evaluate_network_outputs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -34,12 +34,17 @@ from (
 """
 
 LINK_NETWORK_OUTPUTS = f"""
-with scores as (select * from ({EXPORT_PREDICTIONS}) where probability is not null)
-select model, split, s.fold, id, review_id, probability, category
-from scores s join ({NUMBERED_REVIEWS}) r on s.fold = r.fold and id = fold_pos where split = 'val'
-union all
-select model, split, fold, id, review_id, probability, category
-from scores join ({NUMBERED_TEST_REVIEWS}) using (id) where split = 'test'
+with scores as ({EXPORT_PREDICTIONS}), placed as (
+    select s.*, review_id from scores s left join ({NUMBERED_REVIEWS}) r on s.fold = r.fold and id = fold_pos
+    where split = 'val'
+    union all
+    select s.*, if(split = 'test', review_id, null) from scores s left join ({NUMBERED_TEST_REVIEWS}) using (id)
+    where split != 'val'
+)
+select model, split, fold, id, review_id, probability, category,
+    case when split not in ('val', 'test') or fold not between 0 and 4 then 'unknown_file'
+         when review_id is null then 'no_review' when probability is null then 'unusable' else 'linked' end as status
+from placed
 """
 
 LABELLED_OUTPUTS = f"""

@@ -3,56 +3,48 @@
 The table ``predictions`` holds 30 files: for each network and fold, the probabilities of the reviews that
 the fold held out ('val') and of all test reviews ('test'). A prediction is out of fold if it is the current
 one for a labelled review from the fold that held that review out. Its class is 1 strictly above 0.5.
+Every job takes other ``models`` than the three networks as well.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sentifold.guards import require_empty
 from sentifold.operators import metrics, predictions
 from sentifold.plans import inputs
-from sentifold.runtime import in_parallel, materialize
-from sentifold.settings import FILE, NETWORKS
-from sentifold.sources.outputs import EVERYTHING, Output, within
+from sentifold.runtime import materialize
+from sentifold.settings import NETWORKS
+from sentifold.sources.outputs import Output
+from sentifold.sources.prediction_store import PredictionStore
 from sentifold.sources.tables import read_table
 
 
-def _out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = inputs.newest_predictions(spark, data_dir)
+def _out_of_fold(spark: SparkSession, data_dir: str, models: Sequence[str]) -> DataFrame:
+    current = inputs.newest_predictions(spark, data_dir, models)
     return predictions.out_of_fold(current, inputs.labelled_reviews(spark, data_dir))
 
 
-def current_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def current_predictions(
+    spark: SparkSession, data_dir: str, out: str | None = None, models: Sequence[str] = NETWORKS
+) -> DataFrame:
     """Merge a delivery of probabilities into the table of the newest value per model, split, fold and review.
 
     A row is usable if it names a known file and a probability from 0 to 1. Of equally new values the highest
     counts, so deliveries can be merged in any order and any number of times.
 
-    ``current`` is partitioned by model, split and fold, and a merge rewrites only the partitions that the
-    delivery touches. ``quarantine`` gathers the unusable rows of all deliveries, each with its reason.
+    The table is the store ``current``, which the other jobs read if ``out`` is their data folder. A merge rewrites
+    only the files that the delivery touches. ``unusable_predictions`` gathers the unusable rows of all deliveries,
+    each with its reason.
 
     Returns (model, split, fold, review_id, probability, written_at).
     """
-    output, delivered = Output.of_job(spark, out), read_table(spark, data_dir, "predictions")
-    current, quarantine = output / "current", output / "quarantine"
-    candidates, refused = predictions.usable(delivered), predictions.unusable(delivered)
-    touched = EVERYTHING
-    if current.exists():
-        files = candidates.select(*FILE).distinct().collect()
-        touched = [{column: [file[column]] for column in FILE} for file in files]
-        candidates = candidates.unionByName(current.read().where(within(touched)))
-    if quarantine.exists():
-        refused = refused.unionByName(quarantine.read())
-    in_parallel(
-        spark,
-        [
-            lambda: current.write(predictions.newest(candidates), FILE, replaces=touched),
-            lambda: quarantine.write(refused.distinct()),
-        ],
-    )
-    return current.read()
-
-
-def check_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = PredictionStore(Output.of_job(spark, out))
+    store.merge(read_table(spark, data_dir, "predictions"), models)
+    return store.read()
+
+
+def check_prediction_files(spark: SparkSession, data_dir: str, models: Sequence[str] = NETWORKS) -> DataFrame:
     """Check that the 15 validation and 15 test prediction files cover exactly the reviews they should.
 
     A file that was never delivered still has its row.
@@ -60,24 +52,29 @@ def check_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns (model, split, fold, n_expected, n_found, n_missing, n_unexpected, complete).
     """
     folds = inputs.folds(spark, data_dir)
-    current = inputs.newest_predictions(spark, data_dir)
-    return predictions.coverage(current, folds, read_table(spark, data_dir, "test_reviews"))
+    current = inputs.newest_predictions(spark, data_dir, models)
+    return predictions.coverage(current, folds, read_table(spark, data_dir, "test_reviews"), models)
 
 
-def fold_leakage(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def fold_leakage(
+    spark: SparkSession, data_dir: str, strict: bool = False, models: Sequence[str] = NETWORKS
+) -> DataFrame:
     """Find validation predictions of a network that trained on the review; ``strict`` fails on any.
 
     Such predictions look better than they are, and would teach a stacker to trust that network too much.
 
     Returns (model, fold, review_id, own_fold, probability).
     """
-    leaks = predictions.leaks(inputs.newest_predictions(spark, data_dir), inputs.labelled_reviews(spark, data_dir))
+    current = inputs.newest_predictions(spark, data_dir, models)
+    leaks = predictions.leaks(current, inputs.labelled_reviews(spark, data_dir))
     if strict:
         require_empty(leaks, "networks scored reviews that they trained on")
     return leaks
 
 
-def oof_matrix(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def oof_matrix(
+    spark: SparkSession, data_dir: str, out: str | None = None, models: Sequence[str] = NETWORKS
+) -> DataFrame:
     """Assemble the second-level training table: each labelled review with three out-of-fold probabilities.
 
     Nothing is filled in: reviews that lack a model are listed in ``left_out`` instead.
@@ -85,38 +82,48 @@ def oof_matrix(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     Returns (review_id, pos, fold, p_recurrent, p_causal, p_masked, sentiment).
     """
     reviews = inputs.folds(spark, data_dir).numbered
-    features = predictions.out_of_fold_features(inputs.newest_predictions(spark, data_dir), reviews)
-    columns = ["review_id", "pos", "fold", *predictions.feature_names(NETWORKS), "sentiment"]
+    features = predictions.out_of_fold_features(inputs.newest_predictions(spark, data_dir, models), reviews, models)
+    columns = ["review_id", "pos", "fold", *predictions.feature_names(models), "sentiment"]
     matrix = materialize(features.select(columns))
     (Output.of_job(spark, out) / "left_out").write(predictions.lacking_models(matrix))
     return matrix.dropna()
 
 
-def oof_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def oof_model_metrics(spark: SparkSession, data_dir: str, models: Sequence[str] = NETWORKS) -> DataFrame:
     """Report each network's accuracy and binary cross-entropy over all its out-of-fold predictions.
 
     The probability of the true class counts as at least 1e-12, which keeps the loss finite.
 
     Returns (model, n_reviews, n_correct, accuracy, log_loss).
     """
-    return metrics.model_metrics(_out_of_fold(spark, data_dir))
+    return metrics.model_metrics(_out_of_fold(spark, data_dir, models))
 
 
-def per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_class_report(spark: SparkSession, data_dir: str, models: Sequence[str] = NETWORKS) -> DataFrame:
     """Report each network's out-of-fold precision, recall, F1 and support, by class and averaged.
 
     ``scope`` is '0', '1', 'micro', 'macro' or 'weighted'. A ratio whose denominator is 0 counts as 0.
 
     Returns (model, scope, precision_score, recall_score, f1_score, support).
     """
-    return metrics.class_report(_out_of_fold(spark, data_dir))
+    return metrics.class_report(_out_of_fold(spark, data_dir, models))
 
 
-def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_summary(spark: SparkSession, data_dir: str, models: Sequence[str] = NETWORKS) -> DataFrame:
     """Summarize validation accuracy per model and fold, per model (fold -1), per fold (model 'all') and overall.
 
     Each cell, that is each model and fold, weighs the same however many predictions it has.
 
     Returns (model, fold, n_cells, n_predictions, mean_accuracy, min_accuracy, max_accuracy).
     """
-    return metrics.accuracy_summary(metrics.fold_accuracies(_out_of_fold(spark, data_dir)))
+    return metrics.accuracy_summary(metrics.fold_accuracies(_out_of_fold(spark, data_dir, models)))
+
+
+def model_pair_agreement(spark: SparkSession, data_dir: str, models: Sequence[str] = NETWORKS) -> DataFrame:
+    """Show how often each pair of models errs together out of fold; those that seldom do are worth combining.
+
+    Only reviews that both predict count. ``correlation`` is Pearson's, and null if a model's values are all equal.
+
+    Returns (model_a, model_b, n_reviews, both_right, only_a_right, only_b_right, both_wrong, agreement, correlation).
+    """
+    return metrics.pair_agreement(_out_of_fold(spark, data_dir, models), models)

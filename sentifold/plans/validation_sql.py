@@ -95,3 +95,15 @@ select coalesce(cell_model, 'all') as model, coalesce(cell_fold, -1) as fold, co
     min(accuracy) as min_accuracy, max(accuracy) as max_accuracy
 from cells group by cube (cell_model, cell_fold) having count(*) > 0
 """
+
+MODEL_PAIR_AGREEMENT = f"""
+with scored as (select *, predicted = sentiment as hit from ({OUT_OF_FOLD}))
+select a.model as model_a, b.model as model_b, count(*) as n_reviews,
+    count(*) filter (a.hit and b.hit) as both_right, count(*) filter (a.hit and not b.hit) as only_a_right,
+    count(*) filter (b.hit and not a.hit) as only_b_right, count(*) filter (not (a.hit or b.hit)) as both_wrong,
+    avg((a.predicted = b.predicted)::int) as agreement,
+    if(count(distinct a.probability) > 1 and count(distinct b.probability) > 1,
+       corr(a.probability, b.probability), null) as correlation
+from scored a join scored b on a.review_id = b.review_id and a.model < b.model
+group by a.model, b.model
+"""

@@ -9,13 +9,13 @@ from pyspark.errors import PySparkException
 from sentifold import cli
 from sentifold.guards import DataError, collect_bounded
 from sentifold.plans import blending, causal_inputs, network_outputs, training_runs, validation, validation_sql
-from sentifold.settings import FILE
+from sentifold.runtime import configured
+from sentifold.sources import raw_files
 from sentifold.sources.outputs import Output
 from tests.helpers import (
     CLUSTER_LIKE,
     assert_matches_sql,
     assert_rows,
-    configured,
     csv_rows,
     part_texts,
     rows_of,
@@ -82,7 +82,8 @@ def test_deliveries_merge_in_any_order_and_any_number_of_times(spark, odd, tmp_p
     assert len(list(Path((output / "current").latest()).glob("*/*/fold=*"))) == 1
 
     validation.current_predictions(spark, odd, str(tmp_path / "at once"))
-    quarantine, at_once = (output / "quarantine").read(), Output(spark, f"{tmp_path}/at once/quarantine").read()
+    quarantine = (output / "unusable_predictions").read()
+    at_once = Output(spark, f"{tmp_path}/at once/unusable_predictions").read()
     assert_rows(quarantine.groupBy("reason").count(), rows_of(at_once.groupBy("reason").count()))
     assert quarantine.select("reason").distinct().count() == 5
 
@@ -126,7 +127,7 @@ def test_a_folder_of_logs(spark, tmp_path, output):
     records = sorted(rows_of(training_runs.read_run_logs(spark, "unused", output.folder, str(logs))))
     assert [row[1:4] for row in records[:2]] == [(0, "header", 2), (1, "evaluation", None)]
     assert [row[:3] for row in records[2:]] == [(7, 0, "header"), (7, 1, "evaluation"), (7, 2, "corrupt")]
-    assert rows_of((output / "quarantine").read()) == [(7, 2, '{"n_upd')]
+    assert rows_of((output / "corrupt_lines").read()) == [(7, 2, '{"n_upd')]
 
 
 def test_real_tokenizer_files(spark, odd, tmp_path):
@@ -143,3 +144,36 @@ def test_command_line(spark, odd, tmp_path, output):
     assert_rows(spark.read.parquet(saved), rows_of(blending.average_submission(spark, odd)))
     assert (output / "submission").exists()
     assert "files_to_submission" in cli.build_parser().format_help()
+
+
+def test_the_command_line_says_where_results_went(spark, odd, capsys):
+    cli.main(["read_run_logs", odd])
+    folder = capsys.readouterr().out.splitlines()[0].removeprefix("Results go to ")
+    assert (Output(spark, folder) / "corrupt_lines").exists()
+
+
+def test_an_oversized_tokenizer_file_is_refused(spark, tmp_path, monkeypatch):
+    (tmp_path / "vocabulary.json").write_text('{"a": 0}')
+    monkeypatch.setattr(raw_files, "MAX_WHOLE_FILE_BYTES", 7)
+    with pytest.raises(DataError, match="more than 7 bytes"):
+        causal_inputs.read_bpe_vocabulary(spark, "unused", f"{tmp_path}/vocabulary.json")
+
+
+def test_every_output_is_linked_or_set_aside_and_wrong_lengths_are_named(spark, tmp_path, output):
+    files = [("val", 0, [[1.0], [None]]), ("val", 1, [[1.0]]), ("test", 0, [[1.0], [1.0]]), ("test", 7, [[1.0]])]
+    folder = write_tables(
+        tmp_path,
+        logit_batches=[(number, "masked", *file) for number, file in enumerate(files)],
+        train_reviews=[(n + 100, n, 1, "") for n in range(10)],
+        test_reviews=[(5, "")],
+    )
+    with pytest.raises(DataError, match="as many outputs as reviews"):
+        network_outputs.link_network_outputs(spark, folder, output.folder, strict=True)
+    assert not (output / "predictions").exists()
+
+    assert network_outputs.link_network_outputs(spark, folder, output.folder).count() == 6
+    assert_rows((output / "predictions").read().select("review_id"), [(100,), (102,), (5,)])
+    assert_rows(
+        (output / "unlinked_outputs").read().select("reason"), [("unusable",), ("no_review",), ("unknown_file",)]
+    )
+    assert_rows((output / "reports/output_lengths").read(), [("masked", "val", 1, 1, 2), ("masked", "test", 0, 2, 1)])

@@ -41,7 +41,7 @@ def test_a_merged_table_takes_the_place_of_the_stored_one(spark, odd, tmp_path):
 def test_probability_files_link_like_the_batches(spark, tiny, tmp_path):
     linked = rows_of(network_outputs.link_network_outputs(spark, tiny, str(tmp_path)).drop("category"))
     stored = validation.current_predictions(spark, str(tmp_path)).select("model", "split", "fold", "review_id")
-    assert_rows(stored, [(*row[:3], row[4]) for row in linked])
+    assert_rows(stored, [(*row[:3], row[4]) for row in linked if row[-1] == "linked"])
 
     exported = network_outputs.export_predictions(spark, tiny, str(tmp_path))
     as_files = exported.selectExpr("model", "split", "fold", "id as Id", "probability as Probability")
