@@ -50,13 +50,14 @@ def stream_score_reviews(
 ) -> DataFrame:
     """Classify arriving test reviews by the mean probability of five saved naive Bayes models.
 
-    ``models`` is the folder in which they were saved. Without it, the first run fits them into ``out``.
+    ``models`` is the folder in which they were saved. Without it, they are those that text_multinomial_bayes
+    left in ``out``, or else the first run fits them there.
     Each review is appended to ``scores`` exactly once.
 
     Returns (review_id, probability, category).
     """
     output = Output.of_job(spark, out)
-    saved = Output(spark, models) if models else output / "models"
+    saved = Output(spark, models) if models else output / NaiveBayes.name / "models"
     if models or saved.exists():
         classifier = NaiveBayes.load(saved)
     else:
@@ -111,7 +112,7 @@ def stream_best_checkpoints(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow the logs of running trainings: ``best`` has each run's best checkpoints, ``quarantine`` bad lines.
+    """Follow the logs of running trainings: ``best`` has each run's best checkpoints, ``corrupt_lines`` the rest.
 
     Ties go to the earlier line, even if it arrives last. A corrupt line never stops the job.
 

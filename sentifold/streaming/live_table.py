@@ -1,18 +1,23 @@
 """The sink of the streaming jobs, and the way they are run."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from sentifold.runtime import configured
 from sentifold.sources import filesystem
 from sentifold.sources.outputs import DONE, VERSION_PATTERN, Output
 
 BATCH = "stream_batch"
 REMOVED = "removed"
+IDS_PER_RANGE = 4096
+MAX_RANGES = 32
 
 Store = Callable[[DataFrame, int], None]
 
@@ -29,62 +34,82 @@ _STATE_ON_DISK = {
 class LiveTable:
     """A Parquet table to which each micro-batch adds only the rows that it changed, exactly once.
 
-    A reader takes the newest row of each ``key``; without a key, rows are only appended. Every
-    ``snapshot_every`` batches a keyed table is written in full, which bounds what a reader has to merge.
+    A reader takes the newest row of each ``key``; without a key, rows are only appended. Whenever ``fan_in`` parts
+    of equally many batches have gathered, they are written as one. So the parts that a reader merges, and the times
+    that a row is rewritten, grow only with the logarithm of the number of batches. Parts are sorted by the column
+    ``sorted_by``, if any, so that a filter on it skips most of their rows.
     """
 
     output: Output
     schema: StructType
     key: Sequence[str] = ()
-    snapshot_every: int = 32
+    fan_in: int = 8
+    sorted_by: str | None = None
 
     @classmethod
     def open(cls, output: Output) -> "LiveTable":
         """The table that a stream keeps in ``output``, for reading it from another job."""
-        markers = filesystem.find(output.spark, output.folder, _FINISHED_BATCHES)
-        if not markers:
-            raise FileNotFoundError(f"no finished batch in {output.folder}")
-        details = (output / markers[-1].split("/")[0]).details()
-        return cls(output, StructType(StructType.fromJson(details["schema"]).fields[:-2]), details["key"])
+        details = _batch_folder(output, _n_batches(output) - 1).details()
+        schema = StructType(StructType.fromJson(details["schema"]).fields[:-2])
+        return cls(output, schema, details["key"], details["fan_in"])
 
     def record(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's changed rows; those with a true column :data:`REMOVED` withdraw their key."""
-        is_snapshot = bool(self.key) and batch_id % self.snapshot_every == 0
-        target = self.output / f"{batch_id:010d}-{'snapshot' if is_snapshot else 'changes'}"
+        target = _batch_folder(self.output, batch_id)
         if target.exists():
             # A replayed batch must still be computed, or Spark would not commit the stream's state.
             changes.write.format("noop").mode("append").save()
             return
         removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
         rows = changes.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias(BATCH), removed.alias(REMOVED))
-        earlier = self._parts(before=batch_id) if is_snapshot else []
-        target.write(self._newest(self._scan(earlier).union(rows)) if earlier else rows, key=list(self.key))
+        if absorbed := self._parts(batch_id + 1 - self._span(batch_id + 1), batch_id):
+            rows = self._newest(self._scan(absorbed).union(rows))
+            rows = rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows.hint("rebalance")
+        in_order = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+        target.write(in_order, key=list(self.key), fan_in=self.fan_in)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
-        parts = self._parts(before)
-        rows = self._scan(parts)
-        current = self._newest(rows) if self.key and len(parts) > 1 else rows.where(~F.col(REMOVED))
-        return current.select(self.schema.names)
-
-    def _parts(self, before: int | None) -> list[str]:
-        parts = []
-        for marker in filesystem.find(self.output.spark, self.output.folder, _FINISHED_BATCHES):
-            batch, version, _ = marker.split("/")
-            batch_id, kind = batch.split("-")
-            if before is None or int(batch_id) < before:
-                if kind == "snapshot":
-                    parts.clear()
-                parts.append(filesystem.literal_path(f"{self.output.folder}/{batch}/{version}"))
-        return parts
+        if before is None:
+            before = _n_batches(self.output)
+        parts = self._parts(0, before)
+        rows = self._newest(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
+        return rows.where(~F.col(REMOVED)).select(self.schema.names)
+
+    def _span(self, end: int) -> int:
+        """How many batches are in the part that ends before the batch ``end``."""
+        return 1 if end % self.fan_in else self.fan_in * self._span(end // self.fan_in)
+
+    def _parts(self, start: int, end: int) -> list[str]:
+        if end == start:
+            return []
+        return [*self._parts(start, end - self._span(end)), _batch_folder(self.output, end - 1).latest()]
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         stored = StructType([*self.schema, StructField(BATCH, LongType()), StructField(REMOVED, BooleanType())])
-        return self.output.spark.read.schema(stored).parquet(*parts)
+        return self.output.spark.read.schema(stored).parquet(*map(filesystem.literal_path, parts))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
+        if not self.key:
+            return rows
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
-        return rows.withColumn("age", age).where((F.col("age") == 1) & ~F.col(REMOVED)).drop("age")
+        return rows.withColumn("age", age).where("age = 1").drop("age")
+
+
+def _batch_folder(output: Output, batch_id: int) -> Output:
+    return output / f"{batch_id:010d}"
+
+
+def _n_batches(output: Output) -> int:
+    markers = filesystem.find(output.spark, output.folder, _FINISHED_BATCHES)
+    return int(markers[-1].split("/")[0]) + 1 if markers else 0
+
+
+def near_ids(batch: DataFrame, column: str) -> Column:
+    """A filter of a few ranges that hold all ids of a batch, by which a scan of a sorted table can skip the rest."""
+    stretch = F.expr(f"({column} div {IDS_PER_RANGE}) % {MAX_RANGES}")
+    ranges = batch.groupBy(stretch).agg(F.min(column), F.max(column)).collect()
+    return reduce(operator.or_, [F.col(column).between(low, high) for _, low, high in ranges], F.lit(False))
 
 
 def run_streams(sinks: Mapping[str, tuple[DataFrame, Store]], output: Output, every: str | None = None) -> None:
@@ -116,14 +141,6 @@ def keep_current(
     return {name: table.read() for name, table in tables.items()}
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """State grows with the input, so streams started here keep it in RocksDB, unless the session differs."""
-    defaults = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-    try:
-        for name, value in defaults.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name in defaults:
-            spark.conf.unset(name)
+    return configured(spark, {name: value for name, value in _STATE_ON_DISK.items() if not spark.conf.get(name, None)})

@@ -1,25 +1,21 @@
 """Streams of delivered probabilities, in which a newer score replaces an older one whenever it arrives."""
 
-import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from sentifold.functions.scores import array_sum
+from sentifold.functions.scores import array_sum, class_above
 from sentifold.operators.ensembles import blend
-from sentifold.operators.predictions import feature_names, out_of_fold, recency, usable
+from sentifold.operators.predictions import feature_names, recency, usable
+from sentifold.runtime import in_parallel, staged
 from sentifold.settings import FOLDS, NETWORKS
 from sentifold.sources.outputs import Output
-from sentifold.streaming.live_table import LiveTable, keep_current, run_streams
+from sentifold.streaming.live_table import LiveTable, keep_current, near_ids, run_streams
 
 # Each confusion count with its predicted and its true class.
 OUTCOMES = {"true_pos": (1, 1), "false_pos": (1, 0), "true_neg": (0, 0), "false_neg": (0, 1)}
-IDS_PER_STATE = 4096
-
-_REMEMBERED = {"review_id": "bigint", "written_at": "bigint", "probability": "double", "sentiment": "int"}
 
 
 def blend_arriving_predictions(
@@ -47,30 +43,18 @@ def blend_arriving_predictions(
     return keep_current({"blend": (blended, ["review_id"])}, output, every)["blend"]
 
 
-def _newest_rows(scores: pd.DataFrame, key: list[str]) -> pd.DataFrame:
-    return scores.sort_values(["written_at", "probability"]).drop_duplicates(key, keep="last")
-
-
-def _drop_superseded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield _newest_rows(batch, ["model", "split", "fold", "review_id"])
-
-
-def _confusion(scores: pd.DataFrame) -> list[int]:
-    predicted = scores["probability"] > 0.5
-    return [((predicted == said) & (scores["sentiment"] == label)).sum() for said, label in OUTCOMES.values()]
+def _outcome_counts(outcomes: DataFrame, sign: int) -> DataFrame:
+    """Each of (model, fold, predicted, sentiment) as its share in the confusion counts."""
+    shares = [
+        f"{sign} * bigint(predicted = {said} and sentiment = {true}) as {name}"
+        for name, (said, true) in OUTCOMES.items()
+    ]
+    return outcomes.selectExpr("model", "fold", *shares)
 
 
-def _revise_counts(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge arrivals into the remembered scores of one range of ids, and say how the counts change."""
-    columns = list(_REMEMBERED)
-    first = next(arrivals)
-    before = after = pd.DataFrame(dict(zip(columns, state.get))) if state.exists else first[columns][:0]
-    for batch in itertools.chain([first], arrivals):
-        after = _newest_rows(pd.concat([after, batch[columns]]), ["review_id"])
-    state.update(tuple(after[name].tolist() for name in columns))
-    change = [new - old for new, old in zip(_confusion(after), _confusion(before))]
-    yield pd.DataFrame([[*key[:2], *change]], columns=["model", "fold", *OUTCOMES])
+def _totals(counts: DataFrame) -> DataFrame:
+    sums = counts.groupBy("model", "fold").agg(*[F.sum(name).alias(name) for name in OUTCOMES])
+    return sums.withColumn("accuracy", F.expr(f"(true_pos + true_neg) / ({' + '.join(OUTCOMES)})"))
 
 
 def count_arriving_outcomes(
@@ -78,32 +62,27 @@ def count_arriving_outcomes(
 ) -> DataFrame:
     """Keep each model's confusion counts and accuracy per fold current in ``metrics``, and give them.
 
-    Spark's state remembers each review's newest score and emits only changes to the counts. A batch thus
-    costs as much as it brings, however many predictions came before. Each task first drops the scores
-    that it knows to be superseded, so a review that is scored over and over burdens no task.
+    Spark's state holds each prediction's newest score, and ``outcomes`` what it was last counted as. A batch
+    takes those of its own predictions out of the counts and puts the new ones in. Of the outcomes, and of labels
+    that are stored in id order, it reads only the ranges in which its ids lie.
     """
-    scores = usable(delivered).where(F.col("split") == "val").withColumn("written_at", F.unix_micros("written_at"))
-    changes = (
-        out_of_fold(scores.mapInPandas(_drop_superseded, scores.schema), labelled)
-        .withColumn("id_range", F.expr(f"review_id div {IDS_PER_STATE}"))
-        .groupBy("model", "fold", "id_range")
-        .applyInPandasWithState(
-            _revise_counts,
-            "model string, fold int, " + ", ".join(f"{name} bigint" for name in OUTCOMES),
-            ", ".join(f"{name} array<{kind}>" for name, kind in _REMEMBERED.items()),
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-
-    def totals(counts: DataFrame) -> DataFrame:
-        sums = counts.groupBy("model", "fold").agg(*[F.sum(name).alias(name) for name in OUTCOMES])
-        return sums.withColumn("accuracy", F.expr(f"(true_pos + true_neg) / ({' + '.join(OUTCOMES)})"))
-
-    table = LiveTable(output / "metrics", totals(changes).schema, ["model", "fold"])
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        table.record(totals(batch.unionByName(table.read(before=batch_id).drop("accuracy"))), batch_id)
-
-    run_streams({"metrics": (changes, add)}, output, every)
-    return table.read()
+    key = ["review_id", "model", "fold"]
+    scores = usable(delivered).where(F.col("split") == "val")
+    newest = scores.groupBy(key).agg(class_above(F.max(recency())["probability"], 0.5).alias("predicted"))
+    schema = StructType([*newest.schema, labelled.schema["sentiment"]])
+    outcomes = LiveTable(output / "outcomes", schema, key, sorted_by="review_id")
+    metrics = LiveTable(output / "metrics", _totals(_outcome_counts(outcomes.read(0), 1)).schema, ["model", "fold"])
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch) as arrived:
+            nearby = near_ids(arrived, "review_id")
+            counted = arrived.join(labelled.where(nearby), ["review_id", "fold"]).select(schema.names)
+            outdated = outcomes.read(before=batch_id).where(nearby).join(arrived, key, "left_semi")
+            changes = _outcome_counts(counted, 1).union(_outcome_counts(outdated, -1))
+            totals = _totals(changes.union(metrics.read(before=batch_id).drop("accuracy")))
+            in_parallel(
+                output.spark, [lambda: outcomes.record(counted, batch_id), lambda: metrics.record(totals, batch_id)]
+            )
+
+    run_streams({"metrics": (newest, revise)}, output, every)
+    return metrics.read()

@@ -10,7 +10,7 @@ from sentifold.operators import ingest
 from sentifold.operators.reviews import tokenized
 from sentifold.runtime import cached, in_parallel
 from sentifold.sources.outputs import Output
-from sentifold.streaming.live_table import REMOVED, LiveTable, run_streams
+from sentifold.streaming.live_table import REMOVED, LiveTable, near_ids, run_streams
 
 REVIEW = ["split", "review_id"]
 REVIEW_COLUMNS = [*REVIEW, "sentiment", "text", "file_path"]
@@ -33,17 +33,19 @@ def ingest_arriving_files(files: DataFrame, output: Output, every: str | None =
     """Keep ``reviews`` and ``quarantine`` current for a stream of review files, and give the reviews.
 
     A later file can withdraw a stored review, or bring back a file that had been overridden. Every
-    well-formed file is therefore kept in ``claims``, and each batch settles its own ids anew.
+    well-formed file is therefore kept in ``claims``. Each batch settles its own ids anew, and reads only the
+    ranges of claims in which they lie.
     """
     judged = ingest.judge_files(files)
-    claims = LiveTable(output / "claims", judged.schema)
+    claims = LiveTable(output / "claims", judged.schema, sorted_by="review_id")
     reviews = LiveTable(output / "reviews", judged.select(REVIEW_COLUMNS).schema, REVIEW)
     quarantine = LiveTable(output / "quarantine", ingest.rejected(judged).schema, ["file_path"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        earlier = claims.read(before=batch_id)
-        with cached(batch) as arrived, cached(ingest.settle_claims(_with_rivals(arrived, earlier))) as settled:
-            store(arrived, earlier, settled, batch_id)
+        with cached(batch) as arrived:
+            earlier = claims.read(before=batch_id).where(near_ids(ingest.accepted(arrived), "review_id"))
+            with cached(ingest.settle_claims(_with_rivals(arrived, earlier))) as settled:
+                store(arrived, earlier, settled, batch_id)
 
     def store(arrived: DataFrame, earlier: DataFrame, settled: DataFrame, batch_id: int) -> None:
         winners = ingest.accepted(settled)

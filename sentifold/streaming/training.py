@@ -28,10 +28,10 @@ def drop_nearby_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def follow_logs(lines: DataFrame, output: Output, every: str | None = None) -> DataFrame:
-    """Keep each run's best checkpoints in ``best`` and the corrupt lines in ``quarantine``; give the former."""
+    """Keep each run's best checkpoints in ``best`` and the ``corrupt_lines``; give the former."""
     records = run_logs.parse_lines(drop_nearby_copies(lines, run_logs.LINE))
     best = run_logs.best_per_run(run_logs.evaluations(records))
-    streams = {"best": (best, ["run_id"]), "quarantine": (run_logs.corrupt_lines(records), [])}
+    streams = {"best": (best, ["run_id"]), "corrupt_lines": (run_logs.corrupt_lines(records), [])}
     return keep_current(streams, output, every)["best"]
 
 

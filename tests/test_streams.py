@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from sentifold.plans import ingestion, streams, training_runs
 from sentifold.sources.outputs import Output
-from sentifold.streaming.live_table import LiveTable
+from sentifold.streaming.live_table import LiveTable, near_ids
 from tests import odd_tables
 from tests.helpers import assert_rows, deliver, rows_of, write_tables
 
@@ -75,26 +75,26 @@ def test_later_files_withdraw_and_bring_back_reviews(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "stream, batch",
+    "stream, batch, name",
     [
-        (streams.stream_ingest_reviews, ingestion.ingest_review_tree),
-        (streams.stream_best_checkpoints, training_runs.read_run_logs),
+        (streams.stream_ingest_reviews, ingestion.ingest_review_tree, "quarantine"),
+        (streams.stream_best_checkpoints, training_runs.read_run_logs, "corrupt_lines"),
     ],
 )
-def test_streams_quarantine_what_batch_jobs_do(spark, odd, tmp_path, stream, batch):
+def test_streams_quarantine_what_batch_jobs_do(spark, odd, tmp_path, stream, batch, name):
     folder, parts = in_parts(tmp_path / "data", STREAMED_TABLES[stream], 3)
     for part in parts:
         deliver(folder, STREAMED_TABLES[stream], part)
     stream(spark, folder, f"{tmp_path}/stream", files_per_batch=1)
     batch(spark, odd, f"{tmp_path}/batch")
-    streamed = LiveTable.open(Output(spark, f"{tmp_path}/stream/quarantine")).read()
-    assert_rows(streamed, rows_of(Output(spark, f"{tmp_path}/batch/quarantine").read()))
+    streamed = LiveTable.open(Output(spark, f"{tmp_path}/stream/{name}")).read()
+    assert_rows(streamed, rows_of(Output(spark, f"{tmp_path}/batch/{name}").read()))
 
 
-def test_snapshots_bound_what_a_reader_merges(spark, tmp_path):
+def test_merged_parts_keep_changes_and_withdrawals(spark, tmp_path):
     table = LiveTable(Output(spark, str(tmp_path)), StructType.fromDDL("key int, value int"), ["key"], 3)
     expected = {}
-    for batch_id in range(8):
+    for batch_id in range(10):
         changes = [(batch_id % 5, batch_id, False), ((batch_id + 2) % 5, None, True)]
         assert dict(rows_of(table.read())) == expected
         table.record(spark.createDataFrame(changes, "key int, value int, removed boolean"), batch_id)
@@ -102,3 +102,15 @@ def test_snapshots_bound_what_a_reader_merges(spark, tmp_path):
         expected[batch_id % 5] = batch_id
         expected.pop((batch_id + 2) % 5, None)
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_the_files_that_a_batch_reads_do_not_pile_up(spark, tmp_path):
+    table = LiveTable(Output(spark, str(tmp_path)), StructType.fromDDL("id bigint"), fan_in=3, sorted_by="id")
+    n_files = []
+    for batch_id in range(28):
+        table.record(spark.range(10_000 * batch_id, 10_000 * batch_id + 10, numPartitions=1), batch_id)
+        n_files.append(len(table.read(before=batch_id + 1).inputFiles()))
+    assert max(n_files) == 6 and n_files[-1] == 2
+    assert LiveTable.open(table.output).read().count() == 280
+    batch = spark.createDataFrame([(3,), (5,), (200_001,)], "id bigint")
+    assert_rows(table.read().where(near_ids(batch, "id")), [(3,), (4,), (5,), (200_001,)])
