@@ -51,7 +51,8 @@ SPACED_PUNCTUATION_CLASS = r"""-~!";?+,)(/*\[\]}{|_\\"""
 _CONTROLS = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f\ufeff]"
 _TRAIL_BYTE = "[" + bytes(range(0x80, 0xC0)).decode("cp1252", errors="ignore") + "]"
 _MISREAD_CHARACTER = re.compile(f"[ÂÃ]{_TRAIL_BYTE}|â{_TRAIL_BYTE}{{2}}|ð{_TRAIL_BYTE}{{3}}")
-_ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# Eight digits are already beyond the last code point, so any further ones need not be read.
+_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*;?|&#[xX]0*([0-9a-fA-F]{1,8})[0-9a-fA-F]*;?|&[a-zA-Z0-9]{1,32};?")
 
 
 def _per_text(change: Callable[[str], str], text: Column) -> Column:
@@ -63,9 +64,17 @@ def _per_text(change: Callable[[str], str], text: Column) -> Column:
     return F.arrow_udf(change_texts, StringType())(text)
 
 
+def _decode_reference(match: re.Match) -> str:
+    decimal, hexadecimal = match.groups()
+    if not (decimal or hexadecimal):
+        return html.unescape(match[0])
+    code_point = int(decimal) if decimal else int(hexadecimal, 16)
+    # Python drops control characters and noncharacters, which HTML5 keeps.
+    return html.unescape(f"&#{code_point};") or chr(code_point)
+
+
 def _unescape(text: str) -> str:
-    # Python refuses to parse thousands of digits; eight are already beyond the last code point.
-    return html.unescape(_ENDLESS_NUMBER.sub(r"&#\1", text))
+    return _REFERENCE.sub(_decode_reference, text)
 
 
 def _reread(match: re.Match) -> str:
@@ -121,8 +130,12 @@ def collapse_spaces(text: Column) -> Column:
 
 
 def repair_characters(text: Column) -> Column:
-    """Undo UTF-8 that was read as Windows-1252, drop control characters and normalize to NFC."""
-    return _per_text(_repair, text)
+    """Undo UTF-8 that was read as Windows-1252, drop control characters and normalize to NFC.
+
+    Only texts beyond ASCII are handed to Python. ``text`` is read several times, so it should be a plain column.
+    """
+    beyond_ascii = F.when(F.octet_length(text) > F.length(text), text)
+    return F.coalesce(_per_text(_repair, beyond_ascii), F.regexp_replace(text, _CONTROLS, ""))
 
 
 def standardize(text: Column) -> Column:

@@ -19,6 +19,9 @@ EVALUATION_FIELDS = {
 }
 _FIELDS = {**HEADER_FIELDS, **EVALUATION_FIELDS, "time": "double"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Spellings that Spark's parser takes along with NaN and Infinity.
+_OTHER_INFINITIES = r"INF|\+Infinity"
 
 
 def _is_one_object(line: Column) -> Column:
@@ -31,7 +34,14 @@ def _is_one_object(line: Column) -> Column:
     marker = F.xxhash64(line)
     wrapped = F.concat(F.lit("["), line, F.lit(',{"line end":'), marker.cast("string"), F.lit("}]"))
     parsed = F.from_json(wrapped, "array<struct<`line end`: bigint>>", _STRICT_JSON)
-    return line.rlike(r"^\s*\{") & F.get(parsed, 1)["line end"].eqNullSafe(marker)
+    is_misspelled = line.rlike(_OTHER_INFINITIES) & F.regexp_replace(line, _JSON_STRING, "").rlike(_OTHER_INFINITIES)
+    return line.rlike(r"^\s*\{") & F.get(parsed, 1)["line end"].eqNullSafe(marker) & ~is_misspelled
+
+
+def _counts_updates(line: Column) -> Column:
+    """Whether ``n_updates`` is an integer, even if it is too large for its column."""
+    token, number = (F.from_json(line, f"n_updates {kind}", _STRICT_JSON)["n_updates"] for kind in ("string", "double"))
+    return token.rlike(r"^-?[0-9]+\z") & number.isNotNull()
 
 
 def _record(line: Column) -> Column:
@@ -55,7 +65,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     kind = (
         F.when(F.col("record").isNull(), "corrupt")
         .when(F.col("line_no") == 0, "header")
-        .when(_field("n_updates").isNotNull(), "evaluation")
+        .when(_field("n_updates").isNotNull() | _counts_updates(F.col("line")), "evaluation")
         .otherwise("corrupt")
     )
     return parsed.withColumn("kind", kind).select(

@@ -22,14 +22,14 @@ def read_run_logs(spark: SparkSession, data_dir: str, out: str | None = None, lo
     """Parse the logs into typed records of the ``kind`` 'header', 'evaluation' or 'corrupt'.
 
     A line is corrupt unless it is one complete JSON object that is line 0 or has a whole ``n_updates``.
-    Nothing is salvaged from it, and ``quarantine`` gets its text. A field that is absent, not finite or no
+    Nothing is salvaged from it, and ``corrupt_lines`` gets its text. A field that is absent, not finite or no
     number of its column's type is null.
 
     Returns (run_id, line_no, kind, fold_id, n_batch, lr, lm_coef, n_epochs, n_updates, tr_cost, va_cost,
     tr_acc, va_acc, unix_time).
     """
     records = materialize(_records(spark, data_dir, logs).dropDuplicates(run_logs.LINE))
-    (Output.of_job(spark, out) / "quarantine").write(run_logs.corrupt_lines(records))
+    (Output.of_job(spark, out) / "corrupt_lines").write(run_logs.corrupt_lines(records))
     return records.drop("raw_line")
 
 

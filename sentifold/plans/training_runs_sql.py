@@ -2,7 +2,7 @@
 
 READ_RUN_LOGS = """
 with objects as (
-    select distinct run_id, line_no,
+    select distinct run_id, line_no, regexp_matches(line, '"n_updates": *-?[0-9]{19,} *[,}]') as is_huge,
         if(json_type(try_cast(line as json)) = 'OBJECT', try_cast(line as json), null) as record
     from run_logs
 ), numbers as (
@@ -17,7 +17,7 @@ with objects as (
 )
 select run_id, line_no,
     case when record is null then 'corrupt' when line_no = 0 then 'header'
-         when whole[4] is not null then 'evaluation' else 'corrupt' end as kind,
+         when whole[4] is not null or is_huge then 'evaluation' else 'corrupt' end as kind,
     if(kind = 'header', try_cast(whole[1] as int), null) as fold_id,
     if(kind = 'header', try_cast(whole[2] as int), null) as n_batch,
     if(kind = 'header', finite[1], null) as lr,

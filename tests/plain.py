@@ -7,16 +7,38 @@ import itertools
 import re
 import unicodedata
 
-from sentifold.functions.text import MARKUP_REPLACEMENTS
 from tests.helpers import table_rows
 
 Review = collections.namedtuple("Review", "split review_id pos fold sentiment text tokens")
 
+# Leftovers of scraping and what each must become, in order.
+MARKUP_REPLACEMENTS = (
+    ("#39;", "'"),
+    ("amp;", "&"),
+    ("#146;", "'"),
+    ("nbsp;", " "),
+    ("#36;", "$"),
+    ("\\n", "\n"),
+    ("quot;", "'"),
+    ("<br />", "\n"),
+    ('\\"', '"'),
+    ("<unk>", "u_n"),
+    (" @.@ ", "."),
+    (" @-@ ", "-"),
+    ("\\", " \\ "),
+)
+
+
+def _decode_number(match):
+    """HTML5 keeps the control characters and noncharacters that Python drops."""
+    return match[0] if html.unescape(match[0]) else chr(int(match[1]) if match[1] else int(match[2], 16))
+
 
 def clean(text):
     text = text or ""
     for old, new in MARKUP_REPLACEMENTS:
         text = text.replace(old, new)
+    text = re.sub("&#(?:([0-9]+)|[xX]([0-9a-fA-F]+));?", _decode_number, text)
     return re.sub(" +", " ", html.unescape(text))
 
 

@@ -3,9 +3,10 @@
 import pytest
 
 from sentifold.plans import texts
+from sentifold.runtime import configured
 from sentifold.settings import FOLDS
 from tests import plain
-from tests.helpers import CLUSTER_LIKE, assert_rows, configured, deliver, rows_of, write_tables
+from tests.helpers import CLUSTER_LIKE, assert_rows, deliver, rows_of, write_tables
 
 
 def per_review(folder, values):
@@ -24,6 +25,7 @@ def test_cleaning_by_hand(spark, tmp_path):
         "a<br />b\\nc": "a\nb\nc",
         '\\"x\\" \\ <unk>': '"x" \\ u_n',
         "1 @.@ 5 a @-@ b #36;#146;nbsp;": "1.5 a-b $' ",
+        "a&#1;b&#11c&#xFFFF;": "a\x01b\x0bc\uffff",
         "   &lt;&copy &zzq;": " <© &zzq;",
         "&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;": "\N{REPLACEMENT CHARACTER}A",
     }
