@@ -34,7 +34,9 @@ def pack(records: np.ndarray) -> bytes:
     n_bytes = np.searchsorted(_LEAST_WITH_BYTES, records, "right").astype(np.uint8)
     used = (np.ascontiguousarray(row).view(np.uint8)[_USED_BYTES[n].view(bool)] for row, n in zip(records, n_bytes))
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=n_bytes.size + int(n_bytes.sum()))
-    blocks = [stream.compress(part.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in (*n_bytes, *used)]
+    blocks = [
+        stream.compress(part.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in (*n_bytes, *used)
+    ]
     return b"".join([np.array(records.shape, "<u4").tobytes(), *blocks, stream.flush()])
 
 
@@ -75,7 +77,9 @@ class Layout:
         addresses, records = addresses[order], records.take(order, axis=1)
         starts = np.flatnonzero(arrays.run_starts(addresses))
         packed = pa.array([pack(records[:, start:end]) for start, end in pairwise([*starts, len(order)])], pa.binary())
-        return pa.record_batch({"address": addresses[starts], "sender": np.full(len(starts), sender), "records": packed})
+        return pa.record_batch(
+            {"address": addresses[starts], "sender": np.full(len(starts), sender), "records": packed}
+        )
 
     def summed(self, parcels: DataFrame) -> DataFrame:
         """The :data:`CELLS` of a table of counts, from parcels whose records are a key and a count."""

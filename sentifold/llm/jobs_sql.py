@@ -2,7 +2,8 @@
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _LOWERED = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-_LOWER_CASE_WORDS = f"(select doc_id, {_WORDS} as words from (select doc_id, {_LOWERED.format('text')} as text from documents))"
+_LOWER_CASE_TEXTS = f"(select doc_id, {_LOWERED.format('text')} as text from documents)"
+_LOWER_CASE_WORDS = f"(select doc_id, {_WORDS} as words from {_LOWER_CASE_TEXTS})"
 
 URL_RULE_MATCHES = f"""
 with rules(rule_host, rule_path) as (
@@ -22,10 +23,12 @@ NEAR_DUPLICATE_GROUPS = f"""
 with recursive words as (
     select doc_id, unnest(words) as word, generate_subscripts(words, 1) as place from {_LOWER_CASE_WORDS}
 ), phrases as (
-    select doc_id, place, list(word) over (partition by doc_id order by place rows between current row and 3 following) as phrase
+    select doc_id, place,
+           list(word) over (partition by doc_id order by place rows between current row and 3 following) as phrase
     from words
 ), sets as (
-    select doc_id, coalesce(list(distinct array_to_string(phrase, ' ')) filter (len(phrase) = 4 or place = 1), []) as shingles
+    select doc_id,
+           coalesce(list(distinct array_to_string(phrase, ' ')) filter (len(phrase) = 4 or place = 1), []) as shingles
     from documents left join phrases using (doc_id) group by doc_id
 ), postings as (
     select doc_id, len(shingles) as n, unnest(shingles) as shingle from sets
@@ -44,10 +47,12 @@ from sets join reachable using (doc_id) group by doc_id, n_shingles
 QUALITY_COUNTS = rf"""
 with split as (
     select doc_id, coalesce(text, '') as text, {_WORDS} as words,
-           [line for line in string_split(coalesce(text, ''), chr(10)) if regexp_matches(line, '[^\x20\x09-\x0D]')] as lines
+           [line for line in string_split(coalesce(text, ''), chr(10))
+            if regexp_matches(line, '[^\x20\x09-\x0D]')] as lines
     from documents
 ), phrases as (
-    select doc_id, place, list(word) over (partition by doc_id order by place rows between current row and 4 following) as phrase
+    select doc_id, place,
+           list(word) over (partition by doc_id order by place rows between current row and 4 following) as phrase
     from (select doc_id, unnest(words) as word, generate_subscripts(words, 1) as place from split)
 ), windows as (
     select doc_id, place from phrases qualify count(*) over (partition by doc_id, phrase) > 1
@@ -62,13 +67,15 @@ from split left join repeats using (doc_id)
 
 TEXTS_WITHOUT_BOILERPLATE = r"""
 with lines as (
-    select doc_id, source, line, line_no, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') as trimmed
+    select doc_id, source, line, line_no,
+           regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') as trimmed
     from documents, unnest(string_split(text, chr(10))) with ordinality as split(line, line_no)
 ), judged as (
     select *, trimmed != '' and count(distinct [source]) over (partition by trimmed) >= 10 as is_boilerplate from lines
 )
 select doc_id,
-       if(text is null, null, coalesce(string_agg(line, chr(10) order by line_no) filter (not is_boilerplate), '')) as text,
+       if(text is null, null,
+          coalesce(string_agg(line, chr(10) order by line_no) filter (not is_boilerplate), '')) as text,
        count(line) as n_lines, count(line) filter (is_boilerplate) as n_removed
 from documents left join judged using (doc_id) group by doc_id, documents.text
 """

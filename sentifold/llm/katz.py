@@ -65,7 +65,9 @@ def _without_first_word(grams: np.ndarray) -> np.ndarray:
     return grams * (_without_last_word(grams) != NO_WORD)
 
 
-def _count_grams(layout: cells.Layout, codebook: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(
+    layout: cells.Layout, codebook: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for _, texts in text_batches(batches, BATCH_BYTES):
         grams, indexes = Tokens.of(texts, codebook.value).grams(layout.key_width)
         counts = np.bincount(np.concatenate(indexes) + 1)[1:]
@@ -86,7 +88,8 @@ def _count_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _encode(codebook: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_batches(batches, BATCH_BYTES):
         doc_ids = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"])
-        yield pa.record_batch({"doc_ids": doc_ids, "records": [cells.pack(Tokens.of(texts, codebook.value).codes[None])]})
+        codes = Tokens.of(texts, codebook.value).codes
+        yield pa.record_batch({"doc_ids": doc_ids, "records": [cells.pack(codes[np.newaxis])]})
 
 
 @dataclass(frozen=True)
@@ -184,8 +187,8 @@ class Statistics:
         if length == 1:
             totals, backed_off = self.n_tokens, np.full(len(counts[0]), math.log10(self.unknown_share))
         else:
-            totals = np.roll(counts[length - 2], 1)
-            backed_off = np.roll(log_backoffs[length - 2], 1) + self._log_probabilities(length - 1, counts, log_backoffs)
+            totals, log_backoff = np.roll(counts[length - 2], 1), np.roll(log_backoffs[length - 2], 1)
+            backed_off = log_backoff + self._log_probabilities(length - 1, counts, log_backoffs)
         seen = counts[length - 1]
         return np.log10((seen - self.discount(length, seen)) / np.maximum(totals, 1), out=backed_off, where=seen > 0)
 

@@ -104,8 +104,8 @@ class ContextTree:
             count = level.count(wanted)
             total, n_distinct, shorter = arrays.take_or_zero(level.totals, arrays.find(level.contexts, wanted >> 8))
             # A context that is unknown, or whose bytes are all ruled out, is passed over at no cost.
-            offers = total > excluded
-            chance[pending[offers]] *= np.where(count, count, n_distinct)[offers] / (total - excluded + n_distinct)[offers]
+            offers, hit_or_escape = total > excluded, np.where(count, count, n_distinct)
+            chance[pending[offers]] *= hit_or_escape[offers] / (total - excluded + n_distinct)[offers]
             pending, excluded = pending[count == 0], shorter[count == 0]
         chance[pending] /= N_BYTES - excluded
         return -np.log2(chance)
@@ -132,9 +132,9 @@ class LanguageModel:
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"order must be from 0 to {MAX_ORDER}")
         labelled = docs.select("doc_id", "text", "lang").where("lang is not null and text != ''")
-        sizes = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "the list of languages").sort_by("lang")
-        languages = sizes["lang"].to_pylist()
-        shares = [(lang, number, docs_per_language / sizes["count"][number].as_py()) for number, lang in enumerate(languages)]
+        listed = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "the list of languages")
+        languages, sizes = listed.sort_by("lang").to_pydict().values()
+        shares = [(lang, number, docs_per_language / sizes[number]) for number, lang in enumerate(languages)]
         numbered = F.broadcast(small_table(docs.sparkSession, shares, "lang string, language_no int, share double"))
         sample = spread_texts(labelled).join(numbered, "lang").where(random_unit("doc_id") < F.col("share"))
 
@@ -172,7 +172,8 @@ class LanguageModel:
             judged = column.is_valid().to_numpy(zero_copy_only=False) & bool(self.languages)
             bits = np.zeros((len(column), 1))
             if judged.any():
-                bits = np.vstack([self.code_lengths(texts) for _, texts in text_batches([pa.record_batch({"text": column})])])
+                parts = text_batches([pa.record_batch({"text": column})])
+                bits = np.vstack([self.code_lengths(texts) for _, texts in parts])
             fewest, n_bytes = bits.min(axis=1), np.diff(Texts.of(column).offsets)
             fields = {
                 "lang": pa.array([UNDETERMINED, *self.languages]).take((bits.argmin(axis=1) + 1) * judged),

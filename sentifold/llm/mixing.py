@@ -28,7 +28,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 
 def prose_share(text: Column) -> Column:
-    """A quality weight that needs no model: the share of characters that are white space or no capital letters."""
+    """A quality weight that needs no model: the share of characters that are white space or small letters."""
     return 1 - F.try_divide(F.regexp_count(text, F.lit(r"[^a-z \p{Ll}\p{Lo}\p{M}\s]")), F.length(text))
 
 
@@ -91,8 +91,8 @@ def plan_mix(
 
     plan = F.broadcast(_source_plan(sized, weights, total_share, max_epochs))
     planned = sized.join(plan, F.col("source").eqNullSafe(F.col("planned_source")))
-    order = ["key", "doc_id"]
-    summed = with_earlier(slice_by_sorting(planned, "source_no", *order), ["source_no"], order, before=Earlier.sum(F.col("size")))
+    by_key = slice_by_sorting(planned, "source_no", "key", "doc_id")
+    summed = with_earlier(by_key, ["source_no"], ["key", "doc_id"], before=Earlier.sum(F.col("size")))
     n_copies = "if(size > 0, epochs + int(before + size / 2 <= remainder), 0)"
     return summed.selectExpr(
         "doc_id", "size", "source_size", "target", f"size * {n_copies} as taken", f"{n_copies} as n_copies", "source"

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from sentifold.functions.draws import random_below
 from sentifold.llm import arrays
-from sentifold.llm.frames import bounded_sample, one_per_id, store
+from sentifold.llm.frames import one_per_id, store
 from sentifold.llm.projection_forest import Forest
+from sentifold.operators.sampling import bounded_sample
 from sentifold.settings import TRAINING_SEED
 
 SAMPLES_PER_LEAF = 8
@@ -115,7 +116,8 @@ class ForestIndex:
         lengths = vectors.groupBy(F.size("embedding").alias("width")).count()
         width, n_vectors = lengths.orderBy(F.desc("count"), "width").first() or (1, 1)
         vectors = vectors.where(F.size("embedding") == width)
-        sample = _unit_vectors(bounded_sample(vectors, sample_numbers // width, seed, "vec_id").toArrow(), width)
+        drawn = bounded_sample(vectors, sample_numbers // width, seed, "vec_id", n_rows=n_vectors)
+        sample = _unit_vectors(drawn.toArrow(), width)
         n_leaves = max(1, min(math.sqrt(n_vectors), len(sample) / SAMPLES_PER_LEAF))
         forest = Forest.grow(sample, n_trees, round(math.log2(n_leaves)), seed)
 

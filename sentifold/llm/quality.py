@@ -31,6 +31,7 @@ COUNTED_CHARACTERS = {
     "n_marks": "".join(mark for mark in string.punctuation if mark not in SYMBOLS),
 }
 STATISTICS = ("n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", *COUNTED_CHARACTERS)
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # Each coordinate of a document's vector, and its least deviation. The arcsine of its root evens out a share's
 # variance. Numbers, and a repeated line or phrase, come in lumps even in good prose, and so get more room.
@@ -116,11 +117,11 @@ def judge_quality(docs: DataFrame, level: float = 1 - 1e-6, min_peers: int = MIN
     by_cohort = distances.groupBy(F.col("point_id").alias("doc_id")).agg(
         F.map_from_entries(F.collect_list(F.struct("cohort", "distance"))).alias("distances")
     )
-    nearest_peers = F.get(F.array_compact(F.transform("cohorts", lambda cohort: F.try_element_at("distances", cohort))), 0)
+    near_to_far = F.transform("cohorts", lambda cohort: F.try_element_at("distances", cohort))
     is_usual = F.col("distance") ** 2 <= chi_square_quantile(level, estimator.width)
     return (
         counted.join(by_cohort, "doc_id", "left")
-        .withColumn("distance", nearest_peers)
+        .withColumn("distance", F.get(F.array_compact(near_to_far), 0))
         .withColumn("kept", ~F.col("base_failed") & is_usual)
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+        .select("doc_id", *REPORTED, "base_failed", "kept", "distance")
     )

@@ -101,7 +101,9 @@ class RobustCovariance:
         return np.linalg.slogdet(self.estimate(moments)[1])[1]
 
     def _as_fit(self, rows: pa.Table, moments: np.ndarray) -> pa.Table:
-        return pa.table({"cohort": rows["cohort"][:1], "moments": [moments], "log_determinant": [self._log_determinant(moments)]})
+        return pa.table(
+            {"cohort": rows["cohort"][:1], "moments": [moments], "log_determinant": [self._log_determinant(moments)]}
+        )
 
     def _start(self, block: pa.Table) -> pa.Table:
         points = arrays.as_matrix(block["members"][0].values.field("vector"), self.width)

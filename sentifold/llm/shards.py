@@ -90,7 +90,9 @@ class ShardSet:
             by_text = sizes.groupBy("block").agg(F.sum("size").alias("size"))
             crowded = [row.block for row in by_text.where(F.col("size") > total / n_shards / 4).collect()]
             block = random_below(n_blocks, "block", F.when(F.col("block").isin(crowded), F.col("doc_id")))
-            placed = sizes.withColumn("block", block).withColumns({"shard": F.col("block") % n_shards, "file_no": F.lit(0)})
+            placed = sizes.withColumn("block", block).withColumns(
+                {"shard": F.col("block") % n_shards, "file_no": F.lit(0)}
+            )
             self._write(hashed.withColumn("block", block), _listed_blocks(placed), 0, EVERYTHING)
 
     def read(self) -> DataFrame:

@@ -70,7 +70,8 @@ class Texts:
 
         def hash_chunks(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
             left = ends - starts
-            return scramble((eight_from[starts] & _BYTE_MASKS[np.minimum(left, 8)]) + left.view(np.uint64) * GOLDEN_STEP)
+            chunks = eight_from[starts] & _BYTE_MASKS[np.minimum(left, 8)]
+            return scramble(chunks + left.view(np.uint64) * GOLDEN_STEP)
 
         hashes = hash_chunks(spans.starts, spans.ends)
         long = np.flatnonzero(spans.ends - spans.starts > 8)

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentifold.functions.draws import random_below
-from sentifold.llm.frames import bounded_sample, salted_join, store
+from sentifold.llm.frames import salted_join, store
+from sentifold.operators.sampling import bounded_sample
 from sentifold.settings import TRAINING_SEED
 
 ALLOW, BLOCK = "allow", "block"
@@ -178,7 +179,8 @@ class UrlClassifier:
 
 def rule_labels(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """(url, blocked) for the pages that a rule decides, from which a classifier can learn to judge the others."""
-    return with_rules(pages.select("url"), rules).select("url", (F.col("rule_verdict") == BLOCK).alias("blocked")).dropna()
+    blocked = (F.col("rule_verdict") == BLOCK).alias("blocked")
+    return with_rules(pages.select("url"), rules).select("url", blocked).dropna()
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], classifier: UrlClassifier, threshold: float = 0.5) -> DataFrame:
