@@ -69,6 +69,7 @@ def _cut_pieces(
         ends = (n_ids[doc] - 1) % capacity + 1 + piece * capacity
         lengths = np.minimum(ends, capacity)
         byte_offsets = (arrays.offsets_of(lengths) * ID_TYPE.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(ids)]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(doc),
@@ -76,7 +77,7 @@ def _cut_pieces(
                 "piece": piece.astype(np.int32),
                 "start": ends - lengths,
                 "length": lengths,
-                "ids": pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(byte_offsets), pa.py_buffer(ids)]),
+                "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
             }
         )
 
@@ -104,7 +105,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-    texts = spread_texts(docs.select(F.col("doc_id").cast("long"), "text")).withColumn("text_hash", F.xxhash64("text"))
+    texts = spread_texts(docs.select("doc_id", "text")).selectExpr(
+        "bigint(doc_id) as doc_id", "make_valid_utf8(text) as text", "xxhash64(text) as text_hash"
+    )
     cut = texts.mapInArrow(partial(_cut_pieces, tokenizer, capacity, end_id), _PIECES)
     # Storing the pieces pins their keys. These only tell apart pieces that are otherwise equal.
     pieces = store(cut.withColumn("piece_key", F.monotonically_increasing_id()))

@@ -6,82 +6,98 @@ The ids are those of the whole text. Any other kind of tokenizer is given the wh
 """
 
 import json
-from itertools import chain
+import os
+from itertools import chain, pairwise
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from sentifold.llm import arrays
 from sentifold.llm.texts import Spans, Texts
 
-MAX_REMEMBERED_IDS = 10_000_000
-CHUNKS_PER_CALL = 500
+MAX_REMEMBERED_IDS = 12_000_000
+CHUNKS_PER_CALL = 200
 
 # The first bytes of all white space beyond ASCII, in UTF-8.
 _MAY_START_WHITE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def _splits_before_words(definition: dict) -> bool:
-    """Whether a tokenizer gives the same ids for a text as for its :func:`_chunks`."""
+    """Whether a tokenizer spells out every byte, and gives the same ids for a text as for its chunks."""
     splitter = definition["pre_tokenizer"] or {}
-    spans_spaces = (token["lstrip"] or token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
+    added = definition["added_tokens"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or definition["normalizer"] or any(spans_spaces))
+        and not (splitter["add_prefix_space"] or definition["normalizer"])
+        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not (definition["model"].get("end_of_word_suffix") or definition["model"].get("continuing_subword_prefix"))
+        and all(symbol in definition["model"]["vocab"] for symbol in pre_tokenizers.ByteLevel.alphabet())
     )
 
 
-def _chunks(texts: Texts) -> Spans:
-    """The texts, cut before each space that something other than white space follows."""
+def _spaces_before_words(texts: Texts) -> np.ndarray:
+    """Marks each space that something other than white space follows in its text."""
     spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
     following = texts.data[spaces + 1]
-    is_border = np.zeros(len(texts.data) + 1, bool)
-    is_border[spaces[(following > ord(" ")) & ~np.isin(following, _MAY_START_WHITE_SPACE)]] = True
-    is_border[texts.offsets] = True
-    borders = np.flatnonzero(is_border)
-    return Spans(borders[:-1], borders[1:], np.searchsorted(borders, texts.offsets))
+    marks = np.zeros(len(texts.data) + 1, bool)
+    marks[spaces[(following > ord(" ")) & ~np.isin(following, _MAY_START_WHITE_SPACE)]] = True
+    marks[texts.offsets - 1] = False
+    return marks
 
 
 class Encoder:
     """A tokenizer with a bounded memory of the chunks that it has encoded."""
 
     def __init__(self, definition: str):
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.by_chunks = _splits_before_words(json.loads(definition))
+        n_bytes = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
+        for number, token in self.tokenizer.get_added_tokens_decoder().items():
+            n_bytes[number] = len(token.content.encode())
+        self.token_bytes = np.bincount(list(n_bytes), list(n_bytes.values())).astype(np.int32)
         self._forget()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each text, without special tokens, and their offsets."""
+        """The ids of each text of valid UTF-8, without special tokens, and their offsets."""
         if not self.by_chunks:
-            return self._encode_spans(texts, texts.offsets[:-1], texts.offsets[1:])
+            return self._encode_whole(texts)
         if len(self.ids) > MAX_REMEMBERED_IDS:
             self._forget()
-        chunks = _chunks(texts)
-        all_hashes = texts.hashes(chunks)
-        firsts, which = arrays.distinct(all_hashes)
-        hashes = all_hashes[firsts]
-
-        found = arrays.find(self.hashes, hashes)
-        numbers, new = arrays.take_or_zero(self.numbers, found), np.flatnonzero(found < 0)
-        numbers[new] = len(self.hashes) + np.arange(len(new))
-        self._remember(hashes[new], *self._encode_spans(texts, chunks.starts[firsts[new]], chunks.ends[firsts[new]]))
+        is_cut = _spaces_before_words(texts)
+        is_border = is_cut.copy()
+        is_border[texts.offsets] = True
+        borders = np.flatnonzero(is_border)
+        chunks = Spans(borders[:-1], borders[1:], np.searchsorted(borders, texts.offsets))
+        hashes = texts.hashes(chunks)
+        firsts, which = arrays.distinct(hashes)
+
+        found = arrays.find(self.hashes, hashes[firsts])
+        numbers, new = arrays.take_or_zero(self.numbers, found), firsts[found < 0]
+        numbers[found < 0] = len(self.hashes) + np.arange(len(new))
+        self._remember(hashes[new], *self._encode_chunks(texts, borders[new], borders[new + 1], is_cut))
 
         starts, lengths = self.offsets[numbers][which], (self.offsets[numbers + 1] - self.offsets[numbers])[which]
         return self.ids[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths)[chunks.offsets]
 
-    def _encode_spans(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        data = texts.data.tobytes()
-        parts = [data[start:end].decode(errors="replace") for start, end in zip(starts.tolist(), ends.tolist())]
-        calls = [parts[first : first + CHUNKS_PER_CALL] for first in range(0, len(parts), CHUNKS_PER_CALL)]
-        ids, lengths = [], []
-        for call in calls:
-            encoding = self.tokenizer.encode(call, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            lengths += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(call)).tolist()
-        return np.fromiter(chain.from_iterable(ids), np.uint32), arrays.offsets_of(lengths)
+    def _encode_whole(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        strings = (texts.data[start:end].tobytes().decode() for start, end in pairwise(texts.offsets))
+        ids = [self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in strings]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), arrays.offsets_of([len(own) for own in ids])
+
+    def _encode_chunks(
+        self, texts: Texts, starts: np.ndarray, ends: np.ndarray, is_cut: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A chunk that begins at a cut can follow any other, so many share a call and are told apart by length."""
+        byte_offsets = arrays.offsets_of(ends - starts)
+        begins_call = np.append(~is_cut[starts], True)
+        begins_call[::CHUNKS_PER_CALL] = True
+        ids, _ = self._encode_whole(Texts(texts.data[arrays.ranges(starts, ends - starts)], byte_offsets[begins_call]))
+        return ids, np.searchsorted(arrays.offsets_of(self.token_bytes[ids]), byte_offsets)
 
     def _remember(self, hashes: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> None:
         """``hashes`` stay sorted. The ids of each chunk are appended, and found again by the chunk's number."""
