@@ -9,15 +9,18 @@ import inspect
 import os
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sentifold import plans
 from sentifold.sources.outputs import Output
 
+Job = Callable[..., DataFrame]
+
 SHOWN_ROWS = 30
 LOCAL_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": os.cpu_count(),
     "spark.ui.enabled": False,
@@ -26,7 +29,7 @@ LOCAL_SETTINGS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> dict[str, Job]:
     """All jobs by name."""
     found = {}
     for listed in pkgutil.iter_modules(plans.__path__):
@@ -52,11 +55,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one sub-command per job."""
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one sub-command per job, by default for all :func:`jobs`."""
     parser = argparse.ArgumentParser(prog="sentifold", description="Review sentiment jobs on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
@@ -78,9 +81,9 @@ def _session(name: str) -> SparkSession:
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run one job, and save or show its rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(offered).parse_args(argv))
     job, save = options.pop("job"), options.pop("save")
     spark = _session(job.__name__)
     if "out" in options:

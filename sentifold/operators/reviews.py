@@ -89,7 +89,8 @@ class ExampleSource:
     def of_pairs(cls, pairs: DataFrame) -> "ExampleSource":
         """(pair_id, split, text_a, text_b, label). They keep their own split, whichever fold is held out."""
         sentiment = f"if(split != 'test', nullif(label, {NO_LABEL}), null) as sentiment"
-        return cls(pairs.selectExpr("pair_id as review_id", "split", "int(null) as fold", sentiment, "text_a as text", "text_b"))
+        columns = ["pair_id as review_id", "split", "int(null) as fold", sentiment, "text_a as text", "text_b"]
+        return cls(pairs.selectExpr(*columns))
 
     def labels(self) -> DataFrame:
         """The classes that occur."""

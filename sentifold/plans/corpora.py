@@ -14,7 +14,7 @@ from sentifold.guards import require_empty
 from sentifold.operators import corpus, features
 from sentifold.operators.tokenizers import WordPieces
 from sentifold.plans import inputs
-from sentifold.runtime import in_parallel, materialize, spread
+from sentifold.runtime import in_parallel, materialize, self_cleaning, spread
 from sentifold.settings import TRAINING_SEED
 from sentifold.sources.outputs import TOKEN_ARRAY_FORMAT, Output
 from sentifold.sources.sinks import write_reports
@@ -138,6 +138,7 @@ def sentence_pair_features(
     return framed.select("file_name", "line_no", "n_first", "n_second", "n_dropped", *features.MASKED_ARRAYS)
 
 
+@self_cleaning
 def build_masked_lm_samples(
     spark: SparkSession,
     data_dir: str,
@@ -169,6 +170,7 @@ def build_masked_lm_samples(
     return output.write(rows, ["bucket", "epoch"], TOKEN_ARRAY_FORMAT, [{"epoch": [epoch]}]).select(columns)
 
 
+@self_cleaning
 def build_fold_lm_samples(
     spark: SparkSession,
     data_dir: str,

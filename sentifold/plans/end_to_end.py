@@ -14,7 +14,7 @@ from sentifold.operators.ordering import number_rows
 from sentifold.operators.reviews import both_splits, packed_tokens, unpacked_tokens
 from sentifold.plans import inputs
 from sentifold.plans.ingestion import ingest_review_tree
-from sentifold.runtime import in_parallel, materialize
+from sentifold.runtime import in_parallel, materialize, self_cleaning
 from sentifold.sources.outputs import Output
 from sentifold.sources.sinks import write_class_files, write_reports
 from sentifold.sources.tables import fingerprint, tables_fingerprint
@@ -65,6 +65,7 @@ def _second_level(reviews: DataFrame, scores: DataFrame, output: Output, forest_
     )[0]
 
 
+@self_cleaning
 def files_to_submission(
     spark: SparkSession,
     data_dir: str,

@@ -20,7 +20,7 @@ from sentifold.operators.folds import in_scoring_folds
 from sentifold.operators.ordering import number_rows
 from sentifold.operators.reviews import stored_tokens
 from sentifold.plans import inputs
-from sentifold.runtime import in_parallel, materialize
+from sentifold.runtime import in_parallel, materialize, self_cleaning
 from sentifold.settings import NETWORKS
 from sentifold.sources.outputs import Output
 from sentifold.sources.prediction_store import PredictionStore
@@ -36,6 +36,7 @@ TEXT_MODELS = {
 WORD_MODELS = (NaiveBayes.name, WordLogOdds.name)
 
 
+@self_cleaning
 def deliver_text_scores(
     spark: SparkSession, data_dir: str, out: str | None = None, models: Sequence[str] = WORD_MODELS
 ) -> DataFrame:

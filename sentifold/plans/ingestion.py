@@ -14,7 +14,7 @@ from sentifold.operators import ingest
 from sentifold.operators.folds import shuffled
 from sentifold.operators.ordering import number_rows
 from sentifold.operators.reviews import ExampleSource, both_splits
-from sentifold.runtime import in_parallel, materialize, stage
+from sentifold.runtime import in_parallel, materialize, self_cleaning, stage
 from sentifold.settings import SHUFFLE_SEED
 from sentifold.sources.outputs import Output
 from sentifold.sources.tables import read_table
@@ -59,6 +59,7 @@ def soft_rating_labels(spark: SparkSession, data_dir: str, tree: str | None = No
     return rated.withColumn("weights", soft_classes(F.col("rating"), RATING_CLASSES))
 
 
+@self_cleaning
 def ingest_review_tree(
     spark: SparkSession,
     data_dir: str,
@@ -103,6 +104,7 @@ def ingest_review_tree(
     return both_splits(train, test).selectExpr("split", "review_id", "row_no as pos", "sentiment", "text")
 
 
+@self_cleaning
 def upsert_train_reviews(
     spark: SparkSession, data_dir: str, out: str | None = None, tree: str | None = None
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from sentifold.operators.reviews import stored_tokens
 from sentifold.operators.token_streams import place_in_streams, stream_blocks
 from sentifold.operators.vocabulary import UNKNOWN_WORD, fold_vocabularies, with_word_ids
 from sentifold.plans import inputs
+from sentifold.runtime import self_cleaning
 from sentifold.sources.outputs import TOKEN_ARRAY_FORMAT, Output
 from sentifold.sources.tables import tables_fingerprint
 
@@ -25,6 +26,7 @@ def _stored_vocabularies(data_dir: str, output: Output, reviews: DataFrame) -> D
     return (output / "vocabulary").read_or_write(lambda: fold_vocabularies(reviews), ["fold"], origin=origin)
 
 
+@self_cleaning
 def build_recurrent_lm_blocks(
     spark: SparkSession, data_dir: str, out: str | None = None, block_length: int = 70, lanes: int = 128
 ) -> DataFrame:
@@ -46,6 +48,7 @@ def build_recurrent_lm_blocks(
     return (output / "blocks").write(stream_blocks(placed, block_length, lanes), SET, TOKEN_ARRAY_FORMAT)
 
 
+@self_cleaning
 def build_recurrent_classifier_inputs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Turn all reviews into each fold's word ids, with the stored ``vocabulary`` or else a new one.
 

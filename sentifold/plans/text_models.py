@@ -16,7 +16,7 @@ from sentifold.operators.folds import in_scoring_folds
 from sentifold.operators.profiles import STYLE_FEATURES, with_style_features
 from sentifold.operators.reviews import scoring_order, stored_tokens, tokenized
 from sentifold.plans import inputs
-from sentifold.runtime import materialize
+from sentifold.runtime import materialize, self_cleaning
 from sentifold.sources.outputs import Output
 from sentifold.sources.sinks import write_prediction_files
 from sentifold.sources.tables import tables_fingerprint
@@ -30,6 +30,7 @@ def _fit_and_score(kind: type[NaiveBayes | WordLogOdds], data_dir: str, output:
     return (own / "scores").write(kind.fit(reviews, own / "models").score(reviews), SCORE_FILE)
 
 
+@self_cleaning
 def text_multinomial_bayes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train multinomial naive Bayes with add-one smoothing per fold, over the words of its vocabulary.
 
@@ -40,6 +41,7 @@ def text_multinomial_bayes(spark: SparkSession, data_dir: str, out: str | None =
     return _fit_and_score(NaiveBayes, data_dir, Output.of_job(spark, out))
 
 
+@self_cleaning
 def text_word_log_odds(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Score reviews per fold by the mean log-odds of their distinct words, which their length does not sway.
 
@@ -92,6 +94,7 @@ def text_tfidf_logistic(
     return scores.select(*SCORE_FILE, "review_id", "probability", "category")
 
 
+@self_cleaning
 def train_with_checkpoints(
     spark: SparkSession, data_dir: str, out: str | None = None, epochs: int = 12, learning_rate: float = 20.0
 ) -> DataFrame:

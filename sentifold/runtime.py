@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import wraps
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,9 @@ from sentifold.sources import filesystem
 
 SMALL_BYTES_PER_CORE = 64 * 2**20
 
+# A property of the current thread, which the actions of :func:`in_parallel` inherit.
+_RELEASED_FOLDER = "sentifold.releasedFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -50,12 +54,36 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table: counting or ranking it later does not read its text."""
-    return _write_and_read(rows, new_shared_path(rows.sparkSession))
+    folder = rows.sparkSession.sparkContext.getLocalProperty(_RELEASED_FOLDER)
+    return _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}" if folder else new_shared_path(rows.sparkSession))
+
+
+@contextmanager
+def releasing(spark: SparkSession) -> Iterator[None]:
+    """Within this block, :func:`stage` writes into a new folder that is removed at the block's end."""
+    folder, outer = new_shared_path(spark), spark.sparkContext.getLocalProperty(_RELEASED_FOLDER)
+    spark.sparkContext.setLocalProperty(_RELEASED_FOLDER, folder)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_RELEASED_FOLDER, outer)
+        filesystem.remove(spark, folder)
+
+
+def self_cleaning(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a job run within :func:`releasing`. The rows that it returns must not read any table that it staged."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        with releasing(spark):
+            return job(spark, *arguments, **options)
+
+    return run
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """:func:`stage` for the length of a block, after which the table's new folder is removed again."""
+    """:func:`stage` one table for the length of a block, without releasing what else is staged meanwhile."""
     path = new_shared_path(rows.sparkSession)
     try:
         yield _write_and_read(rows, path)

@@ -122,7 +122,8 @@ class Output:
 
     def _scan(self, layout: Mapping[str, Any], version: str) -> DataFrame:
         schema, path = StructType.fromJson(layout["schema"]), filesystem.literal_path(version)
-        return self.spark.read.load(path, layout["format"], schema, basePath=version).select(schema.names)
+        in_order = ["`" + name.replace("`", "``") + "`" for name in schema.names]
+        return self.spark.read.load(path, layout["format"], schema, basePath=version).select(in_order)
 
 
 def _is_covered(scope: Scope, others: Sequence[Scope]) -> bool:

@@ -108,6 +108,15 @@ def within_five_sigma(count, chances):
     return abs(count - sum(chances)) <= 5 * math.sqrt(sum(p * (1 - p) for p in chances)) + 1e-9
 
 
+def lose_blocks_and_shuffles(spark):
+    """Forget all that executors hold, as if each had been replaced."""
+    context = spark.sparkContext._jsc
+    blocks = context.sc().env().blockManager()
+    context.sc().env().mapOutputTracker().removeOutputsOnHost(blocks.blockManagerId().host())
+    for cached_id in list(context.getPersistentRDDs()):
+        blocks.master().removeRdd(cached_id, True)
+
+
 # As on a cluster: many tasks, no automatic broadcast, and vocabularies that are too large to broadcast.
 CLUSTER_LIKE = {
     "spark.sql.shuffle.partitions": "5",

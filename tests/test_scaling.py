@@ -18,7 +18,7 @@ from sentifold.plans.training_runs import checkpoint_saves, running_train_metric
 from sentifold.runtime import configured
 from sentifold.sources.outputs import Output
 from sentifold.streaming.training import drop_nearby_copies
-from tests.helpers import CLUSTER_LIKE, assert_rows, rows_of
+from tests.helpers import CLUSTER_LIKE, assert_rows, lose_blocks_and_shuffles, rows_of
 
 
 @pytest.fixture
@@ -92,15 +92,8 @@ def test_a_task_hands_on_one_copy_of_a_row_per_batch(spark):
     ids=["samples", "blocks", "training"],
 )
 def test_jobs_survive_losing_all_that_executors_hold(spark, odd, monkeypatch, job):
-    def lose_blocks_and_shuffles():
-        context = spark.sparkContext._jsc
-        blocks = context.sc().env().blockManager()
-        context.sc().env().mapOutputTracker().removeOutputsOnHost(blocks.blockManagerId().host())
-        for cached_id in list(context.getPersistentRDDs()):
-            blocks.master().removeRdd(cached_id, True)
-
     def publish_after_a_loss(*arguments, **details):
-        lose_blocks_and_shuffles()
+        lose_blocks_and_shuffles(spark)
         return publish(*arguments, **details)
 
     undisturbed, publish = rows_of(job(spark, odd)), Output.publish
@@ -126,3 +119,11 @@ def test_a_staged_table_is_released_after_its_block(spark):
         folder = Path(urlparse(table.inputFiles()[0]).path).parent
         assert table.count() == 3 and folder.exists()
     assert not folder.exists() and folder.parent.exists()
+
+
+def test_a_job_releases_what_it_staged(spark, odd, tmp_path):
+    shared = tmp_path / "shared"
+    named = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(shared)}
+    with configured(spark, named):
+        blocks = build_recurrent_lm_blocks(spark, odd, str(tmp_path / "out"))
+    assert blocks.count() > 0 and not list((shared / "sentifold").iterdir())
