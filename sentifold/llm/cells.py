@@ -1,57 +1,25 @@
-"""Tables of whole numbers that are too many to be a Spark row each, such as the n-grams of a corpus.
+"""Partitioned tables from keys to values, for records that are too many to be a Spark row each.
 
-A table is partitioned into cells by a hash of its key, and a cell is one compressed row of bounded size. Records
-travel in parcels, one from each sender to each cell, which Spark shuffles and groups by their ``address``. A sender
-mentions a key only once, so a frequent key weighs no more in its cell than a rare one.
-
-Within a task, records are the columns of a matrix of unsigned 64-bit numbers, whose first rows are the key.
+A table is cut into cells by a hash of its key, and a cell is one compressed row of bounded size. Records get there
+in :mod:`~sentifold.llm.parcels`; the first numbers of a record are its key. A sender mentions a key only once, so a
+frequent key weighs no more in its cell than one that every sender has once.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentifold.functions.draws import random_below
 from sentifold.llm import arrays
 from sentifold.llm.frames import store
+from sentifold.llm.parcels import PARCELS, Mail, Route, pack, unpack_all
 
 CELLS = "address long, records binary"
-PARCELS = "address long, sender long, records binary"
-
-_LEAST_WITH_BYTES = np.array([256**place for place in range(8)], np.uint64)
-_USED_BYTES = (np.arange(8) < np.arange(9)[:, None]).view(np.uint64).ravel()
-
-
-def pack(records: np.ndarray) -> bytes:
-    """Compress a matrix: first how many bytes each number needs, then those bytes."""
-    n_bytes = np.searchsorted(_LEAST_WITH_BYTES, records, "right").astype(np.uint8)
-    used = (np.ascontiguousarray(row).view(np.uint8)[_USED_BYTES[n].view(bool)] for row, n in zip(records, n_bytes))
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=n_bytes.size + int(n_bytes.sum()))
-    blocks = [
-        stream.compress(part.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in (*n_bytes, *used)
-    ]
-    return b"".join([np.array(records.shape, "<u4").tobytes(), *blocks, stream.flush()])
-
-
-def unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    """The matrix that :func:`pack` was given."""
-    data = packed.as_buffer()
-    records = np.zeros(np.frombuffer(data, "<u4", 2), np.uint64)
-    plain = np.frombuffer(zstandard.decompress(data[8:]), np.uint8)
-    records.ravel().view(np.uint8)[_USED_BYTES[plain[: records.size]].view(bool)] = plain[records.size :]
-    return records
-
-
-def unpack_all(parcels: pa.Table) -> np.ndarray:
-    """The records of one or more parcels."""
-    return np.hstack([unpack(packed) for packed in parcels["records"]])
 
 
 def as_cell(address: pa.Scalar, records: np.ndarray) -> pa.Table:
@@ -70,16 +38,21 @@ class Layout:
         """The hash of each record's key. A cell holds a range of hashes, in ascending order."""
         return arrays.hash_tuples(records[: self.key_width])
 
-    def parcels(self, records: np.ndarray, sender: int = 0) -> pa.RecordBatch:
-        """The records as :data:`PARCELS` to the cells of their keys."""
-        addresses = self._addresses(records)
-        order = np.argsort(addresses, kind="stable")
-        addresses, records = addresses[order], records.take(order, axis=1)
-        starts = np.flatnonzero(arrays.run_starts(addresses))
-        packed = pa.array([pack(records[:, start:end]) for start, end in pairwise([*starts, len(order)])], pa.binary())
-        return pa.record_batch(
-            {"address": addresses[starts], "sender": np.full(len(starts), sender), "records": packed}
-        )
+    def cells_of(self, records: np.ndarray) -> np.ndarray:
+        """The address of each record's cell."""
+        return ((self.hashes(records) >> 32) * self.n_cells >> 32).view(np.int64)
+
+    def send(self, senders: DataFrame, records_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+        """Parcels to the cells, with the records of each stored row of ``senders``, whose ``address`` is unique."""
+        route = Route.between(senders.count(), self.n_cells)
+
+        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for index, address in enumerate(batch["address"].to_pylist()):
+                    records = records_of(pa.table(batch.slice(index, 1)))
+                    yield route.post(address, self.cells_of(records), records)
+
+        return route.deliver(senders.mapInArrow(post, PARCELS))
 
     def summed(self, parcels: DataFrame) -> DataFrame:
         """The :data:`CELLS` of a table of counts, from parcels whose records are a key and a count."""
@@ -91,9 +64,9 @@ class Layout:
             totals[-1] = np.bincount(which, records[-1])
             return as_cell(received["address"][0], totals)
 
-        nothing = F.lit(pack(np.empty((self.key_width + 1, 0), np.uint64))).alias("records")
-        every_cell = parcels.sparkSession.range(self.n_cells).select(F.col("id").alias("address"), nothing)
-        return parcels.drop("sender").union(every_cell).groupBy("address").applyInArrow(add_up, CELLS)
+        nothing = F.lit(pack(np.empty((self.key_width + 1, 0), np.uint64)))
+        every_cell = parcels.sparkSession.range(self.n_cells).select("id", nothing)
+        return parcels.select("address", "records").union(every_cell).groupBy("address").applyInArrow(add_up, CELLS)
 
     def look_up(
         self,
@@ -108,32 +81,28 @@ class Layout:
         ``schema``. The values of an absent key are 0. It is called once to send the keys and once when the values
         are back. If there are more askers than cells, the cells are copied, so that no task gets too many keys.
         """
+        n_askers = askers.count()
+        n_copies = max(1, math.ceil(n_askers / self.n_cells / 2))
+        way_back = Route.between(self.n_cells * n_copies, n_askers)
+
+        def answer(parcels: pa.Table, cell: pa.Table) -> pa.Table:
+            if not parcels.num_rows:
+                return parcels.drop_columns("copy")
+            questions, records = Mail.opened(parcels), unpack_all(cell)
+            found = arrays.find(self.hashes(records), self.hashes(questions.records))
+            origin = cell["address"][0].as_py() * n_copies + cell["copy"][0].as_py()
+            values = arrays.take_or_zero(records[self.key_width :], found)
+            return pa.table(way_back.post(origin, questions.origins, values))
+
+        def receive(asker: pa.Table, parcels: pa.Table) -> pa.Table:
+            (keys, use), answers = ask(asker), Mail.opened(parcels)
+            answer_no = np.empty(keys.shape[1], np.int64)
+            answer_no[np.argsort(self.cells_of(keys), kind="stable")] = np.argsort(answers.origins, kind="stable")
+            return pa.table(use(answers.records.take(answer_no, axis=1)))
 
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for index, address in enumerate(batch["address"].to_pylist()):
-                    yield self.parcels(ask(pa.table(batch.slice(index, 1)))[0], address)
-
-        def receive(asker: pa.Table, replies: pa.Table) -> pa.Table:
-            keys, use = ask(asker)
-            in_sent_order = unpack_all(replies.sort_by("sender"))
-            values = np.empty_like(in_sent_order)
-            values[:, np.argsort(self._addresses(keys), kind="stable")] = in_sent_order
-            return pa.table(use(values))
-
-        n_copies = max(1, math.ceil(askers.count() / self.n_cells / 2))
         copies = table.select("address", "records", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))).alias("copy"))
-        questions = askers.mapInArrow(send, PARCELS).withColumn("copy", random_below(n_copies, "sender").cast("int"))
-        by_cell = questions.groupBy("address", "copy").cogroup(copies.groupBy("address", "copy"))
-        replies = store(by_cell.applyInArrow(lambda asked, cell: self._answer(asked, cell), PARCELS))
+        copy = random_below(n_copies, "sender").cast("int")
+        sent = self.send(askers, lambda asker: ask(asker)[0]).withColumn("copy", copy)
+        by_cell = sent.groupBy("address", "copy").cogroup(copies.groupBy("address", "copy"))
+        replies = way_back.deliver(store(by_cell.applyInArrow(answer, PARCELS)))
         return askers.groupBy("address").cogroup(replies.groupBy("address")).applyInArrow(receive, schema)
-
-    def _answer(self, questions: pa.Table, cell: pa.Table) -> pa.Table:
-        records = unpack_all(cell)
-        hashes, values = self.hashes(records), np.pad(records[self.key_width :], [(0, 0), (0, 1)])
-        found = (arrays.find(hashes, self.hashes(unpack(keys))) for keys in questions["records"])
-        replies = pa.array([pack(values.take(index, axis=1)) for index in found], pa.binary())
-        return pa.table({"address": questions["sender"], "sender": questions["address"], "records": replies})
-
-    def _addresses(self, records: np.ndarray) -> np.ndarray:
-        return ((self.hashes(records) >> 32) * self.n_cells >> 32).view(np.int64)

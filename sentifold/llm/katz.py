@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from sentifold.llm import arrays, cells
 from sentifold.llm.frames import saving_disk, spread_texts, store
+from sentifold.llm.parcels import PARCELS, Route, pack, unpack, unpack_all
 from sentifold.llm.texts import text_batches
 from sentifold.llm.word_codes import BATCH_BYTES, NO_WORD, START, Tokens, as_codebook, frequent_words
-from sentifold.runtime import staged
+from sentifold.runtime import releasing, staged
 from sentifold.sources.outputs import Output
 
 MAX_DISCOUNTED_COUNT = 5
@@ -65,19 +66,15 @@ def _without_first_word(grams: np.ndarray) -> np.ndarray:
     return grams * (_without_last_word(grams) != NO_WORD)
 
 
-def _count_grams(
-    layout: cells.Layout, codebook: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for _, texts in text_batches(batches, BATCH_BYTES):
-        grams, indexes = Tokens.of(texts, codebook.value).grams(layout.key_width)
-        counts = np.bincount(np.concatenate(indexes) + 1)[1:]
-        yield layout.parcels(np.vstack([grams, counts.view(np.uint64)]))
+def _count_grams(order: int, encoded: pa.Table) -> np.ndarray:
+    grams, indexes = Tokens(unpack_all(encoded)[0]).grams(order)
+    return np.vstack([grams, np.bincount(np.concatenate(indexes) + 1)[1:].view(np.uint64)])
 
 
 def _count_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many n-grams of each length have each small count, and the sum of their counts."""
     for batch in batches:
-        for records in map(cells.unpack, batch["records"]):
+        for records in map(unpack, batch["records"]):
             predicted = records[0] != START
             counts, lengths = records[-1, predicted].view(np.int64), _lengths(records[:-1])[predicted]
             kinds = pa.table({"length": lengths, "count": np.minimum(counts, MAX_DISCOUNTED_COUNT + 2), "n": counts})
@@ -85,11 +82,18 @@ def _count_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield from grouped.aggregate([("n", "count"), ("n", "sum")]).to_batches()
 
 
-def _encode(codebook: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, texts in text_batches(batches, BATCH_BYTES):
-        doc_ids = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"])
-        codes = Tokens.of(texts, codebook.value).codes
-        yield pa.record_batch({"doc_ids": doc_ids, "records": [cells.pack(codes[np.newaxis])]})
+def _encoded(docs: DataFrame, codebook: Broadcast) -> DataFrame:
+    """(doc_ids, records, address) for each batch of documents. The addresses are fixed once it is stored."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_batches(batches, BATCH_BYTES):
+            doc_ids = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"])
+            codes = Tokens.of(texts, codebook.value).codes
+            yield pa.record_batch({"doc_ids": doc_ids, "records": [pack(codes[np.newaxis])]})
+
+    rows = spread_texts(docs.select(F.col("doc_id").cast("long"), "text"))
+    encoded = rows.mapInArrow(encode, "doc_ids array<long>, records binary")
+    return encoded.withColumn("address", F.monotonically_increasing_id())
 
 
 @dataclass(frozen=True)
@@ -125,9 +129,9 @@ class Statistics:
         """What is taken off the counts of n-grams of a length."""
         return np.array(self.discounts)[length, np.minimum(counts, MAX_DISCOUNTED_COUNT + 1)]
 
-    def context_masses(self, cell: pa.Table) -> tuple[np.ndarray, Callable]:
+    def context_masses(self, route: Route, cell: pa.Table) -> tuple[np.ndarray, Callable]:
         """Tell each context what its n-grams in a cell free, and how likely their words are in its shorter context."""
-        records = cells.unpack_all(cell)
+        records = unpack_all(cell)
         records = records.compress(_lengths(records[:-1]) > 1, axis=1)
         grams, lengths = records[:-1], _lengths(records[:-1])
         shorter, has_context = _without_first_word(grams), lengths > 2
@@ -143,16 +147,17 @@ class Statistics:
             contexts = _without_last_word(grams)
             distinct, context_no = arrays.distinct(self.layout.hashes(contexts))
             sums = [np.bincount(context_no, mass).view(np.uint64) for mass in masses]
-            return self.layout.parcels(np.vstack([contexts[:, distinct], *sums]))
+            told = np.vstack([contexts[:, distinct], *sums])
+            return route.post(cell["address"][0].as_py(), self.layout.cells_of(told), told)
 
         return wanted.take(firsts, axis=1), send
 
     def with_backoff(self, cell: pa.Table, masses: pa.Table) -> pa.Table:
         """Add the logarithm of its backoff weight to each n-gram of a cell; 0 for one that is no context."""
-        records = cells.unpack_all(cell)
+        records = unpack_all(cell)
         log_backoff = np.zeros(records.shape[1])
         if masses.num_rows:
-            received = cells.unpack_all(masses)
+            received = unpack_all(masses)
             hashes = self.layout.hashes(received)
             firsts, which = arrays.distinct(hashes)
             freed, covered = (np.bincount(which, mass.view(np.float64)) for mass in received[-2:])
@@ -162,7 +167,7 @@ class Statistics:
 
     def text_scores(self, encoded: pa.Table) -> tuple[np.ndarray, Callable]:
         """Score a batch of encoded texts from the counts and backoff weights of their n-grams."""
-        tokens = Tokens(cells.unpack_all(encoded)[0])
+        tokens = Tokens(unpack_all(encoded)[0])
         grams, indexes = tokens.grams(self.order)
 
         def evaluate(values: np.ndarray) -> pa.RecordBatch:
@@ -213,20 +218,20 @@ class KatzModel:
         spark, texts = docs.sparkSession, docs.select("doc_id", "text")
         n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
         layout = cells.Layout(order, max(math.ceil(n_bytes / BATCH_BYTES), spark.sparkContext.defaultParallelism))
-        texts = spread_texts(texts)
-        with saving_disk(spark):
-            words = (output / "codebook").write(frequent_words(texts, n_bytes))
+        with saving_disk(spark), releasing(spark):
+            words = (output / "codebook").write(frequent_words(spread_texts(texts), n_bytes))
             codebook = spark.sparkContext.broadcast(as_codebook(words))
-            counted = texts.select("text").mapInArrow(partial(_count_grams, layout, codebook), cells.PARCELS)
-            with staged(layout.summed(counted)) as counts:
-                statistics = Statistics.of(counts, layout)
-                masses = layout.look_up(counts, counts, statistics.context_masses, cells.PARCELS)
-                by_cell = counts.groupBy("address").cogroup(masses.groupBy("address"))
-                ngrams = (output / "ngrams").write(
-                    by_cell.applyInArrow(lambda cell, received: statistics.with_backoff(cell, received), cells.CELLS),
-                    statistics=vars(statistics),
-                    codebook=(output / "codebook").latest().rpartition("/")[2],
-                )
+            with staged(_encoded(texts, codebook)) as encoded:
+                counts = store(layout.summed(layout.send(encoded, partial(_count_grams, order))))
+
+            statistics, route = Statistics.of(counts, layout), Route.between(layout.n_cells, layout.n_cells)
+            masses = route.deliver(layout.look_up(counts, counts, partial(statistics.context_masses, route), PARCELS))
+            by_cell = counts.groupBy("address").cogroup(masses.groupBy("address"))
+            ngrams = (output / "ngrams").write(
+                by_cell.applyInArrow(lambda cell, received: statistics.with_backoff(cell, received), cells.CELLS),
+                statistics=vars(statistics),
+                codebook=(output / "codebook").latest().rpartition("/")[2],
+            )
         return cls(statistics, ngrams, codebook)
 
     @classmethod
@@ -245,7 +250,5 @@ class KatzModel:
 
         Returns (doc_id, n_tokens, n_known, base_score, score).
         """
-        texts = spread_texts(docs.select(F.col("doc_id").cast("long"), "text"))
-        batches = texts.mapInArrow(partial(_encode, self.codebook), "doc_ids array<long>, records binary")
-        askers = store(batches.withColumn("address", F.monotonically_increasing_id()))
+        askers = store(_encoded(docs, self.codebook))
         return self.statistics.layout.look_up(self.ngrams, askers, self.statistics.text_scores, _SCORES)

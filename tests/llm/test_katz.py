@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from sentifold.llm import jobs, katz, word_codes
+from sentifold.llm import jobs, katz, parcels, word_codes
 from sentifold.llm.katz import KatzModel, good_turing_discounts
 from sentifold.runtime import configured
 from sentifold.sources.outputs import Output
@@ -65,8 +65,9 @@ def test_scores_of_the_job(spark, corpus):
 
 
 @pytest.mark.parametrize("order", [1, 3, 4])
-def test_other_orders_in_many_cells_and_from_storage(spark, tmp_path, monkeypatch, order):
+def test_other_orders_in_many_cells_through_relays_and_from_storage(spark, tmp_path, monkeypatch, order):
     monkeypatch.setattr(katz, "BATCH_BYTES", 500)
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
     monkeypatch.setattr(word_codes, "MAX_SHORT_CODES", 5)
     rows = [(seed, prose(seed, seed % 40, 12 + seed // 4)) for seed in range(400)]
     plain, output = PlainKatz([text for _, text in rows[:60]], order), Output(spark, str(tmp_path))
