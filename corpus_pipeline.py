@@ -1,14 +1,16 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir) and works on all that its predecessor kept. All but the last return the
-columns of ``documents``. Every result is written as Parquet to the shared folder and read back for the next stage.
+columns of ``documents``. Every result is written as Parquet and read back for the next stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentifold.llm import boilerplate, jobs, language_id, mixing, near_duplicates
-from sentifold.llm.frames import store
+from sentifold.llm.frames import saving_disk
+from sentifold.runtime import releasing
+from sentifold.sources.outputs import Output
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,12 +47,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply the :data:`STAGES` to the table ``documents`` in the folder ``sf_dir``.
 
+    Each stage's result is stored under its name in ``out``, by default a new folder in the session's shared one.
+
     Returns (doc_id, piece, start, length, ids_crc32, sequence_id, offset).
     """
-    docs = jobs.read_corpus_table(spark, sf_dir)
-    for _, apply_stage in STAGES:
-        docs = store(apply_stage(spark, docs, sf_dir))
+    output, docs = Output.of_job(spark, out), jobs.read_corpus_table(spark, sf_dir)
+    for name, apply_stage in STAGES:
+        with saving_disk(spark), releasing(spark):
+            docs = (output / name).write(apply_stage(spark, docs, sf_dir))
     return docs

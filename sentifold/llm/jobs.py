@@ -91,14 +91,25 @@ def search_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_step
     return neighbours.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % query_step == 0), k)
 
 
-def balance_shards(shards: ShardSet, n_shards: int = 24) -> DataFrame:
-    """Reshard a stored corpus into ``n_shards`` of nearly equal bytes, and list where each document then lies.
+def shard_documents(spark: SparkSession, data_dir: str, out: str | None = None, n_shards: int = 16) -> DataFrame:
+    """Store the documents as ``shards``, by a hash of their text.
+
+    Returns (shard, n_documents, n_bytes).
+    """
+    shards = ShardSet(Output.of_job(spark, out) / "shards")
+    shards.create(read_corpus_table(spark, data_dir), n_shards)
+    return shards.read().groupBy("shard").agg(F.count("*").alias("n_documents"), F.sum("size").alias("n_bytes"))
+
+
+def balance_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:
+    """Reshard the folder's ``shards`` into ``n_shards`` of nearly equal bytes, and list where each document lies.
 
     ``law`` names what is balanced. A document's shard depends on where it was before, so its ``grown_shard``, the
     one it would have among one more, is not known ahead.
 
     Returns (doc_id, size, text_crc32, law, shard, slot, grown_shard).
     """
+    shards = ShardSet(Output.of_job(spark, data_dir) / "shards")
     shards.reshard(shards.equal_capacities(n_shards))
     checksum = F.zeroifnull(F.crc32(F.col("text").cast("binary"))).alias("text_crc32")
     return with_slots(shards.read().select("doc_id", "size", checksum, "shard", "block")).selectExpr(

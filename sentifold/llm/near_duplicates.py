@@ -20,6 +20,7 @@ from sentifold.functions.draws import random_below
 from sentifold.llm.components import connected_components
 from sentifold.llm.frames import broadcast_if_few, counted_join, one_per_id, salted_join, spread_texts, store
 from sentifold.llm.minhash import SHINGLED, SIGNED, Similarity
+from sentifold.runtime import materialize, releasing
 
 NUMBERS_PER_BLOCK = 150_000
 
@@ -104,6 +105,19 @@ def _links(texts: DataFrame, signed: DataFrame, similarity: Similarity, block_si
     return to_leaders.union(blocks.mapInArrow(similarity.link_blocks, "doc_id long, other_id long"))
 
 
+def _groups(texts: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    signed = store(texts.mapInArrow(similarity.sign, SIGNED))
+    originals = store(_originals(signed))
+    copies = broadcast_if_few(originals.where("doc_id != original_id").select("doc_id"))
+    links = _links(texts, signed.join(copies, "doc_id", "left_anti"), similarity, block_size)
+
+    components = connected_components(links).withColumnRenamed("node", "original_id")
+    component_id = F.coalesce("component_id", "original_id")
+    return salted_join(originals, components, ["original_id"], by="doc_id", how="left").select(
+        "doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")
+    )
+
+
 def duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = NUMBERS_PER_BLOCK
 ) -> DataFrame:
@@ -116,20 +130,12 @@ def duplicate_groups(
     Returns (doc_id, n_shingles, component_id, kept); ``component_id`` is the smallest id of the group.
     """
     texts = spread_texts(one_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id"))
-    signed = store(texts.mapInArrow(similarity.sign, SIGNED))
-    originals = store(_originals(signed))
-    copies = broadcast_if_few(originals.where("doc_id != original_id").select("doc_id"))
-    links = _links(texts, signed.join(copies, "doc_id", "left_anti"), similarity, block_size)
-
-    components = connected_components(links).withColumnRenamed("node", "original_id")
-    component_id = F.coalesce("component_id", "original_id")
-    return salted_join(originals, components, ["original_id"], by="doc_id", how="left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")
-    )
+    with releasing(docs.sparkSession):
+        return materialize(_groups(texts, similarity, block_size))
 
 
 def without_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of ``docs``, with all its columns, for each of the :func:`duplicate_groups`."""
     unique = one_per_id(docs, "doc_id")
-    dropped = store(duplicate_groups(unique, similarity).where("not kept").select("doc_id"))
+    dropped = duplicate_groups(unique, similarity).where("not kept").select("doc_id")
     return unique.join(broadcast_if_few(dropped), unique["doc_id"] == dropped["doc_id"], "left_anti")

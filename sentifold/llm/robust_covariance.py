@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from sentifold.functions.draws import random_below
 from sentifold.llm import arrays
 from sentifold.llm.frames import counted_join, store
+from sentifold.runtime import materialize, releasing
 
 POINTS_PER_BLOCK = 1500
 N_STARTS = 20
 RINGS_PER_DOUBLING = 32
-MAX_STEPS = 50
+MAX_STEPS = 200
 TOLERANCE = 1e-3
 
 _FITS = "cohort long, moments array<double>, log_determinant double"
@@ -77,6 +78,10 @@ class RobustCovariance:
 
     def distances(self, points: DataFrame, sizes: DataFrame) -> DataFrame:
         """(cohort, point_id, distance) for the rows of (cohort, point_id, vector) in the cohorts (cohort, n_points)."""
+        with releasing(points.sparkSession):
+            return materialize(self._fit_and_measure(points, sizes))
+
+    def _fit_and_measure(self, points: DataFrame, sizes: DataFrame) -> DataFrame:
         n_blocks = F.ceil(F.col("n_points") / POINTS_PER_BLOCK)
         members = F.sort_array(F.collect_list(F.struct("point_id", "vector"))).alias("members")
         counted = counted_join(points, sizes, "cohort", "n_points")
@@ -87,15 +92,17 @@ class RobustCovariance:
             return blocks.join(copies.select("cohort", "block", "moments"), ["cohort", "block"])
 
         sums = F.array(*[F.sum(F.col("moments")[index]) for index in range((self.width + 1) * (self.width + 2) // 2)])
-        fits = store(blocks.where("block = 0").groupBy("cohort").applyInArrow(lambda block: self._start(block), _FITS))
+        starts = blocks.where("block = 0").groupBy("cohort").applyInArrow(lambda block: self._start(block), _FITS)
+        fits = store(starts.withColumns({"log_determinant": F.lit(np.inf), "least_before": F.lit(np.inf)}))
         for _ in range(MAX_STEPS):
             rings = with_fits(fits).mapInArrow(self._sum_rings, "cohort long, ring long, moments array<double>")
             merged = rings.groupBy("cohort", "ring").agg(sums.alias("moments"))
-            before = fits.select("cohort", F.col("log_determinant").alias("before"))
-            fits = store(merged.groupBy("cohort").applyInArrow(lambda own: self._refit(own), _FITS))
-            if fits.join(before, "cohort").where(F.col("before") - F.col("log_determinant") > TOLERANCE).isEmpty():
-                break
-        return with_fits(fits).mapInArrow(self._measure, "cohort long, point_id long, distance double")
+            refitted = merged.groupBy("cohort").applyInArrow(lambda own: self._refit(own), _FITS)
+            so_far = fits.select("cohort", F.least("log_determinant", "least_before").alias("least_before"))
+            fits = store(refitted.join(so_far, "cohort"))
+            if fits.where(F.col("log_determinant") < F.col("least_before") - TOLERANCE).isEmpty():
+                return with_fits(fits).mapInArrow(self._measure, "cohort long, point_id long, distance double")
+        raise ArithmeticError(f"the covariances did not settle within {MAX_STEPS} steps")
 
     def _log_determinant(self, moments: np.ndarray) -> float:
         return np.linalg.slogdet(self.estimate(moments)[1])[1]

@@ -3,13 +3,15 @@
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from sentifold import runtime
+from sentifold.llm import frames
 from sentifold.llm.frames import store
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, lose_blocks_and_shuffles, rows_of
 from tests.llm.corpora import DOCUMENTS, as_documents, edited, prose
 from tests.llm.test_packing import plain_pieces
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect_also_when_executors_are_lost(spark, tmp_path, monkeypatch):
     footer = prose(999, 60)
     clean = {n: prose(n, 100) for n in range(60)}
     # The copies are near duplicates of documents 0 and 1 only once those have lost their footer.
@@ -28,6 +30,12 @@ def test_every_stage_takes_effect(spark, tmp_path):
     mixed = results["source_mixing"]
     assert set(mixed) < set(results["near_dedup"]) and abs(len(mixed) - 90) <= 6
     assert_rows([row[:5] for row in results["packing"]], plain_pieces(row[:2] for row in mixed))
+
+    def stage_after_a_loss(table):
+        lose_blocks_and_shuffles(spark)
+        return runtime.stage(table)
+
+    monkeypatch.setattr(frames, "stage", stage_after_a_loss)
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), results["packing"])
 
 

@@ -16,7 +16,7 @@ from tests.llm.corpora import documents, prose, stored_rows
 
 
 def sharded(docs, folder, n_shards, **options):
-    shards = ShardSet(Output(docs.sparkSession, str(folder)), **options)
+    shards = ShardSet(Output(docs.sparkSession, f"{folder}/shards"), **options)
     shards.create(docs, n_shards)
     return shards
 
@@ -52,7 +52,8 @@ def test_too_little_capacity_is_refused():
 
 
 def test_balanced_shards_hold_every_document_once(spark, corpus, sample, tmp_path):
-    rows = rows_of(jobs.balance_shards(sharded(jobs.read_corpus_table(spark, corpus), tmp_path, 16)))
+    jobs.shard_documents(spark, corpus, str(tmp_path))
+    rows = rows_of(jobs.balance_shards(spark, str(tmp_path)))
     texts = [(i, (text or "").encode()) for i, text in stored_rows(corpus, "documents", "doc_id", "text")]
     assert_rows([row[:4] for row in rows], [(i, len(text) + 8, zlib.crc32(text), "bytes") for i, text in texts])
     slots, sizes, homes = defaultdict(list), [0] * 24, defaultdict(set)
@@ -91,7 +92,7 @@ def test_a_crowd_of_copies_is_shared_among_shards(spark, tmp_path):
     assert len(sizes) == 12 and max(sizes.values()) < 1.03 * min(sizes.values())
 
 
-def test_unruly_rows(unruly, tmp_path):
+def test_unruly_rows(spark, unruly, tmp_path):
     shards = sharded(unruly, tmp_path, 3)
-    assert sorted(row[5] for row in rows_of(jobs.balance_shards(shards, 1))) == list(range(7))
+    assert sorted(row[5] for row in rows_of(jobs.balance_shards(spark, str(tmp_path), 1))) == list(range(7))
     assert_rows(shards.read().select("doc_id", "text", "key"), rows_of(unruly.select("doc_id", "text", "key")))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sentifold.llm import arrays, cells
+from sentifold.llm import arrays, parcels
 from sentifold.llm.texts import Texts, text_batches
 from tests.llm.corpora import lower_case_words
 
@@ -46,4 +46,4 @@ def test_distinct_agrees_with_numpy(values):
 @given(numbers)
 def test_packed_records_come_back(values):
     records = np.array([values, values[::-1]], np.uint64)
-    assert cells.unpack(pa.scalar(cells.pack(records))).tolist() == records.tolist()
+    assert parcels.unpack(pa.scalar(parcels.pack(records))).tolist() == records.tolist()
