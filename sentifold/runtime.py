@@ -126,7 +126,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *key: str, bytes_per_core: int = SMALL_BYTES_PER_CORE) -> DataFrame:
+def spread(rows: DataFrame, *key: str, bytes_per_core: int | None = None) -> DataFrame:
     """Deal a small table over all cores, by a unique key, ahead of costly work on each row.
 
     A small table often lies in a single row group, which a single task reads. A table that Spark expects
@@ -134,7 +134,8 @@ def spread(rows: DataFrame, *key: str, bytes_per_core: int = SMALL_BYTES_PER_COR
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     expected_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores, *key) if expected_bytes < cores * bytes_per_core else rows
+    is_small = expected_bytes < cores * (bytes_per_core or SMALL_BYTES_PER_CORE)
+    return rows.repartition(cores, *key) if is_small else rows
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
