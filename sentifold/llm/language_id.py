@@ -184,9 +184,10 @@ class LanguageModel:
 
         return best_language(F.when(has_letter(text), text))
 
-    def accepts(self, prediction: Column, min_score: float = 0.5, max_bits_per_byte: float = 8.0) -> Column:
-        """Whether a prediction is more likely than not, and its language codes the text in less than its own size."""
-        return (prediction["score"] > min_score) & (prediction["bits_per_byte"] < max_bits_per_byte)
+
+def is_accepted(prediction: Column, min_score: float = 0.5, max_bits_per_byte: float = 8.0) -> Column:
+    """Whether a prediction is more likely than not, and its language codes the text in less than its own size."""
+    return (prediction["score"] > min_score) & (prediction["bits_per_byte"] < max_bits_per_byte)
 
 
 def has_letter(text: Column) -> Column:
@@ -202,7 +203,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         F.col("best.lang").alias("lang_pred"),
         "best.score",
         "best.bits_per_byte",
-        model.accepts(F.col("best")).alias("accepted"),
+        is_accepted(F.col("best")).alias("accepted"),
     )
 
 
@@ -210,4 +211,4 @@ def in_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows that the model accepts, unchanged. A model without languages rejects only texts without a letter."""
     if not model.languages:
         return docs.where(has_letter(F.col("text")))
-    return spread_texts(docs).where(model.accepts(model.predict(F.col("text"))))
+    return spread_texts(docs).where(is_accepted(model.predict(F.col("text"))))
