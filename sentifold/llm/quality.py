@@ -30,7 +30,7 @@ COUNTED_CHARACTERS = {
     "n_digits": string.digits,
     "n_marks": "".join(mark for mark in string.punctuation if mark not in SYMBOLS),
 }
-STATISTICS = ("n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", *COUNTED_CHARACTERS)
+STATISTICS = ("n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", "n_echoes", *COUNTED_CHARACTERS)
 REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # Each coordinate of a document's vector, and its least deviation. The arcsine of its root evens out a share's
@@ -43,6 +43,7 @@ COORDINATES = {
     "asin(sqrt(n_digits / word_chars))": 0.12,
     "asin(sqrt(n_dup_lines / n_lines))": 0.15,
     "asin(sqrt(n_repeat_words / n_words))": 0.15,
+    "asin(sqrt(n_echoes / n_words))": 0.1,
 }
 
 
@@ -54,8 +55,8 @@ def _n_duplicate_lines(texts: Texts, words: Spans) -> np.ndarray:
     return arrays.segment_sums(is_duplicate, lines.offsets)
 
 
-def _n_repeated_words(texts: Texts, words: Spans) -> np.ndarray:
-    windows, is_whole = phrase_hashes(texts.hashes(words), words.offsets, REPEAT_WINDOW)
+def _n_repeated_words(hashes: np.ndarray, words: Spans) -> np.ndarray:
+    windows, is_whole = phrase_hashes(hashes, words.offsets, REPEAT_WINDOW)
     _, which = arrays.distinct(arrays.hash_tuples([arrays.owners(words.offsets).view(np.uint64), windows]))
     is_covered = np.zeros(len(which), bool)
     starts = np.flatnonzero(is_whole & (np.bincount(which)[which] > 1))
@@ -63,20 +64,26 @@ def _n_repeated_words(texts: Texts, words: Spans) -> np.ndarray:
     return arrays.segment_sums(is_covered, words.offsets)
 
 
+def _n_echoes(hashes: np.ndarray, words: Spans) -> np.ndarray:
+    """How many words equal the one before them."""
+    return arrays.segment_sums(~arrays.run_starts(hashes) & (arrays.places(words.offsets) > 0), words.offsets)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = np.zeros(256, np.uint8)
     for kind, characters in enumerate(COUNTED_CHARACTERS.values(), 1):
         kinds[list(characters.encode())] = kind
     for batch, texts in text_batches(batches):
         words, kind_of_byte = texts.words(), kinds[texts.data]
-        continues_character = texts.data >> 6 == 0b10
+        hashes, continues_character = texts.hashes(words), texts.data >> 6 == 0b10
         word_bytes = arrays.segment_sums(words.ends - words.starts, words.offsets)
         counts = [
             np.diff(words.offsets),
             word_bytes - arrays.segment_sums(continues_character, texts.offsets),
             arrays.segment_sums(texts.data == ord("\n"), texts.offsets) + 1,
             _n_duplicate_lines(texts, words),
-            _n_repeated_words(texts, words),
+            _n_repeated_words(hashes, words),
+            _n_echoes(hashes, words),
             *[arrays.segment_sums(kind_of_byte == kind + 1, texts.offsets) for kind in range(len(COUNTED_CHARACTERS))],
         ]
         yield pa.record_batch([batch["doc_id"], batch["cohorts"], *counts], ["doc_id", "cohorts", *STATISTICS])

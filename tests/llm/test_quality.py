@@ -43,8 +43,11 @@ def test_each_source_has_its_own_normal_and_a_small_one_borrows_its_languages(sp
     rows += [(400, prose(0, 60).upper(), "en", "calm"), (401, prose(0, 60), "en", None)]
     rows += [(402, prose(0, 60).upper(), "en", "small"), (403, prose(0, 60), "en", "small")]
     rows += [(404, prose(0, 60).replace(" ", "### "), None, None), (405, prose(0, 60), None, None)]
+    rows += [(406, " ".join(word for word in prose(0, 15).split() for _ in range(4)), "en", "calm")]
     assert_rows(
-        judge_quality(documents(spark, rows)).where("not kept").select("doc_id"), [(400,), (401,), (402,), (404,)]
+        judge_quality(documents(spark, rows)).where("not kept").select("doc_id"), [
+            (400,), (401,), (402,), (404,), (406,)
+        ]
     )
 
 
