@@ -86,13 +86,17 @@ class Similarity:
         """From pairs of blocks (left, right) to enough links to connect all near duplicates between them."""
         for batch in batches:
             pairs = zip(batch["left"], batch["right"])
-            links = [link for left, right in pairs for link in self._merge(Block.of(left), Block.of(right))]
+            links = [link for left, right in pairs for link in self.links_between(Block.of(left), Block.of(right))]
             yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "other_id"])
 
-    def _merge(self, left: "Block", right: "Block") -> Iterator[tuple[int, int]]:
-        """Only the posting lists of a prefix are merged. The long lists are skipped, and so are connected documents."""
-        by_entry = np.argsort(right.prefixes)
-        entries, posted = right.prefixes[by_entry], arrays.owners(right.prefix_offsets)[by_entry]
+    def links_between(self, left: "Block", right: "Block") -> Iterator[tuple[int, int]]:
+        """Pairs of groups that hold near duplicates, by merging the right block's posting lists for each left document.
+
+        Only the lists of its prefix are merged. The long lists are skipped, and are probed just for the documents
+        that the prefix has found and that are not connected with it yet.
+        """
+        by_entry = np.argsort(right.signatures, axis=None)
+        entries, posted = right.signatures.ravel()[by_entry], by_entry // self.n_coordinates
         known_shingles, right_shingles = np.unique(right.shingles, return_inverse=True)
         right_sizes = np.diff(right.shingle_offsets)
         groups = np.concatenate([left.groups, right.groups])

@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from sentifold.llm import frames, jobs, jobs_sql
 from sentifold.llm.components import connected_components
-from sentifold.llm.minhash import Similarity
+from sentifold.llm.minhash import Block, Similarity
 from sentifold.llm.near_duplicates import duplicate_groups, without_duplicates
 from sentifold.runtime import configured
 from tests.helpers import CLUSTER_LIKE, assert_matches_sql, assert_rows, rows_of
@@ -56,6 +57,17 @@ def test_match_threshold(percent, expected):
     assert Similarity(percent=percent).min_matches == expected
 
 
+def test_collisions_beyond_the_shorter_prefix_count_too():
+    def block(doc_id, signature, prefix_length):
+        prefix, shingles = (signature[:prefix_length], np.array([0, prefix_length])), (np.arange(9), np.array([0, 9]))
+        return Block(np.array([doc_id]), signature[np.newaxis], *prefix, *shingles)
+
+    typical, unusual = block(1, np.arange(128), 50), block(2, np.r_[0:85, 200:243], 7)
+    assert list(Similarity().links_between(typical, unusual)) == [(1, 2)]
+    assert list(Similarity().links_between(unusual, typical)) == [(2, 1)]
+    assert not list(Similarity().links_between(typical, block(3, np.r_[0:78, 200:250], 1)))
+
+
 def test_five_word_shingles_by_default(spark):
     assert rows_of(duplicate_groups(documents(spark, [(1, "a b c d e f")]))) == [(1, 2, 1, True)]
 
