@@ -1,7 +1,7 @@
 """Folder trees of very many small files, which the executors list and read themselves.
 
-Spark's own file sources keep every path on the driver and pass over empty files. These readers use PyArrow's file
-systems instead, so a tree must lie where the executors' PyArrow can reach it: on a shared mount, HDFS, S3 or GCS.
+Spark's own file sources gather every path in one process and pass over empty files. These readers use PyArrow's
+file systems instead, so a tree must lie where the executors' PyArrow can reach it: on a shared mount, HDFS, S3 or GCS.
 """
 
 import re
