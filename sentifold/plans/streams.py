@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sentifold.models.word_models import NaiveBayes
-from sentifold.operators.ensembles import BLEND_WEIGHTS
+from sentifold.operators.ensembles import BLEND_ORDER, BLEND_WEIGHTS
 from sentifold.operators.reviews import tokenized
 from sentifold.plans import inputs
+from sentifold.settings import NETWORKS
 from sentifold.sources.outputs import Output
 from sentifold.sources.tables import stream_table
 from sentifold.streaming.predictions import blend_arriving_predictions, count_arriving_outcomes
@@ -73,17 +74,18 @@ def stream_ensemble_average(
     every: str | None = None,
     files_per_batch: int | None = None,
     weights: Sequence[float] = BLEND_WEIGHTS,
+    models: Sequence[str] = BLEND_ORDER,
 ) -> DataFrame:
     """Keep the weighted ``blend`` of the test reviews current while models deliver and correct probabilities.
 
-    A review appears once all three models have scored it, and is revised when further folds or newer scores
-    arrive. ``weights`` are those of the masked, recurrent and causal network.
+    A review appears once all ``models`` have scored it, and is revised when further folds or newer scores
+    arrive. ``weights`` are one per model, by default for the masked, recurrent and causal network.
 
     Returns (review_id, n_predictions, probability, category).
     """
     delivered = stream_table(spark, data_dir, "predictions", files_per_batch)
     reviews = inputs.unlabelled_ids(spark, data_dir)
-    return blend_arriving_predictions(delivered, reviews, weights, Output.of_job(spark, out), every)
+    return blend_arriving_predictions(delivered, reviews, models, weights, Output.of_job(spark, out), every)
 
 
 def stream_validation_metrics(
@@ -92,6 +94,7 @@ def stream_validation_metrics(
     out: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
+    models: Sequence[str] = NETWORKS,
 ) -> DataFrame:
     """Keep each model's confusion counts and accuracy per fold current in ``metrics`` while predictions arrive.
 
@@ -102,7 +105,7 @@ def stream_validation_metrics(
     """
     delivered = stream_table(spark, data_dir, "predictions", files_per_batch)
     labelled = inputs.labelled_reviews(spark, data_dir)
-    return count_arriving_outcomes(delivered, labelled, Output.of_job(spark, out), every)
+    return count_arriving_outcomes(delivered, labelled, models, Output.of_job(spark, out), every)
 
 
 def stream_best_checkpoints(

@@ -10,7 +10,7 @@ from sentifold.functions.scores import array_sum, class_above
 from sentifold.operators.ensembles import blend
 from sentifold.operators.predictions import feature_names, recency, usable
 from sentifold.runtime import in_parallel, staged
-from sentifold.settings import FOLDS, NETWORKS
+from sentifold.settings import FOLDS
 from sentifold.sources.outputs import Output
 from sentifold.streaming.live_table import LiveTable, keep_current, near_ids, run_streams
 
@@ -19,7 +19,12 @@ OUTCOMES = {"true_pos": (1, 1), "false_pos": (1, 0), "true_neg": (0, 0), "false_
 
 
 def blend_arriving_predictions(
-    delivered: DataFrame, test_reviews: DataFrame, weights: Sequence[float], output: Output, every: str | None = None
+    delivered: DataFrame,
+    test_reviews: DataFrame,
+    models: Sequence[str],
+    weights: Sequence[float],
+    output: Output,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the weighted blend of every test review that all models have scored current, and give it.
 
@@ -30,15 +35,15 @@ def blend_arriving_predictions(
         files = [(F.col("model") == model) & (F.col("fold") == fold) for fold in FOLDS]
         return F.array_compact(F.array(*[F.max(F.when(file, recency()))["probability"] for file in files]))
 
-    tests = usable(delivered).where(F.col("split") == "test")
-    values = tests.groupBy("review_id").agg(*[newest_values(model).alias(model) for model in NETWORKS])
-    means = [F.try_divide(array_sum(F.col(model)), F.size(model)) for model in NETWORKS]
-    features = values.withColumns(dict(zip(feature_names(NETWORKS), means)))
+    tests = usable(delivered, models).where(F.col("split") == "test")
+    values = tests.groupBy("review_id").agg(F.array(*map(newest_values, models)).alias("by_model"))
+    means = [F.try_divide(array_sum(F.get("by_model", n)), F.size(F.get("by_model", n))) for n in range(len(models))]
+    features = values.withColumns(dict(zip(feature_names(models), means)))
     blended = (
-        blend(features, weights)
+        blend(features, weights, models)
         .where(F.col("probability").isNotNull())
         .join(test_reviews.select("review_id"), "review_id", "left_semi")
-        .select("review_id", F.size(F.concat(*NETWORKS)).alias("n_predictions"), "probability", "category")
+        .select("review_id", F.size(F.flatten("by_model")).alias("n_predictions"), "probability", "category")
     )
     return keep_current({"blend": (blended, ["review_id"])}, output, every)["blend"]
 
@@ -58,7 +63,7 @@ def _totals(counts: DataFrame) -> DataFrame:
 
 
 def count_arriving_outcomes(
-    delivered: DataFrame, labelled: DataFrame, output: Output, every: str | None = None
+    delivered: DataFrame, labelled: DataFrame, models: Sequence[str], output: Output, every: str | None = None
 ) -> DataFrame:
     """Keep each model's confusion counts and accuracy per fold current in ``metrics``, and give them.
 
@@ -67,7 +72,7 @@ def count_arriving_outcomes(
     that are stored in id order, it reads only the ranges in which its ids lie.
     """
     key = ["review_id", "model", "fold"]
-    scores = usable(delivered).where(F.col("split") == "val")
+    scores = usable(delivered, models).where(F.col("split") == "val")
     newest = scores.groupBy(key).agg(class_above(F.max(recency())["probability"], 0.5).alias("predicted"))
     schema = StructType([*newest.schema, labelled.schema["sentiment"]])
     outcomes = LiveTable(output / "outcomes", schema, key, sorted_by="review_id")

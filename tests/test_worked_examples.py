@@ -6,7 +6,7 @@ from math import exp, log
 
 import pytest
 
-from sentifold.plans import blending, ingestion, network_outputs, splits, training_runs, validation
+from sentifold.plans import blending, ingestion, network_outputs, splits, streams, training_runs, validation
 from tests.helpers import assert_rows, write_tables
 from tests.odd_tables import NAN, START
 
@@ -109,6 +109,13 @@ def test_votes_of_models_and_of_folds(spark, scored):
     )
 
 
+def test_streams_of_chosen_models(spark, scored):
+    blend = streams.stream_ensemble_average(spark, scored, weights=[3, 1], models=["masked", "causal"])
+    assert_rows(blend.selectExpr("review_id", "n_predictions", "round(probability, 6)"), [(1, 4, 0.6925)])
+    counts = streams.stream_validation_metrics(spark, scored, models=["masked"])
+    assert_rows(counts, [("masked", 0, 1, 0, 1, 0, 1.0), ("masked", 1, 0, 0, 0, 1, 0.0)])
+
+
 def test_balance_and_probes_of_short_and_empty_folds(spark, tmp_path):
     reviews = [
         (7, -5, 1, None), (3, 0, 1, "a"), (5, 9, 0, "a"), (4, 10, 1, ""), (6, 11, 0, ""), (2, 12, 0, ""), (1, 99, 0, "")
