@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentifold.llm.frames import salted_join, store
+from sentifold.llm.frames import narrow_join, store
 
 _LINKS = "node long, parent long"
 LINKS_PER_MERGE = 1_000_000
@@ -65,5 +65,5 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         if _are_stars(links):
             return links.withColumnRenamed("parent", "component_id")
         elders = links.groupBy("node").agg(F.min("parent").alias("grandparent")).withColumnRenamed("node", "parent")
-        skipped = salted_join(links, elders, ["parent"], by="node", how="left")
+        skipped = narrow_join(links, elders, "parent", by="node", most_rows=links.count(), how="left")
         links = skipped.select("node", F.coalesce("grandparent", "parent").alias("parent"))

@@ -63,6 +63,13 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], by: str,
     return salted.join(copies, [*key, _SALT], how).drop(_SALT)
 
 
+def narrow_join(rows: DataFrame, table: DataFrame, key: str, by: str, most_rows: int, how: str = "inner") -> DataFrame:
+    """:func:`salted_join` for a ``table`` of a few numbers, which is broadcast if ``most_rows`` proves it small."""
+    if most_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, [key], by, how)
+
+
 def counted_join(rows: DataFrame, table: DataFrame, key: str, n_rows: str) -> DataFrame:
     """An inner join like :func:`salted_join`, for a narrow ``table`` that says how many rows each key has.
 

@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from sentifold.functions.draws import random_below
 from sentifold.llm.components import connected_components
-from sentifold.llm.frames import broadcast_if_few, counted_join, one_per_id, salted_join, spread_texts, store
+from sentifold.llm.frames import (
+    broadcast_if_few,
+    counted_join,
+    narrow_join,
+    one_per_id,
+    salted_join,
+    spread_texts,
+    store,
+)
 from sentifold.llm.minhash import SHINGLED, SIGNED, Similarity
 from sentifold.runtime import materialize, releasing
 
@@ -28,8 +36,9 @@ NUMBERS_PER_BLOCK = 150_000
 def _originals(signed: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, original_id): the first document with the same set. An empty set has no equal."""
     sets = signed.drop("signature")
-    firsts = sets.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    joined = salted_join(sets, firsts, ["fingerprint"], by="doc_id", how="left")
+    first_of_several = F.when(F.count("*") > 1, F.min("doc_id")).alias("first_id")
+    firsts = sets.where("n_shingles > 0").groupBy("fingerprint").agg(first_of_several).where("first_id is not null")
+    joined = narrow_join(sets, firsts, "fingerprint", by="doc_id", most_rows=sets.count() // 2, how="left")
     return joined.select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("original_id"))
 
 
@@ -48,12 +57,12 @@ def _prefixes(signed: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _clusters(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """(doc_id, n_shingles, cluster), where a cluster is a ``leader_id`` and whether one is ``linked`` with it."""
+    """Add each candidate's ``cluster``: a ``leader_id``, and whether it is ``linked`` with that leader."""
     standing = F.struct("typicality", F.col("doc_id").alias("leader_id")).alias("standing")
     postings = candidates.select("doc_id", standing, F.explode("prefix").alias("entry"))
     list_leaders = postings.groupBy("entry").agg(F.max("standing").alias("standing"))
-    offers = salted_join(postings.drop("standing"), list_leaders, ["entry"], by="doc_id")
-    followers = store(offers.groupBy("doc_id").agg(F.max("standing")["leader_id"].alias("leader_id")))
+    offers = narrow_join(postings.drop("standing"), list_leaders, "entry", by="doc_id", most_rows=postings.count())
+    followers = offers.groupBy("doc_id").agg(F.max("standing")["leader_id"].alias("leader_id"))
 
     content = F.struct("n_shingles", "signature", "shingles")
     leaders = candidates.select(F.col("doc_id").alias("leader_id"), content.alias("leader"))
@@ -61,15 +70,14 @@ def _clusters(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     matches = F.size(F.array_intersect("signature", "leader.signature")) >= similarity.min_matches
     n_common = F.size(F.array_intersect("shingles", "leader.shingles")).cast("long")
     linked = matches & similarity.is_reached(n_common, F.col("n_shingles"), F.col("leader.n_shingles"))
-    return pairs.select("doc_id", "n_shingles", F.struct("leader_id", linked.alias("linked")).alias("cluster"))
+    return pairs.select(*candidates.columns, F.struct("leader_id", linked.alias("linked")).alias("cluster"))
 
 
-def _block_pairs(candidates: DataFrame, clusters: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+def _block_pairs(clusters: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """(left, right): the blocks of clusters that share a prefix list, but for those within a linked cluster."""
     n_numbers = F.sum(F.col("n_shingles") + similarity.n_coordinates)
     sizes = clusters.groupBy("cluster").agg(F.ceil(n_numbers / block_size).alias("n_blocks"))
-    placed = store(salted_join(clusters.drop("n_shingles"), sizes, ["cluster"], by="doc_id"))
-    members = placed.join(candidates, "doc_id")
+    members = narrow_join(clusters, sizes, "cluster", by="doc_id", most_rows=clusters.count())
 
     group_id = F.when(F.col("cluster.linked"), F.col("cluster.leader_id")).otherwise(F.col("doc_id"))
     blocks = members.groupBy("cluster", random_below(F.col("n_blocks"), "doc_id").alias("block")).agg(
@@ -83,12 +91,10 @@ def _block_pairs(candidates: DataFrame, clusters: DataFrame, similarity: Similar
         .drop("entry")
         .distinct()
         .selectExpr("*", "explode(sequence(0, n_blocks - 1)) as block")
-        .repartition("cluster", "other", "block")
-        .selectExpr("cluster", "block", "other", "explode(sequence(if(cluster = other, block, 0), n_other_blocks - 1))")
-        .toDF("cluster", "block", "other", "other_block")
     )
-    others = blocks.toDF("other", "other_block", "right")
-    return meetings.join(blocks, ["cluster", "block"]).join(others, ["other", "other_block"]).select("left", "right")
+    other_block = "explode(sequence(if(cluster = other, block, 0), n_other_blocks - 1)) as other_block"
+    lefts = meetings.join(blocks, ["cluster", "block"]).selectExpr("left", "other", other_block)
+    return lefts.join(blocks.toDF("other", "other_block", "right"), ["other", "other_block"]).select("left", "right")
 
 
 def _links(texts: DataFrame, signed: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
@@ -101,21 +107,22 @@ def _links(texts: DataFrame, signed: DataFrame, similarity: Similarity, block_si
 
     clusters = store(_clusters(candidates, similarity))
     to_leaders = clusters.where("cluster.linked").select("doc_id", "cluster.leader_id")
-    blocks = _block_pairs(candidates, clusters, similarity, block_size)
+    blocks = _block_pairs(clusters, similarity, block_size)
     return to_leaders.union(blocks.mapInArrow(similarity.link_blocks, "doc_id long, other_id long"))
 
 
-def _groups(texts: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    signed = store(texts.mapInArrow(similarity.sign, SIGNED))
-    originals = store(_originals(signed))
-    copies = broadcast_if_few(originals.where("doc_id != original_id").select("doc_id"))
-    links = _links(texts, signed.join(copies, "doc_id", "left_anti"), similarity, block_size)
+def _groups(unique: DataFrame, similarity: Similarity, block_size: int = NUMBERS_PER_BLOCK) -> DataFrame:
+    texts = spread_texts(unique.select(F.col("doc_id").cast("long"), "text"))
+    with releasing(unique.sparkSession):
+        signed = store(texts.mapInArrow(similarity.sign, SIGNED))
+        originals = store(_originals(signed))
+        copies = broadcast_if_few(originals.where("doc_id != original_id").select("doc_id"))
+        links = _links(texts, signed.join(copies, "doc_id", "left_anti"), similarity, block_size)
 
-    components = connected_components(links).withColumnRenamed("node", "original_id")
-    component_id = F.coalesce("component_id", "original_id")
-    return salted_join(originals, components, ["original_id"], by="doc_id", how="left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")
-    )
+        roots = connected_components(links).withColumnRenamed("node", "original_id")
+        placed = narrow_join(originals, roots, "original_id", by="doc_id", most_rows=roots.count(), how="left")
+        groups = placed.selectExpr("doc_id", "n_shingles", "coalesce(component_id, original_id) as component_id")
+        return materialize(groups).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def duplicate_groups(
@@ -129,13 +136,11 @@ def duplicate_groups(
 
     Returns (doc_id, n_shingles, component_id, kept); ``component_id`` is the smallest id of the group.
     """
-    texts = spread_texts(one_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id"))
-    with releasing(docs.sparkSession):
-        return materialize(_groups(texts, similarity, block_size))
+    return _groups(one_per_id(docs.select("doc_id", "text"), "doc_id"), similarity, block_size)
 
 
 def without_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of ``docs``, with all its columns, for each of the :func:`duplicate_groups`."""
     unique = one_per_id(docs, "doc_id")
-    dropped = duplicate_groups(unique, similarity).where("not kept").select("doc_id")
+    dropped = _groups(unique, similarity).where("not kept").select("doc_id")
     return unique.join(broadcast_if_few(dropped), unique["doc_id"] == dropped["doc_id"], "left_anti")
