@@ -12,7 +12,9 @@ from sentifold.runtime import configured, shuffle_partitions, spread, stage
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_HOT_KEYS = 100_000
 TEXT_BYTES_PER_CORE = 2 * 2**20
+ARROW_BATCH_BYTES = 6 * 2**20
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SALT = "join_salt"
 _DISK_SAVING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -48,7 +50,13 @@ def one_per_id(rows: DataFrame, key: str) -> DataFrame:
 
 
 def spread_texts(docs: DataFrame) -> DataFrame:
-    """Deal a corpus that is too small to be read by all cores over them. A larger one is not moved."""
+    """Prepare texts for costly work. A corpus that is too small to be read by all cores is dealt over them.
+
+    Spark's default lets 64 MB of texts go to Python at once, and several copies of such a batch lie outside the
+    heap. A session that has no limit of its own therefore gets :data:`ARROW_BATCH_BYTES` from here on.
+    """
+    if docs.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     return spread(docs, "doc_id", bytes_per_core=TEXT_BYTES_PER_CORE)
 
 

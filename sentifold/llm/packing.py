@@ -27,7 +27,7 @@ from sentifold.runtime import small_table
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, text_hash long, piece int, start long, length long, ids binary"
-_ENCODING_BYTES = 4 * 2**20
+_ENCODING_BYTES = 2 * 2**20
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ def _cut_pieces(
         shared["encoder"] = Encoder(shared["definition"])
     for batch, texts in text_batches(batches, _ENCODING_BYTES):
         text_ids, offsets = shared["encoder"].encode(texts)
-        ids, n_ids = np.insert(text_ids, offsets[1:], end_id).astype(ID_TYPE), np.diff(offsets) + 1
+        ids, n_ids = np.insert(text_ids.astype(ID_TYPE), offsets[1:], end_id), np.diff(offsets) + 1
         piece_offsets = arrays.offsets_of(-(-n_ids // capacity))
         doc, piece = arrays.owners(piece_offsets), arrays.places(piece_offsets)
         ends = (n_ids[doc] - 1) % capacity + 1 + piece * capacity

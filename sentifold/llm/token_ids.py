@@ -60,6 +60,7 @@ class Encoder:
         for number, token in self.tokenizer.get_added_tokens_decoder().items():
             n_bytes[number] = len(token.content.encode())
         self.token_bytes = np.bincount(list(n_bytes), list(n_bytes.values())).astype(np.int32)
+        self.id_type = np.min_scalar_type(max(n_bytes))
         self._forget()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +88,7 @@ class Encoder:
     def _encode_whole(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         strings = (texts.data[start:end].tobytes().decode() for start, end in pairwise(texts.offsets))
         ids = [self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in strings]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), arrays.offsets_of([len(own) for own in ids])
+        return np.fromiter(chain.from_iterable(ids), self.id_type), arrays.offsets_of([len(own) for own in ids])
 
     def _encode_chunks(
         self, texts: Texts, starts: np.ndarray, ends: np.ndarray, is_cut: np.ndarray
@@ -104,9 +105,9 @@ class Encoder:
         places = np.searchsorted(self.hashes, hashes)
         self.numbers = np.insert(self.numbers, places, len(self.hashes) + np.arange(len(hashes)))
         self.hashes = np.insert(self.hashes, places, hashes)
-        self.offsets = np.concatenate([self.offsets, offsets[1:] + len(self.ids)])
+        self.offsets = np.concatenate([self.offsets, offsets[1:] + len(self.ids)], dtype=np.int32)
         self.ids = np.concatenate([self.ids, ids])
 
     def _forget(self) -> None:
         self.hashes, self.numbers = np.empty(0, np.uint64), np.empty(0, np.int32)
-        self.ids, self.offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.ids, self.offsets = np.empty(0, self.id_type), np.zeros(1, np.int32)
