@@ -11,16 +11,21 @@ import pyarrow as pa
 # The constants of the SplitMix64 generator: its step, and the two multipliers of its output function.
 GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+# So many numbers stay in the processor's cache while several steps go over them.
+_CACHED_NUMBERS = 2**14
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit numbers one to one onto numbers that look random."""
-    values = values ^ (values >> 30)
-    values *= _MULTIPLIERS[0]
-    values ^= values >> 27
-    values *= _MULTIPLIERS[1]
-    values ^= values >> 31
-    return values
+    scrambled = values.flatten()
+    for start in range(0, len(scrambled), _CACHED_NUMBERS):
+        block = scrambled[start : start + _CACHED_NUMBERS]
+        block ^= block >> 30
+        block *= _MULTIPLIERS[0]
+        block ^= block >> 27
+        block *= _MULTIPLIERS[1]
+        block ^= block >> 31
+    return scrambled.reshape(values.shape)
 
 
 def hash_tuples(columns: Iterable[np.ndarray]) -> np.ndarray:
@@ -73,18 +78,22 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct hash first occurs, in ascending order of hash, and which of them each hash is.
 
     Sorting values is three times as fast as sorting indices, so the index rides in the low bits of the hash.
-    A second sort, of nearly sorted values, settles what those bits would have decided.
+    In the rare case that those bits would have decided an order, a second sort settles it.
     """
     index_mask = np.uint64(2 ** len(hashes).bit_length() - 1)
-    tagged = hashes & ~index_mask | np.arange(len(hashes), dtype=np.uint64)
+    tagged = hashes & ~index_mask
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
     tagged.sort()
-    order = (tagged & index_mask).view(np.int64)
-    nearly_sorted = hashes[order]
-    settled = np.argsort(nearly_sorted, kind="stable")
-    order, is_first = order[settled], run_starts(nearly_sorted[settled])
+    tagged &= index_mask
+    order = tagged.view(np.int64)
+    ascending = hashes.take(order)
+    if (ascending[1:] < ascending[:-1]).any():
+        settled = np.argsort(ascending, kind="stable")
+        order, ascending = order[settled], ascending[settled]
+    is_first = run_starts(ascending)
     which = np.empty(len(hashes), np.int64)
     which[order] = np.cumsum(is_first) - 1
-    return order[is_first], which
+    return order.compress(is_first), which
 
 
 def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:

@@ -73,13 +73,15 @@ def _count_grams(order: int, encoded: pa.Table) -> np.ndarray:
 
 def _count_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many n-grams of each length have each small count, and the sum of their counts."""
+    n_kinds = MAX_DISCOUNTED_COUNT + 3
     for batch in batches:
         for records in map(unpack, batch["records"]):
             predicted = records[0] != START
-            counts, lengths = records[-1, predicted].view(np.int64), _lengths(records[:-1])[predicted]
-            kinds = pa.table({"length": lengths, "count": np.minimum(counts, MAX_DISCOUNTED_COUNT + 2), "n": counts})
-            grouped = kinds.group_by(["length", "count"], use_threads=False)
-            yield from grouped.aggregate([("n", "count"), ("n", "sum")]).to_batches()
+            counts, lengths = records[-1][predicted].view(np.int64), _lengths(records[:-1])[predicted]
+            kinds = lengths * n_kinds + np.minimum(counts, n_kinds - 1)
+            n_count, n_sum = np.bincount(kinds), np.bincount(kinds, counts).astype(np.int64)
+            length, count = np.divmod(np.arange(len(n_count)), n_kinds)
+            yield pa.record_batch({"length": length, "count": count, "n_count": n_count, "n_sum": n_sum})
 
 
 def _encoded(docs: DataFrame, codebook: Broadcast) -> DataFrame:
@@ -171,31 +173,40 @@ class Statistics:
         grams, indexes = tokens.grams(self.order)
 
         def evaluate(values: np.ndarray) -> pa.RecordBatch:
-            counts = [arrays.take_or_zero(values[0], index) for index in indexes]
-            log_backoffs = [arrays.take_or_zero(values[1].view(np.float64), index) for index in indexes[:-1]]
+            counts, log_backoffs = values[0].view(np.int64), values[1].view(np.float64)
+            word_counts = counts[: indexes[0].max() + 1]
+            add_one = np.log10((word_counts + 1) / (self.n_tokens + self.n_distinct + 1))
             predicted, offsets = tokens.codes != START, tokens.offsets
-            add_one = np.log10((counts[0] + 1) / (self.n_tokens + self.n_distinct + 1))
-            katz = self._log_probabilities(self.order, counts, log_backoffs)
             per_token = {
                 "n_tokens": predicted,
-                "n_known": predicted & (counts[0] > 0),
-                "base_score": add_one * predicted,
-                "score": katz * predicted,
+                "n_known": predicted & (word_counts > 0).take(indexes[0]),
+                "base_score": add_one.take(indexes[0]) * predicted,
+                "score": self._log_probabilities(indexes, counts, log_backoffs) * predicted,
             }
             sums = {name: arrays.segment_sums(terms, offsets) for name, terms in per_token.items()}
             return pa.record_batch({"doc_id": encoded["doc_ids"][0].values, **sums})
 
         return grams, evaluate
 
-    def _log_probabilities(self, length: int, counts: list[np.ndarray], log_backoffs: list[np.ndarray]) -> np.ndarray:
-        """log10 P(token | the ``length`` - 1 tokens before it). A token's context is the n-gram that ends before it."""
-        if length == 1:
-            totals, backed_off = self.n_tokens, np.full(len(counts[0]), math.log10(self.unknown_share))
-        else:
-            totals, log_backoff = np.roll(counts[length - 2], 1), np.roll(log_backoffs[length - 2], 1)
-            backed_off = log_backoff + self._log_probabilities(length - 1, counts, log_backoffs)
-        seen = counts[length - 1]
-        return np.log10((seen - self.discount(length, seen)) / np.maximum(totals, 1), out=backed_off, where=seen > 0)
+    def _log_probabilities(self, indexes: list[np.ndarray], counts: np.ndarray, log_backoffs: np.ndarray) -> np.ndarray:
+        """log10 P(token | the tokens before it), from the n-grams of each length that end at each token.
+
+        A token's context is the n-gram of one length less that ends before it.
+        """
+        *shorter, longest = indexes
+        if not shorter:
+            seen = counts[: longest.max() + 1]
+            unknown = np.full(len(seen), math.log10(self.unknown_share))
+            return self._where_seen(1, seen, self.n_tokens, unknown).take(longest)
+        contexts = np.roll(shorter[-1], 1)
+        backed_off = self._log_probabilities(shorter, counts, log_backoffs)
+        backed_off += arrays.take_or_zero(log_backoffs, contexts)
+        seen, totals = arrays.take_or_zero(counts, longest), arrays.take_or_zero(counts, contexts)
+        return self._where_seen(len(indexes), seen, totals, backed_off)
+
+    def _where_seen(self, length: int, seen: np.ndarray, totals: np.ndarray | int, otherwise: np.ndarray) -> np.ndarray:
+        """log10 of the discounted share of the n-grams that were seen, written over ``otherwise``."""
+        return np.log10((seen - self.discount(length, seen)) / np.maximum(totals, 1), out=otherwise, where=seen > 0)
 
 
 @dataclass(frozen=True)

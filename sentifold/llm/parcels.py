@@ -21,27 +21,45 @@ from sentifold.llm import arrays
 FAN_OUT = 256
 PARCELS = "address long, sender long, runs binary, records binary"
 
-_LEAST_WITH_BYTES = np.array([256**place for place in range(8)], np.uint64)
-_USED_BYTES = (np.arange(8) < np.arange(9)[:, None]).view(np.uint64).ravel()
+_LOW_BYTES = 3
+_MIN_BLOCK_BYTES = 128
+
+
+def _bytes_of(numbers: np.ndarray) -> np.ndarray:
+    """A view of 64-bit numbers with a last axis for their bytes, from the lowest."""
+    return numbers[..., np.newaxis].view(np.uint8)
 
 
 def pack(records: np.ndarray) -> bytes:
-    """Compress a matrix: first how many bytes each number needs, then those bytes."""
-    n_bytes = np.searchsorted(_LEAST_WITH_BYTES, records, "right").astype(np.uint8)
-    used = (np.ascontiguousarray(row).view(np.uint8)[_USED_BYTES[n].view(bool)] for row, n in zip(records, n_bytes))
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=n_bytes.size + int(n_bytes.sum()))
-    blocks = [
-        stream.compress(part.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in (*n_bytes, *used)
-    ]
-    return b"".join([np.array(records.shape, "<u4").tobytes(), *blocks, stream.flush()])
+    """Compress a matrix of mostly small numbers.
+
+    Each of a row's three lowest bytes is a block with statistics of its own. After them come a mark for each
+    number that is wider, and the other bytes of those.
+    """
+    is_wide = records >= 256**_LOW_BYTES
+    parts = [row[:, place] for row in _bytes_of(records) for place in range(_LOW_BYTES)]
+    parts += [np.packbits(is_wide), _bytes_of(records.take(np.flatnonzero(is_wide)))[:, _LOW_BYTES:].T]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(part.size for part in parts))
+    blocks = [np.array(records.shape, "<u4").tobytes()]
+    for part in parts:
+        blocks.append(stream.compress(part.flatten()))
+        if part.size >= _MIN_BLOCK_BYTES:
+            blocks.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*blocks, stream.flush()])
 
 
 def unpack(packed: pa.BinaryScalar) -> np.ndarray:
     """The matrix that :func:`pack` was given."""
     data = packed.as_buffer()
-    records = np.zeros(np.frombuffer(data, "<u4", 2), np.uint64)
+    n_rows, n_records = np.frombuffer(data, "<u4", 2).tolist()
+    records = np.zeros((n_rows, n_records), np.uint64)
     plain = np.frombuffer(zstandard.decompress(data[8:]), np.uint8)
-    records.ravel().view(np.uint8)[_USED_BYTES[plain[: records.size]].view(bool)] = plain[records.size :]
+    marks_start = _LOW_BYTES * records.size
+    marks_end = marks_start + math.ceil(records.size / 8)
+    for place, values in enumerate(plain[:marks_start].reshape(n_rows, _LOW_BYTES, n_records).swapaxes(0, 1)):
+        _bytes_of(records)[..., place] = values
+    wide = np.flatnonzero(np.unpackbits(plain[marks_start:marks_end]).view(bool))
+    _bytes_of(records.ravel())[wide, _LOW_BYTES:] = plain[marks_end:].reshape(8 - _LOW_BYTES, len(wide)).T
     return records
 
 

@@ -21,6 +21,8 @@ MAX_SHORT_CODES = 1_000_000
 CODEBOOK_SAMPLE_BYTES = 64 * 2**20
 BATCH_BYTES = 6 * 2**20
 
+_FIRST_HASHED_CODE = 2**63
+
 # The sorted hashes of the words that have a short code, and those codes.
 Codebook = tuple[np.ndarray, np.ndarray]
 
@@ -66,7 +68,7 @@ class Tokens:
         """Encode whole texts, with A to Z in lower case."""
         hashes, which, offsets = _words(texts)
         short = arrays.take_or_zero(codebook[1], arrays.find(codebook[0], hashes))
-        codes = np.where(short, short, hashes | 2**63)[which]
+        codes = np.where(short, short, hashes | _FIRST_HASHED_CODE)[which]
         return cls(np.insert(codes, np.repeat(offsets, 2)[1:-1], np.tile([START, END], len(offsets) - 1)))
 
     @property
@@ -81,18 +83,38 @@ class Tokens:
         too few tokens so far, the index is -1.
         """
         found, indexes = [], []
-        ends, hashes = np.arange(len(self.codes)), arrays.hash_tuples([self.codes])
         for length in range(1, order + 1):
-            if length > 1:
-                goes_back = self.codes[ends - length + 2] != START
-                ends = ends[goes_back]
-                hashes = arrays.scramble(hashes[goes_back] + self.codes[ends - length + 1])
-            padded = hashes
-            for _ in range(length, order):
-                padded = arrays.scramble(padded)
-            firsts, which = arrays.distinct(padded)
-            indexes.append(np.full(len(self.codes), -1, np.int32))
-            indexes[-1][ends] = which + sum(grams.shape[1] for grams in found)
-            found.append(np.full((order, len(firsts)), NO_WORD, np.uint64))
-            found[-1][:length] = self.codes[ends[firsts] - np.arange(length)[:, None]]
+            if length == 1:
+                words, word_no = self._vocabulary()
+                grams, which = _distinct_grams([words], order)
+                index, ends = which.astype(np.int32).take(word_no), np.flatnonzero(self.codes != START)
+            else:
+                columns = [self.codes.take(ends - back) for back in range(length)]
+                grams, which = _distinct_grams(columns, order)
+                index = np.full(len(self.codes), -1, np.int32)
+                index[ends] = which + sum(shorter.shape[1] for shorter in found)
+                ends = ends[columns[-1] != START]
+            found.append(grams)
+            indexes.append(index)
         return np.hstack(found), indexes
+
+    def _vocabulary(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct codes, and which of them each token is. Only the few that are not short need sorting."""
+        hashed = np.flatnonzero(self.codes >= _FIRST_HASHED_CODE)
+        rare, rare_no = np.unique(self.codes[hashed], return_inverse=True)
+        slots = self.codes.astype(np.int64)
+        n_short = slots.max(initial=0) + 1
+        slots[hashed] = n_short + rare_no
+        is_used = np.zeros(n_short + len(rare), bool)
+        is_used[slots] = True
+        short = np.flatnonzero(is_used[:n_short]).view(np.uint64)
+        return np.concatenate([short, rare]), (np.cumsum(is_used) - 1).take(slots)
+
+
+def _distinct_grams(columns: list[np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of one length, padded to ``order`` and sorted by hash, and which of them each one is."""
+    firsts, which = arrays.distinct(arrays.hash_tuples([*columns, *[NO_WORD] * (order - len(columns))]))
+    grams = np.full((order, len(firsts)), NO_WORD, np.uint64)
+    for place, codes in enumerate(columns):
+        grams[place] = codes.take(firsts)
+    return grams, which

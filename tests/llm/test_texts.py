@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from sentifold.llm import arrays, parcels
 from sentifold.llm.texts import Texts, text_batches
+from sentifold.llm.word_codes import END, NO_WORD, START, Tokens
 from tests.llm.corpora import lower_case_words
 
 texts = st.lists(st.none() | st.text("aAbÉ😀\x00\u00a0 \t\n\x0b\r", max_size=40), max_size=8)
@@ -47,3 +48,31 @@ def test_distinct_agrees_with_numpy(values):
 def test_packed_records_come_back(values):
     records = np.array([values, values[::-1]], np.uint64)
     assert parcels.unpack(pa.scalar(parcels.pack(records))).tolist() == records.tolist()
+
+
+def test_numbers_at_the_borders_of_each_width_come_back_from_any_layout():
+    borders = np.array([[256**width - 1, 256**width, 2**64 - 1 - width] for width in range(8)], np.uint64)
+    for records in (borders, borders.T, borders[::2, 1:]):
+        assert parcels.unpack(pa.scalar(parcels.pack(records))).tolist() == records.tolist()
+
+
+def test_scrambling_in_blocks_is_scrambling_each_number():
+    values = np.arange(60_000, dtype=np.uint64).reshape(300, 200).T
+    assert arrays.scramble(values).tolist() == [arrays.scramble(row).tolist() for row in values]
+    assert arrays.scramble(np.array([arrays.GOLDEN_STEP])).tolist() == [0xE220A8397B1DCDAF]
+
+
+@quickly
+@given(
+    st.lists(st.lists(st.integers(3, 6) | st.integers(2**63, 2**63 + 2), max_size=9), min_size=1, max_size=5),
+    st.integers(1, 4),
+)
+def test_each_token_knows_the_grams_that_end_at_it(encoded, order):
+    marked = [[START, *codes, END] for codes in encoded]
+    grams, indexes = Tokens(np.array(sum(marked, []), np.uint64)).grams(order)
+    histories = [codes[end::-1] for codes in marked for end in range(len(codes))]
+    for length, index in enumerate(indexes, start=1):
+        padding = [NO_WORD] * (order - length)
+        expected = [history[:length] + padding if len(history) >= length else None for history in histories]
+        assert [grams[:, number].tolist() if number >= 0 else None for number in index] == expected
+    assert len(set(map(tuple, grams.T))) == grams.shape[1] == len(set(np.concatenate(indexes)) - {-1})
