@@ -3,7 +3,12 @@
 One file, and even one document, may hold much of a corpus. No step here needs either in one task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentifold.functions import text
@@ -12,21 +17,26 @@ from sentifold.functions.literals import pick
 from sentifold.operators.folds import fold_sets, in_training_folds
 from sentifold.operators.ordering import SLICE, number_rows, slice_by_value
 from sentifold.operators.reviews import cleaned
-from sentifold.runtime import materialize, stage
+from sentifold.runtime import configured, materialize, pinned, spread, stage
 from sentifold.settings import FOLDS
 
 TRUE_NEXT_SHARE = 0.5
 DRAWS_PER_COPY = 1000
 FILE_BUCKETS = 8
+# Reviews are shuffled into the order of their corpus anyway, so only a very small table is also dealt out before.
+SPREAD_BYTES_PER_CORE = 2 * 2**20
 
 _CELL = ["file_name", SLICE]
+_DOCUMENT = ["file_name", "doc_no"]
 
 
 def review_documents(reviews: DataFrame) -> DataFrame:
     """Store (review_id, row_no, fold, n_sentences, document) for the labelled reviews that have a sentence."""
-    split = cleaned(reviews).select("review_id", "row_no", "fold", text.sentences(F.col("text")).alias("parts"))
+    texts = cleaned(reviews, bytes_per_core=SPREAD_BYTES_PER_CORE)
+    split = texts.select("review_id", "row_no", "fold", text.sentences(F.col("text")).alias("parts"))
     joined = split.withColumns({"n_sentences": F.size("parts"), "document": F.array_join("parts", "\n")})
-    return stage(joined.drop("parts")).where("n_sentences > 0")
+    with configured(reviews.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        return stage(joined.drop("parts")).where("n_sentences > 0")
 
 
 def training_documents(documents: DataFrame) -> DataFrame:
@@ -51,8 +61,15 @@ def corpus_texts(documents: DataFrame) -> DataFrame:
 
 
 def trimmed_lines(lines: DataFrame) -> DataFrame:
-    """Prepare (file_name, line_no, line) for :func:`locate_lines`: ``sentence``, ``blank`` and a slice."""
-    trimmed = slice_by_value(lines, "line_no").withColumn("sentence", text.trim(F.col("line")))
+    """Prepare (file_name, line_no, line) for :func:`locate_lines`: ``sentence``, ``blank`` and a slice.
+
+    Lines that have a ``place`` in the block of a file get that block as their slice.
+    """
+    if "place" in lines.columns:
+        sliced = lines.withColumn(SLICE, F.col("line_no") - F.col("place"))
+    else:
+        sliced = slice_by_value(lines, "line_no")
+    trimmed = sliced.withColumn("sentence", text.trim(F.col("line")))
     return trimmed.withColumn("blank", F.col("sentence") == "").drop("line")
 
 
@@ -77,6 +94,40 @@ def _within_slices(lines: DataFrame) -> DataFrame:
     )
 
 
+def _follow_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``opened``, ``last_blank`` and ``next_line``. A batch's last line waits for the one that follows it."""
+    waiting, last, opened_before, blank_before = [], [], 0, 0
+    for batch in filter(len, batches):
+        lines = pa.Table.from_batches([*waiting, batch]).combine_chunks()
+        place, blank, row = lines["place"].to_numpy(), lines["blank"].to_numpy(), np.arange(len(lines))
+        continues = place[1:] > 1
+        if (np.diff(place)[continues] != 1).any() or not (waiting or place[0] == 1):
+            raise ValueError("lines with a place must stay as they were read")
+        head = np.maximum(row - place + 1, 0)
+        opens = np.cumsum(np.r_[False, continues & blank[:-1] & ~blank[1:]])
+        opened = opens - opens[head] + np.where(head == 0, opened_before, 0)
+        blank_row = np.maximum.accumulate(np.where(blank, row, -1))
+        last_blank = np.where(blank_row >= head, place[blank_row], np.where(head == 0, blank_before, 0))
+        followed = (
+            lines.append_column("opened", pa.array(opened))
+            .append_column("last_blank", pa.array(last_blank, mask=last_blank == 0))
+            .append_column("next_line", lines["content"].take(pa.array(row + 1, mask=~np.r_[continues, False])))
+        )
+        yield from followed[:-1].to_batches()
+        waiting, last = lines[-1:].to_batches(), followed[-1:].to_batches()
+        opened_before, blank_before = opened[-1], last_blank[-1]
+    yield from last
+
+
+def _within_blocks(lines: DataFrame) -> DataFrame:
+    """:func:`_within_slices` for the blocks of files, whose lines are in order already and so need no shuffle."""
+    packed = lines.select(*_CELL, "place", "blank", F.struct("line_no", "blank", "sentence").alias("content"))
+    types = dict(packed.dtypes)
+    types |= {"opened": "bigint", "last_blank": "bigint", "next_line": types["content"]}
+    followed = packed.mapInArrow(_follow_blocks, ", ".join(f"{name} {kind}" for name, kind in types.items()))
+    return followed.withColumn("line_no", F.col("content.line_no"))
+
+
 def _across_slices(local: DataFrame) -> DataFrame:
     """What each slice must know of the rest of its file, from the first and the last line of every slice."""
     ends = local.where("place = 1 or next_line is null")
@@ -107,18 +158,30 @@ def _across_slices(local: DataFrame) -> DataFrame:
     )
 
 
-def locate_lines(lines: DataFrame) -> DataFrame:
+def locate_lines(lines: DataFrame, encode: Callable[[Column], Column] | None = None) -> DataFrame:
     """Place each of :func:`trimmed_lines` in its document, a maximal run of lines that are not blank.
 
     Adds ``doc_no`` and ``sentence_no`` (null for blank lines), ``second_line_no`` and ``second_sentence``
-    (null where no sentence follows) and the file's totals. ``sentence`` may hold text or token ids.
+    (null where no sentence follows) and the file's totals. With ``encode``, each sentence is encoded once,
+    before it is paired, and that of a blank line is null.
     """
-    local = _within_slices(lines)
+    sentence = F.when(~F.col("blank"), encode(F.col("sentence"))) if encode else F.col("sentence")
+    if "place" in lines.columns:
+        local, across = _within_blocks(lines.withColumn("sentence", sentence)), _across_slices(_within_blocks(lines))
+        if encode:
+            head = encode(F.coalesce("next_head.sentence", F.lit("")))
+            across = across.withColumn("next_head", F.col("next_head").withField("sentence", head))
+        # One row for each block. It is stored first, as a pass over the files may outlast the wait for a broadcast.
+        across = F.broadcast(materialize(across))
+    else:
+        dealt = spread(lines, "file_name", "line_no") if encode else lines
+        local = _within_slices(dealt.withColumn("sentence", sentence))
+        across = _across_slices(local)
     is_sentence = ~F.col("blank")
     following = F.coalesce("next_line", "next_head")
     second = F.when(is_sentence & ~following["blank"], following)
     document_start = F.coalesce("last_blank", -F.col("sentences_before"))
-    return local.join(_across_slices(local), _CELL).select(
+    return local.join(across, _CELL).select(
         "file_name",
         "line_no",
         "blank",
@@ -157,7 +220,9 @@ def consecutive_pairs(located: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def _fetch_drawn(draws: DataFrame, targets: DataFrame, key: list[str], expected_draws: Column) -> DataFrame:
+def _fetch_drawn(
+    draws: DataFrame, targets: DataFrame, key: list[str], draw: Column, expected_draws: Column
+) -> DataFrame:
     """Join draws to what they drew, salted by how often a target is expected to be drawn.
 
     In a file of one huge and one tiny document, all draws hit the same row. Such a row is copied once
@@ -167,49 +232,55 @@ def _fetch_drawn(draws: DataFrame, targets: DataFrame, key: list[str], expected_
     n_copies = F.ceil(expected_draws / DRAWS_PER_COPY)
     fetched = [name for name in targets.columns if name not in draws.columns]
     copies = targets.select(*key, *fetched, F.explode(F.sequence(F.lit(0), n_copies - 1)).alias("copy"))
-    salted = draws.withColumn("copy", random_below(n_copies, "draw", F.lit("copy")))
+    salted = draws.withColumn("copy", random_below(n_copies, draw, F.lit("copy")))
     return salted.join(copies, [*key, "copy"]).drop("copy")
 
 
-def next_sentence_pairs(located: DataFrame, seed: int, epoch: int) -> DataFrame:
+def next_sentence_pairs(located: DataFrame, seed: int, epoch: int, of_reviews: bool = False) -> DataFrame:
     """:func:`consecutive_pairs` of which about half get a random second sentence and ``is_next`` 1.
 
     The stranger is found by drawing another document of the same file, and then one of its sentences.
     A file of one document has no strangers.
+
+    ``of_reviews`` is for the sentences of :func:`with_reviews`, and adds ``review_id`` and ``second_review_id``.
+    Those sentences are read from their shuffle, and all others from a stored copy.
     """
-    sentences = materialize(located.where(~F.col("blank")))
+    sentences = located if of_reviews else materialize(located.where(~F.col("blank")))
+    origin = {"review_id": "second_review_id"} if of_reviews else {}
     totals = ["file_documents", "file_lines"]
-    pairs = consecutive_pairs(sentences, "sentence_no", *totals)
-    pairs = pairs.withColumn("draw", random_bits(seed, epoch, "file_name", "line_no"))
-    keeps_next = (F.col("file_documents") == 1) | (random_unit("draw", F.lit("keep")) < TRUE_NEXT_SHARE)
+    pairs = consecutive_pairs(sentences, "sentence_no", *origin, *totals)
+    # Random bits do not compress, so they are worked out where they are needed instead of being shuffled.
+    draw = random_bits(seed, epoch, "file_name", "line_no")
+    keeps_next = (F.col("file_documents") == 1) | (random_unit(draw, F.lit("keep")) < TRUE_NEXT_SHARE)
 
     n_others = F.greatest(F.col("file_documents") - 1, F.lit(1))
-    other = random_below(n_others, "draw", F.lit("document"))
+    other = random_below(n_others, draw, F.lit("document"))
     draws = pairs.where(~keeps_next).drop("second_line_no", "sentence_b")
     draws = draws.withColumn("second_doc_no", other + (other >= F.col("doc_no")).cast("int"))
 
     candidates = sentences.where("file_documents > 1").withColumnsRenamed(
-        {"doc_no": "second_doc_no", "sentence_no": "second_sentence_no"}
+        {"doc_no": "second_doc_no", "sentence_no": "second_sentence_no", **origin}
     )
     lengths = candidates.where(F.col("second_line_no").isNull()).select(
         "file_name", "second_doc_no", (F.col("second_sentence_no") + 1).alias("drawn_length"), *totals
     )
     per_document = F.col("file_lines") / n_others
-    draws = _fetch_drawn(draws, lengths, ["file_name", "second_doc_no"], per_document)
-    draws = draws.withColumn("second_sentence_no", random_below(F.col("drawn_length"), "draw", F.lit("sentence")))
+    draws = _fetch_drawn(draws, lengths, ["file_name", "second_doc_no"], draw, per_document)
+    draws = draws.withColumn("second_sentence_no", random_below(F.col("drawn_length"), draw, F.lit("sentence")))
 
     # Sentence k lies in a document of more than k sentences, which bounds its share of that document's draws.
     key = ["file_name", "second_doc_no", "second_sentence_no"]
-    seconds = candidates.select(
-        *key, F.col("line_no").alias("second_line_no"), F.col("sentence").alias("sentence_b"), *totals
+    seconds = candidates.selectExpr(
+        *key, "line_no as second_line_no", "sentence as sentence_b", *origin.values(), *totals
     )
-    strangers = _fetch_drawn(draws, seconds, key, per_document / (F.col("second_sentence_no") + 1))
+    strangers = _fetch_drawn(draws, seconds, key, draw, per_document / (F.col("second_sentence_no") + 1))
 
     successors = pairs.where(keeps_next).withColumns(
         {"second_doc_no": F.col("doc_no"), "second_sentence_no": F.col("sentence_no") + 1}
+        | {second: F.col(own) for own, second in origin.items()}
     )
-    first = ["file_name", "line_no", "doc_no", "sentence_no", "sentence_a"]
-    columns = [*first, "second_line_no", "second_doc_no", "second_sentence_no", "sentence_b"]
+    first = ["file_name", "line_no", "doc_no", "sentence_no", "sentence_a", *origin]
+    columns = [*first, "second_line_no", "second_doc_no", "second_sentence_no", "sentence_b", *origin.values()]
     return successors.selectExpr(*columns, "0 as is_next").union(strangers.selectExpr(*columns, "1"))
 
 
@@ -228,8 +299,30 @@ def fold_of_corpus() -> Column:
     return F.substring_index("file_name", "=", -1).cast("int")
 
 
-def with_reviews(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add the ``fold`` and both sides' reviews to pairs from the folds' corpora of some :func:`review_documents`."""
-    reviews = training_documents(documents.withColumn("document", F.lit(""))).select("fold", "doc_no", "review_id")
-    firsts = pairs.withColumn("fold", fold_of_corpus()).join(reviews, ["fold", "doc_no"])
-    return firsts.join(reviews.toDF("fold", "second_doc_no", "second_review_id"), ["fold", "second_doc_no"])
+def with_reviews(located: DataFrame, documents: DataFrame, n_parts: int) -> DataFrame:
+    """Add the ``review_id`` to the located sentences of the folds' corpora of some :func:`review_documents`.
+
+    The sentences are dealt by document into ``n_parts``, where :func:`joining_by_document` lets them stay.
+    """
+    reviews = training_documents(documents.withColumn("document", F.lit(""))).selectExpr(
+        "concat('fold=', fold) as file_name", "doc_no", "review_id"
+    )
+    # What a sentence's neighbours can tell is left out of the shuffle.
+    in_review = Window.partitionBy(*_DOCUMENT).orderBy("line_no")
+    implied = {
+        "sentence_no": F.row_number().over(in_review).cast("bigint") - 1,
+        "second_line_no": F.lead("line_no").over(in_review),
+        "second_sentence": F.lead("sentence").over(in_review),
+    }
+    dealt = pinned(located.where(~F.col("blank")).drop("blank", *implied)).repartition(n_parts, *_DOCUMENT)
+    sentences = dealt.withColumns(implied).join(pinned(reviews).hint("shuffle_hash"), _DOCUMENT)
+    # Neither filters nor a choice of columns are pushed through ``inline``, so all readers share one shuffle.
+    return sentences.select(*_DOCUMENT, F.inline(F.array(F.struct(*sentences.drop(*_DOCUMENT).columns))))
+
+
+def joining_by_document(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, a join leaves the sentences of :func:`with_reviews` in place and sends the draws to them.
+
+    No part is crowded by that: a document is one review, and is drawn less often than a mean review has lines.
+    """
+    return configured(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})

@@ -129,3 +129,10 @@ def frame_samples(masked: DataFrame, pieces: WordPieces, length: int | None) ->
     labels = sequences.chain(NO_LABEL, F.col("labels_a"), NO_LABEL, F.col("labels_b"))
     samples = frame_pairs(masked, pieces, width).withColumn("lm_label_ids", sequences.pad(labels, width, NO_LABEL))
     return require_length(samples, SAMPLE_ARRAYS, length) if length else samples
+
+
+def without_padding(samples: DataFrame) -> DataFrame:
+    """Cut the :data:`SAMPLE_ARRAYS` of :func:`frame_samples` after the last [SEP]."""
+    first_padding = F.nullif(F.array_position("input_mask", 0), F.lit(0))
+    measured = samples.withColumn("width", F.coalesce(first_padding - 1, F.size("input_mask")).cast("int"))
+    return measured.withColumns({name: F.slice(name, 1, F.col("width")) for name in SAMPLE_ARRAYS}).drop("width")

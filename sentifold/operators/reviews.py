@@ -31,9 +31,10 @@ def scoring_order(folds: Folds, test: DataFrame) -> DataFrame:
     return held_out.union(tested)
 
 
-def cleaned(reviews: DataFrame, columns: Sequence[str] = ("text",)) -> DataFrame:
+def cleaned(reviews: DataFrame, columns: Sequence[str] = ("text",), bytes_per_core: int | None = None) -> DataFrame:
     """Clear the text ``columns`` of a scan of reviews of markup, entities, escapes and repeated spaces."""
-    replaced = spread(reviews, "review_id").withColumns({name: text.replace_markup(F.col(name)) for name in columns})
+    dealt = spread(reviews, "review_id", bytes_per_core=bytes_per_core)
+    replaced = dealt.withColumns({name: text.replace_markup(F.col(name)) for name in columns})
     return replaced.withColumns({name: text.collapse_spaces(text.decode_entities(F.col(name))) for name in columns})
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
-from sentifold.functions import subwords, text
+from sentifold.functions import packed_ids, subwords, text
 from sentifold.functions.literals import pick
 from sentifold.guards import DataError, collect_bounded
 from sentifold.operators.ordering import Ranking
@@ -90,6 +90,14 @@ class WordPieces:
         ids, unknown, cased = self.ids, self.id_of("[UNK]"), self.cased
         return subwords.cut_words(content, lambda: subwords.piece_cutter(ids.value, unknown, cased), IntegerType())
 
+    def encode_packed(self, content: Column) -> Column:
+        """:meth:`encode` into bytes, for ids that are yet to be shuffled."""
+        return packed_ids.pack(self.encode(content), len(self.tokens))
+
+    def unpack(self, packed: Column) -> Column:
+        """The ids in the bytes of :meth:`encode_packed`."""
+        return packed_ids.unpack(packed, len(self.tokens))
+
     def encode_reviews(self, reviews: DataFrame) -> DataFrame:
         """Replace the raw ``text`` of a scan of reviews by the ``token_ids`` of the cleaned text."""
         return cleaned(reviews).withColumn("token_ids", self.encode(F.col("text"))).drop("text")

@@ -14,8 +14,9 @@ from sentifold.guards import require_empty
 from sentifold.operators import corpus, features
 from sentifold.operators.tokenizers import WordPieces
 from sentifold.plans import inputs
-from sentifold.runtime import in_parallel, materialize, self_cleaning, spread
+from sentifold.runtime import configured, in_parallel, pinned, self_cleaning, shuffle_partitions, spread
 from sentifold.settings import TRAINING_SEED
+from sentifold.sources import filesystem
 from sentifold.sources.outputs import TOKEN_ARRAY_FORMAT, Output
 from sentifold.sources.sinks import write_reports
 from sentifold.sources.tables import tables_fingerprint
@@ -23,14 +24,20 @@ from sentifold.sources.tables import tables_fingerprint
 PAIR_LENGTH = 128
 FOLD_PAIR_LENGTH = 512
 
+# So much of a stored corpus is paired and sorted in the memory of one task.
+CORPUS_BYTES_PER_TASK = 16 * 2**20
+
+# The samples hold every review eight times, which makes them worth compressing harder.
+_DENSE_SAMPLES = {"orc.compression.zstd.level": "9"}
+
 
 def _locate(lines: DataFrame, pieces: WordPieces | None = None) -> DataFrame:
-    """The lines in their documents. With ``pieces``, each sentence is tokenized once, before it is paired."""
-    trimmed = corpus.trimmed_lines(lines)
-    if pieces is not None:
-        ids = F.when(~F.col("blank"), pieces.encode(F.col("sentence")))
-        trimmed = spread(trimmed, "file_name", "line_no").withColumn("sentence", ids)
-    return corpus.locate_lines(trimmed)
+    """The lines in their documents. With ``pieces``, each sentence is tokenized and packed before it is paired."""
+    return corpus.locate_lines(corpus.trimmed_lines(lines), pieces and pieces.encode_packed)
+
+
+def _unpacked(pairs: DataFrame, pieces: WordPieces) -> DataFrame:
+    return pairs.withColumns({side: pieces.unpack(F.col(side)) for side in ("sentence_a", "sentence_b")})
 
 
 def _located(spark: SparkSession, data_dir: str, files: str | None, pieces: WordPieces | None = None) -> DataFrame:
@@ -41,10 +48,11 @@ def _file_statistics(lines: DataFrame) -> DataFrame:
     return corpus.file_statistics(corpus.locate_lines(corpus.trimmed_lines(lines).withColumn("sentence", F.lit(""))))
 
 
-def _write_corpus(data_dir: str, output: Output) -> tuple[DataFrame, str]:
+def _write_corpus(data_dir: str, output: Output, compression: str = "none") -> tuple[DataFrame, str]:
     """Publish each fold's corpus; gives the documents and the corpus's path."""
     documents = corpus.review_documents(inputs.checked_reviews(output.spark, data_dir))
-    return documents, (output / "corpus").publish(corpus.corpus_texts(documents).write.partitionBy("fold").text)
+    writer = corpus.corpus_texts(documents).write.partitionBy("fold").option("compression", compression)
+    return documents, (output / "corpus").publish(writer.text)
 
 
 def build_lm_corpus(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -133,7 +141,7 @@ def sentence_pair_features(
     Returns (file_name, line_no, n_first, n_second, n_dropped, input_ids, input_mask, segment_ids).
     """
     pieces = inputs.word_pieces(spark, data_dir)
-    pairs = corpus.consecutive_pairs(_located(spark, data_dir, files, pieces))
+    pairs = _unpacked(corpus.consecutive_pairs(_located(spark, data_dir, files, pieces)), pieces)
     framed = features.frame_pairs(features.shorten_pairs(pairs, length), pieces, length)
     return framed.select("file_name", "line_no", "n_first", "n_second", "n_dropped", *features.MASKED_ARRAYS)
 
@@ -164,7 +172,8 @@ def build_masked_lm_samples(
     by_file = pairs.withColumn("bucket", corpus.file_bucket(F.col("file_name"))).sortWithinPartitions(
         "bucket", "file_name"
     )
-    samples = features.frame_samples(features.mask_pairs(by_file, pieces, length, seed, epoch), pieces, length)
+    masked = features.mask_pairs(_unpacked(by_file, pieces), pieces, length, seed, epoch)
+    samples = features.frame_samples(masked, pieces, length)
     columns = ["file_name", "line_no", "second_line_no", "is_next", *features.SAMPLE_ARRAYS]
     rows = samples.select(*columns, F.lit(epoch).alias("epoch"), "bucket")
     return output.write(rows, ["bucket", "epoch"], TOKEN_ARRAY_FORMAT, [{"epoch": [epoch]}]).select(columns)
@@ -178,6 +187,7 @@ def build_fold_lm_samples(
     length: int = FOLD_PAIR_LENGTH,
     seed: int = TRAINING_SEED,
     epoch: int = 0,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Write each fold's corpus from its training reviews, and draw that fold's samples from exactly that corpus.
 
@@ -186,35 +196,43 @@ def build_fold_lm_samples(
     input mask) and the report ``fold_corpora``, which counts each fold's documents, sentences and samples. Other
     epochs stay in force only as long as the train reviews are the same.
 
+    The corpora hold every review four times, so their text files get a ``compression``; 'none' leaves them plain.
+
     Returns (fold, review_id, sentence_no, doc_no, second_review_id, second_sentence_no, is_next, input_ids,
     segment_ids, lm_label_ids), without padding.
     """
     output, pieces = Output.of_job(spark, out), inputs.word_pieces(spark, data_dir)
-    documents, written = _write_corpus(data_dir, output)
+    documents, written = _write_corpus(data_dir, output, compression)
     # Spark drops a byte order mark at the start of a file, even if that is all of the first sentence.
     line = F.when((F.col("line_no") == 0) & (text.trim(F.col("line")) == ""), "\ufeff").otherwise(F.col("line"))
     lines = inputs.corpus_lines(spark, data_dir, written).withColumn("line", line)
-    pairs = corpus.next_sentence_pairs(_locate(lines, pieces), seed, epoch)
-    masked = materialize(features.mask_pairs(corpus.with_reviews(pairs, documents), pieces, length, seed, epoch))
-    used = masked.select("fold", F.explode(F.array("review_id", "second_review_id")).alias("review_id")).distinct()
+    n_parts = max(shuffle_partitions(spark), filesystem.total_bytes(spark, written) // CORPUS_BYTES_PER_TASK)
+    sentences = corpus.with_reviews(_locate(lines, pieces), documents, n_parts)
+    with corpus.joining_by_document(spark):
+        drawn = corpus.next_sentence_pairs(sentences, seed, epoch, of_reviews=True)
+        pairs = pinned(drawn.withColumns({"fold": corpus.fold_of_corpus(), "epoch": F.lit(epoch)}))
+    used = pairs.select("fold", F.explode(F.array("review_id", "second_review_id")).alias("review_id")).distinct()
     require_empty(
         used.join(documents, ["fold", "review_id"], "left_semi"), "held-out reviews are in their fold's samples"
     )
 
     numbers = ["int(sentence_no)", "doc_no", "second_review_id", "int(second_sentence_no)", "is_next"]
     columns = ["fold", "review_id", *numbers, *features.SAMPLE_ARRAYS]
-    padded = features.frame_samples(masked.sortWithinPartitions("fold"), pieces, length)
-    rows = padded.selectExpr(*columns, f"{epoch:d} as epoch")
+    # Rows are sorted into their partitions before padding makes them wide. Equal sentences meet, and compress.
+    by_fold = pairs.sortWithinPartitions("fold", "epoch", "second_line_no")
+    masked = features.mask_pairs(_unpacked(by_fold, pieces), pieces, length, seed, epoch)
+    rows = features.frame_samples(masked, pieces, length).selectExpr(*columns, "epoch")
     samples, origin = output / "fold_samples", tables_fingerprint(spark, data_dir, "train_reviews")
     scope = {"epoch": [epoch]} if samples.exists(origin=origin) else {}
     sizes = _file_statistics(lines).select(
         corpus.fold_of_corpus().alias("fold"), "n_documents", "n_sentences", "n_samples"
     )
-    in_parallel(
-        spark,
-        [
-            lambda: samples.write(rows, ["fold", "epoch"], TOKEN_ARRAY_FORMAT, [scope], origin=origin),
-            lambda: write_reports({"fold_corpora": sizes}, output),
-        ],
-    )
-    return features.frame_samples(masked, pieces, None).selectExpr(*columns).drop("input_mask")
+    with configured(spark, _DENSE_SAMPLES):
+        stored, _ = in_parallel(
+            spark,
+            [
+                lambda: samples.write(rows, ["fold", "epoch"], TOKEN_ARRAY_FORMAT, [scope], origin=origin),
+                lambda: write_reports({"fold_corpora": sizes}, output),
+            ],
+        )
+    return features.without_padding(stored).drop("input_mask", "epoch")

@@ -11,7 +11,6 @@ from sentifold.operators.folds import Folds
 from sentifold.operators.predictions import newest, out_of_fold_features
 from sentifold.operators.reviews import both_splits, scoring_order
 from sentifold.operators.tokenizers import BytePairs, WordPieces
-from sentifold.runtime import stage
 from sentifold.settings import NETWORKS
 from sentifold.sources.outputs import Output
 from sentifold.sources.prediction_store import PredictionStore
@@ -47,7 +46,7 @@ def with_test_reviews(train: DataFrame, data_dir: str) -> DataFrame:
 
 def corpus_lines(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
     """The lines of the real corpus file or folder ``files``, or else of the table."""
-    return stage(read_lines(spark, files)) if files else read_table(spark, data_dir, "corpus_lines")
+    return read_lines(spark, files, with_place=True) if files else read_table(spark, data_dir, "corpus_lines")
 
 
 def word_pieces(spark: SparkSession, data_dir: str, cased: bool = False) -> WordPieces:

@@ -52,6 +52,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """Plan ``rows`` once, without storing them: all their readers get the same file blocks and shuffle files.
+
+    What follows the last shuffle is computed again for each reader, as is what a lost executor held.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table: counting or ranking it later does not read its text."""
     folder = rows.sparkSession.sparkContext.getLocalProperty(_RELEASED_FOLDER)

@@ -1,10 +1,10 @@
 """Real files in the shape of the input tables, so that every job takes either."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentifold.guards import DataError
-from sentifold.operators.ordering import SLICE, number_within
+from sentifold.runtime import materialize, pinned
 from sentifold.settings import FILE
 from sentifold.sources import filesystem
 from sentifold.sources.outputs import Output
@@ -23,24 +23,41 @@ def _relative_path(spark: SparkSession, root: str, uri: Column) -> Column:
     return F.ifnull(F.nullif(below, F.lit("")), F.lit(folder.rpartition("/")[2]))
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, with_place: bool = False) -> DataFrame:
     """(file_name, line_no, line) for a UTF-8 file, or for all below a folder, with lines numbered from 0.
 
     The part files that Spark wrote into a folder are one file, which is named like that folder. Of a published
     result, only the newest version is read. A large file is read in blocks by many tasks; each block is numbered
-    by itself and then shifted.
+    by itself and then shifted, so no line is shuffled. The shifts are broadcast, one for each block that Spark lists.
+
+    ``with_place`` adds ``place``, which counts the lines of a block from 1. They lie in that order in one task.
     """
     root = (Output(spark, root).versions() or [root])[-1]
-    path = F.col("_metadata.file_path")
-    part_no = F.zeroifnull(F.regexp_extract(path, _WRITTEN_PART, 1).try_cast("int"))
-    lines = spark.read.text(filesystem.literal_path(root), lineSep="\n", recursiveFileLookup=True).select(
-        F.regexp_replace(path, _WRITTEN_PART, "").alias("uri"),
-        F.struct(part_no, "_metadata.file_name", "_metadata.file_block_start").alias(SLICE),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line"),
+    files = spark.read.text(filesystem.literal_path(root), lineSep="\n", recursiveFileLookup=True)
+    # The blocks depend on the number of cores, which may change between counting the lines and reading them.
+    lines = pinned(
+        files.select(
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("read_order"),
+            F.col("value").cast("binary"),
+        )
+    )
+    block = ["file_path", "file_block_start"]
+    uri = F.regexp_replace("file_path", _WRITTEN_PART, "")
+    part_no = F.zeroifnull(F.regexp_extract("file_path", _WRITTEN_PART, 1).try_cast("int"))
+    earlier = Window.partitionBy(uri).orderBy(part_no, *block).rowsBetween(Window.unboundedPreceding, -1)
+    counted = lines.groupBy(*block).agg(F.count("*").alias("size"), F.min("read_order").alias("first_read"))
+    shifts = counted.withColumns(
+        {"file_name": _relative_path(spark, root, uri), "lines_before": F.zeroifnull(F.sum("size").over(earlier))}
+    )
+    numbered = lines.join(F.broadcast(materialize(shifts)), block).selectExpr(
+        "file_name",
+        "read_order - first_read + lines_before as line_no",
+        "string(value) as line",
+        "read_order - first_read + 1 as place",
     )
-    numbered = number_within(lines, ["uri"], ["read_order"], "line_no")
-    return numbered.select(_relative_path(spark, root, F.col("uri")).alias("file_name"), "line_no", "line")
+    return numbered if with_place else numbered.drop("place")
 
 
 def read_log_folder(spark: SparkSession, root: str) -> DataFrame:
