@@ -1,7 +1,7 @@
 """Cutting words into word pieces and byte-pair symbols.
 
-Most of any text is made of few words. Each Arrow batch is therefore reduced to its distinct words, so that
-Python sees a word once and Arrow copies the result to its occurrences. Nothing is shuffled.
+Most of any text is made of few words. Each portion of an Arrow batch is therefore reduced to its distinct words,
+so that Python sees a word once and Arrow copies the result to its occurrences. Nothing is shuffled.
 """
 
 import heapq
@@ -15,12 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+from sentifold.functions.portions import portions
 
 WORD_END = "</w>"
 INNER_PIECE = "##"
 LONGEST_WORD = 100
-REMEMBERED_WORDS = 2**18
+# A remembered word takes some 300 bytes, and a task keeps up to two such memories.
+REMEMBERED_WORDS = 2**16
 LONGEST_REMEMBERED = 24
 
 Cutter = Callable[[str], list]
@@ -32,6 +35,14 @@ def _remembering(cut: Cutter) -> Cutter:
     return lambda word: recall(word) if len(word) <= LONGEST_REMEMBERED else cut(word)
 
 
+def _cut_texts(texts: pa.Array, cut: Cutter, list_type: pa.DataType) -> pa.Array:
+    words = pc.split_pattern(texts, " ")
+    occurrences = words.flatten().dictionary_encode()
+    distinct = occurrences.dictionary.to_numpy(zero_copy_only=False)
+    parts = pa.array([cut(word) if word else [] for word in distinct], list_type).take(occurrences.indices)
+    return pa.ListArray.from_arrays(parts.offsets.take(words.offsets), parts.values)
+
+
 def cut_words(text: Column, make_cutter: Callable[[], Cutter], part_type: DataType) -> Column:
     """Split a non-null text at plain spaces, and list the parts of all its words in order.
 
@@ -42,15 +53,27 @@ def cut_words(text: Column, make_cutter: Callable[[], Cutter], part_type: DataTy
     def cut_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cut = _remembering(make_cutter())
         for texts in batches:
-            words = pc.split_pattern(texts, " ")
-            occurrences = words.flatten().dictionary_encode()
-            distinct = occurrences.dictionary.to_numpy(zero_copy_only=False)
-            parts = pa.array([cut(word) if word else [] for word in distinct], list_type).take(occurrences.indices)
-            yield pa.ListArray.from_arrays(parts.offsets.take(words.offsets), parts.values)
+            for rows in portions(texts):
+                yield _cut_texts(texts[rows], cut, list_type)
 
     return F.arrow_udf(cut_batches, ArrayType(part_type))(text)
 
 
+def cut_words_of_pair(first: Column, second: Column, make_cutter: Callable[[], Cutter], part_type: DataType) -> Column:
+    """:func:`cut_words` of two texts, as the fields ``first`` and ``second``. They share one worker and its memory."""
+    list_type = pa.list_(to_arrow_type(part_type))
+    both = StructType().add("first", ArrayType(part_type)).add("second", ArrayType(part_type))
+
+    def cut_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        cut = _remembering(make_cutter())
+        for pair in batches:
+            for rows in portions(*pair):
+                parts = [_cut_texts(texts[rows], cut, list_type) for texts in pair]
+                yield pa.StructArray.from_arrays(parts, both.names)
+
+    return F.arrow_udf(cut_batches, both)(first, second)
+
+
 def _is_visible(character: str) -> bool:
     return character in "\t\n\r" or not unicodedata.category(character).startswith("C")
 

@@ -89,9 +89,9 @@ def frame_pairs(shortened: DataFrame, pieces: WordPieces, length: Column | int)
 
 def encode_pairs(examples: DataFrame, pieces: WordPieces) -> DataFrame:
     """Replace ``text_a`` and ``text_b`` by their ids ``sentence_a`` and ``sentence_b``; null for an empty second."""
-    second = F.when(F.col("text_b") != "", pieces.encode(F.col("text_b")))
-    ids = {"sentence_a": pieces.encode(F.col("text_a")), "sentence_b": second}
-    return examples.withColumns(ids).drop("text_a", "text_b")
+    encoded = examples.withColumn("both", pieces.encode_pair(F.col("text_a"), F.col("text_b")))
+    ids = {"sentence_a": F.col("both.first"), "sentence_b": F.when(F.col("text_b") != "", F.col("both.second"))}
+    return encoded.withColumns(ids).drop("text_a", "text_b", "both")
 
 
 def pair_classifier_features(encoded: DataFrame, pieces: WordPieces, length: int) -> DataFrame:

@@ -90,6 +90,13 @@ class WordPieces:
         ids, unknown, cased = self.ids, self.id_of("[UNK]"), self.cased
         return subwords.cut_words(content, lambda: subwords.piece_cutter(ids.value, unknown, cased), IntegerType())
 
+    def encode_pair(self, first: Column, second: Column) -> Column:
+        """:meth:`encode` two texts at once, into the fields ``first`` and ``second``."""
+        ids, unknown, cased = self.ids, self.id_of("[UNK]"), self.cased
+        return subwords.cut_words_of_pair(
+            first, second, lambda: subwords.piece_cutter(ids.value, unknown, cased), IntegerType()
+        )
+
     def encode_packed(self, content: Column) -> Column:
         """:meth:`encode` into bytes, for ids that are yet to be shuffled."""
         return packed_ids.pack(self.encode(content), len(self.tokens))

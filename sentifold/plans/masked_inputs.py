@@ -85,6 +85,8 @@ def build_pair_classifier_features(
     """
     output, pieces = Output.of_job(spark, out) / "pair_features", inputs.word_pieces(spark, data_dir, cased)
     examples = ExampleSource.of_pairs(read_table(spark, data_dir, "review_pairs")).examples()
-    by_id = materialize(encode_pairs(examples, pieces)).repartitionByRange(shuffle_partitions(spark), "guid")
-    features = pair_classifier_features(by_id.sortWithinPartitions("split", "guid"), pieces, length)
+    # With the shuffle between cleaning and encoding, a task needs only one Python worker.
+    by_id = materialize(examples).repartitionByRange(shuffle_partitions(spark), "guid")
+    encoded = encode_pairs(by_id.sortWithinPartitions("split", "guid"), pieces)
+    features = pair_classifier_features(encoded, pieces, length)
     return output.write(features, ["split"], TOKEN_ARRAY_FORMAT)
