@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from sentifold.functions.portions import portions
+
 # Unicode's white space plus U+001C to U+001F, as characters and as the inside of a regex class.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 WHITE_SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
@@ -56,11 +58,17 @@ _REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*;?|&#[xX]0*([0-9a-fA-F]{1,8})[0-
 
 
 def _per_text(change: Callable[[str], str], text: Column) -> Column:
-    """Apply a Python string function to the non-null texts, a batch at a time."""
+    """Apply a Python string function to the non-null texts, a portion of a batch at a time."""
 
-    def change_texts(texts: pa.Array) -> pa.Array:
+    def change_portion(texts: pa.Array) -> pa.Array:
         return pa.array([value and change(value) for value in texts.to_numpy(zero_copy_only=False)], texts.type)
 
+    def change_texts(texts: pa.Array) -> pa.Array:
+        changed = pa.concat_arrays([change_portion(texts[rows]) for rows in portions(texts)] or [texts])
+        # The changed portions are a second copy of the batch, and are free only now.
+        pa.default_memory_pool().release_unused()
+        return changed
+
     return F.arrow_udf(change_texts, StringType())(text)
 
 

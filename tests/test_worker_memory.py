@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from sentifold.functions import subwords
+from sentifold.functions import subwords, text
 from sentifold.functions.portions import PORTION_BYTES, portions
 from sentifold.operators.features import encode_pairs
 from sentifold.plans import inputs
@@ -51,3 +51,12 @@ def test_both_texts_of_a_pair_share_one_worker(spark, odd, capsys):
     pairs = spark.createDataFrame([("good", "plot")], "text_a string, text_b string")
     encode_pairs(pairs, inputs.word_pieces(spark, odd)).explain()
     assert capsys.readouterr().out.count("EvalPython") == 1
+
+
+def test_a_large_batch_is_not_repaired_all_at_once(in_process):
+    # Made-up corrupted text.
+    batch = pa.array([None, "", "cafÃ© 😀" + " plot" * 400] * 3000)
+    tracemalloc.reset_peak()
+    repaired = text._per_text(text._repair, batch)
+    assert tracemalloc.get_traced_memory()[1] - tracemalloc.get_traced_memory()[0] < 8 * MB
+    assert repaired.equals(pa.array([None, "", "café 😀" + " plot" * 400] * 3000))
